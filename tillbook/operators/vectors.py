@@ -1,0 +1,26 @@
+"""Folding a short, checked list of categories into one array per group."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def few_values(rows: DataFrame, name: str, at_most: int) -> list[str | None] | None:
+    """A text column's distinct values in order, null last; ``None`` if there are more than that many."""
+    values = [row[0] for row in rows.select(name).distinct().take(at_most + 1)]
+    return sorted(values, key=lambda value: (value is None, value)) if len(values) <= at_most else None
+
+
+def as_arrays(
+    cells: DataFrame, group: str, category: str, categories: Sequence[str | None], values: Sequence[str]
+) -> DataFrame:
+    """From one row per group and category to one per group: each value by category, zero where absent."""
+    named = [name for name in categories if name is not None]
+    slot = F.coalesce(F.array_position(F.lit(named).cast("array<string>"), F.col(category)), F.lit(len(named) + 1))
+    entries = F.collect_list(F.struct(slot.cast("int"), F.struct(*values)))
+    arrays = [
+        f"transform(sequence(1, {len(categories)}), slot -> coalesce(try_element_at(cells, slot).{name}, 0)) AS {name}"
+        for name in values
+    ]
+    return cells.groupBy(group).agg(F.map_from_entries(entries).alias("cells")).selectExpr(f"`{group}`", *arrays)

@@ -1,0 +1,24 @@
+"""Merging a batch of changes into a stored table, rewriting only the partitions that it touches."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from tillbook.sources.published import Partition, PublishedTable
+from tillbook.workspace import materialize
+
+
+def touched_partitions(table: PublishedTable, rows: DataFrame) -> list[Partition]:
+    """The partitions of the table that the rows belong in: at most one per day or month of the calendar."""
+    return [tuple(row) for row in rows.select(*table.partition_by).distinct().collect()]
+
+
+def upsert(
+    table: PublishedTable, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], batch: int
+) -> None:
+    """Store ``merge`` of the changes and the rows they may collide with, once per batch number."""
+    if table.has_batch(batch):
+        return
+    changes = materialize(changes.select(*table.schema.names))
+    touched = touched_partitions(table, changes)
+    table.replace(merge(table.read(touched).unionByName(changes)), touched, batch)

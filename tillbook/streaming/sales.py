@@ -1,0 +1,44 @@
+"""Streams of newly landed sales rows."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillbook.functions.periods import Period
+from tillbook.operators.sweep import sales_needed, sweep
+from tillbook.operators.typed import loadable_rows, rejected_rows
+from tillbook.plans.daily_totals import add_to_daily_totals, read_daily_totals
+from tillbook.schema import DAY, RAW_SALES_SCHEMA
+from tillbook.sources.published import PublishedTable
+from tillbook.sources.stores import SNAPSHOT_SCHEMA, daily_totals_store, rejected_sales_store, typed_sales_store
+from tillbook.streaming.feed import Feed
+
+
+def ingest_sales(spark: SparkSession, feed: Feed, folder: str) -> StreamingQuery:
+    """Append arriving rows to the typed sales table and its quarantine, each exactly once."""
+    sales, rejects = typed_sales_store(spark, folder), rejected_sales_store(spark, folder)
+
+    def apply(raw: DataFrame, batch: int) -> None:
+        rejects.append(rejected_rows(raw), batch)
+        sales.append(loadable_rows(raw), batch)
+
+    return feed.follow(spark, RAW_SALES_SCHEMA, f"{folder}/sales/progress", apply)
+
+
+def latest_comparison_store(spark: SparkSession, folder: str) -> PublishedTable:
+    """Both kinds of comparison as of the latest day of sale seen so far."""
+    return PublishedTable(spark, f"{folder}/latest_comparison", SNAPSHOT_SCHEMA)
+
+
+def follow_to_date(spark: SparkSession, feed: Feed, folder: str, leap_rule: str = "empty") -> StreamingQuery:
+    """Add arriving rows to the daily totals, and renew the latest comparison from those totals."""
+    totals, comparison = daily_totals_store(spark, folder), latest_comparison_store(spark, folder)
+
+    def apply(raw: DataFrame, batch: int) -> None:
+        add_to_daily_totals(totals, raw, batch)
+        as_of = totals.read(totals.partitions()[-1:]).agg(F.max(DAY)).first()[0]
+        if as_of is not None:
+            today = Period(as_of, as_of)
+            comparison.replace_all(sweep(read_daily_totals(totals, sales_needed(today)), today, leap_rule=leap_rule))
+
+    return feed.follow(spark, RAW_SALES_SCHEMA, f"{folder}/daily_totals/progress", apply)
