@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import or_zero, sum_where, sums
-from tillbook.functions.csv_fields import split_fields
+from tillbook.functions.csv_fields import field_count
 from tillbook.functions.dates import two_digit_year
 from tillbook.functions.file_names import file_year
 from tillbook.functions.parsing import parse_amount, parse_date
@@ -25,11 +25,11 @@ def audit_headers(lines: DataFrame) -> DataFrame:
     findings = {
         "selected": file_year("file_name").isNotNull(),
         "missing_columns": listed(F.array_except(required, "names")),
-        "other_columns": listed(F.array_except("names", required)),
+        "other_columns": listed(F.array_except(F.array_remove("names", ""), required)),
     }
-    surplus = F.when(is_data, F.size(split_fields(F.col("line_text"))) - F.size("names"))
+    surplus = F.when(is_data, field_count(F.col("line_text")) - F.size("names"))
     return (
-        with_header(lines, findings)
+        with_header(lines, **findings)
         .withColumn("surplus", surplus)
         .groupBy("file_name", *findings)
         .agg(

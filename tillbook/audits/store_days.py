@@ -4,16 +4,16 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.window import WindowSpec
 
 from tillbook.functions.amounts import or_zero, sums
 from tillbook.functions.dates import each_month, month_of
 from tillbook.schema import DAY
+from tillbook.workspace import materialize
 
 
 def delivery_gaps(sales: DataFrame) -> DataFrame:
     """Each run of days without rows between two days with rows, and on how many of them the chain traded."""
-    present = sales.select("store_code", DAY).dropna().distinct()
+    present = materialize(sales.select("store_code", DAY).dropna().distinct())
     next_day = F.lead(DAY).over(Window.partitionBy("store_code").orderBy(DAY))
     first, last = F.col("gap_from"), F.col("gap_to")
     gaps = present.select(
@@ -33,24 +33,26 @@ def delivery_gaps(sales: DataFrame) -> DataFrame:
 def outlying_days(sales: DataFrame, min_peers: int = 8, threshold: int = 5) -> DataFrame:
     """Store days more than ``threshold`` median deviations from the store's usual sales for that weekday.
 
-    A day's peers are the same weekday of the same year, so a window holds 53 totals at most.
+    A day's peers are the same weekday of the same year, so a group holds 53 totals at most.
     """
-    days = sales.groupBy("store_code", DAY).agg(*sums(["netsales"])).dropna(subset="netsales")
-    peers = Window.partitionBy("store_code", "sale_year", "weekday")
-    excess, mad = F.col("netsales") - F.col("median_netsales"), F.col("mad")
+    days, median, mad = F.col("days"), F.col("median_netsales"), F.col("mad")
+    excess = F.col("netsales") - median
     return (
-        days.withColumns({"sale_year": F.year(DAY), "weekday": F.weekday(DAY)})
-        .withColumn("peer_days", F.count("*").over(peers).cast("int"))
-        .transform(_with_median, "median_netsales", F.col("netsales"), peers)
-        .transform(_with_median, "mad", F.abs(excess), peers)
-        .where((F.col("peer_days") >= min_peers) & (mad > 0) & (F.abs(excess) > mad * threshold))
+        sales.groupBy("store_code", DAY)
+        .agg(*sums(["netsales"]))
+        .dropna(subset="netsales")
+        .groupBy("store_code", F.year(DAY), F.weekday(DAY))
+        .agg(F.collect_list(F.struct(DAY, "netsales")).alias("days"))
+        .where(F.size(days) >= min_peers)
+        .transform(_with_median, "median_netsales", days["netsales"])
+        .transform(_with_median, "mad", F.transform(days, lambda day: F.abs(day["netsales"] - median)))
+        .select("store_code", F.inline(days), F.size(days).alias("peer_days"), median, mad)
+        .where(F.abs(excess) > F.when(mad > 0, mad * threshold))
         .withColumn("score", excess.cast("double") / mad.cast("double"))
-        .drop("sale_year", "weekday")
     )
 
 
-def _with_median(rows: DataFrame, name: str, value: Column, peers: WindowSpec) -> DataFrame:
+def _with_median(rows: DataFrame, name: str, values: Column) -> DataFrame:
     """The median as a decimal; Spark's own is a double, which would blur a value right on the threshold."""
     middle_two = F.expr("ordered[int((size(ordered) - 1) / 2)] + ordered[int(size(ordered) / 2)]")
-    ordered = rows.withColumn("ordered", F.sort_array(F.collect_list(value).over(peers)))
-    return ordered.withColumn(name, middle_two * Decimal("0.5")).drop("ordered")
+    return rows.withColumn("ordered", F.sort_array(values)).withColumn(name, middle_two * Decimal("0.5"))

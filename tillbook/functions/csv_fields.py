@@ -11,23 +11,30 @@ from pyspark.sql import functions as F
 _FIELD_AND_COMMA = r'(?s)("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,]*+),'
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields, empty ones included, still with their quotes."""
-    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
-
+def field_count(line: Column) -> Column:
+    """How many fields the line has, empty ones included."""
+    plain = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+    return F.when(line.contains('"'), F.size(_with_quotes(line))).otherwise(plain)
 
-def field_value(field: Column) -> Column:
-    """What a field holds once quotes and escapes are taken off; null if that is nothing."""
-    inside = F.regexp_replace(F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"), r'\\(["\\])', "$1")
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
-
-def header_names(header: Column) -> Column:
-    """The column names in a header line, in order; an empty name is null."""
-    return F.transform(split_fields(header), field_value)
+def split_fields(line: Column) -> Column:
+    """The line's fields, empty ones included, with quotes and escapes taken off."""
+    return F.when(line.contains('"'), F.transform(_with_quotes(line), _unquote)).otherwise(F.split(line, ","))
 
 
 def position_of(name: str, names: Column | str) -> Column:
     """Where a header first has that name, counting from 0; -1 if it does not."""
     return (F.array_position(names, name) - 1).cast("int")
+
+
+def _with_quotes(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    return (
+        F.when(~(field.startswith('"') & field.endswith('"')), field)
+        .when(field.contains("\\"), F.regexp_replace(inside, r'\\(["\\])', "$1"))
+        .otherwise(inside)
+    )

@@ -1,17 +1,15 @@
 """What the names of sales files and snapshot files say."""
 
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.functions.parsing import parse_date
+from tillbook.functions.parsing import ISO_DATE
 
 # Sales files are named sales_article_<yy>*.csv; archived snapshots sales-<kind>-<yyyy-MM-dd>.RDS.
-_SALES_FILE_GLOB = "sales_article_{years}*.csv"
 _SALES_FILE = r"sales_article_([0-9]{2}).*\.csv"
-_SNAPSHOT_FILE = r"\Asales-(ytd|mtd)-([0-9-]{10})\.RDS\z"
+_SNAPSHOT_FILE = rf"\Asales-(ytd|mtd)-{ISO_DATE}\.RDS\z"
 
 
 def year_suffix(year: int) -> str:
@@ -19,10 +17,9 @@ def year_suffix(year: int) -> str:
     return f"{year % 100:02d}"
 
 
-def sales_file_glob(years: Iterable[int] | None = None) -> str:
-    """The pattern that matches the sales files of those years, or of any year."""
-    digits = "[0-9][0-9]" if years is None else "{" + ",".join(map(year_suffix, years)) + "}"
-    return _SALES_FILE_GLOB.format(years=digits)
+def sales_file_glob(suffix: str = "[0-9][0-9]") -> str:
+    """The pattern that matches the sales files with that two-digit year, by default with any."""
+    return f"sales_article_{suffix}*.csv"
 
 
 def year_in_name(file_name: str) -> str | None:
@@ -36,14 +33,19 @@ def file_year(file_name: Column | str) -> Column:
     return F.get(F.regexp_extract_all(file_name, F.lit(rf"(?s)\A{_SALES_FILE}\z")), 0)
 
 
-def snapshot_kind(file_name: Column | str) -> Column:
-    """The kind in a snapshot file's name; empty for any other name."""
-    return F.regexp_extract(file_name, _SNAPSHOT_FILE, 1)
+def looks_like_snapshot(file_name: Column) -> Column:
+    """Whether the name has the form of a snapshot's, though its date may still name no real day."""
+    return file_name.rlike(_SNAPSHOT_FILE)
 
 
-def snapshot_date(file_name: Column | str) -> Column:
-    """The as-of date in a snapshot file's name; null for any other name."""
-    return parse_date(F.regexp_extract(file_name, _SNAPSHOT_FILE, 2))
+def snapshot_kind(file_name: Column) -> Column:
+    """The kind in a name that ``looks_like_snapshot``."""
+    return file_name.substr(len("sales-") + 1, len("ytd"))
+
+
+def snapshot_date(file_name: Column) -> Column:
+    """The as-of date in a name that ``looks_like_snapshot``; null if there is no such day."""
+    return file_name.substr(len("sales-ytd-") + 1, len("yyyy-MM-dd")).try_cast("date")
 
 
 def snapshot_name(kind: Column, as_of: Column) -> Column:

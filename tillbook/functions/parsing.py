@@ -7,14 +7,14 @@ from tillbook.schema import AMOUNT_TYPE
 
 # Spark's casts are more lenient than the sales files may be: they take "2020-1-5", a trailing time,
 # tabs and the digits of other scripts. So the shape is checked first and the cast judges only the value.
-_DATE_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # An exponent has at most four digits, because rescaling "1e-99999999" would occupy a task for minutes.
 _NUMBER_SHAPE = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+0*[0-9]{1,4})? *+\z"
 
 
 def looks_like_date(text: Column) -> Column:
     """Whether the text has the form ``yyyy-MM-dd``, though it may still name no real day."""
-    return text.rlike(_DATE_SHAPE)
+    return text.rlike(rf"\A{ISO_DATE}\z")
 
 
 def parse_date(text: Column) -> Column:

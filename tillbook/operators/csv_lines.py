@@ -1,13 +1,9 @@
 """CSV files held as numbered lines: ``file_name, line_no, line_text``."""
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.csv_fields import field_value, header_names, position_of, split_fields
+from tillbook.functions.csv_fields import position_of, split_fields
 from tillbook.functions.parsing import is_bad_amount, parse_date
 from tillbook.operators.joins import as_lookup
 from tillbook.schema import DAY, FIELDS, MEASURES
@@ -18,16 +14,16 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return (
         lines.groupBy("file_name")
         .agg(F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header"))
-        .withColumn("names", header_names(F.col("header")))
+        .withColumn("names", split_fields(F.col("header")))
     )
 
 
-def with_header(lines: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
+def with_header(lines: DataFrame, **per_file: Column) -> DataFrame:
     """Set each line beside its file's header and the ``per_file`` columns worked out from that.
 
     ``is_data`` marks the later lines that are not blank.
     """
-    headers = as_lookup(file_headers(lines).withColumns(dict(per_file)))
+    headers = as_lookup(file_headers(lines).withColumns(per_file))
     is_data = (F.col("line_no") > F.col("header_line_no")) & (F.trim("line_text") != "")
     return lines.join(headers, "file_name").withColumn("is_data", is_data)
 
@@ -35,17 +31,15 @@ def with_header(lines: DataFrame, per_file: Mapping[str, Column]) -> DataFrame:
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Each data line with its sales fields and the first ``reason`` to refuse it, null if there is none."""
     positions = F.array(*[position_of(name, "names") for name in FIELDS])
-    data = with_header(lines, {"positions": positions}).where("is_data")
-    fields = {name: F.expr(f"get(fields, positions[{n}])") for n, name in enumerate(FIELDS)}
+    data = with_header(lines, positions=positions).where("is_data")
+    fields = {name: F.expr(f"nullif(get(fields, positions[{n}]), '')") for n, name in enumerate(FIELDS)}
     reason = (
         F.when(F.col("line_text") == F.col("header"), "repeated_header")
         .when(F.size("fields") != F.size("names"), "field_count")
         .when(parse_date(F.col(DAY)).isNull(), "bad_date")
-        .when(reduce(or_, (is_bad_amount(F.col(name)) for name in MEASURES)), "bad_number")
-    )
-    return (
-        data.withColumn("fields", split_fields(F.col("line_text")))
-        .withColumns(fields)
-        .withColumns({name: field_value(F.col(name)) for name in FIELDS})
-        .select(*lines.columns, *FIELDS, reason.alias("reason"))
+        .when(F.exists(F.array(*MEASURES), is_bad_amount), "bad_number")
     )
+    # A generator is evaluated once per line. A plain column would be copied into any filter on the
+    # reason, which would then split the line again for every field that it looks at.
+    split = data.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+    return split.withColumns(fields).select(*lines.columns, *FIELDS, reason.alias("reason"))

@@ -23,14 +23,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def as_lookup(lookup: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join whose larger side may be skewed.
+    """Compute the smaller side of a join once, and choose the join by its measured size."""
+    return hint_by_size(materialize(lookup))
 
-    The lookup is computed once and measured. If it is small it is broadcast, and the large side is not
-    shuffled at all. If not, the join is between two plain shuffles, the form in which adaptive
-    execution splits a hot key over many tasks; it cannot do so while one side ends in an aggregation.
+
+def hint_by_size(stored: DataFrame) -> DataFrame:
+    """Measure stored rows that are about to be joined to a larger side, which may be skewed.
+
+    If they are small they are broadcast, and the large side is not shuffled at all. If not, the join is
+    between two plain shuffles, the form in which adaptive execution splits a hot key over many tasks;
+    it cannot do so while one side ends in an aggregation.
     """
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    stored = materialize(lookup)
+    limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(stored.columns)
     size = stored.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(stored) if size <= limit else stored.hint("merge")

@@ -4,15 +4,14 @@ from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.functions.periods import LEAP_RULES, Period, to_date
+from tillbook.functions.periods import Period, to_date
 from tillbook.operators import requests
 from tillbook.operators.close import closing_snapshots, quarter_totals
 from tillbook.operators.compare import as_side, compare, compare_totals, period_totals, sales_in
 from tillbook.operators.presentation import as_doubles, with_year_suffix
 from tillbook.operators.resends import restated_totals
-from tillbook.operators.sweep import accumulate_changes, sales_needed, sweep, to_date_changes
+from tillbook.operators.sweep import sales_needed, sweep, sweep_under_each_leap_rule
 from tillbook.operators.typed import typed_sales
 from tillbook.sources.tables import ARCHIVE_YEAR, read_sales, read_snapshots, read_table
 
@@ -100,13 +99,11 @@ def mtd_sweep(spark: SparkSession, data_dir: str, days: Period = THIRTY_DAYS) ->
 
 def leap_day_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparisons around the end of February, in a leap year and the next, under both leap rules."""
-    results = []
-    for days in ENDS_OF_FEBRUARY:
-        changes = to_date_changes(read_sales(spark, data_dir, sales_needed(days)), days)
-        for rule in LEAP_RULES:
-            daily = accumulate_changes(changes, days, leap_rule=rule)
-            results.append(daily.select(F.lit(rule).alias("leap_rule"), "*"))
-    return as_doubles(reduce(DataFrame.union, results))
+    years = [
+        sweep_under_each_leap_rule(read_sales(spark, data_dir, sales_needed(days)), days)
+        for days in ENDS_OF_FEBRUARY
+    ]
+    return as_doubles(reduce(DataFrame.union, years))
 
 
 def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

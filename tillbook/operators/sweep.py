@@ -44,6 +44,14 @@ def sweep(
     return accumulate_changes(changes, days, keys, measures, leap_rule)
 
 
+def sweep_under_each_leap_rule(sales: DataFrame, days: Period) -> DataFrame:
+    """The snapshots of those days once per ``leap_rule``, to show what the choice of rule does."""
+    daily = daily_balances(to_date_changes(sales, days), ("kind", *KEYS), ("current_cells", *paired(MEASURES)))
+    ruled = daily.withColumn("leap_rule", F.explode(F.lit(list(LEAP_RULES))))
+    no_twin = is_leap_day(F.col("as_of")) & (F.col("leap_rule") == "empty")
+    return _without_last_year(ruled, no_twin, MEASURES).select("leap_rule", "kind", "as_of", *KEYS, *paired(MEASURES))
+
+
 def sales_needed(days: Period, kinds: Sequence[str] = SNAPSHOT_KINDS) -> Comparison:
     """The days of sale that some window of those as-of days includes."""
     first, last = ([to_date(kind, day, "clamp") for kind in kinds] for day in (days.first, days.last))
@@ -94,9 +102,7 @@ def accumulate_changes(
     check_leap_rule(leap_rule)
     daily = daily_balances(changes, ("kind", *keys), ("current_cells", *paired(measures)))
     if leap_rule == "empty" and _has_leap_day(days):
-        ordinary = ~is_leap_day(F.col("as_of"))
-        last_year = {name: F.when(ordinary, F.col(name)) for name in paired(measures, ("prev",))}
-        daily = daily.where((F.col("current_cells") > 0) | ordinary).withColumns(last_year)
+        daily = _without_last_year(daily, is_leap_day(F.col("as_of")), measures)
     return daily.select("kind", "as_of", *keys, *paired(measures))
 
 
@@ -114,6 +120,12 @@ def daily_balances(changes: DataFrame, groups: Sequence[str], values: Sequence[s
     return spans.select(*groups, each_day(F.col("from_day"), F.col("span_end")).alias("as_of"), *values)
 
 
+def _without_last_year(daily: DataFrame, condition: Column, measures: Sequence[str]) -> DataFrame:
+    """Where the condition holds, empty last year's side and drop the groups that have no other."""
+    last_year = {name: F.when(~condition, F.col(name)) for name in paired(measures, ("prev",))}
+    return daily.where((F.col("current_cells") > 0) | ~condition).withColumns(last_year)
+
+
 def _pooled_day(day: Column, days: Period, kinds: Sequence[str]) -> Column:
     """Move a day of sale forward to the last day that no wanted window tells it apart from.
 

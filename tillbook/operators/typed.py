@@ -50,4 +50,5 @@ def filed_under_own_year(raw: DataFrame) -> DataFrame:
 
     The nightly job takes a year's sales from that year's files only.
     """
-    return raw.where(file_year("source_file") == F.substring(DAY, 3, 2))
+    filed = F.col("file_year") if "file_year" in raw.columns else file_year("source_file")
+    return raw.where(filed == F.substring(DAY, 3, 2))

@@ -23,7 +23,7 @@ class CorrectedSales:
 
     def load(self, raw: DataFrame) -> None:
         """Start over from the first deliveries."""
-        self._table.replace_all(_filed(raw, resent=False))
+        self._table.replace_all(_filed(raw, resent=False).hint("rebalance", "sale_month"))
 
     def merge(self, resends: DataFrame) -> None:
         """Let each store day's latest resend replace whatever is stored for that day.
@@ -46,7 +46,9 @@ class CorrectedSales:
         )
         winners = as_lookup(latest_delivery(contenders).where("offered").select(*identity))
         kept = stored.join(winners, list(STORE_DAY), "left_anti")
-        self._table.replace(kept.unionByName(offered.join(winners, identity, "left_semi")), months)
+        # The kept rows are read month by month already; only the new ones need sorting into months.
+        added = offered.join(winners, identity, "left_semi").hint("rebalance", "sale_month")
+        self._table.replace(kept.unionByName(added), months)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("resent", "sale_month")

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from tillbook.functions.amounts import sums
 from tillbook.functions.dates import month_of
 from tillbook.functions.periods import Period
-from tillbook.operators.joins import as_lookup
+from tillbook.operators.joins import hint_by_size
 from tillbook.operators.resends import DELIVERY
 from tillbook.operators.typed import typed_sales
 from tillbook.plans.upsert import upsert
 from tillbook.schema import DAY, KEYS, MEASURES
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.stores import daily_totals_store
+from tillbook.workspace import materialize
 
 
 def add_to_daily_totals(totals: PublishedTable, raw: DataFrame, batch: int) -> None:
@@ -36,12 +37,12 @@ def load_new_files(raw: DataFrame, folder: str) -> bool:
     spark = raw.sparkSession
     totals = daily_totals_store(spark, folder)
     offered = raw.select(*DELIVERY).distinct()
-    new_files = as_lookup(offered.join(loaded_files(spark, folder), list(DELIVERY), "left_anti"))
+    new_files = materialize(offered.join(loaded_files(spark, folder), list(DELIVERY), "left_anti"))
     if new_files.isEmpty():
         return False
     load_no = totals.last_batch + 1
     _ledger(spark, folder).replace(new_files.withColumn("load_no", F.lit(load_no)))
-    add_to_daily_totals(totals, raw.join(new_files, list(DELIVERY), "left_semi"), load_no)
+    add_to_daily_totals(totals, raw.join(hint_by_size(new_files), list(DELIVERY), "left_semi"), load_no)
     return True
 
 

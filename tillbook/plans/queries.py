@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.file_names import file_year
 from tillbook.functions.periods import Period, until_yesterday
 from tillbook.operators.presentation import as_doubles, with_year_labels, with_year_suffix
 from tillbook.operators.sweep import sales_needed
@@ -17,7 +16,6 @@ from tillbook.plans.corrections import CorrectedSales
 from tillbook.plans.daily_totals import load_new_files
 from tillbook.plans.descriptions import store_description_history
 from tillbook.plans.retention import thin_snapshots
-from tillbook.schema import FIELDS
 from tillbook.sources import sales_csv
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.stores import daily_totals_store, snapshot_store, typed_sales_store
@@ -66,9 +64,8 @@ def csv_to_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales files as one text table, whatever their layouts; each year is also the view ``sales_<yy>``."""
-    files = _files_from_lines(spark, data_dir)
-    rows = sales_csv.register_sales_files(spark, files)
-    return rows.select(F.col("source_file").alias("file_name"), file_year("source_file").alias("file_year"), *FIELDS)
+    rows = sales_csv.register_sales_files(spark, _files_from_lines(spark, data_dir))
+    return rows.withColumnRenamed("source_file", "file_name")
 
 
 def trailing_days_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ SETTINGS = {
     # Let Spark clear a checkpoint once nothing uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Nothing read here comes from a streaming file sink; looking for its log fails noisily on patterns.
+    "spark.sql.streaming.fileStreamSink.ignoreMetadata": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

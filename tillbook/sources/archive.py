@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.file_names import snapshot_date, snapshot_kind, year_suffix
+from tillbook.functions.file_names import looks_like_snapshot, snapshot_date, snapshot_kind, year_suffix
 from tillbook.schema import KEYS, MEASURES, ddl, paired
 
 
@@ -21,11 +21,11 @@ def archived_snapshots(archive: DataFrame, year: int) -> DataFrame:
 
     Half-written and stray files are left out: their names are not exactly those of a snapshot.
     """
-    renamed = archive.withColumnsRenamed(dict(zip(_measure_columns(year), paired(MEASURES))))
-    return renamed.select(
-        "file_name",
-        snapshot_kind("file_name").alias("kind"),
-        snapshot_date("file_name").alias("as_of"),
-        *KEYS,
-        *paired(MEASURES),
-    ).where(F.col("as_of").isNotNull())
+    name = F.col("file_name")
+    return (
+        archive.where(looks_like_snapshot(name))
+        .withColumnsRenamed(dict(zip(_measure_columns(year), paired(MEASURES))))
+        .withColumns({"kind": snapshot_kind(name), "as_of": snapshot_date(name)})
+        .where(F.col("as_of").isNotNull())
+        .select(name, "kind", "as_of", *KEYS, *paired(MEASURES))
+    )

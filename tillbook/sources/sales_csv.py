@@ -4,20 +4,24 @@ A sales file is either one file or, as Spark writes large ones, a folder of that
 ``source_file=``) whose parts each start with the header.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tillbook.functions.csv_fields import header_names, position_of
-from tillbook.functions.file_names import file_year, sales_file_glob, year_in_name
-from tillbook.operators.csv_lines import file_headers
-from tillbook.operators.joins import as_lookup
+from tillbook.functions.csv_fields import position_of, split_fields
+from tillbook.functions.file_names import sales_file_glob, year_in_name, year_suffix
+from tillbook.operators.csv_lines import with_header
+from tillbook.operators.joins import hint_by_size
 from tillbook.schema import FIELDS, ddl
 from tillbook.sources.folder import Folder
+from tillbook.workspace import materialize
 
 _FOLDER_PREFIX = "source_file="
+_NOT_BLANK = r"[^\x00-\x20]"
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 LINES_PER_PART = 500_000
 
@@ -38,31 +42,24 @@ OWN_LAYOUT = CsvLayout(same_header=True, multi_line=True)
 
 
 def read_sales_files(
-    spark: SparkSession, path: str, years: Sequence[int] | None = None, layout: CsvLayout = CsvLayout()
+    spark: SparkSession, path: str, years: Iterable[int], layout: CsvLayout = CsvLayout()
 ) -> DataFrame:
-    """The rows of those years' files, or of all years': ``source_file`` and the sales fields, as text.
+    """The rows of those years' files: ``source_file``, its ``file_year`` and the sales fields, as text.
 
     A field is null if it is empty, its line ends early or its file has no such column.
     Other columns are dropped, and a year without files simply has no rows.
     """
-    folder, glob = Folder(spark, path), _glob(years)
-    if (years is not None and not years) or not folder.has_match(glob):
-        return spark.createDataFrame([], ddl(("source_file", *FIELDS), "string"))
-    reader = spark.read.options(header=True, recursiveFileLookup=True, multiLine=layout.multi_line)
-    if layout.same_header:
-        rows = _read_by_common_header(reader, folder.pattern(glob))
-    else:
-        rows = _read_by_own_header(spark, reader, folder.pattern(glob))
-    return rows.select(_sales_file_name(F.col("path"), folder).alias("source_file"), *FIELDS)
+    return _stack(spark, _read_by_year(spark, Folder(spark, path), map(year_suffix, years), layout))
 
 
 def register_sales_files(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
-    """Read all sales files, and offer each year's as the view ``sales_<yy>`` in place of an earlier load."""
-    rows = read_sales_files(spark, path, layout=layout)
-    names = Folder(spark, path).names(_glob(None))
-    for suffix in {year_in_name(name.removeprefix(_FOLDER_PREFIX)) for name in names}:
-        rows.where(file_year("source_file") == suffix).createOrReplaceTempView(f"sales_{suffix}")
-    return rows
+    """Read the files of all years, and offer each year as the view ``sales_<yy>``, replacing earlier loads."""
+    folder = Folder(spark, path)
+    names = folder.names(_glob(sales_file_glob()))
+    by_year = _read_by_year(spark, folder, (year_in_name(n.removeprefix(_FOLDER_PREFIX)) for n in names), layout)
+    for suffix, rows in by_year.items():
+        rows.createOrReplaceTempView(f"sales_{suffix}")
+    return _stack(spark, by_year)
 
 
 def write_sales_files(raw: DataFrame, path: str) -> None:
@@ -77,16 +74,15 @@ def write_lines_as_files(lines: DataFrame, path: str, lines_per_part: int = LINE
 
     A long file is cut into parts that different tasks write, and each part gets the file's header.
     """
-    parted = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    later_parts = (
-        parted.select("file_name", "part")
-        .distinct()
-        .join(file_headers(lines), "file_name")
-        .where(F.col("part") != F.floor(F.col("header_line_no") / lines_per_part))
-        .selectExpr("file_name", "header_line_no AS line_no", "header AS line_text", "part")
-    )
+    parted = with_header(lines).withColumn("part", F.floor(F.col("line_no") / lines_per_part))
+    headers = parted.selectExpr("file_name", "part", "header_line_no AS line_no", "header AS line_text")
+    # Readers skip a line of nothing but white space. In quotes it stays the one field that it is.
+    text = F.col("line_text")
+    visible = F.when(text.rlike(_NOT_BLANK), text).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
     (
-        parted.unionByName(later_parts)
+        headers.distinct()
+        .union(parted.where("is_data").select(*headers.columns))
+        .withColumn("line_text", visible)
         .withColumnRenamed("file_name", "source_file")
         .repartition("source_file", "part")
         .sortWithinPartitions("source_file", "part", "line_no")
@@ -96,54 +92,83 @@ def write_lines_as_files(lines: DataFrame, path: str, lines_per_part: int = LINE
     )
 
 
-def _glob(years: Sequence[int] | None) -> str:
-    return f"{{,{_FOLDER_PREFIX}}}{sales_file_glob(years)}"
+def _glob(file_glob: str) -> str:
+    return f"{{,{_FOLDER_PREFIX}}}{file_glob}"
+
+
+def _stack(spark: SparkSession, by_year: dict[str, DataFrame]) -> DataFrame:
+    if not by_year:
+        return spark.createDataFrame([], ddl(("source_file", "file_year", *FIELDS), "string"))
+    return reduce(DataFrame.union, by_year.values())
+
+
+def _read_by_year(
+    spark: SparkSession, folder: Folder, suffixes: Iterable[str], layout: CsvLayout
+) -> dict[str, DataFrame]:
+    """One scan per year, so that a row's file year is a constant and not worked out from its path."""
+    globs = {suffix: _glob(sales_file_glob(suffix)) for suffix in sorted(set(suffixes))}
+    patterns = {suffix: folder.pattern(glob) for suffix, glob in globs.items() if folder.has_match(glob)}
+    if not patterns:
+        return {}
+    lines = _with_path(spark.read.text(list(patterns.values()), recursiveFileLookup=True))
+    opening_lines = lines.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(_NOT_BLANK))
+    header = _CommonHeader(opening_lines) if layout.same_header else _OwnHeaders(opening_lines)
+    reader = spark.read.options(header=True, recursiveFileLookup=True, multiLine=layout.multi_line)
+    source_file = _sales_file_name(F.col("path"), folder).alias("source_file")
+    return {
+        suffix: header.read(reader, pattern).select(source_file, F.lit(suffix).alias("file_year"), *FIELDS)
+        for suffix, pattern in patterns.items()
+    }
 
 
 def _with_path(rows: DataFrame) -> DataFrame:
     return rows.withColumn("path", F.col("_metadata.file_path"))
 
 
-def _read_by_common_header(reader: DataFrameReader, pattern: str) -> DataFrame:
-    rows = _with_path(reader.csv(pattern, enforceSchema=False))
-    return rows.withColumns({name: F.lit(None).cast("string") for name in FIELDS if name not in rows.columns})
-
-
-def _read_by_own_header(spark: SparkSession, reader: DataFrameReader, pattern: str) -> DataFrame:
-    """Read all files in one scan by position, then pick each field from where its file has it."""
-    headers = as_lookup(_read_headers(spark, pattern))
-    found = headers.agg(
-        F.max_by("names", F.size("names")).alias("widest"),
-        *[F.collect_set(position_of(name, "names")).alias(name) for name in FIELDS],
-    ).first()
-    widest = found["widest"] or [None]
-    slots = [name if name in FIELDS and widest.index(name) == n else f"_c{n}" for n, name in enumerate(widest)]
-    rows = _with_path(reader.csv(pattern, schema=ddl(slots, "string")))
-
-    moving = [name for name in FIELDS if len(found[name]) > 1]
-    if moving:
-        positions = [position_of(name, "names").alias(f"{name}_at") for name in moving]
-        rows = rows.join(headers.select("path", *positions), "path")
-
-    def pick(name: str) -> str:
-        places = sorted(place for place in found[name] if place >= 0)
-        if name in moving:
-            return f"CASE {name}_at {' '.join(f'WHEN {n} THEN `{slots[n]}`' for n in places)} END"
-        return f"`{slots[places[0]]}`" if places else "CAST(NULL AS string)"
-
-    return rows.selectExpr("path", *[f"{pick(name)} AS `{name}`" for name in FIELDS])
-
-
-def _read_headers(spark: SparkSession, pattern: str) -> DataFrame:
-    """Per physical file, the names in its first line that is not blank."""
-    lines = _with_path(spark.read.text(pattern, recursiveFileLookup=True))
-    return (
-        lines.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"[^\x00-\x20]"))
-        .withColumn("read_order", F.monotonically_increasing_id())
-        .groupBy("path")
-        .agg(F.min_by("value", "read_order").alias("header"))
-        .select("path", header_names(F.col("header")).alias("names"))
-    )
+class _CommonHeader:
+    """Takes the header of any one file, and lets Spark check all others against it as it reads them."""
+
+    def __init__(self, opening_lines: DataFrame):
+        top_line = opening_lines.select(split_fields(F.col("value"))).first()
+        self._names = top_line[0] if top_line else FIELDS
+
+    def read(self, reader: DataFrameReader, pattern: str) -> DataFrame:
+        schema = StructType([StructField(name, StringType()) for name in self._names])
+        absent = {name: F.lit(None).cast("string") for name in FIELDS if name not in self._names}
+        return _with_path(reader.csv(pattern, schema=schema, enforceSchema=False)).withColumns(absent)
+
+
+class _OwnHeaders:
+    """Reads files of any layouts in one scan by position, then picks each field from where its file has it."""
+
+    def __init__(self, opening_lines: DataFrame):
+        headers = materialize(
+            opening_lines.withColumn("read_order", F.monotonically_increasing_id())
+            .groupBy("path")
+            .agg(split_fields(F.min_by("value", "read_order")).alias("names"))
+        )
+        found = headers.agg(
+            F.max_by("names", F.size("names")).alias("widest"),
+            *[F.collect_set(position_of(name, "names")).alias(name) for name in FIELDS],
+        ).first()
+        # Spark warns of every header that differs from the schema, so the real names are kept where possible.
+        widest = found["widest"] or [""]
+        self._slots = [n if n in FIELDS and widest.index(n) == at else f"_c{at}" for at, n in enumerate(widest)]
+        self._places = {name: sorted(found[name]) for name in FIELDS}
+        moving = [position_of(n, "names").alias(f"{n}_at") for n in FIELDS if len(self._places[n]) > 1]
+        self._per_file = hint_by_size(headers.select("path", *moving)) if moving else None
+
+    def read(self, reader: DataFrameReader, pattern: str) -> DataFrame:
+        rows = _with_path(reader.csv(pattern, schema=ddl(self._slots, "string")))
+        if self._per_file is not None:
+            rows = rows.join(self._per_file, "path")
+        return rows.selectExpr("path", *[f"{self._pick(name)} AS `{name}`" for name in FIELDS])
+
+    def _pick(self, name: str) -> str:
+        sources = {at: f"`{self._slots[at]}`" for at in self._places[name] if at >= 0}
+        if len(self._places[name]) > 1:
+            return f"CASE {name}_at {' '.join(f'WHEN {at} THEN {slot}' for at, slot in sources.items())} END"
+        return next(iter(sources.values()), "CAST(NULL AS string)")
 
 
 def _sales_file_name(path: Column, folder: Folder) -> Column:

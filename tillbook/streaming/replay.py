@@ -29,8 +29,7 @@ def replay(rows: DataFrame, shipment: Column, job: StreamingJob, folder: str) ->
     """Land all rows, one numbered shipment after the other; the job is started anew for each."""
     spark = rows.sparkSession
     yard = Folder(spark, new_folder(spark, "replay"))
-    numbered = rows.withColumn("shipment", shipment).hint("rebalance", "shipment")
-    numbered.write.partitionBy("shipment").parquet(f"{yard.path}/waiting")
+    rows.withColumn("shipment", shipment).write.partitionBy("shipment").parquet(f"{yard.path}/waiting")
     yard.make_folder("landed")
     for number in sorted(int(name.rpartition("=")[2]) for name in yard.names("waiting/shipment=*")):
         yard.rename(f"waiting/shipment={number}", f"landed/{number}")
