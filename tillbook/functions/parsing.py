@@ -24,9 +24,18 @@ def parse_date(text: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """The number, with optional sign, exponent and outer spaces, if it fits an amount; else null."""
-    return F.when(text.rlike(_NUMBER_SHAPE), text.try_cast(AMOUNT_TYPE))
+    return F.when(_cast_is_strict(text) | text.rlike(_NUMBER_SHAPE), text.try_cast(AMOUNT_TYPE))
 
 
 def is_bad_amount(text: Column) -> Column:
     """Whether a value is present but would be lost by typing."""
     return text.isNotNull() & parse_amount(text).isNull()
+
+
+def _cast_is_strict(text: Column) -> Column:
+    """Whether the cast alone can judge the text: ASCII that starts like a number, unpadded, without exponent.
+
+    Nearly every value passes these few byte comparisons, which spares it the far slower pattern.
+    """
+    unpadded = (text >= "-") & (text < ":") & (F.substring(text, -1, 1) > " ")
+    return unpadded & (F.length(text) == F.octet_length(text)) & ~text.contains("e") & ~text.contains("E")

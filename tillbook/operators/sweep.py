@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.amounts import sums
 from tillbook.functions.dates import days_counted_as_last_year, each_day, is_leap_day, period_end
 from tillbook.functions.periods import (
+    LEAP_RULES,
     ONE_DAY,
     SNAPSHOT_KINDS,
     Comparison,

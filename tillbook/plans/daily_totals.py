@@ -21,18 +21,12 @@ from tillbook.sources.stores import daily_totals_store
 from tillbook.workspace import materialize
 
 
-def add_to_daily_totals(totals: PublishedTable, raw: DataFrame, batch: int) -> None:
-    """Add text rows to the totals of their own days, however old, unless that batch is already in."""
-    rows = typed_sales(raw).withColumns({"row_count": F.lit(1), "last_landed_at": F.col("landed_at")})
-    upsert(totals, _add_up(rows), _add_up, batch)
-
-
 def load_new_files(raw: DataFrame, folder: str) -> bool:
     """Add the files among ``raw`` that were not loaded before, and say whether there were any.
 
-    A file is known by its name and landing time, and must be offered whole. It is entered in the
-    ledger first, but the entry counts only once the totals carry the same load number: a run that
-    stops in between has loaded nothing.
+    Late rows add to the totals of their own day, however old. A file is known by its name and landing
+    time, and must be offered whole. It is entered in the ledger first, but the entry counts only once
+    the totals carry the same load number: a run that stops in between has loaded nothing.
     """
     spark = raw.sparkSession
     totals = daily_totals_store(spark, folder)
@@ -42,7 +36,9 @@ def load_new_files(raw: DataFrame, folder: str) -> bool:
         return False
     load_no = totals.last_batch + 1
     _ledger(spark, folder).replace(new_files.withColumn("load_no", F.lit(load_no)))
-    add_to_daily_totals(totals, raw.join(hint_by_size(new_files), list(DELIVERY), "left_semi"), load_no)
+    rows = typed_sales(raw.join(hint_by_size(new_files), list(DELIVERY), "left_semi"))
+    counted = rows.withColumns({"row_count": F.lit(1), "last_landed_at": F.col("landed_at")})
+    upsert(totals, _add_up(counted), _add_up, load_no)
     return True
 
 

@@ -26,8 +26,10 @@ class Folder:
         """The full form of a relative pattern, to hand to a Spark reader."""
         return f"{escape_glob(self.path)}/{glob}"
 
-    def has_match(self, glob: str) -> bool:
-        return len(self._matches(glob)) > 0
+    def first_match(self, glob: str) -> str | None:
+        """The full path of the first match, safe to hand to a Spark reader."""
+        matches = self._matches(glob)
+        return escape_glob(matches[0].getPath().toString()) if len(matches) else None
 
     def names(self, glob: str) -> list[str]:
         """The names that match a pattern, in order."""

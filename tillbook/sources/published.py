@@ -11,7 +11,7 @@ put in place last, says which folders are current::
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,20 +73,27 @@ class PublishedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self._folder.path}/data")
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Partition] = (), batch: int | None = None):
+    def replace(self, rows: DataFrame, partitions: Iterable[Partition] = (), batch: int | None = None) -> None:
         """Replace the partitions that ``rows`` fall into, and the named ones even if no row does."""
         if not self.has_batch(batch):
             emptied = {self._key(partition): [] for partition in partitions}
             self._publish({**self._current, **emptied, **self._write(rows)}, batch)
 
-    def replace_all(self, rows: DataFrame) -> None:
-        self._publish(self._write(rows))
+    def replace_all(self, rows: DataFrame, batch: int | None = None) -> None:
+        if not self.has_batch(batch):
+            self._publish(self._write(rows), batch)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         if not self.has_batch(batch):
             grown = {key: self._current.get(key, []) + new for key, new in self._write(rows).items()}
             self._publish({**self._current, **grown}, batch)
 
+    def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, max_pieces: int = 32) -> None:
+        """Rewrite, through ``merge``, the partitions that appends have left in more than that many pieces."""
+        crowded = [part for part in self.partitions() if len(self._current[self._key(part)]) > max_pieces]
+        if crowded:
+            self.replace(merge(self.read(crowded)), crowded)
+
     def drop(self, partitions: Iterable[Partition]) -> None:
         dropped = set(map(self._key, partitions)) & self._current.keys()
         if dropped:
@@ -109,7 +116,7 @@ class PublishedTable:
     def _key(self, partition: Partition) -> str:
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=True))
 
-    def _casts(self, source) -> list[str]:
+    def _casts(self, source: Callable[[str], str]) -> list[str]:
         return [f"CAST({source(f.name)} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema]
 
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:

@@ -7,6 +7,7 @@ A sales file is either one file or, as Spark writes large ones, a folder of that
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -107,12 +108,14 @@ def _read_by_year(
 ) -> dict[str, DataFrame]:
     """One scan per year, so that a row's file year is a constant and not worked out from its path."""
     globs = {suffix: _glob(sales_file_glob(suffix)) for suffix in sorted(set(suffixes))}
-    patterns = {suffix: folder.pattern(glob) for suffix, glob in globs.items() if folder.has_match(glob)}
+    first_files = {suffix: file for suffix, glob in globs.items() if (file := folder.first_match(glob))}
+    patterns = {suffix: folder.pattern(globs[suffix]) for suffix in first_files}
     if not patterns:
         return {}
-    lines = _with_path(spark.read.text(list(patterns.values()), recursiveFileLookup=True))
-    opening_lines = lines.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(_NOT_BLANK))
-    header = _CommonHeader(opening_lines) if layout.same_header else _OwnHeaders(opening_lines)
+    if layout.same_header:
+        header = _CommonHeader(_top_line(spark, first_files.values()) or _top_line(spark, patterns.values()))
+    else:
+        header = _OwnHeaders(_opening_lines(spark, patterns.values()))
     reader = spark.read.options(header=True, recursiveFileLookup=True, multiLine=layout.multi_line)
     source_file = _sales_file_name(F.col("path"), folder).alias("source_file")
     return {
@@ -125,12 +128,23 @@ def _with_path(rows: DataFrame) -> DataFrame:
     return rows.withColumn("path", F.col("_metadata.file_path"))
 
 
+def _opening_lines(spark: SparkSession, patterns: Iterable[str]) -> DataFrame:
+    """The lines in the first split of each file, which is where its header is."""
+    lines = _with_path(spark.read.text(list(patterns), recursiveFileLookup=True))
+    return lines.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(_NOT_BLANK))
+
+
+def _top_line(spark: SparkSession, patterns: Iterable[str]) -> list[str] | None:
+    """The names in the header of any one of those files; ``None`` if all are empty."""
+    line = _opening_lines(spark, patterns).select(split_fields(F.col("value"))).first()
+    return line and line[0]
+
+
 class _CommonHeader:
-    """Takes the header of any one file, and lets Spark check all others against it as it reads them."""
+    """Takes the header of one file, and lets Spark check all others against it as it reads them."""
 
-    def __init__(self, opening_lines: DataFrame):
-        top_line = opening_lines.select(split_fields(F.col("value"))).first()
-        self._names = top_line[0] if top_line else FIELDS
+    def __init__(self, names: list[str] | None):
+        self._names = names or FIELDS
 
     def read(self, reader: DataFrameReader, pattern: str) -> DataFrame:
         schema = StructType([StructField(name, StringType()) for name in self._names])
@@ -142,10 +156,16 @@ class _OwnHeaders:
     """Reads files of any layouts in one scan by position, then picks each field from where its file has it."""
 
     def __init__(self, opening_lines: DataFrame):
+        # A line that names no sales field is as good as an empty header. Blanking such lines lets a
+        # file's data collapse into one group, so that its lines need no sorting to find the first.
+        line = F.col("value")
+        names_a_field = reduce(or_, (line.contains(name) for name in FIELDS))
         headers = materialize(
             opening_lines.withColumn("read_order", F.monotonically_increasing_id())
+            .groupBy("path", F.when(names_a_field, line).otherwise("").alias("line"))
+            .agg(F.min("read_order").alias("read_order"))
             .groupBy("path")
-            .agg(split_fields(F.min_by("value", "read_order")).alias("names"))
+            .agg(split_fields(F.min_by("line", "read_order")).alias("names"))
         )
         found = headers.agg(
             F.max_by("names", F.size("names")).alias("widest"),

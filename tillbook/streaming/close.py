@@ -19,7 +19,7 @@ def follow_snapshots(spark: SparkSession, feed: Feed, folder: str, year: int) ->
     def apply(archive: DataFrame, batch: int) -> None:
         close_again(months, archived_snapshots(archive, year), batch)
 
-    return feed.follow(spark, archive_schema(year), f"{folder}/months/progress", apply)
+    return feed.follow(spark, archive_schema(year), f"{folder}/months/progress", apply, [months])
 
 
 def close_again(months: PublishedTable, snapshots: DataFrame, batch: int) -> None:

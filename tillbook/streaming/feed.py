@@ -1,12 +1,13 @@
 """Following a landing folder of Parquet files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.sources.folder import escape_glob
+from tillbook.sources.published import PublishedTable
 
 
 @dataclass(frozen=True)
@@ -19,14 +20,29 @@ class Feed:
     interval: str | None = None
 
     def follow(
-        self, spark: SparkSession, schema: str, progress_folder: str, apply: Callable[[DataFrame, int], None]
+        self,
+        spark: SparkSession,
+        schema: str,
+        progress_folder: str,
+        apply: Callable[[DataFrame, int], None],
+        tables: Sequence[PublishedTable],
     ) -> StreamingQuery:
-        """Pass each batch of new files to ``apply``, going on from where an earlier run stopped."""
+        """Pass each batch of new files to ``apply``, going on from where an earlier run stopped.
+
+        Files that this run wrote to the ``tables`` and then replaced stay for one more batch, for the
+        sake of whoever is reading them.
+        """
+
+        def take_in(rows: DataFrame, batch: int) -> None:
+            for table in tables:
+                table.remove_own_unused()
+            apply(rows, batch)
+
         reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         # By default Spark ignores a file whose timestamp is a week older than the newest one it has seen.
         files = reader.option("maxFileAge", "36500d").parquet(escape_glob(self.path))
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = files.writeStream.foreachBatch(apply).option("checkpointLocation", progress_folder)
+        writer = files.writeStream.foreachBatch(take_in).option("checkpointLocation", progress_folder)
         return writer.trigger(**trigger).start()

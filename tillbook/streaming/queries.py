@@ -12,8 +12,8 @@ from tillbook.operators.presentation import as_doubles, with_year_suffix
 from tillbook.plans.loading import loaded_per_file
 from tillbook.sources.stores import month_store
 from tillbook.sources.tables import ARCHIVE_YEAR, read_table
-from tillbook.streaming import close, resends, sales, store_totals
-from tillbook.streaming.replay import StreamingJob, in_any_order, in_landing_order, replay
+from tillbook.streaming import close, ingest, resends, store_totals, to_date
+from tillbook.streaming.replay import StreamingJob, file_by_file, in_landing_order, replay
 from tillbook.workspace import new_folder
 
 
@@ -25,12 +25,13 @@ def _replay_sales(spark: SparkSession, data_dir: str, job: StreamingJob) -> str:
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file, what the stream loaded into the typed table and what it quarantined."""
-    return as_doubles(loaded_per_file(spark, _replay_sales(spark, data_dir, sales.ingest_sales)))
+    return as_doubles(loaded_per_file(spark, _replay_sales(spark, data_dir, ingest.ingest_sales)))
 
 
 def stream_to_date_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year-to-date and month-to-date comparison as of the last day of sale that has arrived."""
-    return sales.latest_comparison_store(spark, _replay_sales(spark, data_dir, sales.follow_to_date)).read()
+    folder = _replay_sales(spark, data_dir, to_date.follow_to_date)
+    return as_doubles(to_date.LatestComparison(spark, folder).read())
 
 
 def stream_daily_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,15 +41,15 @@ def stream_daily_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_resent_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals per store day once all resends have arrived, in no particular order."""
+    """Totals per store day once all resends have arrived."""
     resent, folder = read_table(spark, data_dir, "resent_sales"), new_folder(spark, "stream")
     resends.load_store_days(read_table(spark, data_dir, "article_sales"), folder)
-    replay(resent, in_any_order(resent), resends.follow_resends, folder)
+    replay(resent, in_landing_order(resent), resends.follow_resends, folder)
     return as_doubles(resends.store_day_store(spark, folder).read().drop("resent_at", "sale_month"))
 
 
 def stream_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed months once all archived snapshots have arrived, in no particular order."""
     archive, folder = read_table(spark, data_dir, "snapshot_archive"), new_folder(spark, "stream")
-    replay(archive, in_any_order(archive), partial(close.follow_snapshots, year=ARCHIVE_YEAR), folder)
+    replay(archive, file_by_file("file_name"), partial(close.follow_snapshots, year=ARCHIVE_YEAR), folder)
     return with_year_suffix(month_store(spark, folder).read(), ARCHIVE_YEAR)

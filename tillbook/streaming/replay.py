@@ -20,9 +20,9 @@ def in_landing_order(rows: DataFrame, count: int = 3) -> Column:
     return F.width_bucket(day, F.lit(first or 0), F.lit((last or 0) + 1), count)
 
 
-def in_any_order(rows: DataFrame, count: int = 3) -> Column:
-    """Scatter the rows over that many shipments, tearing files apart and mixing old with new."""
-    return F.pmod(F.xxhash64(*rows.columns), F.lit(count))
+def file_by_file(name_column: str, count: int = 3) -> Column:
+    """For rows without a landing time: deal their files out over that many shipments."""
+    return F.pmod(F.xxhash64(name_column), F.lit(count))
 
 
 def replay(rows: DataFrame, shipment: Column, job: StreamingJob, folder: str) -> None:

@@ -42,7 +42,7 @@ def follow_resends(spark: SparkSession, feed: Feed, folder: str) -> StreamingQue
         deliveries = _per_delivery(_counted(resends).withColumnsRenamed(dict(zip(DELIVERY, _RESEND))))
         upsert(store_days, deliveries, lambda rows: latest_delivery(_per_delivery(rows), _RESEND), batch)
 
-    return feed.follow(spark, RAW_SALES_SCHEMA, f"{folder}/store_days/progress", apply)
+    return feed.follow(spark, RAW_SALES_SCHEMA, f"{folder}/store_days/progress", apply, [store_days])
 
 
 def _counted(raw: DataFrame) -> DataFrame:

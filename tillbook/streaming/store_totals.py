@@ -9,7 +9,7 @@ from tillbook.functions.dates import month_of
 from tillbook.functions.text import fingerprint
 from tillbook.operators.resends import STORE_DAY
 from tillbook.operators.typed import dated_rows, typed_sales
-from tillbook.plans.upsert import touched_partitions, upsert
+from tillbook.plans.upsert import upsert
 from tillbook.schema import DAY, FIELDS, HEADLINE_MEASURES, RAW_SALES_SCHEMA, TOTAL_TYPE, ddl
 from tillbook.sources.published import PublishedTable
 from tillbook.streaming.feed import Feed
@@ -19,47 +19,51 @@ _TOTALS_SCHEMA = (
     f"store_code string, {DAY} date, row_count bigint, late_rows bigint, "
     f"{ddl(HEADLINE_MEASURES, TOTAL_TYPE)}, sale_month date"
 )
+_COUNTED_SCHEMA = f"content binary, {DAY} date, sale_month date"
 
 
 class StoreTotals:
     """The ``totals``, the ``late`` rows that were set aside, and the fingerprints of the rows counted.
 
     A watermark could bound the memory of a streaming ``dropDuplicates``, but one row dated in the future
-    would push it past rows that are on time. The fingerprints are therefore kept by month of sale,
-    and a batch reads only the months that its own on-time rows fall in.
+    would push it past rows that are on time. The fingerprints are therefore stored with their day of sale,
+    and a batch reads only those of the few days that its own on-time rows fall on.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_lag_days: int = 5):
         self.totals = PublishedTable(spark, f"{folder}/store_totals", _TOTALS_SCHEMA, ("sale_month",))
         self.late = PublishedTable(spark, f"{folder}/late_sales", RAW_SALES_SCHEMA)
-        self._counted = PublishedTable(spark, f"{folder}/counted", "content binary, sale_month date", ("sale_month",))
+        self._counted = PublishedTable(spark, f"{folder}/counted", _COUNTED_SCHEMA, ("sale_month",))
         self._is_late = F.datediff(F.col("landed_at").cast("date"), DAY) > max_lag_days
 
     def apply(self, raw: DataFrame, batch: int) -> None:
         """Take in one batch. Its fingerprints are stored last, so a repeat finds the same rows to be new."""
         if self._counted.has_batch(batch):
             return
-        rows = typed_sales(raw.withColumn("content", fingerprint(FIELDS))).withColumn("sale_month", month_of(DAY))
-        on_time = materialize(
-            rows.where(~self._is_late).select("content", *STORE_DAY, *HEADLINE_MEASURES, "sale_month").distinct()
-        )
-        counted = self._counted.read(touched_partitions(self._counted, on_time))
-        new = on_time.join(counted, "content", "left_anti")
-        late = dated_rows(raw).where(self._is_late)
-
+        new, late = self._not_yet_counted(raw), dated_rows(raw).where(self._is_late)
         changes = new.withColumns({"row_count": F.lit(1), "late_rows": F.lit(0)}).unionByName(
             late.select(*STORE_DAY, F.lit(0).alias("row_count"), F.lit(1).alias("late_rows")),
             allowMissingColumns=True,
         )
         self.late.append(late, batch)
         upsert(self.totals, _add_up(changes), _add_up, batch)
-        self._counted.append(new, batch)
+        self._counted.append(new.withColumn("sale_month", month_of(DAY)), batch)
+        self.late.compact()
+
+    def _not_yet_counted(self, raw: DataFrame) -> DataFrame:
+        """The batch's on-time rows, each once, without those that an earlier batch brought."""
+        rows = typed_sales(raw.withColumn("content", fingerprint(FIELDS))).where(~self._is_late)
+        on_time = materialize(rows.select("content", *STORE_DAY, *HEADLINE_MEASURES).distinct())
+        days = [day for (day,) in on_time.select(DAY).distinct().collect()]
+        counted = self._counted.read((day.replace(day=1),) for day in days).where(F.col(DAY).isin(days))
+        return on_time.join(counted, "content", "left_anti")
 
 
 def follow_store_totals(spark: SparkSession, feed: Feed, folder: str, max_lag_days: int = 5) -> StreamingQuery:
     """Keep the daily store totals current: copies count once, and late rows are only counted and set aside."""
     state = StoreTotals(spark, folder, max_lag_days)
-    return feed.follow(spark, RAW_SALES_SCHEMA, f"{folder}/store_totals/progress", state.apply)
+    progress = f"{folder}/store_totals/progress"
+    return feed.follow(spark, RAW_SALES_SCHEMA, progress, state.apply, [state.totals, state.late])
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
