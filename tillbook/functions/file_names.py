@@ -33,6 +33,11 @@ def file_year(file_name: Column | str) -> Column:
     return F.get(F.regexp_extract_all(file_name, F.lit(rf"(?s)\A{_SALES_FILE}\z")), 0)
 
 
+def unescape_name(name: Column) -> Column:
+    """A name from a file's URI with its ``%xx`` escapes undone. A plus sign stays one."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def looks_like_snapshot(file_name: Column) -> Column:
     """Whether the name has the form of a snapshot's, though its date may still name no real day."""
     return file_name.rlike(_SNAPSHOT_FILE)

@@ -20,6 +20,7 @@ from tillbook.functions.periods import (
 )
 from tillbook.operators.sweep import accumulate_changes, sales_needed, sweep, to_date_changes
 from tillbook.operators.typed import filed_under_own_year, typed_sales
+from tillbook.plans.upsert import upsert
 from tillbook.schema import DAY, KEYS, MEASURES, paired
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.sales_csv import CsvLayout, read_sales_files
@@ -45,14 +46,18 @@ def store_snapshots(sales: DataFrame, store: PublishedTable, days: Period, leap_
         store.replace(sweep(sales, days, leap_rule=leap_rule), snapshots_of(days))
 
 
-def store_snapshots_by_file_year(
-    raw: DataFrame, store: PublishedTable, days: Period, leap_rule: str = "empty"
-) -> None:
-    """``store_snapshots`` from text rows, taking each year's sales from that year's files only.
+def sales_by_file_year(raw: DataFrame, days: Period) -> DataFrame:
+    """The typed sales that those days' snapshots need, taking each year's from that year's files only.
 
     The years follow each as-of date, not the run date, so a run across New Year is right on both sides.
     """
-    store_snapshots(typed_sales(filed_under_own_year(raw), sales_needed(days)), store, days, leap_rule)
+    return typed_sales(filed_under_own_year(raw), sales_needed(days))
+
+
+def read_sales_for(spark: SparkSession, input_folder: str, days: Period, layout: CsvLayout = CsvLayout()) -> DataFrame:
+    """``sales_by_file_year`` from the CSV files in a folder; the files of other years are not opened."""
+    years = range(days.first.year - 1, days.last.year + 1)
+    return sales_by_file_year(read_sales_files(spark, input_folder, years, layout), days)
 
 
 def run_daily(
@@ -67,8 +72,7 @@ def run_daily(
     """From sales CSV files to stored snapshots, for every day from the start date to yesterday."""
     store, days = snapshot_store(spark, output_folder), until_yesterday(start_date, run_date)
     if not days.is_empty:
-        raw = read_sales_files(spark, input_folder, range(days.first.year - 1, days.last.year + 1), layout)
-        store_snapshots_by_file_year(raw, store, days, leap_rule)
+        store_snapshots(read_sales_for(spark, input_folder, days, layout), store, days, leap_rule)
     return store
 
 
@@ -134,6 +138,23 @@ def roll_forward(
     return snapshots_of(days)
 
 
+def add_late_sales(late: DataFrame, store: PublishedTable, batch: int, leap_rule: str = "empty") -> None:
+    """Add sales that the stored snapshots have not seen to every snapshot whose windows include them.
+
+    A trailing refresh misses whatever comes later than its few days, and recomputing all snapshots
+    rereads two years of sales. This reads only the late rows and the snapshots that they change, and
+    takes effect once per ``batch`` number.
+    """
+    stored = store.partitions()
+    if not stored:
+        return
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(_exact_totals()).groupBy("kind", "as_of", *KEYS).agg(*sums(paired(MEASURES)))
+
+    upsert(store, sweep(late, _span(stored), leap_rule=leap_rule).where(is_one_of(stored)), add_up, batch)
+
+
 def control_totals(snapshots: DataFrame) -> DataFrame:
     """Per snapshot its number of groups, how many have net sales in one year only, and its grand totals."""
     half_empty = F.col("netsales_cur").isNull() != F.col("netsales_prev").isNull()
@@ -159,6 +180,10 @@ def _opening_changes(opening: DataFrame, days: Period) -> DataFrame:
         date_literal(days.first).alias("from_day"),
         F.least(ends, date_literal(days.last)).alias("to_day"),
         F.coalesce(*paired(MEASURES, ("cur",))).isNotNull().cast("int").alias("current_cells"),
-        # Back to decimals, so that rolling forward night after night gathers no rounding error.
-        *[F.col(name).try_cast("decimal(38,10)").alias(name) for name in paired(MEASURES)],
+        *[total.alias(name) for name, total in _exact_totals().items()],
     ).where("from_day <= to_day")
+
+
+def _exact_totals() -> dict[str, Column]:
+    """Stored totals back as decimals, so that adding to them night after night gathers no rounding error."""
+    return {name: F.col(name).try_cast("decimal(38,10)") for name in paired(MEASURES)}

@@ -48,9 +48,9 @@ def loaded_files(spark: SparkSession, folder: str) -> DataFrame:
     return _ledger(spark, folder).read((load_no,) for load_no in finished_loads)
 
 
-def read_daily_totals(totals: PublishedTable, within: Iterable[Period]) -> DataFrame:
+def read_daily_totals(spark: SparkSession, folder: str, within: Iterable[Period]) -> DataFrame:
     """The totals of just the months that those periods touch."""
-    return totals.read((month,) for period in within for month in period.months())
+    return daily_totals_store(spark, folder).read((month,) for period in within for month in period.months())
 
 
 def _ledger(spark: SparkSession, folder: str) -> PublishedTable:

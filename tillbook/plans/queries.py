@@ -5,7 +5,7 @@ Each works in a new folder under ``spark.checkpoint.dir`` and returns what it st
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.periods import Period, until_yesterday
@@ -13,9 +13,10 @@ from tillbook.operators.presentation import as_doubles, with_year_labels, with_y
 from tillbook.operators.sweep import sales_needed
 from tillbook.plans import daily, exports, loading, monthly
 from tillbook.plans.corrections import CorrectedSales
-from tillbook.plans.daily_totals import load_new_files
+from tillbook.plans.daily_totals import load_new_files, read_daily_totals
 from tillbook.plans.descriptions import store_description_history
 from tillbook.plans.retention import thin_snapshots
+from tillbook.schema import FIELDS
 from tillbook.sources import sales_csv
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.stores import daily_totals_store, snapshot_store, typed_sales_store
@@ -23,6 +24,7 @@ from tillbook.sources.tables import ARCHIVE_YEAR, read_sales, read_snapshots, re
 from tillbook.workspace import new_folder
 
 START_DATE = date(2020, 3, 10)
+DAILY_RUN_DATE = date(2020, 4, 6)
 # The morning after the last snapshot in the archive.
 ARCHIVE_RUN_DATE = date(2020, 6, 19)
 
@@ -33,6 +35,10 @@ def _store_from_archive(spark: SparkSession, data_dir: str, folder: str) -> Publ
     return store
 
 
+def _landed_before(day: date) -> Column:
+    return F.col("landed_at") < F.expr(f"TIMESTAMP_NTZ '{day}'")
+
+
 def _files_from_lines(spark: SparkSession, data_dir: str) -> str:
     path = new_folder(spark, "sales-files")
     sales_csv.write_lines_as_files(read_table(spark, data_dir, "csv_lines"), path)
@@ -43,7 +49,7 @@ def daily_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly run of April 6, 2020, from CSV files to the stored snapshots."""
     files, output = new_folder(spark, "sales-files"), new_folder(spark, "daily")
     sales_csv.write_sales_files(read_table(spark, data_dir, "article_sales"), files)
-    store = daily.run_daily(spark, files, output, START_DATE, date(2020, 4, 6), layout=sales_csv.OWN_LAYOUT)
+    store = daily.run_daily(spark, files, output, START_DATE, DAILY_RUN_DATE, layout=sales_csv.OWN_LAYOUT)
     return with_year_suffix(store.read(), START_DATE.year)
 
 
@@ -65,7 +71,7 @@ def csv_to_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales files as one text table, whatever their layouts; each year is also the view ``sales_<yy>``."""
     rows = sales_csv.register_sales_files(spark, _files_from_lines(spark, data_dir))
-    return rows.withColumnRenamed("source_file", "file_name")
+    return rows.select(F.col("source_file").alias("file_name"), "file_year", *FIELDS)
 
 
 def trailing_days_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +103,7 @@ def year_rollover_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots of a run across New Year 2021, each labelled with its own two years."""
     store = snapshot_store(spark, new_folder(spark, "rollover"))
     days = until_yesterday(date(2020, 12, 30), date(2021, 1, 4))
-    daily.store_snapshots_by_file_year(read_table(spark, data_dir, "article_sales"), store, days)
+    daily.store_snapshots(daily.sales_by_file_year(read_table(spark, data_dir, "article_sales"), days), store, days)
     return with_year_labels(store.read())
 
 
@@ -109,6 +115,24 @@ def snapshot_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_year_suffix(store.read(daily.roll_forward(sales, store, opening_date, through)), ARCHIVE_YEAR)
 
 
+def late_rows_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots that the run of April 6, 2020 stored, after all rows that landed later were added."""
+    store, days = snapshot_store(spark, new_folder(spark, "late-rows")), until_yesterday(START_DATE, DAILY_RUN_DATE)
+    sales, had_landed = read_sales(spark, data_dir, sales_needed(days)), _landed_before(DAILY_RUN_DATE)
+    daily.store_snapshots(sales.where(had_landed), store, days)
+    daily.add_late_sales(sales.where(~had_landed), store, batch=0)
+    return with_year_suffix(store.read(), START_DATE.year)
+
+
+def snapshots_from_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last five days' snapshots of the run of April 6, 2020, computed from the stored daily totals."""
+    folder, days = new_folder(spark, "from-totals"), daily.trailing_days(DAILY_RUN_DATE)
+    load_new_files(read_table(spark, data_dir, "article_sales"), folder)
+    store = snapshot_store(spark, folder)
+    daily.store_snapshots(read_daily_totals(spark, folder, sales_needed(days)), store, days)
+    return with_year_suffix(store.read(), START_DATE.year)
+
+
 def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each snapshot when the store is thinned to five days and the months' last ones."""
     return thin_snapshots(_store_from_archive(spark, data_dir, new_folder(spark, "retention")), ARCHIVE_RUN_DATE)
@@ -147,10 +171,9 @@ def resent_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily totals after three loads by landing time, of which the second is offered twice."""
     raw, folder = read_table(spark, data_dir, "article_sales"), new_folder(spark, "daily-totals")
-    first = "landed_at < TIMESTAMP_NTZ '2020-01-01'"
-    second = "landed_at >= TIMESTAMP_NTZ '2020-01-01' AND landed_at < TIMESTAMP_NTZ '2020-03-10'"
-    third = "landed_at >= TIMESTAMP_NTZ '2020-03-10'"
-    for landed in (first, second, second, third):
+    by_new_year, by_start = _landed_before(date(2020, 1, 1)), _landed_before(START_DATE)
+    in_between = ~by_new_year & by_start
+    for landed in (by_new_year, in_between, in_between, ~by_start):
         load_new_files(raw.where(landed), folder)
     return as_doubles(daily_totals_store(spark, folder).read().drop("sale_month"))
 

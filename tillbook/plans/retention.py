@@ -18,17 +18,22 @@ def expired_snapshots(snapshots: Iterable[Snapshot], keep_from: date) -> list[Sn
     return [(kind, as_of) for kind, as_of in in_order if as_of < keep_from and (kind, as_of) not in month_last]
 
 
-def thin_snapshots(store: PublishedTable, run_date: date, keep_days: int = 5) -> DataFrame:
-    """Drop the expired snapshots and report every snapshot's outcome with its rows before and after.
+def drop_expired(store: PublishedTable, run_date: date, keep_days: int = 5) -> list[Snapshot]:
+    """Take the expired snapshots out of the store, and say which they were.
 
     Their files are deleted if this run wrote them. Those of earlier runs are left to whoever looks after
     the storage, and ``store.unused_folders()`` names them.
     """
-    keep_from = trailing_days(run_date, keep_days).first
-    expired = expired_snapshots(store.partitions(), keep_from)
-    before = materialize(_row_counts(store, "rows_before"))
+    expired = expired_snapshots(store.partitions(), trailing_days(run_date, keep_days).first)
     store.drop(expired)
     store.remove_own_unused()
+    return expired
+
+
+def thin_snapshots(store: PublishedTable, run_date: date, keep_days: int = 5) -> DataFrame:
+    """``drop_expired``, reporting every snapshot's outcome with its rows before and after."""
+    before = materialize(_row_counts(store, "rows_before"))
+    expired, keep_from = drop_expired(store, run_date, keep_days), trailing_days(run_date, keep_days).first
     outcome = (
         F.when(is_one_of(expired), "expired").when(F.col("as_of") >= keep_from, "recent").otherwise("month_last")
     )

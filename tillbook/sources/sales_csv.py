@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillbook.functions.csv_fields import position_of, split_fields
-from tillbook.functions.file_names import sales_file_glob, year_in_name, year_suffix
+from tillbook.functions.file_names import sales_file_glob, unescape_name, year_in_name, year_suffix
 from tillbook.operators.csv_lines import with_header
 from tillbook.operators.joins import hint_by_size
-from tillbook.schema import FIELDS, ddl
+from tillbook.schema import FIELDS, RAW_SALES_SCHEMA, ddl
 from tillbook.sources.folder import Folder
 from tillbook.workspace import materialize
 
@@ -45,7 +45,7 @@ OWN_LAYOUT = CsvLayout(same_header=True, multi_line=True)
 def read_sales_files(
     spark: SparkSession, path: str, years: Iterable[int], layout: CsvLayout = CsvLayout()
 ) -> DataFrame:
-    """The rows of those years' files: ``source_file``, its ``file_year`` and the sales fields, as text.
+    """The rows of those years' files: ``file_year``, ``source_file``, ``landed_at`` and the fields as text.
 
     A field is null if it is empty, its line ends early or its file has no such column.
     Other columns are dropped, and a year without files simply has no rows.
@@ -93,13 +93,18 @@ def write_lines_as_files(lines: DataFrame, path: str, lines_per_part: int = LINE
     )
 
 
+def landing_time() -> Column:
+    """When the row's file was last written, in the session's time zone."""
+    return F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+
+
 def _glob(file_glob: str) -> str:
     return f"{{,{_FOLDER_PREFIX}}}{file_glob}"
 
 
 def _stack(spark: SparkSession, by_year: dict[str, DataFrame]) -> DataFrame:
     if not by_year:
-        return spark.createDataFrame([], ddl(("source_file", "file_year", *FIELDS), "string"))
+        return spark.createDataFrame([], f"file_year string, {RAW_SALES_SCHEMA}")
     return reduce(DataFrame.union, by_year.values())
 
 
@@ -119,13 +124,13 @@ def _read_by_year(
     reader = spark.read.options(header=True, recursiveFileLookup=True, multiLine=layout.multi_line)
     source_file = _sales_file_name(F.col("path"), folder).alias("source_file")
     return {
-        suffix: header.read(reader, pattern).select(source_file, F.lit(suffix).alias("file_year"), *FIELDS)
+        suffix: header.read(reader, pattern).select(F.lit(suffix).alias("file_year"), source_file, "landed_at", *FIELDS)
         for suffix, pattern in patterns.items()
     }
 
 
 def _with_path(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("path", F.col("_metadata.file_path"))
+    return rows.withColumns({"path": F.col("_metadata.file_path"), "landed_at": landing_time()})
 
 
 def _opening_lines(spark: SparkSession, patterns: Iterable[str]) -> DataFrame:
@@ -182,7 +187,7 @@ class _OwnHeaders:
         rows = _with_path(reader.csv(pattern, schema=ddl(self._slots, "string")))
         if self._per_file is not None:
             rows = rows.join(self._per_file, "path")
-        return rows.selectExpr("path", *[f"{self._pick(name)} AS `{name}`" for name in FIELDS])
+        return rows.selectExpr("path", "landed_at", *[f"{self._pick(name)} AS `{name}`" for name in FIELDS])
 
     def _pick(self, name: str) -> str:
         sources = {at: f"`{self._slots[at]}`" for at in self._places[name] if at >= 0}
@@ -193,11 +198,7 @@ class _OwnHeaders:
 
 def _sales_file_name(path: Column, folder: Folder) -> Column:
     """The name just below ``folder`` in a file's URI."""
-
-    def unescape(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
     below_folder = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{folder.depth}}}/([^/]++)"
-    name = unescape(F.regexp_extract(path, below_folder, 1))
-    written_by_spark = unescape(F.substr(name, F.lit(len(_FOLDER_PREFIX) + 1)))
+    name = unescape_name(F.regexp_extract(path, below_folder, 1))
+    written_by_spark = unescape_name(F.substr(name, F.lit(len(_FOLDER_PREFIX) + 1)))
     return F.when(name.startswith(_FOLDER_PREFIX), written_by_spark).otherwise(name)

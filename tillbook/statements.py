@@ -23,7 +23,11 @@ def has_statement(query: Callable) -> bool:
 
 def statement(query: Callable) -> str:
     """The query's SQL, complete with the shared relations that it needs."""
-    body = _file_of(query).read_text(encoding="utf-8")
+    return with_shared_relations(_file_of(query).read_text(encoding="utf-8"))
+
+
+def with_shared_relations(body: str) -> str:
+    """Put the definitions of the shared relations that a statement uses in front of it."""
     definitions: list[str] = []
     for name in reversed(SHARED_RELATIONS):
         if any(name in text for text in (body, *definitions)):

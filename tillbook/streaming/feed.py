@@ -1,18 +1,22 @@
-"""Following a landing folder of Parquet files."""
+"""Following a folder in which files land."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tillbook.functions.file_names import sales_file_glob, unescape_name
+from tillbook.schema import FIELDS, ddl
 from tillbook.sources.folder import escape_glob
 from tillbook.sources.published import PublishedTable
+from tillbook.sources.sales_csv import landing_time
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Where files land, and how they are taken up."""
+    """Where Parquet files land, and how they are taken up."""
 
     path: str
     max_files_per_batch: int | None = None
@@ -38,11 +42,24 @@ class Feed:
                 table.remove_own_unused()
             apply(rows, batch)
 
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        # By default Spark ignores a file whose timestamp is a week older than the newest one it has seen.
+        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        # By default Spark ignores a file whose timestamp is a week older than the newest one it has seen.
-        files = reader.option("maxFileAge", "36500d").parquet(escape_glob(self.path))
+        files = self._read(reader, schema)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = files.writeStream.foreachBatch(take_in).option("checkpointLocation", progress_folder)
         return writer.trigger(**trigger).start()
+
+    def _read(self, reader: DataStreamReader, schema: str) -> DataFrame:
+        return reader.schema(schema).parquet(escape_glob(self.path))
+
+
+class SalesFileFeed(Feed):
+    """A feed of sales CSV files, which must all have the standard header; any other stops the job."""
+
+    def _read(self, reader: DataStreamReader, schema: str) -> DataFrame:
+        reader = reader.options(header=True, enforceSchema=False, pathGlobFilter=sales_file_glob())
+        rows = reader.schema(ddl(FIELDS, "string")).csv(escape_glob(self.path))
+        source_file = unescape_name(F.col("_metadata.file_name")).alias("source_file")
+        return rows.select(source_file, landing_time().alias("landed_at"), *FIELDS)
