@@ -1,5 +1,8 @@
 """Every query gives the rows that its SQL statement gives."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_same_rows, run_sql
@@ -11,9 +14,24 @@ STATED = {name: query for name, query in ready_made_queries().items() if has_sta
 ROUNDED = ("price_volume_bridge", "sales_trend_fit")
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """Run the selected cases side by side: on tables this small, one query leaves most cores idle."""
+
+    def run(name: str, data_dir: str):
+        return STATED[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
+    yield {
+        (case["tables"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "small_dir", "empty_dir"])
-def test_query_matches_its_statement(spark, request, tables, name):
-    data_dir, query = request.getfixturevalue(tables), STATED[name]
-    expected = run_sql(statement(query), data_dir)
-    assert_same_rows(query(spark, data_dir), expected, atol=1.5e-6 if name in ROUNDED else 1e-9)
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(results, request, tables, name):
+    expected = run_sql(statement(STATED[name]), request.getfixturevalue(tables))
+    assert_same_rows(results[tables, name].result(), expected, atol=1.5e-6 if name in ROUNDED else 1e-9)

@@ -27,7 +27,7 @@ def audit_headers(lines: DataFrame) -> DataFrame:
         "missing_columns": listed(F.array_except(required, "names")),
         "other_columns": listed(F.array_except(F.array_remove("names", ""), required)),
     }
-    surplus = F.when(is_data, field_count(F.col("line_text")) - F.size("names"))
+    surplus = F.when(is_data, field_count(F.col("line_text")) - F.col("width"))
     return (
         with_header(lines, **findings)
         .withColumn("surplus", surplus)

@@ -22,9 +22,9 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(_with_quotes(line), _unquote)).otherwise(F.split(line, ","))
 
 
-def position_of(name: str, names: Column | str) -> Column:
-    """Where a header first has that name, counting from 0; -1 if it does not."""
-    return (F.array_position(names, name) - 1).cast("int")
+def position_of(name: str, names: str) -> Column:
+    """Where the array column ``names`` first has that name, counting from 0; -1 if it does not."""
+    return F.expr(f"int(array_position(`{names}`, '{name}')) - 1")
 
 
 def _with_quotes(line: Column) -> Column:

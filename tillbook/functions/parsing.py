@@ -1,15 +1,21 @@
 """Strict typing of text. A bad value becomes null; it never stops a job."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillbook.schema import AMOUNT_TYPE
 
 # Spark's casts are more lenient than the sales files may be: they take "2020-1-5", a trailing time,
-# tabs and the digits of other scripts. So the shape is checked first and the cast judges only the value.
+# tabs and the digits of other scripts. So the characters are checked first, and the cast judges the rest.
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # An exponent has at most four digits, because rescaling "1e-99999999" would occupy a task for minutes.
-_NUMBER_SHAPE = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+0*[0-9]{1,4})? *+\z"
+_NUMBER = r"\A[-+. 0-9]++(?:[eE][-+]?+0*[0-9]{1,4} *+)?\z"
+# How nearly every amount is written. Such a number always fits, even when it is rounded up.
+_PLAIN_NUMBER = r"-?+[0-9]{1,13}+(?:\.[0-9]++)?+"
 
 
 def looks_like_date(text: Column) -> Column:
@@ -24,18 +30,15 @@ def parse_date(text: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """The number, with optional sign, exponent and outer spaces, if it fits an amount; else null."""
-    return F.when(_cast_is_strict(text) | text.rlike(_NUMBER_SHAPE), text.try_cast(AMOUNT_TYPE))
-
-
-def is_bad_amount(text: Column) -> Column:
-    """Whether a value is present but would be lost by typing."""
-    return text.isNotNull() & parse_amount(text).isNull()
+    return F.when(text.rlike(_NUMBER), text.try_cast(AMOUNT_TYPE))
 
 
-def _cast_is_strict(text: Column) -> Column:
-    """Whether the cast alone can judge the text: ASCII that starts like a number, unpadded, without exponent.
+def any_bad_amount(names: Sequence[str]) -> Column:
+    """Whether one of those columns has a value that would be lost by typing.
 
-    Nearly every value passes these few byte comparisons, which spares it the far slower pattern.
+    A single match over all the values clears most rows. Only the others are parsed value by value.
     """
-    unpadded = (text >= "-") & (text < ":") & (F.substring(text, -1, 1) > " ")
-    return unpadded & (F.length(text) == F.octet_length(text)) & ~text.contains("e") & ~text.contains("E")
+    listed = F.concat_ws(";", *[F.coalesce(name, F.lit("0")) for name in names])
+    all_plain = listed.rlike(rf"\A{';'.join([_PLAIN_NUMBER] * len(names))}\z")
+    lost = (F.col(name).isNotNull() & parse_amount(F.col(name)).isNull() for name in names)
+    return F.when(all_plain, False).otherwise(reduce(or_, lost))

@@ -62,6 +62,12 @@ def in_any(day: Column, periods: Iterable[Period]) -> Column:
     return reduce(or_, (period.holds(day) for period in periods), F.lit(False))
 
 
+def on_one_of(name: str, days: Iterable[date]) -> Column:
+    """Whether that date column holds one of the days."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
+
+
 def text_in_any(text: Column, periods: Iterable[Period]) -> Column:
     """``in_any`` for ``yyyy-MM-dd`` text, which sorts like the dates and needs no cast before the scan."""
     ranges = (text.between(period.first.isoformat(), period.last.isoformat()) for period in periods)

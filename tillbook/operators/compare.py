@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.amounts import sum_where, sums
+from tillbook.functions.amounts import sums
 from tillbook.functions.periods import Comparison, Period, in_any
 from tillbook.operators.joins import join_on
 from tillbook.schema import DAY, KEYS, MEASURES, SIDES, paired
@@ -30,14 +30,20 @@ def as_side(totals: DataFrame, side: str, measures: Sequence[str] = MEASURES) ->
 
 def side_sums(windows: Comparison, measures: Sequence[str]) -> list[Column]:
     """The aggregates ``<measure>_cur`` and ``<measure>_prev``."""
-    inside = {side: period.holds(F.col(DAY)) for side, period in windows.sides().items()}
-    return [sum_where(inside[side], name).alias(f"{name}_{side}") for name in measures for side in SIDES]
+    return [total for name in measures for total in _per_side(windows, f"sum(`{name}`)", name)]
 
 
 def side_row_counts(windows: Comparison) -> list[Column]:
     """The aggregates ``rows_cur`` and ``rows_prev``, which tell an absent group from one without values."""
-    sides = windows.sides().items()
-    return [F.count_if(period.holds(F.col(DAY))).alias(f"rows_{side}") for side, period in sides]
+    return _per_side(windows, "count(*)", "rows")
+
+
+def _per_side(windows: Comparison, aggregate: str, name: str) -> list[Column]:
+    # With FILTER a row leaves the other side's totals alone; adding a null would still rewrite them.
+    return [
+        F.expr(f"{aggregate} FILTER (WHERE {DAY} BETWEEN '{period.first}' AND '{period.last}') AS `{name}_{side}`")
+        for side, period in windows.sides().items()
+    ]
 
 
 def compare(

@@ -4,17 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.csv_fields import position_of, split_fields
-from tillbook.functions.parsing import is_bad_amount, parse_date
 from tillbook.operators.joins import as_lookup
-from tillbook.schema import DAY, FIELDS, MEASURES
+from tillbook.operators.typed import reject_reason
+from tillbook.schema import FIELDS
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file its lowest-numbered line: ``header_line_no``, the ``header`` and the ``names`` in it."""
+    """Per file its lowest-numbered line: ``header_line_no``, the ``header``, its ``names`` and its ``width``."""
     return (
         lines.groupBy("file_name")
         .agg(F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header"))
         .withColumn("names", split_fields(F.col("header")))
+        .withColumn("width", F.size("names"))
     )
 
 
@@ -30,16 +31,18 @@ def with_header(lines: DataFrame, **per_file: Column) -> DataFrame:
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Each data line with its sales fields and the first ``reason`` to refuse it, null if there is none."""
-    positions = F.array(*[position_of(name, "names") for name in FIELDS])
-    data = with_header(lines, positions=positions).where("is_data")
-    fields = {name: F.expr(f"nullif(get(fields, positions[{n}]), '')") for n, name in enumerate(FIELDS)}
+
+    def by_name(fields: Column) -> Column:
+        picked = [F.nullif(F.get(fields, f"{name}_at"), F.lit("")).alias(name) for name in FIELDS]
+        return F.struct(F.size(fields).alias("found"), *picked)
+
+    data = with_header(lines, **{f"{name}_at": position_of(name, "names") for name in FIELDS}).where("is_data")
+    # A generator is evaluated once per line. Plain columns would be copied into any filter on the
+    # reason, which would then split the line again for every field that it looks at.
+    parsed = data.select("*", F.inline(F.transform(F.array(split_fields(F.col("line_text"))), by_name)))
     reason = (
         F.when(F.col("line_text") == F.col("header"), "repeated_header")
-        .when(F.size("fields") != F.size("names"), "field_count")
-        .when(parse_date(F.col(DAY)).isNull(), "bad_date")
-        .when(F.exists(F.array(*MEASURES), is_bad_amount), "bad_number")
+        .when(F.col("found") != F.col("width"), "field_count")
+        .otherwise(reject_reason())
     )
-    # A generator is evaluated once per line. A plain column would be copied into any filter on the
-    # reason, which would then split the line again for every field that it looks at.
-    split = data.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
-    return split.withColumns(fields).select(*lines.columns, *FIELDS, reason.alias("reason"))
+    return parsed.select(*lines.columns, *FIELDS, reason.alias("reason"))

@@ -11,7 +11,8 @@ from tillbook.operators.close import closing_snapshots, quarter_totals
 from tillbook.operators.compare import as_side, compare, compare_totals, period_totals, sales_in
 from tillbook.operators.presentation import as_doubles, with_year_suffix
 from tillbook.operators.resends import restated_totals
-from tillbook.operators.sweep import sales_needed, sweep, sweep_under_each_leap_rule
+from tillbook.operators.spans import unroll
+from tillbook.operators.sweep import sales_needed, spans_under_each_leap_rule, sweep_spans
 from tillbook.operators.typed import typed_sales
 from tillbook.sources.tables import ARCHIVE_YEAR, read_sales, read_snapshots, read_table
 
@@ -38,7 +39,7 @@ def _one_side(spark: SparkSession, data_dir: str, kind: str, side: str, as_of: d
 
 
 def _every_day(spark: SparkSession, data_dir: str, kind: str, days: Period) -> DataFrame:
-    return as_doubles(sweep(read_sales(spark, data_dir, sales_needed(days, [kind])), days, [kind]))
+    return unroll(as_doubles(sweep_spans(read_sales(spark, data_dir, sales_needed(days, [kind])), days, [kind])))
 
 
 def ytd_compare(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -100,10 +101,9 @@ def mtd_sweep(spark: SparkSession, data_dir: str, days: Period = THIRTY_DAYS) ->
 def leap_day_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparisons around the end of February, in a leap year and the next, under both leap rules."""
     years = [
-        sweep_under_each_leap_rule(read_sales(spark, data_dir, sales_needed(days)), days)
-        for days in ENDS_OF_FEBRUARY
+        spans_under_each_leap_rule(read_sales(spark, data_dir, sales_needed(days)), days) for days in ENDS_OF_FEBRUARY
     ]
-    return as_doubles(reduce(DataFrame.union, years))
+    return unroll(as_doubles(reduce(DataFrame.union, years)))
 
 
 def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ import calendar
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import sums
-from tillbook.functions.dates import days_counted_as_last_year, each_day, is_leap_day, period_end
+from tillbook.functions.dates import days_counted_as_last_year, is_leap_day, period_end
 from tillbook.functions.periods import (
     LEAP_RULES,
     ONE_DAY,
@@ -29,6 +29,7 @@ from tillbook.functions.periods import (
     to_date,
 )
 from tillbook.operators.compare import split_by_side
+from tillbook.operators.spans import cut_around_leap_day, running_balances, unroll
 from tillbook.schema import DAY, KEYS, MEASURES, paired
 
 
@@ -41,16 +42,27 @@ def sweep(
     leap_rule: str = "empty",
 ) -> DataFrame:
     """What ``compare`` gives for each kind (``ytd``, ``mtd``, ``wtd``) and day, under ``kind, as_of``."""
+    return unroll(sweep_spans(sales, days, kinds, keys, measures, leap_rule))
+
+
+def sweep_spans(
+    sales: DataFrame,
+    days: Period,
+    kinds: Sequence[str] = SNAPSHOT_KINDS,
+    keys: Sequence[str] = KEYS,
+    measures: Sequence[str] = MEASURES,
+    leap_rule: str = "empty",
+) -> DataFrame:
+    """``sweep`` before it is unrolled: one row for each run of days without a change."""
     changes = to_date_changes(sales, days, kinds, keys, measures)
     return accumulate_changes(changes, days, keys, measures, leap_rule)
 
 
-def sweep_under_each_leap_rule(sales: DataFrame, days: Period) -> DataFrame:
-    """The snapshots of those days once per ``leap_rule``, to show what the choice of rule does."""
-    daily = daily_balances(to_date_changes(sales, days), ("kind", *KEYS), ("current_cells", *paired(MEASURES)))
-    ruled = daily.withColumn("leap_rule", F.explode(F.lit(list(LEAP_RULES))))
-    no_twin = is_leap_day(F.col("as_of")) & (F.col("leap_rule") == "empty")
-    return _without_last_year(ruled, no_twin, MEASURES).select("leap_rule", "kind", "as_of", *KEYS, *paired(MEASURES))
+def spans_under_each_leap_rule(sales: DataFrame, days: Period) -> DataFrame:
+    """``sweep_spans`` once per ``leap_rule``, to show what the choice of rule does."""
+    spans = running_balances(to_date_changes(sales, days), ("kind", *KEYS), ("current_cells", *paired(MEASURES)))
+    ruled = spans.select(F.explode(F.lit(list(LEAP_RULES))).alias("leap_rule"), "*")
+    return _without_twin_of_leap_day(ruled, F.col("leap_rule") == "empty", MEASURES).drop("current_cells")
 
 
 def sales_needed(days: Period, kinds: Sequence[str] = SNAPSHOT_KINDS) -> Comparison:
@@ -89,7 +101,7 @@ def to_date_changes(
     placings += [placing(kind, "prev", *days_counted_as_last_year(day, kind)) for kind in kinds]
     placed = cells.select(*keys, *measures, F.inline(F.array(*placings))).where("from_day <= to_day")
     current_cells = F.expr("int(side = 'cur') AS current_cells")
-    return placed.select("kind", *keys, "from_day", "to_day", current_cells, *split_by_side(measures))
+    return placed.select("kind", "from_day", "to_day", *keys, current_cells, *split_by_side(measures))
 
 
 def accumulate_changes(
@@ -99,32 +111,20 @@ def accumulate_changes(
     measures: Sequence[str] = MEASURES,
     leap_rule: str = "empty",
 ) -> DataFrame:
-    """The daily comparisons that ``to_date_changes`` add up to."""
+    """The spans of totals that ``to_date_changes`` add up to."""
     check_leap_rule(leap_rule)
-    daily = daily_balances(changes, ("kind", *keys), ("current_cells", *paired(measures)))
+    spans = running_balances(changes, ("kind", *keys), ("current_cells", *paired(measures)))
     if leap_rule == "empty" and _has_leap_day(days):
-        daily = _without_last_year(daily, is_leap_day(F.col("as_of")), measures)
-    return daily.select("kind", "as_of", *keys, *paired(measures))
+        # Weeks go back 364 days, and so every one of their days has a twin.
+        spans = _without_twin_of_leap_day(spans, F.col("kind") != "wtd", measures)
+    return spans.drop("current_cells")
 
 
-def daily_balances(changes: DataFrame, groups: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Per group and day ``as_of``, the sum of the changes whose ``from_day`` to ``to_day`` includes it.
-
-    Changes of one group that overlap must end on the same ``to_day``.
-    """
-    in_order = Window.partitionBy(*groups, "to_day").orderBy("from_day")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Of several changes on one day only the last has a span that is not empty, and it has seen them all.
-    span_end = F.coalesce(F.date_sub(F.lead("from_day").over(in_order), 1), "to_day")
-    balances = [F.sum(name).over(so_far).alias(name) for name in values]
-    spans = changes.select(*groups, "from_day", span_end.alias("span_end"), *balances)
-    return spans.select(*groups, each_day(F.col("from_day"), F.col("span_end")).alias("as_of"), *values)
-
-
-def _without_last_year(daily: DataFrame, condition: Column, measures: Sequence[str]) -> DataFrame:
-    """Where the condition holds, empty last year's side and drop the groups that have no other."""
-    last_year = {name: F.when(~condition, F.col(name)) for name in paired(measures, ("prev",))}
-    return daily.where((F.col("current_cells") > 0) | ~condition).withColumns(last_year)
+def _without_twin_of_leap_day(spans: DataFrame, applies: Column, measures: Sequence[str]) -> DataFrame:
+    """On February 29, empty last year's side and drop the groups that have no other."""
+    no_twin = applies & is_leap_day(F.col("from_day"))
+    last_year = {name: F.when(~no_twin, F.col(name)) for name in paired(measures, ("prev",))}
+    return cut_around_leap_day(spans).where((F.col("current_cells") > 0) | ~no_twin).withColumns(last_year)
 
 
 def _pooled_day(day: Column, days: Period, kinds: Sequence[str]) -> Column:

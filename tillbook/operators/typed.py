@@ -2,13 +2,13 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import add, or_
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.file_names import file_year
-from tillbook.functions.parsing import is_bad_amount, looks_like_date, parse_amount, parse_date
+from tillbook.functions.parsing import any_bad_amount, looks_like_date, parse_amount, parse_date
 from tillbook.functions.periods import Period, text_in_any
 from tillbook.schema import DAY, MEASURES
 
@@ -38,11 +38,14 @@ def loadable_rows(raw: DataFrame) -> DataFrame:
     return typed.withColumns({"sale_year": F.year(DAY), "bad_measures": F.col("bad_measures") - given})
 
 
+def reject_reason() -> Column:
+    """``bad_date`` for a text row that typing drops, ``bad_number`` for one that loses a value, else null."""
+    return F.when(parse_date(F.col(DAY)).isNull(), "bad_date").when(any_bad_amount(MEASURES), "bad_number")
+
+
 def rejected_rows(raw: DataFrame) -> DataFrame:
-    """The unchanged rows that typing drops (``bad_date``) or keeps without some value (``bad_number``)."""
-    bad_number = reduce(or_, (is_bad_amount(F.col(name)) for name in MEASURES))
-    reason = F.when(parse_date(F.col(DAY)).isNull(), "bad_date").when(bad_number, "bad_number")
-    return raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    """The unchanged rows that have a ``reject_reason``."""
+    return raw.withColumn("reason", reject_reason()).where(F.col("reason").isNotNull())
 
 
 def filed_under_own_year(raw: DataFrame) -> DataFrame:

@@ -18,12 +18,12 @@ class CorrectedSales:
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"{RAW_SALES_SCHEMA}, resent boolean, sale_month string"
-        self._table = PublishedTable(spark, f"{folder}/raw_sales", schema, ("sale_month",), rebalance=False)
+        self._table = PublishedTable(spark, f"{folder}/raw_sales", schema, ("sale_month",))
         self._quarantine = PublishedTable(spark, f"{folder}/rejected_resends", RAW_SALES_SCHEMA)
 
     def load(self, raw: DataFrame) -> None:
         """Start over from the first deliveries."""
-        self._table.replace_all(_filed(raw, resent=False).hint("rebalance", "sale_month"))
+        self._table.replace_all(_filed(raw, resent=False))
 
     def merge(self, resends: DataFrame) -> None:
         """Let each store day's latest resend replace whatever is stored for that day.
@@ -48,7 +48,7 @@ class CorrectedSales:
         kept = stored.join(winners, list(STORE_DAY), "left_anti")
         # The kept rows are read month by month already; only the new ones need sorting into months.
         added = offered.join(winners, identity, "left_semi").hint("rebalance", "sale_month")
-        self._table.replace(kept.unionByName(added), months)
+        self._table.replace(kept.unionByName(added), months, grouped=True)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("resent", "sale_month")

@@ -1,6 +1,6 @@
 """The nightly job and its variants, all of which fill the snapshot store."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,10 +15,13 @@ from tillbook.functions.periods import (
     Period,
     date_literal,
     in_any,
+    on_one_of,
     to_date,
     until_yesterday,
 )
-from tillbook.operators.sweep import accumulate_changes, sales_needed, sweep, to_date_changes
+from tillbook.operators.presentation import as_doubles
+from tillbook.operators.spans import cut_by_week, unroll
+from tillbook.operators.sweep import accumulate_changes, sales_needed, sweep, sweep_spans, to_date_changes
 from tillbook.operators.typed import filed_under_own_year, typed_sales
 from tillbook.plans.upsert import upsert
 from tillbook.schema import DAY, KEYS, MEASURES, paired
@@ -35,15 +38,28 @@ def snapshots_of(days: Period) -> list[Snapshot]:
     return [(kind, day) for day in days.days() for kind in SNAPSHOT_KINDS]
 
 
-def is_one_of(snapshots: Iterable[Snapshot]) -> Column:
+def is_one_of(snapshots: Sequence[Snapshot]) -> Column:
     """Whether a row's ``kind`` and ``as_of`` name one of those snapshots."""
-    return F.concat_ws(" ", "kind", "as_of").isin([f"{kind} {as_of}" for kind, as_of in snapshots])
+    named = F.lit(False)
+    for wanted in SNAPSHOT_KINDS:
+        dates = [as_of for kind, as_of in snapshots if kind == wanted]
+        named |= (F.col("kind") == wanted) & on_one_of("as_of", dates)
+    return named
 
 
 def store_snapshots(sales: DataFrame, store: PublishedTable, days: Period, leap_rule: str = "empty") -> None:
     """Compute both kinds of snapshot for those days and replace them whole, even with an empty one."""
     if not days.is_empty:
-        store.replace(sweep(sales, days, leap_rule=leap_rule), snapshots_of(days))
+        store_spans(sweep_spans(sales, days, leap_rule=leap_rule), store, snapshots_of(days))
+
+
+def store_spans(spans: DataFrame, store: PublishedTable, snapshots: Sequence[Snapshot]) -> None:
+    """Replace those snapshots with what the spans say of their dates.
+
+    Only spans are shuffled, week by week. The far more numerous daily rows arise in the task that writes them.
+    """
+    by_week = cut_by_week(as_doubles(spans)).hint("rebalance", "kind", "week")
+    store.replace(unroll(by_week).where(is_one_of(snapshots)), snapshots, grouped=True)
 
 
 def sales_by_file_year(raw: DataFrame, days: Period) -> DataFrame:
@@ -94,10 +110,10 @@ def resume_backfill(
     for kind, as_of in missing:
         by_month.setdefault(as_of.replace(day=1), []).append((kind, as_of))
     if len(by_month) > 1:
-        needed = sales.where(in_any(F.col(DAY), sales_needed(_span(missing))))
+        needed = sales.where(in_any(F.col(DAY), sales_needed(_period_of(missing))))
         sales = materialize(needed.groupBy(DAY, *KEYS).agg(*sums(MEASURES)))
     for step in by_month.values():
-        store.replace(sweep(sales, _span(step), leap_rule=leap_rule).where(is_one_of(step)), step)
+        store_spans(sweep_spans(sales, _period_of(step), leap_rule=leap_rule), store, step)
     return missing
 
 
@@ -134,7 +150,7 @@ def roll_forward(
     for period, is_current in ((news.cur, 1), (news.prev, 0)):
         added = to_date_changes(sales.where(period.holds(F.col(DAY))), days)
         changes = changes.unionByName(added.where(F.col("current_cells") == is_current))
-    store.replace(accumulate_changes(changes, days, leap_rule=leap_rule), snapshots_of(days))
+    store_spans(accumulate_changes(changes, days, leap_rule=leap_rule), store, snapshots_of(days))
     return snapshots_of(days)
 
 
@@ -152,7 +168,7 @@ def add_late_sales(late: DataFrame, store: PublishedTable, batch: int, leap_rule
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.withColumns(_exact_totals()).groupBy("kind", "as_of", *KEYS).agg(*sums(paired(MEASURES)))
 
-    upsert(store, sweep(late, _span(stored), leap_rule=leap_rule).where(is_one_of(stored)), add_up, batch)
+    upsert(store, sweep(late, _period_of(stored), leap_rule=leap_rule).where(is_one_of(stored)), add_up, batch)
 
 
 def control_totals(snapshots: DataFrame) -> DataFrame:
@@ -165,7 +181,7 @@ def control_totals(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _span(snapshots: list[Snapshot]) -> Period:
+def _period_of(snapshots: Sequence[Snapshot]) -> Period:
     dates = [as_of for _, as_of in snapshots]
     return Period(min(dates), max(dates))
 

@@ -32,7 +32,7 @@ def load_typed_sales(raw: DataFrame, folder: str) -> LoadReport:
     """Replace the typed sales table and its quarantine with these text rows."""
     sales, rejects = typed_sales_store(raw.sparkSession, folder), rejected_sales_store(raw.sparkSession, folder)
     rejects.replace_all(rejected_rows(raw))
-    sales.replace_all(loadable_rows(raw))
+    sales.replace_all(loadable_rows(raw), grouped=True)
     counts = [F.count_if(F.col("reason") == reason) for reason in ("bad_date", "bad_number")]
     report = LoadReport(sales.read().count(), *rejects.read().agg(*counts).first())
     log.info("typed sales in %s: %s", folder, report)
@@ -74,5 +74,5 @@ def load_csv_lines(lines: DataFrame, folder: str) -> PublishedTable:
     quarantine = rejected_lines_store(lines.sparkSession, folder)
     quarantine.replace_all(judged.where(F.col("reason").isNotNull()))
     accepted = judged.where(F.col("reason").isNull()).withColumnRenamed("file_name", "source_file")
-    typed_sales_store(lines.sparkSession, folder).replace_all(loadable_rows(accepted))
+    typed_sales_store(lines.sparkSession, folder).replace_all(loadable_rows(accepted), grouped=True)
     return quarantine

@@ -10,7 +10,8 @@ from tillbook.functions.amounts import or_zero, sum_where, sums
 from tillbook.functions.dates import month_label, month_of, period_start
 from tillbook.functions.periods import Comparison, Period, date_literal, in_any
 from tillbook.operators.compare import align_months
-from tillbook.operators.sweep import daily_balances, sweep
+from tillbook.operators.spans import running_balances, unroll
+from tillbook.operators.sweep import sweep
 from tillbook.schema import DAY, HEADLINE_MEASURES, SIDES, paired
 
 
@@ -61,10 +62,10 @@ def moving_totals(
     totals = [
         f"if({name}_values_{side} > 0, {name}_{side}, NULL) AS {name}_{side}" for name in measures for side in SIDES
     ]
-    return (
-        daily_balances(changes, keys, paired(carried))
+    return unroll(
+        running_balances(changes, keys, paired(carried))
         .where("days_cur > 0 OR days_prev > 0")
-        .selectExpr("as_of", *[f"`{key}`" for key in keys], *totals, "int(days_cur) AS selling_days")
+        .selectExpr("from_day", "to_day", *[f"`{key}`" for key in keys], *totals, "int(days_cur) AS selling_days")
     )
 
 

@@ -8,6 +8,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so a stage that needs one runs faster operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Folders here hold a day each. One task per folder would cost more than the listing itself.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Let Spark clear a checkpoint once nothing uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",

@@ -30,21 +30,13 @@ class PublishedTable:
 
     A table takes one writer at a time: a change fails if somebody else has published since.
     A change may carry a ``batch`` number, and is skipped if that or a later batch is already in.
+    Rows are shuffled into files of even size, unless they are said to be ``grouped`` by partition already.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition_by: Sequence[str] = (),
-        rebalance: bool = True,
-    ):
-        """``rebalance`` shuffles rows into files of even size; turn it off for rows that arrive grouped."""
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.partition_by = tuple(partition_by)
-        self._rebalance = rebalance
         self._folder = Folder(spark, path)
         self._written_here: set[str] = set()
         listings = self._folder.names("published/*.json")
@@ -62,6 +54,7 @@ class PublishedTable:
         )
 
     def has_batch(self, batch: int | None) -> bool:
+        """Whether a change with that number would be skipped."""
         return batch is not None and batch <= self.last_batch
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
@@ -73,19 +66,23 @@ class PublishedTable:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self._folder.path}/data")
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Partition] = (), batch: int | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[Partition] = (), batch: int | None = None, *, grouped: bool = False
+    ) -> None:
         """Replace the partitions that ``rows`` fall into, and the named ones even if no row does."""
         if not self.has_batch(batch):
             emptied = {self._key(partition): [] for partition in partitions}
-            self._publish({**self._current, **emptied, **self._write(rows)}, batch)
+            self._publish({**self._current, **emptied, **self._write(rows, grouped)}, batch)
 
-    def replace_all(self, rows: DataFrame, batch: int | None = None) -> None:
+    def replace_all(self, rows: DataFrame, batch: int | None = None, *, grouped: bool = False) -> None:
+        """Make ``rows`` the whole table."""
         if not self.has_batch(batch):
-            self._publish(self._write(rows), batch)
+            self._publish(self._write(rows, grouped), batch)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None, *, grouped: bool = False) -> None:
+        """Add ``rows`` without touching a stored file."""
         if not self.has_batch(batch):
-            grown = {key: self._current.get(key, []) + new for key, new in self._write(rows).items()}
+            grown = {key: self._current.get(key, []) + new for key, new in self._write(rows, grouped).items()}
             self._publish({**self._current, **grown}, batch)
 
     def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, max_pieces: int = 32) -> None:
@@ -95,6 +92,7 @@ class PublishedTable:
             self.replace(merge(self.read(crowded)), crowded)
 
     def drop(self, partitions: Iterable[Partition]) -> None:
+        """Take those partitions out of the table. Their folders are then unused."""
         dropped = set(map(self._key, partitions)) & self._current.keys()
         if dropped:
             self._publish({key: names for key, names in self._current.items() if key not in dropped})
@@ -119,9 +117,9 @@ class PublishedTable:
     def _casts(self, source: Callable[[str], str]) -> list[str]:
         return [f"CAST({source(f.name)} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema]
 
-    def _write(self, rows: DataFrame) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, grouped: bool) -> dict[str, list[str]]:
         rows = rows.selectExpr(*self._casts(lambda name: f"`{name}`"))
-        if self._rebalance:
+        if not grouped:
             rows = rows.hint("rebalance", *self.partition_by)
         target = f"data/write={uuid.uuid4()}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self._folder.path}/{target}")

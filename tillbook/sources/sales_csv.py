@@ -180,8 +180,8 @@ class _OwnHeaders:
         widest = found["widest"] or [""]
         self._slots = [n if n in FIELDS and widest.index(n) == at else f"_c{at}" for at, n in enumerate(widest)]
         self._places = {name: sorted(found[name]) for name in FIELDS}
-        moving = [position_of(n, "names").alias(f"{n}_at") for n in FIELDS if len(self._places[n]) > 1]
-        self._per_file = hint_by_size(headers.select("path", *moving)) if moving else None
+        choices = [self._choice(name) for name in FIELDS if len(self._places[name]) > 1]
+        self._per_file = hint_by_size(headers.select("path", *choices)) if choices else None
 
     def read(self, reader: DataFrameReader, pattern: str) -> DataFrame:
         rows = _with_path(reader.csv(pattern, schema=ddl(self._slots, "string")))
@@ -189,11 +189,14 @@ class _OwnHeaders:
             rows = rows.join(self._per_file, "path")
         return rows.selectExpr("path", "landed_at", *[f"{self._pick(name)} AS `{name}`" for name in FIELDS])
 
+    def _choice(self, name: str) -> Column:
+        """Which of the field's places a header uses, counting from 1."""
+        choice = F.array_position(F.lit(self._places[name]), position_of(name, "names"))
+        return choice.cast("int").alias(f"{name}_choice")
+
     def _pick(self, name: str) -> str:
-        sources = {at: f"`{self._slots[at]}`" for at in self._places[name] if at >= 0}
-        if len(self._places[name]) > 1:
-            return f"CASE {name}_at {' '.join(f'WHEN {at} THEN {slot}' for at, slot in sources.items())} END"
-        return next(iter(sources.values()), "CAST(NULL AS string)")
+        sources = [f"`{self._slots[at]}`" if at >= 0 else "string(NULL)" for at in self._places[name] or [-1]]
+        return f"elt({name}_choice, {', '.join(sources)})" if len(sources) > 1 else sources[0]
 
 
 def _sales_file_name(path: Column, folder: Folder) -> Column:

@@ -34,12 +34,12 @@ def month_store(spark: SparkSession, folder: str) -> PublishedTable:
 
 
 def typed_sales_store(spark: SparkSession, folder: str) -> PublishedTable:
-    """Typed article rows by year of sale. Files arrive by date, so they are written without a shuffle."""
+    """Typed article rows by year of sale. Sales files arrive by date, so their rows come grouped by year."""
     schema = (
         f"source_file string, {DAY} date, sale_year int, {_KEYS}, {ddl(ARTICLE, 'string')}, "
         f"{ddl(MEASURES, AMOUNT_TYPE)}, bad_measures int"
     )
-    return PublishedTable(spark, f"{folder}/sales", schema, ("sale_year",), rebalance=False)
+    return PublishedTable(spark, f"{folder}/sales", schema, ("sale_year",))
 
 
 def rejected_sales_store(spark: SparkSession, folder: str) -> PublishedTable:

@@ -6,15 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.periods import Period
 from tillbook.operators.typed import typed_sales
-from tillbook.sources.archive import archived_snapshots
+from tillbook.schema import RAW_SALES_SCHEMA
+from tillbook.sources.archive import archive_schema, archived_snapshots
 
 # The measure columns of the snapshot_archive table end in 20 and 19.
 ARCHIVE_YEAR = 2020
 
+SCHEMAS = {
+    "article_sales": RAW_SALES_SCHEMA,
+    "resent_sales": RAW_SALES_SCHEMA,
+    "csv_lines": "file_name string, line_no bigint, line_text string",
+    "snapshot_archive": archive_schema(ARCHIVE_YEAR),
+    "report_requests": "request_id bigint, store_code string, kind string, from_date date, to_date date",
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is stored."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_sales(spark: SparkSession, data_dir: str, within: Iterable[Period] | None = None) -> DataFrame:

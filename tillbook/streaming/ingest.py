@@ -15,7 +15,7 @@ def ingest_sales(spark: SparkSession, feed: Feed, folder: str) -> StreamingQuery
 
     def apply(raw: DataFrame, batch: int) -> None:
         rejects.append(rejected_rows(raw), batch)
-        sales.append(loadable_rows(raw), batch)
+        sales.append(loadable_rows(raw), batch, grouped=True)
         rejects.compact()
 
     return feed.follow(spark, RAW_SALES_SCHEMA, f"{folder}/sales/progress", apply, [rejects])

@@ -12,6 +12,9 @@ from tillbook.workspace import new_folder
 
 StreamingJob = Callable[[SparkSession, Feed, str], StreamingQuery]
 
+# A shipment lands as files of this size at most, so that many tasks can share the reading of a batch.
+_ROWS_PER_FILE = 100_000
+
 
 def in_landing_order(rows: DataFrame, count: int = 3) -> Column:
     """Number the rows into that many shipments, each covering an equal stretch of ``landed_at``."""
@@ -29,7 +32,8 @@ def replay(rows: DataFrame, shipment: Column, job: StreamingJob, folder: str) ->
     """Land all rows, one numbered shipment after the other; the job is started anew for each."""
     spark = rows.sparkSession
     yard = Folder(spark, new_folder(spark, "replay"))
-    rows.withColumn("shipment", shipment).write.partitionBy("shipment").parquet(f"{yard.path}/waiting")
+    writer = rows.withColumn("shipment", shipment).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.partitionBy("shipment").parquet(f"{yard.path}/waiting")
     yard.make_folder("landed")
     for number in sorted(int(name.rpartition("=")[2]) for name in yard.names("waiting/shipment=*")):
         yard.rename(f"waiting/shipment={number}", f"landed/{number}")

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.amounts import sums
 from tillbook.functions.dates import month_of
+from tillbook.functions.periods import on_one_of
 from tillbook.functions.text import fingerprint
 from tillbook.operators.resends import STORE_DAY
 from tillbook.operators.typed import dated_rows, typed_sales
@@ -55,7 +56,7 @@ class StoreTotals:
         rows = typed_sales(raw.withColumn("content", fingerprint(FIELDS))).where(~self._is_late)
         on_time = materialize(rows.select("content", *STORE_DAY, *HEADLINE_MEASURES).distinct())
         days = [day for (day,) in on_time.select(DAY).distinct().collect()]
-        counted = self._counted.read((day.replace(day=1),) for day in days).where(F.col(DAY).isin(days))
+        counted = self._counted.read((day.replace(day=1),) for day in days).where(on_one_of(DAY, days))
         return on_time.join(counted, "content", "left_anti")
 
 

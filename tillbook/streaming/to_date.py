@@ -34,7 +34,7 @@ class LatestComparison:
     def __init__(self, spark: SparkSession, folder: str, leap_rule: str = "empty"):
         window_schema = f"kind string, side string, as_of date, {_KEYS}, {_AMOUNTS}"
         day_schema = f"{DAY} date, {_KEYS}, {_AMOUNTS}, sale_month date"
-        self.windows = PublishedTable(spark, f"{folder}/to_date/windows", window_schema, ("as_of",), rebalance=False)
+        self.windows = PublishedTable(spark, f"{folder}/to_date/windows", window_schema, ("as_of",))
         self.days = PublishedTable(spark, f"{folder}/to_date/days", day_schema, ("sale_month",))
         self._leap_rule = leap_rule
 
@@ -50,7 +50,7 @@ class LatestComparison:
         arrived = materialize(_per_day(typed_sales(raw)))
         last_sold = arrived.agg(F.max(DAY)).first()[0]
         if last_sold is not None:
-            self.windows.replace_all(self._extended(arrived, last_sold), batch)
+            self.windows.replace_all(self._extended(arrived, last_sold), batch, grouped=True)
             self.days.append(arrived, batch)
             self.days.compact(_per_day)
 
