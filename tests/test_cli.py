@@ -6,7 +6,7 @@ import pytest
 
 from tests.rows import sale, values, write_csv
 from tillbook.cli import main
-from tillbook.sources.stores import daily_totals_store, snapshot_store, typed_sales_store
+from tillbook.sources.stores import daily_totals_store, month_store, snapshot_store, typed_sales_store
 from tillbook.streaming.to_date import LatestComparison
 
 
@@ -43,13 +43,34 @@ def test_a_week_in_the_life_of_a_store(spark, run, folder, tmp_path, capsys):
 def test_loads_and_streams_count_each_file_once(spark, run, folder):
     for _ in range(2):
         run("load FILES STORE")
-        run("totals FILES STORE")
+        run("stream daily-totals FILES STORE")
         run("stream to-date FILES STORE")
     for table in (typed_sales_store(spark, folder), daily_totals_store(spark, folder)):
         assert values(table.read(), "qty") == [(1,), (2,), (4,), (8,)]
     assert values(LatestComparison(spark, folder).read(), "qty_cur", "qty_prev") == [(8, 2), (12, 3)]
 
 
+def test_the_incremental_run_opens_only_new_files(spark, run, folder, tmp_path):
+    run("incremental FILES STORE --run-date 2020-02-03")
+    write_csv(tmp_path / "in" / "sales_article_20.csv", [sale("2020-02-02", 1000)])
+    write_csv(tmp_path / "in" / "sales_article_2002.csv", [sale("2020-02-03", 16), sale("2019-02-03", 32)])
+    run("incremental FILES STORE --run-date 2020-02-04 --close")
+    assert values(month_store(spark, folder).read(), "month", "qty_cur", "qty_prev") == [
+        ("2020-01", 4, 1),
+        ("2020-02", 24, 34),
+    ]
+
+
+def test_month_ends_are_rebuilt_across_new_year_from_their_last_days_alone(spark, run, folder):
+    run("month-ends FILES STORE --start-date 2019-02-01 --run-date 2020-02-02")
+    assert values(month_store(spark, folder).read(), "as_of", "qty_cur", "qty_prev") == [
+        (date(2019, 2, 28), 2, None),
+        (date(2020, 1, 31), 4, 1),
+        (date(2020, 2, 1), None, 2),
+    ]
+    assert len(snapshot_store(spark, folder).partitions()) == 2 * 13
+
+
 def test_a_ready_made_query_can_be_written_out(spark, run, small_dir, tmp_path):
     run(f"query mtd_compare --data {small_dir} --to NEW")
     assert "netsales20" in spark.read.parquet(str(tmp_path / "new")).columns

@@ -13,7 +13,7 @@ from tests.rows import values
 from tillbook.functions import dates, file_names
 from tillbook.functions.amounts import ratio, strict_sums, sums
 from tillbook.functions.csv_fields import field_count, split_fields
-from tillbook.functions.parsing import parse_amount, parse_date
+from tillbook.functions.parsing import any_bad_amount, parse_amount, parse_date
 from tillbook.functions.periods import LEAP_RULES, Period, to_date, until_yesterday, whole_months
 from tillbook.functions.text import best_by, fingerprint
 
@@ -44,6 +44,15 @@ def test_amounts_are_read_strictly(spark):
     assert evaluate(spark, parse_amount, texts) == {text: amount_in(text) for text in texts}
 
 
+def test_a_row_has_a_bad_amount_exactly_if_typing_loses_one(spark):
+    # Broken and borderline numbers, made up for the test.
+    texts = [None, "", "1", "-1.5", "1;2", ";", "1e3", "1.", " 2", "9" * 13 + ".99995", "9" * 14, "9" * 15, "1\n"]
+    pairs = [(a, b) for a in texts for b in texts]
+    rows = spark.createDataFrame(pairs, "a string, b string").where(any_bad_amount(["a", "b"]))
+    lost = {pair for pair in pairs if any(text is not None and amount_in(text) is None for text in pair)}
+    assert set(values(rows, "a", "b")) == lost
+
+
 def test_an_absurd_exponent_is_no_amount(spark):
     assert set(evaluate(spark, parse_amount, ["1e-999999999", "1E999999999"]).values()) == {None}
 

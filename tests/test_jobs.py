@@ -109,7 +109,7 @@ def test_thinning_changes_no_month_close_and_a_second_run_removes_nothing(spark,
 
 
 def test_an_export_read_file_by_file_is_in_key_order(spark, awkward_dir, folder):
-    exports.export_in_key_order(read_snapshots(spark, awkward_dir), 2020, folder)
+    exports.export_snapshots(read_snapshots(spark, awkward_dir), 2020, folder)
     for snapshot in Path(folder).glob("kind=*/as_of=*"):
         rows = [row for part in sorted(snapshot.glob("*.parquet")) for row in pq.ParquetFile(part).read().to_pylist()]
         keys = [[(value is None, (value or "").encode()) for value in list(row.values())[1:12]] for row in rows]

@@ -78,3 +78,14 @@ def test_only_the_run_that_wrote_a_folder_deletes_it(reopen, rows):
     assert table.unused_folders() == [from_earlier_run]
     assert Path(from_earlier_run.removeprefix("file:")).is_dir()
     assert content(table) == [("a", 3)]
+
+
+def test_a_long_run_leaves_no_trail_and_an_outdated_writer_still_fails(reopen, rows, tmp_path):
+    outdated, table = reopen(), reopen()
+    for n in range(3):
+        table.replace(rows(("a", n)))
+    table.remove_own_unused()
+    assert [len(list(tmp_path.glob(pattern))) for pattern in ("*/data/*", "*/published/*.json")] == [1, 1]
+    with pytest.raises(FileExistsError):
+        outdated.append(rows(("a", 9)))
+    assert content(reopen()) == [("a", 2)]

@@ -2,13 +2,14 @@
 
 import random
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.conditions import setting
+from tests.conditions import Stopped, setting
 from tests.rows import plan_of, values
 from tillbook import workspace
 from tillbook.operators import queries
@@ -103,6 +104,15 @@ def test_intermediate_data_goes_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_scratch_folder_goes_even_after_a_stop_and_nothing_else_does(spark):
+    neighbour = Path(workspace.new_folder(spark, "test"))
+    neighbour.mkdir()
+    with pytest.raises(Stopped), workspace.scratch_folder(spark, "test") as scratch:
+        scratch.create_text("file", "text")
+        raise Stopped
+    assert list(neighbour.parent.glob("tillbook-test-*")) == [neighbour]
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "SHARED_FOLDER_SETTING", "spark.tillbook.notSet")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

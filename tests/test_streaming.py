@@ -15,6 +15,7 @@ from tillbook.functions.periods import LEAP_RULES, Period
 from tillbook.operators.presentation import as_doubles, with_year_suffix
 from tillbook.operators.sweep import sweep
 from tillbook.plans.loading import loaded_per_file
+from tillbook.schema import FIELDS
 from tillbook.sources.stores import month_store
 from tillbook.sources.tables import read_table
 from tillbook.statements import statement
@@ -110,3 +111,13 @@ def test_csv_files_are_taken_up_once_and_replaced_files_are_cleared(spark, tmp_p
 
     ingest.ingest_sales(spark, SalesFileFeed(str(landing)), folder).awaitTermination()
     assert values(loaded_per_file(spark, folder), "source_file")[0] == ("sales_article_2003 01.csv",)
+
+
+def test_a_feed_reads_each_csv_file_by_its_own_header(spark, tmp_path, folder):
+    landing = tmp_path / "landing [1]"
+    layouts = {"sales_article_19{a}.csv": FIELDS, "sales_article_20%41.csv": FIELDS[::-1]}
+    for name, columns in {**layouts, "sales_article_20[b].csv": ["qty", "remark", "tanggal"]}.items():
+        write_csv(landing / name, [sale("2020-03-01", 1, qty="7")], columns)
+    ingest.ingest_sales(spark, SalesFileFeed(str(landing)), folder).awaitTermination()
+    expected = [*((name, 7, 1) for name in layouts), ("sales_article_20[b].csv", 7, None)]
+    assert values(loaded_per_file(spark, folder), "source_file", "qty", "profit") == expected

@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 _STREAMS = {
     "ingest": ingest.ingest_sales,
+    "daily-totals": ingest.follow_daily_totals,
     "to-date": to_date.follow_to_date,
     "store-totals": store_totals.follow_store_totals,
 }
@@ -32,6 +33,15 @@ def run_daily(spark: SparkSession, args: Namespace) -> None:
     job(spark, args.input, args.store, start_date, args.run_date, args.leap_rule, _layout(args))
 
 
+def run_incremental(spark: SparkSession, args: Namespace) -> None:
+    """Like daily, but open only the new sales files: add them to the daily totals, and work from those."""
+    days = until_yesterday(args.start_date or daily.trailing_days(args.run_date).first, args.run_date)
+    ingest.follow_daily_totals(spark, SalesFileFeed(args.input, layout=_layout(args)), args.store).awaitTermination()
+    daily_totals.snapshots_from_totals(spark, args.store, days, args.leap_rule)
+    if args.close:
+        monthly.run_month_close(spark, args.store, days.first, args.run_date)
+
+
 def run_close(spark: SparkSession, args: Namespace) -> None:
     """Close every month from that of the start date, each from its latest month-to-date snapshot."""
     monthly.run_month_close(spark, args.store, args.start_date or args.run_date.replace(month=1, day=1), args.run_date)
@@ -39,12 +49,19 @@ def run_close(spark: SparkSession, args: Namespace) -> None:
 
 def run_resume(spark: SparkSession, args: Namespace) -> None:
     """Store only those snapshots from the start date (by default January 1) to yesterday that are missing."""
-    days = until_yesterday(args.start_date or (args.run_date - ONE_DAY).replace(month=1, day=1), args.run_date)
+    days = _backfill_days(args)
     sales = daily.read_sales_for(spark, args.input, days, _layout(args))
     stored = daily.resume_backfill(sales, snapshot_store(spark, args.store), days, args.leap_rule)
     log.info("stored %d missing snapshots", len(stored))
 
 
+def run_month_ends(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the closed months from the start date (by default January 1), storing only their last days."""
+    days = _backfill_days(args)
+    sales = daily.read_sales_for(spark, args.input, days, _layout(args))
+    monthly.backfill_month_ends(sales, args.store, days, args.leap_rule)
+
+
 def run_roll_forward(spark: SparkSession, args: Namespace) -> None:
     """Extend the last finished snapshots to yesterday, adding only the sales of the days since."""
     store = snapshot_store(spark, args.store)
@@ -63,7 +80,7 @@ def run_thin(spark: SparkSession, args: Namespace) -> None:
 def run_export(spark: SparkSession, args: Namespace) -> None:
     """Write one year's snapshots as plain Parquet, in key order and with the years in the column names."""
     year = Period(date(args.year, 1, 1), date(args.year, 12, 31))
-    exports.export_in_key_order(snapshot_store(spark, args.store).read(daily.snapshots_of(year)), args.year, args.to)
+    exports.export_snapshots(snapshot_store(spark, args.store).read(daily.snapshots_of(year)), args.year, args.to)
 
 
 def run_month(spark: SparkSession, args: Namespace) -> None:
@@ -76,15 +93,9 @@ def run_load(spark: SparkSession, args: Namespace) -> None:
     loading.load_typed_sales(register_sales_files(spark, args.input, _layout(args)), args.store)
 
 
-def run_totals(spark: SparkSession, args: Namespace) -> None:
-    """Add the sales files that were not loaded yet to the daily totals."""
-    found = daily_totals.load_new_files(register_sales_files(spark, args.input, _layout(args)), args.store)
-    log.info("loaded new files" if found else "no new files")
-
-
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Follow the sales files as they land. Without an interval, take in what is there and end."""
-    feed = SalesFileFeed(args.input, args.max_files, args.interval)
+    feed = SalesFileFeed(args.input, args.max_files, args.interval, _layout(args))
     _STREAMS[args.job](spark, feed, args.store).awaitTermination()
 
 
@@ -114,10 +125,12 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    nightly = command("daily", run_daily, files, store, start, dates, leap)
-    nightly.add_argument("--close", action="store_true", help="then close the months that the run touched")
+    for name, run in (("daily", run_daily), ("incremental", run_incremental)):
+        nightly = command(name, run, files, store, start, dates, leap)
+        nightly.add_argument("--close", action="store_true", help="then close the months that the run touched")
     command("close", run_close, store, start, dates)
     command("resume", run_resume, files, store, start, dates, leap)
+    command("month-ends", run_month_ends, files, store, start, dates, leap)
     command("roll-forward", run_roll_forward, files, store, dates, leap)
     command("thin", run_thin, store, dates).add_argument("--keep-days", type=int, default=5)
     export = command("export", run_export, store)
@@ -125,10 +138,8 @@ def build_parser() -> ArgumentParser:
     export.add_argument("--to", required=True, help="new folder to write into")
     command("month", run_month, store, result).add_argument("month", type=_month, help="yyyy-MM")
     command("load", run_load, files, store)
-    command("totals", run_totals, files, store)
-    stream = command("stream", run_stream, store)
+    stream = command("stream", run_stream, files, store)
     stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("--input", required=True, help="folder in which the sales files land")
     stream.add_argument("--interval", help='how often to look for files, such as "5 minutes"')
     stream.add_argument("--max-files", type=int, help="the most files in one batch")
     query = command("query", run_query, result)
@@ -145,6 +156,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(session_builder().getOrCreate(), args)
 
 
+def _backfill_days(args: Namespace) -> Period:
+    return until_yesterday(args.start_date or (args.run_date - ONE_DAY).replace(month=1, day=1), args.run_date)
+
+
 def _layout(args: Namespace) -> CsvLayout:
     return CsvLayout(args.same_header, args.multi_line)
 

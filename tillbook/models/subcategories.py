@@ -14,6 +14,8 @@ log = logging.getLogger(__name__)
 
 # Articles whose code ends in one of these digits are kept out of training, to measure the accuracy.
 HELD_OUT_ENDINGS = ("0", "5")
+# A word points to a subcategory only if that has this share of its uses, so it has ten votes at most.
+_TELLING_SHARE = 0.1
 
 
 def propose_subcategories(raw: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def article_catalogue(raw: DataFrame) -> DataFrame:
 
 
 def classify(descriptions: DataFrame, examples: DataFrame) -> DataFrame:
-    """Let the words of each description vote for the subcategories that they were seen with.
+    """Let the words of each description vote for the subcategories that they point to.
 
     A vote weighs the square of the word's share in that subcategory. So a product noun outvotes brands
     and pack sizes, which occur everywhere. Without any known word, the commonest subcategory stands in.
@@ -57,12 +59,11 @@ def classify(descriptions: DataFrame, examples: DataFrame) -> DataFrame:
     seen = materialize(_words(examples).groupBy("word", "known_subcat").count())
     uses = seen.groupBy("word").agg(F.sum("count").alias("uses"))
     # Adding one to the uses keeps a word that was seen once from counting as certain.
-    votes = seen.join(uses, "word").selectExpr(
-        "word", "known_subcat", "CAST(pow(count / (uses + 1), 2) AS decimal(16,15)) AS vote"
-    )
+    vote = F.expr("CAST(pow(count / (uses + 1), 2) AS decimal(16,15)) AS vote")
+    telling = seen.join(uses, "word").where(F.col("count") >= F.col("uses") * _TELLING_SHARE)
     winners = (
         _words(descriptions)
-        .join(as_lookup(votes), "word")
+        .join(as_lookup(telling.select("word", "known_subcat", vote)), "word")
         .groupBy("article_desc", "known_subcat")
         .agg(*sums(["vote"]))
         .groupBy("article_desc")

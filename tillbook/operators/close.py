@@ -12,17 +12,15 @@ from tillbook.functions.dates import month_label, month_name, month_of
 from tillbook.schema import CLOSE_COLUMNS, KEYS
 
 
-def latest_per_month(rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """The rows whose ``as_of`` is the latest of its month, among their own dates or those of ``among``."""
-    dates = rows if among is None else among
-    latest = dates.groupBy(month_of("as_of")).agg(F.max("as_of").alias("as_of")).select("as_of")
-    # One date per calendar month is small whatever the snapshots hold.
-    return rows.join(F.broadcast(latest), "as_of", "left_semi").select(*rows.columns)
+def latest_per_month(rows: DataFrame) -> DataFrame:
+    """Each ``month_start`` with its latest ``as_of``: a row per calendar month, whatever the snapshots hold."""
+    return rows.groupBy(month_of("as_of").alias("month_start")).agg(F.max("as_of").alias("as_of"))
 
 
 def closing_snapshots(snapshots: DataFrame) -> DataFrame:
     """All rows of each month's latest month-to-date snapshot."""
-    return latest_per_month(snapshots.where(F.col("kind") == "mtd"))
+    monthly = snapshots.where(F.col("kind") == "mtd")
+    return monthly.join(F.broadcast(latest_per_month(monthly)), "as_of", "left_semi").select(*snapshots.columns)
 
 
 def month_totals(closing: DataFrame) -> DataFrame:

@@ -21,8 +21,8 @@ def dated_rows(raw: DataFrame, within: Iterable[Period] | None = None) -> DataFr
     day = F.col(DAY)
     if within is not None:
         raw = raw.where(text_in_any(day, within))
-    # The shape is a filter of its own, so that later date filters repeat only the cheap cast.
-    return raw.where(looks_like_date(day)).withColumn(DAY, day.try_cast("date")).where(day.isNotNull())
+    # A generator is evaluated once per row. A plain column would be parsed again in every later date filter.
+    return raw.withColumn(DAY, F.explode(F.array(parse_date(day)))).where(day.isNotNull())
 
 
 def typed_sales(raw: DataFrame, within: Iterable[Period] | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from tillbook.functions.periods import (
     on_one_of,
     to_date,
     until_yesterday,
+    window_start,
 )
 from tillbook.operators.presentation import as_doubles
 from tillbook.operators.spans import cut_by_week, unroll
@@ -58,7 +59,8 @@ def store_spans(spans: DataFrame, store: PublishedTable, snapshots: Sequence[Sna
 
     Only spans are shuffled, week by week. The far more numerous daily rows arise in the task that writes them.
     """
-    by_week = cut_by_week(as_doubles(spans)).hint("rebalance", "kind", "week")
+    weeks = sorted({window_start("wtd", as_of) for _, as_of in snapshots})
+    by_week = cut_by_week(as_doubles(spans)).where(on_one_of("week", weeks)).hint("rebalance", "kind", "week")
     store.replace(unroll(by_week).where(is_one_of(snapshots)), snapshots, grouped=True)
 
 

@@ -13,11 +13,13 @@ from tillbook.functions.dates import month_of
 from tillbook.functions.periods import Period
 from tillbook.operators.joins import hint_by_size
 from tillbook.operators.resends import DELIVERY
+from tillbook.operators.sweep import sales_needed
 from tillbook.operators.typed import typed_sales
+from tillbook.plans.daily import store_snapshots
 from tillbook.plans.upsert import upsert
 from tillbook.schema import DAY, KEYS, MEASURES
 from tillbook.sources.published import PublishedTable
-from tillbook.sources.stores import daily_totals_store
+from tillbook.sources.stores import daily_totals_store, snapshot_store
 from tillbook.workspace import materialize
 
 
@@ -53,6 +55,13 @@ def read_daily_totals(spark: SparkSession, folder: str, within: Iterable[Period]
     return daily_totals_store(spark, folder).read((month,) for period in within for month in period.months())
 
 
+def snapshots_from_totals(spark: SparkSession, folder: str, days: Period, leap_rule: str = "empty") -> PublishedTable:
+    """Store those days' snapshots without reading an article row. Sales count by date, whatever their file."""
+    store = snapshot_store(spark, folder)
+    store_snapshots(read_daily_totals(spark, folder, sales_needed(days)), store, days, leap_rule)
+    return store
+
+
 def _ledger(spark: SparkSession, folder: str) -> PublishedTable:
     schema = "source_file string, landed_at timestamp_ntz, load_no int"
     return PublishedTable(spark, f"{folder}/loaded_files", schema, ("load_no",))

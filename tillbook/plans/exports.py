@@ -1,11 +1,13 @@
-"""Snapshots in the shapes that other readers want."""
+"""Snapshots and closed months in the shapes that other readers want."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.ordering import with_rank
 from tillbook.operators.presentation import with_year_suffix
-from tillbook.schema import KEYS, MEASURES, ddl, paired
+from tillbook.schema import CLOSE_COLUMNS, KEYS, MEASURES, ddl, paired
 from tillbook.sources.folder import escape_glob
 from tillbook.sources.published import PublishedTable
 
@@ -15,15 +17,25 @@ _HISTORY_SCHEMA = (
 )
 
 
-def export_in_key_order(snapshots: DataFrame, year: int, path: str) -> DataFrame:
-    """Write plain Parquet into a new folder, one subfolder per snapshot, and return what was written.
+def export_snapshots(snapshots: DataFrame, year: int, path: str) -> DataFrame:
+    """``export_in_key_order`` for the snapshots of one year, this year's value before last year's."""
+    return export_in_key_order(snapshots, ("kind", "as_of"), paired(MEASURES), year, path)
+
+
+def export_months(months: DataFrame, year: int, path: str) -> DataFrame:
+    """``export_in_key_order`` for the closed months of one year, last year's value before this year's."""
+    return export_in_key_order(months, ("month",), (*CLOSE_COLUMNS, "month_name"), year, path)
+
+
+def export_in_key_order(rows: DataFrame, per: Sequence[str], values: Sequence[str], year: int, path: str) -> DataFrame:
+    """Write plain Parquet into a new folder, one subfolder ``per`` table, and return what was written.
 
-    Read in the order of their names, a snapshot's files give its rows in key order, missing keys last.
+    Read in the order of their names, a subfolder's files give its rows in key order, missing keys last.
     """
-    ranked = with_rank(snapshots, ("kind", "as_of"), KEYS, "row_position")
-    rows = with_year_suffix(ranked.select("kind", "as_of", "row_position", *KEYS, *paired(MEASURES)), year)
-    rows.sortWithinPartitions("kind", "as_of", "row_position").write.partitionBy("kind", "as_of").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)).select(*rows.columns)
+    ranked = with_rank(rows.select(*per, *KEYS, *values), per, KEYS, "row_position")
+    shown = with_year_suffix(ranked.select(*per, "row_position", *KEYS, *values), year)
+    shown.sortWithinPartitions(*per, "row_position").write.partitionBy(*per).parquet(path)
+    return rows.sparkSession.read.schema(shown.schema).parquet(escape_glob(path)).select(*shown.columns)
 
 
 def years_as_rows(snapshots: DataFrame, year: int) -> DataFrame:

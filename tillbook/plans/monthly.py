@@ -4,13 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.periods import Period
+from tillbook.functions.periods import SNAPSHOT_KINDS, Period, month_end
 from tillbook.operators.close import month_totals
 from tillbook.operators.presentation import in_key_order, with_year_suffix
-from tillbook.plans.daily import run_daily
+from tillbook.operators.sweep import sweep_spans
+from tillbook.plans.daily import run_daily, store_spans
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.sales_csv import CsvLayout
-from tillbook.sources.stores import month_store, snapshot_store
+from tillbook.sources.stores import month_partition, month_store, snapshot_store
 
 
 def closing_dates(snapshots: PublishedTable, months: Period) -> dict[date, date]:
@@ -32,7 +33,7 @@ def run_month_close(
     closing = closing_dates(snapshots, Period(first_month.replace(day=1), run_date))
     if closing:
         rows = snapshots.read(("mtd", as_of) for as_of in closing.values())
-        months.replace(month_totals(rows), map(_month_partition, closing))
+        months.replace(month_totals(rows), map(month_partition, closing))
     return months
 
 
@@ -50,11 +51,19 @@ def run_daily_and_close(
     return run_month_close(spark, output_folder, start_date, run_date)
 
 
+def backfill_month_ends(sales: DataFrame, folder: str, days: Period, leap_rule: str = "empty") -> PublishedTable:
+    """Store the snapshots of each month's last day in the period, and close the months from them.
+
+    Thinning keeps no others of an old month, so rebuilding years of history need not write every day.
+    """
+    spark = sales.sparkSession
+    wanted = [(kind, min(month_end(month), days.last)) for month in days.months() for kind in SNAPSHOT_KINDS]
+    if wanted:
+        store_spans(sweep_spans(sales, days, leap_rule=leap_rule), snapshot_store(spark, folder), wanted)
+    return run_month_close(spark, folder, days.first, days.last)
+
+
 def read_closed_month(spark: SparkSession, folder: str, month: date) -> DataFrame:
     """One month's table as people read it: in key order, with the years in the column names."""
-    rows = month_store(spark, folder).read([_month_partition(month)]).drop("as_of")
+    rows = month_store(spark, folder).read([month_partition(month)]).drop("as_of")
     return in_key_order(with_year_suffix(rows, month.year))
-
-
-def _month_partition(month: date) -> tuple[str]:
-    return (month.isoformat()[:7],)

@@ -13,7 +13,7 @@ from tillbook.operators.presentation import as_doubles, with_year_labels, with_y
 from tillbook.operators.sweep import sales_needed
 from tillbook.plans import daily, exports, loading, monthly
 from tillbook.plans.corrections import CorrectedSales
-from tillbook.plans.daily_totals import load_new_files, read_daily_totals
+from tillbook.plans.daily_totals import load_new_files, snapshots_from_totals
 from tillbook.plans.descriptions import store_description_history
 from tillbook.plans.retention import thin_snapshots
 from tillbook.schema import FIELDS
@@ -21,12 +21,13 @@ from tillbook.sources import sales_csv
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.stores import daily_totals_store, snapshot_store, typed_sales_store
 from tillbook.sources.tables import ARCHIVE_YEAR, read_sales, read_snapshots, read_table
-from tillbook.workspace import new_folder
+from tillbook.workspace import new_folder, scratch_folder
 
 START_DATE = date(2020, 3, 10)
 DAILY_RUN_DATE = date(2020, 4, 6)
 # The morning after the last snapshot in the archive.
 ARCHIVE_RUN_DATE = date(2020, 6, 19)
+CLOSED_HISTORY = Period(date(2020, 1, 1), date(2021, 3, 31))
 
 
 def _store_from_archive(spark: SparkSession, data_dir: str, folder: str) -> PublishedTable:
@@ -39,38 +40,40 @@ def _landed_before(day: date) -> Column:
     return F.col("landed_at") < F.expr(f"TIMESTAMP_NTZ '{day}'")
 
 
-def _files_from_lines(spark: SparkSession, data_dir: str) -> str:
-    path = new_folder(spark, "sales-files")
-    sales_csv.write_lines_as_files(read_table(spark, data_dir, "csv_lines"), path)
-    return path
+def _closed_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = new_folder(spark, "close")
+    _store_from_archive(spark, data_dir, folder)
+    return monthly.run_month_close(spark, folder, date(ARCHIVE_YEAR, 1, 1), ARCHIVE_RUN_DATE).read().drop("as_of")
 
 
 def daily_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly run of April 6, 2020, from CSV files to the stored snapshots."""
-    files, output = new_folder(spark, "sales-files"), new_folder(spark, "daily")
-    sales_csv.write_sales_files(read_table(spark, data_dir, "article_sales"), files)
-    store = daily.run_daily(spark, files, output, START_DATE, DAILY_RUN_DATE, layout=sales_csv.OWN_LAYOUT)
+    with scratch_folder(spark, "delivery") as delivery:
+        files, output = f"{delivery.path}/files", new_folder(spark, "daily")
+        sales_csv.write_sales_files(read_table(spark, data_dir, "article_sales"), files)
+        store = daily.run_daily(spark, files, output, START_DATE, DAILY_RUN_DATE, layout=sales_csv.OWN_LAYOUT)
     return with_year_suffix(store.read(), START_DATE.year)
 
 
 def month_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months of the archive, each closed from its latest month-to-date snapshot."""
-    folder = new_folder(spark, "close")
-    _store_from_archive(spark, data_dir, folder)
-    months = monthly.run_month_close(spark, folder, date(ARCHIVE_YEAR, 1, 1), ARCHIVE_RUN_DATE)
-    return with_year_suffix(months.read().drop("as_of"), ARCHIVE_YEAR)
+    return with_year_suffix(_closed_from_archive(spark, data_dir), ARCHIVE_YEAR)
 
 
 def csv_to_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both jobs in a row: raw CSV exports to daily snapshots to closed months."""
-    files, output = _files_from_lines(spark, data_dir), new_folder(spark, "close")
-    months = monthly.run_daily_and_close(spark, files, output, START_DATE, ARCHIVE_RUN_DATE)
+    with scratch_folder(spark, "delivery") as delivery:
+        files, output = f"{delivery.path}/files", new_folder(spark, "close")
+        sales_csv.write_lines_as_files(read_table(spark, data_dir, "csv_lines"), files)
+        months = monthly.run_daily_and_close(spark, files, output, START_DATE, ARCHIVE_RUN_DATE)
     return with_year_suffix(months.read().drop("as_of"), START_DATE.year)
 
 
 def csv_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales files as one text table, whatever their layouts; each year is also the view ``sales_<yy>``."""
-    rows = sales_csv.register_sales_files(spark, _files_from_lines(spark, data_dir))
+    files = new_folder(spark, "sales-files")
+    sales_csv.write_lines_as_files(read_table(spark, data_dir, "csv_lines"), files)
+    rows = sales_csv.register_sales_files(spark, files)
     return rows.select(F.col("source_file").alias("file_name"), "file_year", *FIELDS)
 
 
@@ -99,6 +102,12 @@ def full_year_backfill(spark: SparkSession, data_dir: str, year: int = 2020) ->
     return with_year_suffix(daily.control_totals(store.read()), year)
 
 
+def month_end_backfill(spark: SparkSession, data_dir: str, days: Period = CLOSED_HISTORY) -> DataFrame:
+    """Every month since January 2020, closed anew from the snapshots of its last day alone."""
+    sales = read_sales(spark, data_dir, sales_needed(days))
+    return monthly.backfill_month_ends(sales, new_folder(spark, "month-ends"), days).read()
+
+
 def year_rollover_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots of a run across New Year 2021, each labelled with its own two years."""
     store = snapshot_store(spark, new_folder(spark, "rollover"))
@@ -128,9 +137,7 @@ def snapshots_from_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame
     """The last five days' snapshots of the run of April 6, 2020, computed from the stored daily totals."""
     folder, days = new_folder(spark, "from-totals"), daily.trailing_days(DAILY_RUN_DATE)
     load_new_files(read_table(spark, data_dir, "article_sales"), folder)
-    store = snapshot_store(spark, folder)
-    daily.store_snapshots(read_daily_totals(spark, folder, sales_needed(days)), store, days)
-    return with_year_suffix(store.read(), START_DATE.year)
+    return with_year_suffix(snapshots_from_totals(spark, folder, days).read(), START_DATE.year)
 
 
 def snapshot_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +152,12 @@ def stack_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived snapshot, exported in key order with each row's position."""
-    return exports.export_in_key_order(read_snapshots(spark, data_dir), ARCHIVE_YEAR, new_folder(spark, "export"))
+    return exports.export_snapshots(read_snapshots(spark, data_dir), ARCHIVE_YEAR, new_folder(spark, "export"))
+
+
+def ordered_month_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every closed month of the archive, exported in key order with each row's position."""
+    return exports.export_months(_closed_from_archive(spark, data_dir), ARCHIVE_YEAR, new_folder(spark, "export"))
 
 
 def typed_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,7 @@ class Folder:
         return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in self._matches(glob))
 
     def read_text(self, name: str) -> str:
+        """The whole of a small file."""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -58,10 +59,12 @@ class Folder:
         if not self._fs.rename(self._child(name), target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 
-    def make_folder(self, name: str) -> None:
+    def make_folder(self, name: str = "") -> None:
+        """Create a subfolder, by default this folder itself."""
         self._fs.mkdirs(self._child(name))
 
-    def remove(self, name: str) -> None:
+    def remove(self, name: str = "") -> None:
+        """Delete a file or subfolder, by default this folder. Only for what the caller has just made."""
         self._fs.delete(self._child(name), True)
 
     def _child(self, name: str):

@@ -39,8 +39,8 @@ class PublishedTable:
         self.partition_by = tuple(partition_by)
         self._folder = Folder(spark, path)
         self._written_here: set[str] = set()
-        listings = self._folder.names("published/*.json")
-        listing = json.loads(self._folder.read_text(listings[-1])) if listings else {}
+        self._listing = self._latest_listing()
+        listing = json.loads(self._folder.read_text(self._listing)) if self._listing else {}
         self._version: int = listing.get("version", 0)
         self._current: dict[str, list[str]] = listing.get("partitions", {})
         self.last_batch: int = listing.get("last_batch", -1)
@@ -103,11 +103,16 @@ class PublishedTable:
         return [f"{self._folder.path}/{name}" for name in sorted(set(stored) - self._in_use())]
 
     def remove_own_unused(self) -> None:
-        """Delete the unused folders that this object wrote. What earlier runs wrote is never deleted."""
-        for name in self._written_here - self._in_use():
+        """Delete the unused folders and listings that this object wrote, but never those of earlier runs."""
+        in_use = self._in_use()
+        needed = {self._listing, *in_use, *("/".join(name.split("/")[:2]) for name in in_use)}
+        for name in self._written_here - needed:
             self._folder.remove(name)
             self._written_here.remove(name)
 
+    def _latest_listing(self) -> str | None:
+        return max(self._folder.names("published/*.json"), default=None)
+
     def _in_use(self) -> set[str]:
         return {name for names in self._current.values() for name in names}
 
@@ -124,13 +129,16 @@ class PublishedTable:
         target = f"data/write={uuid.uuid4()}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self._folder.path}/{target}")
         written = self._folder.names(target + "/*=*" * len(self.partition_by))
-        self._written_here.update(written)
+        self._written_here.update([target, *written])
         return {name[len(target) + 1 :]: [name] for name in written}
 
     def _publish(self, partitions: dict[str, list[str]], batch: int | None = None) -> None:
+        if self._latest_listing() != self._listing:
+            raise FileExistsError(f"another job has changed {self._folder.path} since this one opened it")
         version, last_batch = self._version + 1, self.last_batch if batch is None else batch
-        draft = f"published/{uuid.uuid4()}.draft"
+        draft, name = f"published/{uuid.uuid4()}.draft", f"published/{version:010d}.json"
         listing = {"version": version, "last_batch": last_batch, "partitions": partitions}
         self._folder.create_text(draft, json.dumps(listing))
-        self._folder.rename(draft, f"published/{version:010d}.json")
-        self._version, self.last_batch, self._current = version, last_batch, partitions
+        self._folder.rename(draft, name)
+        self._written_here.add(name)
+        self._listing, self._version, self.last_batch, self._current = name, version, last_batch, partitions

@@ -4,9 +4,10 @@ A sales file is either one file or, as Spark writes large ones, a folder of that
 ``source_file=``) whose parts each start with the header.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -18,7 +19,7 @@ from tillbook.functions.file_names import sales_file_glob, unescape_name, year_i
 from tillbook.operators.csv_lines import with_header
 from tillbook.operators.joins import hint_by_size
 from tillbook.schema import FIELDS, RAW_SALES_SCHEMA, ddl
-from tillbook.sources.folder import Folder
+from tillbook.sources.folder import Folder, escape_glob
 from tillbook.workspace import materialize
 
 _FOLDER_PREFIX = "source_file="
@@ -50,14 +51,24 @@ def read_sales_files(
     A field is null if it is empty, its line ends early or its file has no such column.
     Other columns are dropped, and a year without files simply has no rows.
     """
-    return _stack(spark, _read_by_year(spark, Folder(spark, path), map(year_suffix, years), layout))
+    return _stack(spark, _read_by_year(spark, Folder(spark, path), _whole_years(map(year_suffix, years)), layout))
+
+
+def read_named_files(
+    spark: SparkSession, path: str, names: Iterable[str], layout: CsvLayout = CsvLayout()
+) -> DataFrame:
+    """``read_sales_files`` for just those sales files of the folder. No other is opened."""
+    globs: dict[str, list[str]] = {}
+    for name in names:
+        globs.setdefault(year_in_name(name), []).append(escape_glob(name))
+    return _stack(spark, _read_by_year(spark, Folder(spark, path), globs, layout))
 
 
 def register_sales_files(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
     """Read the files of all years, and offer each year as the view ``sales_<yy>``, replacing earlier loads."""
     folder = Folder(spark, path)
-    names = folder.names(_glob(sales_file_glob()))
-    by_year = _read_by_year(spark, folder, (year_in_name(n.removeprefix(_FOLDER_PREFIX)) for n in names), layout)
+    suffixes = (year_in_name(name.removeprefix(_FOLDER_PREFIX)) for name in folder.names(_glob(sales_file_glob())))
+    by_year = _read_by_year(spark, folder, _whole_years(suffixes), layout)
     for suffix, rows in by_year.items():
         rows.createOrReplaceTempView(f"sales_{suffix}")
     return _stack(spark, by_year)
@@ -102,6 +113,10 @@ def _glob(file_glob: str) -> str:
     return f"{{,{_FOLDER_PREFIX}}}{file_glob}"
 
 
+def _whole_years(suffixes: Iterable[str]) -> dict[str, list[str]]:
+    return {suffix: [_glob(sales_file_glob(suffix))] for suffix in sorted(suffixes)}
+
+
 def _stack(spark: SparkSession, by_year: dict[str, DataFrame]) -> DataFrame:
     if not by_year:
         return spark.createDataFrame([], f"file_year string, {RAW_SALES_SCHEMA}")
@@ -109,23 +124,23 @@ def _stack(spark: SparkSession, by_year: dict[str, DataFrame]) -> DataFrame:
 
 
 def _read_by_year(
-    spark: SparkSession, folder: Folder, suffixes: Iterable[str], layout: CsvLayout
+    spark: SparkSession, folder: Folder, globs: Mapping[str, list[str]], layout: CsvLayout
 ) -> dict[str, DataFrame]:
     """One scan per year, so that a row's file year is a constant and not worked out from its path."""
-    globs = {suffix: _glob(sales_file_glob(suffix)) for suffix in sorted(set(suffixes))}
-    first_files = {suffix: file for suffix, glob in globs.items() if (file := folder.first_match(glob))}
-    patterns = {suffix: folder.pattern(globs[suffix]) for suffix in first_files}
+    first_files = {suffix: file for suffix in globs if (file := folder.first_match(globs[suffix][0]))}
+    patterns = {suffix: list(map(folder.pattern, globs[suffix])) for suffix in first_files}
     if not patterns:
         return {}
+    all_files = list(chain(*patterns.values()))
     if layout.same_header:
-        header = _CommonHeader(_top_line(spark, first_files.values()) or _top_line(spark, patterns.values()))
+        header = _CommonHeader(_top_line(spark, first_files.values()) or _top_line(spark, all_files))
     else:
-        header = _OwnHeaders(_opening_lines(spark, patterns.values()))
+        header = _OwnHeaders(_opening_lines(spark, all_files))
     reader = spark.read.options(header=True, recursiveFileLookup=True, multiLine=layout.multi_line)
     source_file = _sales_file_name(F.col("path"), folder).alias("source_file")
     return {
-        suffix: header.read(reader, pattern).select(F.lit(suffix).alias("file_year"), source_file, "landed_at", *FIELDS)
-        for suffix, pattern in patterns.items()
+        suffix: header.read(reader, files).select(F.lit(suffix).alias("file_year"), source_file, "landed_at", *FIELDS)
+        for suffix, files in patterns.items()
     }
 
 
@@ -151,10 +166,10 @@ class _CommonHeader:
     def __init__(self, names: list[str] | None):
         self._names = names or FIELDS
 
-    def read(self, reader: DataFrameReader, pattern: str) -> DataFrame:
+    def read(self, reader: DataFrameReader, patterns: list[str]) -> DataFrame:
         schema = StructType([StructField(name, StringType()) for name in self._names])
         absent = {name: F.lit(None).cast("string") for name in FIELDS if name not in self._names}
-        return _with_path(reader.csv(pattern, schema=schema, enforceSchema=False)).withColumns(absent)
+        return _with_path(reader.csv(patterns, schema=schema, enforceSchema=False)).withColumns(absent)
 
 
 class _OwnHeaders:
@@ -183,8 +198,8 @@ class _OwnHeaders:
         choices = [self._choice(name) for name in FIELDS if len(self._places[name]) > 1]
         self._per_file = hint_by_size(headers.select("path", *choices)) if choices else None
 
-    def read(self, reader: DataFrameReader, pattern: str) -> DataFrame:
-        rows = _with_path(reader.csv(pattern, schema=ddl(self._slots, "string")))
+    def read(self, reader: DataFrameReader, patterns: list[str]) -> DataFrame:
+        rows = _with_path(reader.csv(patterns, schema=ddl(self._slots, "string")))
         if self._per_file is not None:
             rows = rows.join(self._per_file, "path")
         return rows.selectExpr("path", "landed_at", *[f"{self._pick(name)} AS `{name}`" for name in FIELDS])

@@ -1,5 +1,7 @@
 """The stored tables that more than one job works with. Each lives under the job's output folder."""
 
+from datetime import date
+
 from pyspark.sql import SparkSession
 
 from tillbook.schema import (
@@ -14,7 +16,7 @@ from tillbook.schema import (
     ddl,
     paired,
 )
-from tillbook.sources.published import PublishedTable
+from tillbook.sources.published import Partition, PublishedTable
 
 _KEYS = ddl(KEYS, "string")
 
@@ -33,6 +35,11 @@ def month_store(spark: SparkSession, folder: str) -> PublishedTable:
     return PublishedTable(spark, f"{folder}/months", schema, ("month",))
 
 
+def month_partition(day: date) -> Partition:
+    """Where ``month_store`` keeps the month of that day."""
+    return (day.isoformat()[:7],)
+
+
 def typed_sales_store(spark: SparkSession, folder: str) -> PublishedTable:
     """Typed article rows by year of sale. Sales files arrive by date, so their rows come grouped by year."""
     schema = (

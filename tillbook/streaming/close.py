@@ -1,15 +1,17 @@
 """Months that are closed again whenever a newer month-to-date snapshot arrives."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.close import closing_snapshots, latest_per_month, month_totals
-from tillbook.plans.upsert import touched_partitions
+from tillbook.functions.periods import on_one_of
+from tillbook.operators.close import latest_per_month, month_totals
 from tillbook.sources.archive import archive_schema, archived_snapshots
 from tillbook.sources.published import PublishedTable
-from tillbook.sources.stores import month_store
+from tillbook.sources.stores import month_partition, month_store
 from tillbook.streaming.feed import Feed
-from tillbook.workspace import materialize
 
 
 def follow_snapshots(spark: SparkSession, feed: Feed, folder: str, year: int) -> StreamingQuery:
@@ -27,8 +29,14 @@ def close_again(months: PublishedTable, snapshots: DataFrame, batch: int) -> Non
 
     Strict sums may be taken in pieces: a total that is unknown in one piece stays unknown.
     """
-    arrived = materialize(month_totals(closing_snapshots(snapshots)))
-    both = months.read(touched_partitions(months, arrived)).unionByName(arrived)
-    changed = touched_partitions(months, latest_per_month(arrived, among=both))
-    rows = latest_per_month(months.read(changed).unionByName(arrived), among=both)
-    months.replace(month_totals(rows), changed, batch)
+    arrived = snapshots.where(F.col("kind") == "mtd")
+    offered = _closing_dates(arrived)
+    stored = _closing_dates(months.read(map(month_partition, offered)))
+    winners = [as_of for month, as_of in offered.items() if as_of >= stored.get(month, as_of)]
+    changed = list(map(month_partition, winners))
+    rows = months.read(changed).unionByName(arrived, allowMissingColumns=True)
+    months.replace(month_totals(rows.where(on_one_of("as_of", winners))), changed, batch)
+
+
+def _closing_dates(rows: DataFrame) -> dict[date, date]:
+    return dict(latest_per_month(rows).collect())

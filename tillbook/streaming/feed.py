@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tillbook.functions.file_names import sales_file_glob, unescape_name
-from tillbook.schema import FIELDS, ddl
+from tillbook.functions.file_names import sales_file_glob
 from tillbook.sources.folder import escape_glob
 from tillbook.sources.published import PublishedTable
-from tillbook.sources.sales_csv import landing_time
+from tillbook.sources.sales_csv import CsvLayout, read_named_files
+
+_FILE_LIST_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -37,29 +38,40 @@ class Feed:
         sake of whoever is reading them.
         """
 
-        def take_in(rows: DataFrame, batch: int) -> None:
+        def take_in(arrived: DataFrame, batch: int) -> None:
             for table in tables:
                 table.remove_own_unused()
-            apply(rows, batch)
+            apply(self._rows_of(arrived), batch)
 
         # By default Spark ignores a file whose timestamp is a week older than the newest one it has seen.
-        reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+        reader = spark.readStream.option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        files = self._read(reader, schema)
+        files = self._watch(reader, schema)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = files.writeStream.foreachBatch(take_in).option("checkpointLocation", progress_folder)
         return writer.trigger(**trigger).start()
 
-    def _read(self, reader: DataStreamReader, schema: str) -> DataFrame:
-        return reader.schema(schema).parquet(escape_glob(self.path))
+    def _watch(self, reader: DataStreamReader, schema: str) -> DataFrame:
+        return reader.schema(schema).parquet(escape_glob(self.path), recursiveFileLookup=True)
+
+    def _rows_of(self, arrived: DataFrame) -> DataFrame:
+        return arrived
 
 
+@dataclass(frozen=True)
 class SalesFileFeed(Feed):
-    """A feed of sales CSV files, which must all have the standard header; any other stops the job."""
+    """A feed of sales CSV files.
+
+    A CSV stream binds columns by position, but headers differ from file to file. So the stream carries
+    only the names of the new files, and each batch reads those files by their own headers.
+    """
+
+    layout: CsvLayout = CsvLayout()
+
+    def _watch(self, reader: DataStreamReader, schema: str) -> DataFrame:
+        files = reader.format("binaryFile").schema(_FILE_LIST_SCHEMA).option("pathGlobFilter", sales_file_glob())
+        return files.load(escape_glob(self.path)).select(F.substring_index("path", "/", -1))
 
-    def _read(self, reader: DataStreamReader, schema: str) -> DataFrame:
-        reader = reader.options(header=True, enforceSchema=False, pathGlobFilter=sales_file_glob())
-        rows = reader.schema(ddl(FIELDS, "string")).csv(escape_glob(self.path))
-        source_file = unescape_name(F.col("_metadata.file_name")).alias("source_file")
-        return rows.select(source_file, landing_time().alias("landed_at"), *FIELDS)
+    def _rows_of(self, arrived: DataFrame) -> DataFrame:
+        return read_named_files(arrived.sparkSession, self.path, (name for (name,) in arrived.collect()), self.layout)

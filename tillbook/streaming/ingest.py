@@ -1,12 +1,13 @@
-"""Loading sales rows into the typed table as they land."""
+"""Loading sales rows into the typed table, or into the daily totals, as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.operators.typed import loadable_rows, rejected_rows
+from tillbook.plans.daily_totals import load_new_files
 from tillbook.schema import RAW_SALES_SCHEMA
 from tillbook.sources.stores import rejected_sales_store, typed_sales_store
-from tillbook.streaming.feed import Feed
+from tillbook.streaming.feed import Feed, SalesFileFeed
 
 
 def ingest_sales(spark: SparkSession, feed: Feed, folder: str) -> StreamingQuery:
@@ -19,3 +20,12 @@ def ingest_sales(spark: SparkSession, feed: Feed, folder: str) -> StreamingQuery
         rejects.compact()
 
     return feed.follow(spark, RAW_SALES_SCHEMA, f"{folder}/sales/progress", apply, [rejects])
+
+
+def follow_daily_totals(spark: SparkSession, feed: SalesFileFeed, folder: str) -> StreamingQuery:
+    """Add arriving files to the daily totals. A file that an earlier run took in is not opened again."""
+
+    def apply(raw: DataFrame, _batch: int) -> None:
+        load_new_files(raw, folder)
+
+    return feed.follow(spark, RAW_SALES_SCHEMA, f"{folder}/daily_totals/progress", apply, [])

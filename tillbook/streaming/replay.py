@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.sources.folder import Folder
 from tillbook.streaming.feed import Feed
-from tillbook.workspace import new_folder
+from tillbook.workspace import scratch_folder
 
 StreamingJob = Callable[[SparkSession, Feed, str], StreamingQuery]
 
@@ -31,10 +30,10 @@ def file_by_file(name_column: str, count: int = 3) -> Column:
 def replay(rows: DataFrame, shipment: Column, job: StreamingJob, folder: str) -> None:
     """Land all rows, one numbered shipment after the other; the job is started anew for each."""
     spark = rows.sparkSession
-    yard = Folder(spark, new_folder(spark, "replay"))
     writer = rows.withColumn("shipment", shipment).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-    writer.partitionBy("shipment").parquet(f"{yard.path}/waiting")
-    yard.make_folder("landed")
-    for number in sorted(int(name.rpartition("=")[2]) for name in yard.names("waiting/shipment=*")):
-        yard.rename(f"waiting/shipment={number}", f"landed/{number}")
-        job(spark, Feed(f"{yard.path}/landed"), folder).awaitTermination()
+    with scratch_folder(spark, "replay") as yard:
+        writer.partitionBy("shipment").parquet(f"{yard.path}/waiting")
+        yard.make_folder("landed")
+        for number in sorted(int(name.rpartition("=")[2]) for name in yard.names("waiting/shipment=*")):
+            yard.rename(f"waiting/shipment={number}", f"landed/{number}")
+            job(spark, Feed(f"{yard.path}/landed"), folder).awaitTermination()

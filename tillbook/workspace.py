@@ -3,9 +3,13 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.sources.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,6 +31,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillbook-{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
+    """Make a ``new_folder`` for files that are needed only inside the block, and remove it afterwards."""
+    scratch = Folder(spark, new_folder(spark, purpose))
+    scratch.make_folder()
+    try:
+        yield scratch
+    finally:
+        scratch.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder.
 
