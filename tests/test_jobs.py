@@ -16,6 +16,7 @@ from tillbook.plans import daily, daily_totals, exports, loading, monthly
 from tillbook.plans.corrections import CorrectedSales
 from tillbook.plans.retention import thin_snapshots
 from tillbook.schema import FIELDS
+from tillbook.sources.archive import archived_snapshots
 from tillbook.sources.stores import daily_totals_store, rejected_sales_store, snapshot_store, typed_sales_store
 from tillbook.sources.tables import read_sales, read_snapshots, read_table
 
@@ -117,6 +118,20 @@ def test_an_export_read_file_by_file_is_in_key_order(spark, awkward_dir, folder)
         assert [row["row_position"] for row in rows] == [keys.index(key) + 1 for key in keys]
 
 
+def test_the_history_keeps_a_year_whose_only_value_is_not_a_number(spark):
+    archive = table(spark, "snapshot_archive", [{"file_name": "sales-ytd-2020-03-01.RDS", "qty19": float("nan")}])
+    assert values(exports.years_as_rows(archived_snapshots(archive, 2020), 2020), "sale_year") == [(2019,)]
+
+
+def test_a_long_backfill_stores_every_day_of_the_sweep_in_one_file(spark, small_dir, folder):
+    rows, store = read_sales(spark, small_dir), snapshot_store(spark, folder)
+    days = Period(date(2019, 12, 26), march(2))
+    daily.store_snapshots(rows, store, days)
+    assert_same_rows(store.read(), as_doubles(sweep(rows, days)))
+    files = store.read().inputFiles()
+    assert len({Path(file).parent for file in files}) == len(files)
+
+
 def test_the_typed_load_accounts_for_every_row_and_a_rerun_replaces_it(spark, folder):
     loading.load_typed_sales(raw_sales(spark, [sale("2018-01-01"), sale("never")]), folder)
     # Broken values, made up for the test.

@@ -7,7 +7,7 @@ from tests.comparing import assert_same_rows
 from tests.conditions import setting
 from tests.rows import sale, values, write_csv
 from tillbook.schema import FIELDS
-from tillbook.sources import sales_csv
+from tillbook.sources import csv_export
 from tillbook.sources.sales_csv import CsvLayout, read_sales_files, register_sales_files
 from tillbook.sources.tables import read_table
 
@@ -66,12 +66,12 @@ def test_a_reload_replaces_the_yearly_views(spark, tmp_path):
 
 def test_written_files_read_back_unchanged(spark, awkward_dir, folder):
     raw = read_table(spark, awkward_dir, "article_sales").where("source_file RLIKE '^sales_article_(19|20).*csv$'")
-    sales_csv.write_sales_files(raw, folder)
-    read_back = read_sales_files(spark, folder, [2019, 2020], sales_csv.OWN_LAYOUT)
+    csv_export.write_sales_files(raw, folder)
+    read_back = read_sales_files(spark, folder, [2019, 2020], csv_export.OWN_LAYOUT)
     expected = raw.selectExpr("source_file", *[f"nullif({name}, '') AS {name}" for name in FIELDS])
     assert_same_rows(read_back.select(*expected.columns), expected)
 
 
 def test_files_are_never_written_over_existing_ones(spark, awkward_dir, tmp_path):
     with pytest.raises(PySparkException, match="already exists"):
-        sales_csv.write_sales_files(read_table(spark, awkward_dir, "article_sales"), str(tmp_path))
+        csv_export.write_sales_files(read_table(spark, awkward_dir, "article_sales"), str(tmp_path))

@@ -3,14 +3,17 @@
 import random
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
 from tests.rows import values
 from tillbook.functions.periods import Period
-from tillbook.operators.spans import cut_around_leap_day, cut_by_week, running_balances, unroll
+from tillbook.operators.spans import cut_around_leap_day, cut_into_blocks, running_balances, unroll
 
 SCHEMA = "grp int, from_day date, to_day date, amount int"
+MONDAY = date(2020, 3, 2)
+cut_by_day, cut_by_week = (partial(cut_into_blocks, origin=MONDAY, length=length) for length in (1, 7))
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +23,7 @@ def spans() -> list[tuple]:
     return [(n, start, start + timedelta(rng.choice([0, 0, 1, 6, 7, 40])), 1) for n, start in enumerate(starts)]
 
 
-@pytest.mark.parametrize("cut", [cut_by_week, cut_around_leap_day])
+@pytest.mark.parametrize("cut", [cut_by_day, cut_by_week, cut_around_leap_day])
 def test_cutting_keeps_every_day_once(spark, spans, cut):
     days = unroll(cut(spark.createDataFrame(spans, SCHEMA)))
     expected = [(n, day) for n, first, last, _ in spans for day in Period(first, last).days()]

@@ -83,6 +83,13 @@ def test_the_comparison_is_right_after_every_batch(spark, folder, leap_rule):
         assert_same_rows(as_doubles(to_date.LatestComparison(spark, folder).read()), as_doubles(expected))
 
 
+def test_a_sale_on_the_last_day_of_the_calendar_does_not_stop_later_batches(spark, folder):
+    state = to_date.LatestComparison(spark, folder)
+    for number, day in enumerate(["9999-12-31", "9998-12-31"]):
+        state.apply(raw_sales(spark, [sale(day, number + 1)]), number)
+    assert values(state.read(), "kind", "qty_cur", "qty_prev") == [("mtd", 1, 2), ("ytd", 1, 2)]
+
+
 @pytest.mark.parametrize("name, writes", [("ingest", 2), ("to_date", 2), ("store_totals", 3)])
 def test_a_stop_before_the_last_write_of_a_batch_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, name, writes):
     job, read = JOBS[name]

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 _FIELD_AND_COMMA = r'(?s)("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^,]*+),'
 
 
+def is_blank(line: Column) -> Column:
+    """Whether Spark's CSV reader skips the line: it has nothing but spaces and control characters."""
+    return ~line.rlike(r"[^\x00-\x20]")
+
+
 def field_count(line: Column) -> Column:
     """How many fields the line has, empty ones included."""
     plain = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.schema import AMOUNT_TYPE
 
 # Spark's casts are more lenient than the sales files may be: they take "2020-1-5", a trailing time,
-# tabs and the digits of other scripts. So the characters are checked first, and the cast judges the rest.
+# tabs and the digits of other scripts. So the characters are checked first, and the cast decides the rest.
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 # An exponent has at most four digits, because rescaling "1e-99999999" would occupy a task for minutes.
 _NUMBER = r"\A[-+. 0-9]++(?:[eE][-+]?+0*[0-9]{1,4} *+)?\z"
@@ -18,14 +18,9 @@ _NUMBER = r"\A[-+. 0-9]++(?:[eE][-+]?+0*[0-9]{1,4} *+)?\z"
 _PLAIN_NUMBER = r"-?+[0-9]{1,13}+(?:\.[0-9]++)?+"
 
 
-def looks_like_date(text: Column) -> Column:
-    """Whether the text has the form ``yyyy-MM-dd``, though it may still name no real day."""
-    return text.rlike(rf"\A{ISO_DATE}\z")
-
-
 def parse_date(text: Column) -> Column:
     """The day that is written exactly as ``yyyy-MM-dd``, else null."""
-    return F.when(looks_like_date(text), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{ISO_DATE}\z"), text.try_cast("date"))
 
 
 def parse_amount(text: Column) -> Column:

@@ -34,9 +34,11 @@ class Period:
 
     @property
     def is_empty(self) -> bool:
+        """Whether the period has no day at all."""
         return self.last < self.first
 
     def days(self) -> list[date]:
+        """Every day, in order."""
         return [self.first + timedelta(days=n) for n in range((self.last - self.first).days + 1)]
 
     def months(self) -> list[date]:
@@ -44,6 +46,7 @@ class Period:
         return sorted({day.replace(day=1) for day in self.days()})
 
     def holds(self, day: Column) -> Column:
+        """Whether a date lies in the period, both ends included."""
         return day.between(date_literal(self.first), date_literal(self.last))
 
 
@@ -54,6 +57,7 @@ class Comparison(NamedTuple):
     prev: Period
 
     def sides(self) -> dict[str, Period]:
+        """Both windows by the ending of their columns."""
         return {"cur": self.cur, "prev": self.prev}
 
 
@@ -64,7 +68,7 @@ def in_any(day: Column, periods: Iterable[Period]) -> Column:
 
 def on_one_of(name: str, days: Iterable[date]) -> Column:
     """Whether that date column holds one of the days."""
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
     return F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
 
 
@@ -121,6 +125,11 @@ def whole_months(first_month: date, last_month: date) -> Comparison:
     return Comparison(Period(first, month_end(last)), earlier)
 
 
+def days_after(day: date, through: date) -> Period:
+    """The days after one date through another; none if that is not later, even at the end of the calendar."""
+    return Period(day + ONE_DAY, through) if day < through else Period(day, day - ONE_DAY)
+
+
 def until_yesterday(start_date: date, run_date: date) -> Period:
     """The days that a nightly run covers: the run date's own sales are not complete yet."""
     return Period(start_date, run_date - ONE_DAY)

@@ -37,10 +37,12 @@ class TradingCalendar:
         return cls(tuple(factor.tolist() for factor in factors))
 
     def weight(self, day: Column) -> Column:
+        """How much the day sells, relative to an average day."""
         weekday, day_of_month, month = (F.lit(factor)[at] for factor, at in zip(self.factors, _places(day)))
         return weekday * day_of_month * month
 
     def weight_between(self, first: Column, last: Column) -> Column:
+        """The total weight of the days from ``first`` through ``last``."""
         return F.aggregate(F.sequence(first, last), F.lit(0.0), lambda total, day: total + self.weight(day))
 
 

@@ -29,7 +29,7 @@ def with_header(lines: DataFrame, **per_file: Column) -> DataFrame:
     return lines.join(headers, "file_name").withColumn("is_data", is_data)
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
     """Each data line with its sales fields and the first ``reason`` to refuse it, null if there is none."""
 
     def by_name(fields: Column) -> Column:

@@ -5,11 +5,13 @@ filtered as spans, and unrolled into days last.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import each_day, period_start
+from tillbook.functions.dates import each_day
+from tillbook.functions.periods import date_literal
 
 
 def running_balances(changes: DataFrame, groups: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -31,10 +33,11 @@ def unroll(spans: DataFrame) -> DataFrame:
     return spans.select([as_of if name == "from_day" else name for name in spans.columns if name != "to_day"])
 
 
-def cut_by_week(spans: DataFrame) -> DataFrame:
-    """Cut the spans so that each lies within one ``week``, which is named by its Monday."""
-    mondays = F.sequence(period_start(F.col("from_day"), "wtd"), "to_day", F.expr("INTERVAL 7 DAYS"))
-    return _within(spans.withColumn("week", F.explode(mondays)), F.col("week"), F.date_add("week", 6))
+def cut_into_blocks(spans: DataFrame, origin: date, length: int) -> DataFrame:
+    """Cut the spans every ``length`` days from ``origin``. A piece's ``block`` is the day of the cut before it."""
+    first_block = F.date_sub("from_day", F.pmod(F.datediff("from_day", date_literal(origin)), length))
+    blocks = F.sequence(first_block, "to_day", F.expr(f"INTERVAL {length} DAYS"))
+    return _within(spans.withColumn("block", F.explode(blocks)), F.col("block"), F.date_add("block", length - 1))
 
 
 def cut_around_leap_day(spans: DataFrame) -> DataFrame:

@@ -51,6 +51,7 @@ class CorrectedSales:
         self._table.replace(kept.unionByName(added), months, grouped=True)
 
     def read(self) -> DataFrame:
+        """The surviving rows, exactly as they were delivered."""
         return self._table.read().drop("resent", "sale_month")
 
     def quarantined(self) -> DataFrame:

@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 from tillbook.functions.amounts import sums
 from tillbook.functions.dates import period_end
 from tillbook.functions.periods import (
-    ONE_DAY,
     SNAPSHOT_KINDS,
     Comparison,
     Period,
     date_literal,
+    days_after,
     in_any,
     on_one_of,
     to_date,
     until_yesterday,
-    window_start,
 )
 from tillbook.operators.presentation import as_doubles
-from tillbook.operators.spans import cut_by_week, unroll
+from tillbook.operators.spans import cut_into_blocks, unroll
 from tillbook.operators.sweep import accumulate_changes, sales_needed, sweep, sweep_spans, to_date_changes
 from tillbook.operators.typed import filed_under_own_year, typed_sales
 from tillbook.plans.upsert import upsert
@@ -33,6 +32,11 @@ from tillbook.workspace import materialize
 
 Snapshot = tuple[str, date]
 
+# A task writes a block of consecutive dates. Longer blocks shuffle less; shorter ones spread the work of a
+# short run over more tasks, and give larger files.
+_MIN_BLOCKS = 32
+_MAX_BLOCK_DAYS = 7
+
 
 def snapshots_of(days: Period) -> list[Snapshot]:
     """The kind and date of every snapshot in a period."""
@@ -57,11 +61,13 @@ def store_snapshots(sales: DataFrame, store: PublishedTable, days: Period, leap_
 def store_spans(spans: DataFrame, store: PublishedTable, snapshots: Sequence[Snapshot]) -> None:
     """Replace those snapshots with what the spans say of their dates.
 
-    Only spans are shuffled, week by week. The far more numerous daily rows arise in the task that writes them.
+    Only spans are shuffled. The far more numerous daily rows of a backfill arise in the task that writes them.
     """
-    weeks = sorted({window_start("wtd", as_of) for _, as_of in snapshots})
-    by_week = cut_by_week(as_doubles(spans)).where(on_one_of("week", weeks)).hint("rebalance", "kind", "week")
-    store.replace(unroll(by_week).where(is_one_of(snapshots)), snapshots, grouped=True)
+    dates = sorted({as_of for _, as_of in snapshots})
+    length = min(max(len(dates) // _MIN_BLOCKS, 1), _MAX_BLOCK_DAYS)
+    wanted = on_one_of("block", {day - timedelta(days=(day - dates[0]).days % length) for day in dates})
+    blocks = cut_into_blocks(as_doubles(spans), dates[0], length).where(wanted).hint("rebalance", "kind", "block")
+    store.replace(unroll(blocks).where(is_one_of(snapshots)), snapshots, grouped=True)
 
 
 def sales_by_file_year(raw: DataFrame, days: Period) -> DataFrame:
@@ -134,7 +140,7 @@ def sales_since(opening_date: date, through: date, leap_rule: str = "empty") ->
     A leap-day snapshot made under the ``empty`` rule holds nothing of last year, so all of that is new.
     """
     known, wanted = to_date("ytd", opening_date, leap_rule), to_date("ytd", through, "clamp")
-    return Comparison(*(Period(old.last + ONE_DAY, new.last) for old, new in zip(known, wanted)))
+    return Comparison(*(days_after(old.last, new.last) for old, new in zip(known, wanted)))
 
 
 def roll_forward(

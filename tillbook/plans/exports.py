@@ -45,7 +45,7 @@ def years_as_rows(snapshots: DataFrame, year: int) -> DataFrame:
         for side, sale_year in (("cur", year), ("prev", year - 1))
     ]
     stacked = snapshots.select("*", F.inline(F.array(*sides))).drop(*paired(MEASURES))
-    return stacked.dropna(how="all", subset=list(MEASURES))
+    return stacked.where(F.coalesce(*MEASURES).isNotNull())
 
 
 def store_history(snapshots: DataFrame, year: int, folder: str) -> PublishedTable:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.amounts import sums
 from tillbook.functions.file_names import file_year
 from tillbook.functions.periods import Period
-from tillbook.operators.csv_lines import judge_lines
+from tillbook.operators.csv_lines import check_lines
 from tillbook.operators.typed import loadable_rows, rejected_rows
 from tillbook.schema import DAY, MEASURES
 from tillbook.sources.published import PublishedTable
@@ -70,9 +70,9 @@ def rejected_lines_store(spark: SparkSession, folder: str) -> PublishedTable:
 
 def load_csv_lines(lines: DataFrame, folder: str) -> PublishedTable:
     """Put every data line of the sales files into the typed table or the quarantine, which is returned."""
-    judged = judge_lines(lines.where(file_year("file_name").isNotNull()))
+    checked = check_lines(lines.where(file_year("file_name").isNotNull()))
     quarantine = rejected_lines_store(lines.sparkSession, folder)
-    quarantine.replace_all(judged.where(F.col("reason").isNotNull()))
-    accepted = judged.where(F.col("reason").isNull()).withColumnRenamed("file_name", "source_file")
+    quarantine.replace_all(checked.where(F.col("reason").isNotNull()))
+    accepted = checked.where(F.col("reason").isNull()).withColumnRenamed("file_name", "source_file")
     typed_sales_store(lines.sparkSession, folder).replace_all(loadable_rows(accepted), grouped=True)
     return quarantine

@@ -17,7 +17,7 @@ from tillbook.plans.daily_totals import load_new_files, snapshots_from_totals
 from tillbook.plans.descriptions import store_description_history
 from tillbook.plans.retention import thin_snapshots
 from tillbook.schema import FIELDS
-from tillbook.sources import sales_csv
+from tillbook.sources import csv_export, sales_csv
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.stores import daily_totals_store, snapshot_store, typed_sales_store
 from tillbook.sources.tables import ARCHIVE_YEAR, read_sales, read_snapshots, read_table
@@ -50,8 +50,8 @@ def daily_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly run of April 6, 2020, from CSV files to the stored snapshots."""
     with scratch_folder(spark, "delivery") as delivery:
         files, output = f"{delivery.path}/files", new_folder(spark, "daily")
-        sales_csv.write_sales_files(read_table(spark, data_dir, "article_sales"), files)
-        store = daily.run_daily(spark, files, output, START_DATE, DAILY_RUN_DATE, layout=sales_csv.OWN_LAYOUT)
+        csv_export.write_sales_files(read_table(spark, data_dir, "article_sales"), files)
+        store = daily.run_daily(spark, files, output, START_DATE, DAILY_RUN_DATE, layout=csv_export.OWN_LAYOUT)
     return with_year_suffix(store.read(), START_DATE.year)
 
 
@@ -64,7 +64,7 @@ def csv_to_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both jobs in a row: raw CSV exports to daily snapshots to closed months."""
     with scratch_folder(spark, "delivery") as delivery:
         files, output = f"{delivery.path}/files", new_folder(spark, "close")
-        sales_csv.write_lines_as_files(read_table(spark, data_dir, "csv_lines"), files)
+        csv_export.write_lines_as_files(read_table(spark, data_dir, "csv_lines"), files)
         months = monthly.run_daily_and_close(spark, files, output, START_DATE, ARCHIVE_RUN_DATE)
     return with_year_suffix(months.read().drop("as_of"), START_DATE.year)
 
@@ -72,7 +72,7 @@ def csv_to_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales files as one text table, whatever their layouts; each year is also the view ``sales_<yy>``."""
     files = new_folder(spark, "sales-files")
-    sales_csv.write_lines_as_files(read_table(spark, data_dir, "csv_lines"), files)
+    csv_export.write_lines_as_files(read_table(spark, data_dir, "csv_lines"), files)
     rows = sales_csv.register_sales_files(spark, files)
     return rows.select(F.col("source_file").alias("file_name"), "file_year", *FIELDS)
 

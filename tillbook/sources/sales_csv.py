@@ -8,24 +8,16 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from tillbook.functions.csv_fields import position_of, split_fields
 from tillbook.functions.file_names import sales_file_glob, unescape_name, year_in_name, year_suffix
-from tillbook.operators.csv_lines import with_header
-from tillbook.operators.joins import hint_by_size
-from tillbook.schema import FIELDS, RAW_SALES_SCHEMA, ddl
+from tillbook.schema import FIELDS, RAW_SALES_SCHEMA
+from tillbook.sources.csv_headers import CommonHeader, OwnHeaders
 from tillbook.sources.folder import Folder, escape_glob
-from tillbook.workspace import materialize
 
 _FOLDER_PREFIX = "source_file="
-_NOT_BLANK = r"[^\x00-\x20]"
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-LINES_PER_PART = 500_000
 
 
 @dataclass(frozen=True)
@@ -39,10 +31,6 @@ class CsvLayout:
     multi_line: bool = False
 
 
-# The layout of the files that ``write_sales_files`` makes.
-OWN_LAYOUT = CsvLayout(same_header=True, multi_line=True)
-
-
 def read_sales_files(
     spark: SparkSession, path: str, years: Iterable[int], layout: CsvLayout = CsvLayout()
 ) -> DataFrame:
@@ -74,41 +62,6 @@ def register_sales_files(spark: SparkSession, path: str, layout: CsvLayout = Csv
     return _stack(spark, by_year)
 
 
-def write_sales_files(raw: DataFrame, path: str) -> None:
-    """Write text rows into a new folder, as the sales files that ``source_file`` names."""
-    rows = raw.select("source_file", *FIELDS).hint("rebalance", "source_file")
-    writer = rows.write.options(header=True, maxRecordsPerFile=LINES_PER_PART, **_KEEP_SPACES)
-    writer.partitionBy("source_file").csv(path)
-
-
-def write_lines_as_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Turn numbered lines (``file_name, line_no, line_text``) back into files in a new folder.
-
-    A long file is cut into parts that different tasks write, and each part gets the file's header.
-    """
-    parted = with_header(lines).withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    headers = parted.selectExpr("file_name", "part", "header_line_no AS line_no", "header AS line_text")
-    # Readers skip a line of nothing but white space. In quotes it stays the one field that it is.
-    text = F.col("line_text")
-    visible = F.when(text.rlike(_NOT_BLANK), text).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
-    (
-        headers.distinct()
-        .union(parted.where("is_data").select(*headers.columns))
-        .withColumn("line_text", visible)
-        .withColumnRenamed("file_name", "source_file")
-        .repartition("source_file", "part")
-        .sortWithinPartitions("source_file", "part", "line_no")
-        .drop("line_no")
-        .write.partitionBy("source_file", "part")
-        .text(path)
-    )
-
-
-def landing_time() -> Column:
-    """When the row's file was last written, in the session's time zone."""
-    return F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-
-
 def _glob(file_glob: str) -> str:
     return f"{{,{_FOLDER_PREFIX}}}{file_glob}"
 
@@ -133,9 +86,9 @@ def _read_by_year(
         return {}
     all_files = list(chain(*patterns.values()))
     if layout.same_header:
-        header = _CommonHeader(_top_line(spark, first_files.values()) or _top_line(spark, all_files))
+        header = CommonHeader(spark, list(first_files.values()), all_files)
     else:
-        header = _OwnHeaders(_opening_lines(spark, all_files))
+        header = OwnHeaders(spark, all_files)
     reader = spark.read.options(header=True, recursiveFileLookup=True, multiLine=layout.multi_line)
     source_file = _sales_file_name(F.col("path"), folder).alias("source_file")
     return {
@@ -144,76 +97,6 @@ def _read_by_year(
     }
 
 
-def _with_path(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"path": F.col("_metadata.file_path"), "landed_at": landing_time()})
-
-
-def _opening_lines(spark: SparkSession, patterns: Iterable[str]) -> DataFrame:
-    """The lines in the first split of each file, which is where its header is."""
-    lines = _with_path(spark.read.text(list(patterns), recursiveFileLookup=True))
-    return lines.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(_NOT_BLANK))
-
-
-def _top_line(spark: SparkSession, patterns: Iterable[str]) -> list[str] | None:
-    """The names in the header of any one of those files; ``None`` if all are empty."""
-    line = _opening_lines(spark, patterns).select(split_fields(F.col("value"))).first()
-    return line and line[0]
-
-
-class _CommonHeader:
-    """Takes the header of one file, and lets Spark check all others against it as it reads them."""
-
-    def __init__(self, names: list[str] | None):
-        self._names = names or FIELDS
-
-    def read(self, reader: DataFrameReader, patterns: list[str]) -> DataFrame:
-        schema = StructType([StructField(name, StringType()) for name in self._names])
-        absent = {name: F.lit(None).cast("string") for name in FIELDS if name not in self._names}
-        return _with_path(reader.csv(patterns, schema=schema, enforceSchema=False)).withColumns(absent)
-
-
-class _OwnHeaders:
-    """Reads files of any layouts in one scan by position, then picks each field from where its file has it."""
-
-    def __init__(self, opening_lines: DataFrame):
-        # A line that names no sales field is as good as an empty header. Blanking such lines lets a
-        # file's data collapse into one group, so that its lines need no sorting to find the first.
-        line = F.col("value")
-        names_a_field = reduce(or_, (line.contains(name) for name in FIELDS))
-        headers = materialize(
-            opening_lines.withColumn("read_order", F.monotonically_increasing_id())
-            .groupBy("path", F.when(names_a_field, line).otherwise("").alias("line"))
-            .agg(F.min("read_order").alias("read_order"))
-            .groupBy("path")
-            .agg(split_fields(F.min_by("line", "read_order")).alias("names"))
-        )
-        found = headers.agg(
-            F.max_by("names", F.size("names")).alias("widest"),
-            *[F.collect_set(position_of(name, "names")).alias(name) for name in FIELDS],
-        ).first()
-        # Spark warns of every header that differs from the schema, so the real names are kept where possible.
-        widest = found["widest"] or [""]
-        self._slots = [n if n in FIELDS and widest.index(n) == at else f"_c{at}" for at, n in enumerate(widest)]
-        self._places = {name: sorted(found[name]) for name in FIELDS}
-        choices = [self._choice(name) for name in FIELDS if len(self._places[name]) > 1]
-        self._per_file = hint_by_size(headers.select("path", *choices)) if choices else None
-
-    def read(self, reader: DataFrameReader, patterns: list[str]) -> DataFrame:
-        rows = _with_path(reader.csv(patterns, schema=ddl(self._slots, "string")))
-        if self._per_file is not None:
-            rows = rows.join(self._per_file, "path")
-        return rows.selectExpr("path", "landed_at", *[f"{self._pick(name)} AS `{name}`" for name in FIELDS])
-
-    def _choice(self, name: str) -> Column:
-        """Which of the field's places a header uses, counting from 1."""
-        choice = F.array_position(F.lit(self._places[name]), position_of(name, "names"))
-        return choice.cast("int").alias(f"{name}_choice")
-
-    def _pick(self, name: str) -> str:
-        sources = [f"`{self._slots[at]}`" if at >= 0 else "string(NULL)" for at in self._places[name] or [-1]]
-        return f"elt({name}_choice, {', '.join(sources)})" if len(sources) > 1 else sources[0]
-
-
 def _sales_file_name(path: Column, folder: Folder) -> Column:
     """The name just below ``folder`` in a file's URI."""
     below_folder = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{folder.depth}}}/([^/]++)"

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.functions.amounts import sums
 from tillbook.functions.dates import month_of
-from tillbook.functions.periods import ONE_DAY, SNAPSHOT_KINDS, Period, date_literal, in_any, to_date
+from tillbook.functions.periods import SNAPSHOT_KINDS, Period, date_literal, days_after, in_any, to_date
 from tillbook.operators.compare import split_by_side
 from tillbook.operators.typed import typed_sales
 from tillbook.schema import DAY, KEYS, MEASURES, RAW_SALES_SCHEMA, TOTAL_TYPE, ddl, paired
@@ -60,7 +60,7 @@ class LatestComparison:
         old, new = self._windows_of(*stored_dates) if stored_dates else {}, self._windows_of(as_of)
         # A window that still starts on the same day and has not shrunk goes on from its stored totals.
         going_on = [name for name in old if old[name].first == new[name].first and old[name].last <= new[name].last]
-        unread = {**new, **{name: Period(old[name].last + ONE_DAY, new[name].last) for name in going_on}}
+        unread = {**new, **{name: days_after(old[name].last, new[name].last) for name in going_on}}
 
         carried = self.windows.read().where(F.concat_ws(" ", "kind", "side").isin(list(map(" ".join, going_on))))
         stored = self.days.read((month,) for period in unread.values() for month in period.months())
