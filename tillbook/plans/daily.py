@@ -21,7 +21,7 @@ from tillbook.functions.periods import (
 )
 from tillbook.operators.presentation import as_doubles
 from tillbook.operators.spans import cut_into_blocks, unroll
-from tillbook.operators.sweep import accumulate_changes, sales_needed, sweep, sweep_spans, to_date_changes
+from tillbook.operators.sweep import accumulate_changes, sales_needed, sweep_spans, to_date_changes
 from tillbook.operators.typed import filed_under_own_year, typed_sales
 from tillbook.plans.upsert import upsert
 from tillbook.schema import DAY, KEYS, MEASURES, paired
@@ -170,13 +170,14 @@ def add_late_sales(late: DataFrame, store: PublishedTable, batch: int, leap_rule
     takes effect once per ``batch`` number.
     """
     stored = store.partitions()
-    if not stored:
+    if not stored or store.has_batch(batch):
         return
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.withColumns(_exact_totals()).groupBy("kind", "as_of", *KEYS).agg(*sums(paired(MEASURES)))
 
-    upsert(store, sweep(late, _period_of(stored), leap_rule=leap_rule).where(is_one_of(stored)), add_up, batch)
+    spans = materialize(sweep_spans(late, _period_of(stored), leap_rule=leap_rule))
+    upsert(store, unroll(spans).where(is_one_of(stored)), add_up, batch)
 
 
 def control_totals(snapshots: DataFrame) -> DataFrame:

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import sums
 from tillbook.functions.dates import month_of
+from tillbook.functions.parsing import parse_date
 from tillbook.functions.periods import Period
 from tillbook.operators.joins import hint_by_size
 from tillbook.operators.resends import DELIVERY
 from tillbook.operators.sweep import sales_needed
 from tillbook.operators.typed import typed_sales
 from tillbook.plans.daily import store_snapshots
-from tillbook.plans.upsert import upsert
+from tillbook.plans.upsert import touched_partitions, upsert
 from tillbook.schema import DAY, KEYS, MEASURES
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.stores import daily_totals_store, snapshot_store
@@ -32,15 +33,18 @@ def load_new_files(raw: DataFrame, folder: str) -> bool:
     """
     spark = raw.sparkSession
     totals = daily_totals_store(spark, folder)
-    offered = raw.select(*DELIVERY).distinct()
+    offered = raw.select(*DELIVERY, month_of(parse_date(F.col(DAY))).alias("sale_month")).distinct()
     new_files = materialize(offered.join(loaded_files(spark, folder), list(DELIVERY), "left_anti"))
-    if new_files.isEmpty():
+    months = touched_partitions(totals, new_files)
+    if not months:
         return False
     load_no = totals.last_batch + 1
-    _ledger(spark, folder).replace(new_files.withColumn("load_no", F.lit(load_no)))
-    rows = typed_sales(raw.join(hint_by_size(new_files), list(DELIVERY), "left_semi"))
-    counted = rows.withColumns({"row_count": F.lit(1), "last_landed_at": F.col("landed_at")})
-    upsert(totals, _add_up(counted), _add_up, load_no)
+    entries = new_files.select(*DELIVERY).distinct().withColumn("load_no", F.lit(load_no))
+    _ledger(spark, folder).replace(entries, grouped=True)
+    rows = typed_sales(raw.join(hint_by_size(new_files), list(DELIVERY), "left_semi")).withColumns(
+        {"row_count": F.lit(1), "last_landed_at": F.col("landed_at"), "sale_month": month_of(DAY)}
+    )
+    upsert(totals, rows, _add_up, load_no, touched=[(month,) for (month,) in months if month])
     return True
 
 
@@ -68,8 +72,5 @@ def _ledger(spark: SparkSession, folder: str) -> PublishedTable:
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    return (
-        rows.groupBy(DAY, *KEYS)
-        .agg(*sums(("row_count", *MEASURES)), F.max("last_landed_at").alias("last_landed_at"))
-        .withColumn("sale_month", month_of(DAY))
-    )
+    last_landed_at = F.max("last_landed_at").alias("last_landed_at")
+    return rows.groupBy("sale_month", DAY, *KEYS).agg(*sums(("row_count", *MEASURES)), last_landed_at)

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillbook.sources.published import Partition, PublishedTable
-from tillbook.workspace import materialize
 
 
 def touched_partitions(table: PublishedTable, rows: DataFrame) -> list[Partition]:
@@ -14,11 +13,19 @@ def touched_partitions(table: PublishedTable, rows: DataFrame) -> list[Partition
 
 
 def upsert(
-    table: PublishedTable, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], batch: int
+    table: PublishedTable,
+    changes: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    batch: int,
+    touched: list[Partition] | None = None,
 ) -> None:
-    """Store ``merge`` of the changes and the rows they may collide with, once per batch number."""
+    """Store ``merge`` of the changes and the rows they may collide with, once per batch number.
+
+    Pass the changes as single rows: one aggregation then both adds them up and merges them. Unless the
+    caller knows the ``touched`` partitions, a first pass reads just the columns that tell them.
+    """
     if table.has_batch(batch):
         return
-    changes = materialize(changes.select(*table.schema.names))
-    touched = touched_partitions(table, changes)
-    table.replace(merge(table.read(touched).unionByName(changes)), touched, batch)
+    if touched is None:
+        touched = touched_partitions(table, changes)
+    table.replace(merge(table.read(touched).union(changes.select(*table.schema.names))), touched, batch)

@@ -11,8 +11,9 @@ from tillbook.workspace import scratch_folder
 
 StreamingJob = Callable[[SparkSession, Feed, str], StreamingQuery]
 
-# A shipment lands as files of this size at most, so that many tasks can share the reading of a batch.
-_ROWS_PER_FILE = 100_000
+# Rows land in a few files per core, so that all cores share the reading of a batch, but in no tiny ones.
+_FILES_PER_CORE = 3
+_MIN_ROWS_PER_FILE = 10_000
 
 
 def in_landing_order(rows: DataFrame, count: int = 3) -> Column:
@@ -30,7 +31,9 @@ def file_by_file(name_column: str, count: int = 3) -> Column:
 def replay(rows: DataFrame, shipment: Column, job: StreamingJob, folder: str) -> None:
     """Land all rows, one numbered shipment after the other; the job is started anew for each."""
     spark = rows.sparkSession
-    writer = rows.withColumn("shipment", shipment).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    files = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    rows_per_file = max(rows.count() // files, _MIN_ROWS_PER_FILE)
+    writer = rows.withColumn("shipment", shipment).write.option("maxRecordsPerFile", rows_per_file)
     with scratch_folder(spark, "replay") as yard:
         writer.partitionBy("shipment").parquet(f"{yard.path}/waiting")
         yard.make_folder("landed")

@@ -39,16 +39,16 @@ def follow_resends(spark: SparkSession, feed: Feed, folder: str) -> StreamingQue
     store_days = store_day_store(spark, folder)
 
     def apply(resends: DataFrame, batch: int) -> None:
-        deliveries = _per_delivery(_counted(resends).withColumnsRenamed(dict(zip(DELIVERY, _RESEND))))
-        upsert(store_days, deliveries, lambda rows: latest_delivery(_per_delivery(rows), _RESEND), batch)
+        resent = _counted(resends).withColumnsRenamed(dict(zip(DELIVERY, _RESEND)))
+        upsert(store_days, resent, lambda rows: latest_delivery(_per_delivery(rows), _RESEND), batch)
 
     return feed.follow(spark, RAW_SALES_SCHEMA, f"{folder}/store_days/progress", apply, [store_days])
 
 
 def _counted(raw: DataFrame) -> DataFrame:
-    return typed_sales(raw).dropna(subset="store_code").withColumn("row_count", F.lit(1))
+    rows = typed_sales(raw).dropna(subset="store_code")
+    return rows.withColumns({"row_count": F.lit(1), "sale_month": month_of(DAY)})
 
 
 def _per_delivery(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy(*STORE_DAY, *_RESEND).agg(*sums(("row_count", *MEASURES)))
-    return totals.withColumn("sale_month", month_of(DAY))
+    return rows.groupBy("sale_month", *STORE_DAY, *_RESEND).agg(*sums(("row_count", *MEASURES)))

@@ -1,5 +1,8 @@
 """Daily totals per store from a stream in which rows may come twice or late."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +15,7 @@ from tillbook.operators.resends import STORE_DAY
 from tillbook.operators.typed import dated_rows, typed_sales
 from tillbook.plans.upsert import upsert
 from tillbook.schema import DAY, FIELDS, HEADLINE_MEASURES, RAW_SALES_SCHEMA, TOTAL_TYPE, ddl
-from tillbook.sources.published import PublishedTable
+from tillbook.sources.published import Partition, PublishedTable
 from tillbook.streaming.feed import Feed
 from tillbook.workspace import materialize
 
@@ -41,23 +44,25 @@ class StoreTotals:
         """Take in one batch. Its fingerprints are stored last, so a repeat finds the same rows to be new."""
         if self._counted.has_batch(batch):
             return
-        new, late = self._not_yet_counted(raw), dated_rows(raw).where(self._is_late)
+        dated = dated_rows(raw)
+        # Two rows per calendar day at most.
+        days = dated.select(DAY, self._is_late).distinct().collect()
+        new = materialize(self._not_yet_counted(raw, [day for day, is_late in days if not is_late]))
+        late = dated.where(self._is_late)
         changes = new.withColumns({"row_count": F.lit(1), "late_rows": F.lit(0)}).unionByName(
             late.select(*STORE_DAY, F.lit(0).alias("row_count"), F.lit(1).alias("late_rows")),
             allowMissingColumns=True,
         )
         self.late.append(late, batch)
-        upsert(self.totals, _add_up(changes), _add_up, batch)
-        self._counted.append(new.withColumn("sale_month", month_of(DAY)), batch)
+        upsert(self.totals, _by_month(changes), _add_up, batch, touched=_months_of(day for day, _ in days))
+        self._counted.append(_by_month(new), batch)
         self.late.compact()
 
-    def _not_yet_counted(self, raw: DataFrame) -> DataFrame:
-        """The batch's on-time rows, each once, without those that an earlier batch brought."""
+    def _not_yet_counted(self, raw: DataFrame, days: list[date]) -> DataFrame:
+        """The batch's on-time rows, which fall on those days, each once and unless an earlier batch had it."""
         rows = typed_sales(raw.withColumn("content", fingerprint(FIELDS))).where(~self._is_late)
-        on_time = materialize(rows.select("content", *STORE_DAY, *HEADLINE_MEASURES).distinct())
-        days = [day for (day,) in on_time.select(DAY).distinct().collect()]
-        counted = self._counted.read((day.replace(day=1),) for day in days).where(on_one_of(DAY, days))
-        return on_time.join(counted, "content", "left_anti")
+        counted = self._counted.read(_months_of(days)).where(on_one_of(DAY, days))
+        return rows.select("content", *STORE_DAY, *HEADLINE_MEASURES).distinct().join(counted, "content", "left_anti")
 
 
 def follow_store_totals(spark: SparkSession, feed: Feed, folder: str, max_lag_days: int = 5) -> StreamingQuery:
@@ -67,6 +72,13 @@ def follow_store_totals(spark: SparkSession, feed: Feed, folder: str, max_lag_da
     return feed.follow(spark, RAW_SALES_SCHEMA, progress, state.apply, [state.totals, state.late])
 
 
+def _months_of(days: Iterable[date]) -> list[Partition]:
+    return sorted({(day.replace(day=1),) for day in days})
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("sale_month", month_of(DAY))
+
+
 def _add_up(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy(*STORE_DAY).agg(*sums(("row_count", "late_rows", *HEADLINE_MEASURES)))
-    return totals.withColumn("sale_month", month_of(DAY))
+    return rows.groupBy("sale_month", *STORE_DAY).agg(*sums(("row_count", "late_rows", *HEADLINE_MEASURES)))
