@@ -10,11 +10,14 @@ from tillbook.sources.published import PublishedTable
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.unset(name)
+        if before is not None:
+            spark.conf.set(name, before)
 
 
 class Stopped(Exception):

@@ -4,8 +4,10 @@ from datetime import date
 
 import pytest
 
-from tests.rows import sale, values, write_csv
+from tests.rows import raw_sales, sale, table, values, write_csv
 from tillbook.cli import main
+from tillbook.plans.corrections import CorrectedSales
+from tillbook.schema import KEYS
 from tillbook.sources.stores import daily_totals_store, month_store, snapshot_store, typed_sales_store
 from tillbook.streaming.to_date import LatestComparison
 
@@ -71,6 +73,23 @@ def test_month_ends_are_rebuilt_across_new_year_from_their_last_days_alone(spark
     assert len(snapshot_store(spark, folder).partitions()) == 2 * 13
 
 
+def test_late_rows_are_added_once_to_an_imported_archive(spark, run, folder, tmp_path):
+    archived = {"file_name": "sales-ytd-2020-02-01.RDS", **dict.fromkeys(KEYS, "1"), "qty20": 1.5}
+    table(spark, "snapshot_archive", [archived]).write.parquet(str(tmp_path / "archive"))
+    raw_sales(spark, [sale("2020-01-05", 2)]).write.parquet(str(tmp_path / "late"))
+    run(f"import --archive {tmp_path}/archive --year 2020 STORE")
+    for _ in range(2):
+        run(f"add-late --rows {tmp_path}/late --batch 1 STORE")
+    assert values(snapshot_store(spark, folder).read(), "kind", "qty_cur") == [("ytd", 3.5)]
+
+
+def test_resent_days_are_merged(spark, run, folder, tmp_path):
+    raw_sales(spark, [sale("2020-01-05", 1), sale("2020-01-06", 2)]).write.parquet(str(tmp_path / "first"))
+    raw_sales(spark, [sale("2020-01-05", 4)]).write.parquet(str(tmp_path / "resent"))
+    run(f"merge --start-from {tmp_path}/first --rows {tmp_path}/resent STORE")
+    assert values(CorrectedSales(spark, folder).read(), "qty") == [("2",), ("4",)]
+
+
 def test_a_ready_made_query_can_be_written_out(spark, run, small_dir, tmp_path):
     run(f"query mtd_compare --data {small_dir} --to NEW")
     assert "netsales20" in spark.read.parquet(str(tmp_path / "new")).columns

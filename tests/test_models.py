@@ -2,7 +2,9 @@
 
 import logging
 import random
+from collections import defaultdict
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -216,11 +218,38 @@ def test_planted_changes_are_found_and_all_slices_add_up(spark):
 
     cells = {(str(n), division): (this_year(str(n), division), 100) for n in range(8) for division in "uvwxyz"}
     found = slices.explaining_slices(sales(spark, both_years(cells)), YEAR).orderBy("place").collect()
-    planted = ["store_code = '3'", "directorate_code = '1' and div = 'y'"]
+    planted = ["store_code = '3'", "div = 'y'"]
     assert [row.slice for row in found] == [*planted, "rest of the chain"]
     assert [row.netsales_change for row in found] == [-480, 700, 0]
 
 
+def test_a_category_that_only_moved_is_not_taken_for_growth(spark):
+    cells = {(division, f"{division}{n}"): (100, 100) for division in "xy" for n in range(20)}
+    cells |= {("x", "moved"): (0, 100), ("y", "moved"): (100, 0), ("x", "grown"): (200, 100)}
+    found = slices.explaining_slices(sales(spark, both_years(cells, ("div", "cat"))), YEAR, count=1)
+    assert values(found, "place", "slice")[0] == (1, "cat = 'grown'")
+
+
+def test_no_slice_explains_more_than_the_first_one_found(spark):
+    rng, names = random.Random(8), ("store_code", "cat", "system")
+    codes = (["a", "b", None], ["p", "q", "NA", None], ["OWN", "COUNTER"])
+    cells = {cell: (rng.randint(-20, 200), rng.randint(1, 200)) for cell in product(*codes)}
+
+    def explained(fixed: dict) -> float:
+        sides = defaultdict(lambda: np.zeros(2))
+        for cell, (cur, prev) in cells.items():
+            sides[fixed.items() <= dict(zip(names, cell)).items()] += (cur - prev, abs(cur) + prev)
+        return sum(change**2 / size for change, size in sides.values())
+
+    def label(fixed: dict) -> str:
+        return " and ".join(f"{name} is null" if code is None else f"{name} = '{code}'" for name, code in fixed.items())
+
+    choices = product(*([..., *of_name] for of_name in codes))
+    best = max(({name: code for name, code in zip(names, c) if code is not ...} for c in choices), key=explained)
+    found = slices.explaining_slices(sales(spark, both_years(cells, names)), YEAR, count=1)
+    assert values(found, "place", "slice")[0] == (1, label(best))
+
+
 @TABLES
 def test_slices_add_up_to_the_chain(spark, data_dir):
     chain = ready_made_queries()["ytd_compare"](spark, data_dir, YEAR.cur.last)

@@ -8,7 +8,7 @@ from tests.conditions import setting
 from tests.rows import sale, values, write_csv
 from tillbook.schema import FIELDS
 from tillbook.sources import csv_export
-from tillbook.sources.sales_csv import CsvLayout, read_sales_files, register_sales_files
+from tillbook.sources.sales_csv import CsvLayout, read_named_files, read_sales_files, register_sales_files
 from tillbook.sources.tables import read_table
 
 SAME_HEADER = CsvLayout(same_header=True)
@@ -57,6 +57,13 @@ def test_a_differing_header_fails_the_read_if_all_were_said_to_be_the_same(spark
         read_sales_files(spark, str(tmp_path), [2020], SAME_HEADER).collect()
 
 
+@pytest.mark.parametrize("layout", [CsvLayout(), SAME_HEADER])
+def test_a_named_file_that_is_gone_fails_the_read_instead_of_losing_the_others(spark, tmp_path, layout):
+    write_csv(tmp_path / "sales_article_20_b.csv", [sale("2020-01-01")])
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        read_named_files(spark, str(tmp_path), ["sales_article_20_a.csv", "sales_article_20_b.csv"], layout)
+
+
 def test_a_reload_replaces_the_yearly_views(spark, tmp_path):
     for load, count in (("first", 1), ("second", 3)):
         write_csv(tmp_path / load / "sales_article_1903.csv", [sale("2019-03-01")] * count)

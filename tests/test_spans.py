@@ -7,6 +7,7 @@ from functools import partial
 
 import pytest
 
+from tests.conditions import setting
 from tests.rows import values
 from tillbook.functions.periods import Period
 from tillbook.operators.spans import cut_around_leap_day, cut_into_blocks, running_balances, unroll
@@ -30,6 +31,15 @@ def test_cutting_keeps_every_day_once(spark, spans, cut):
     assert values(days, "grp", "as_of") == expected
 
 
+def test_a_change_of_the_clocks_moves_no_day(spark, spans):
+    def days() -> list[tuple]:
+        return values(unroll(cut_by_week(spark.createDataFrame(spans, SCHEMA))), "grp", "block", "as_of")
+
+    expected = days()
+    with setting(spark, "spark.sql.session.timeZone", "America/Havana"):
+        assert days() == expected
+
+
 def test_pieces_stay_within_their_week(spark, spans):
     for first, last, week in values(cut_by_week(spark.createDataFrame(spans, SCHEMA)), "from_day", "to_day", "week"):
         assert week.weekday() == 0 and week <= first <= last < week + timedelta(7)

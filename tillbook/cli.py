@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.catalog import ready_made_queries
 from tillbook.functions.periods import LEAP_RULES, ONE_DAY, Period, until_yesterday
+from tillbook.operators.typed import typed_sales
 from tillbook.plans import daily, daily_totals, exports, loading, monthly, retention
+from tillbook.plans.corrections import CorrectedSales
+from tillbook.schema import RAW_SALES_SCHEMA
 from tillbook.session import session_builder
+from tillbook.sources.archive import archived_snapshots
 from tillbook.sources.sales_csv import CsvLayout, register_sales_files
 from tillbook.sources.stores import snapshot_store
 from tillbook.streaming import ingest, store_totals, to_date
@@ -70,6 +74,17 @@ def run_roll_forward(spark: SparkSession, args: Namespace) -> None:
     log.info("stored %d snapshots", len(daily.roll_forward(sales, store, days.first, days.last, args.leap_rule)))
 
 
+def run_add_late(spark: SparkSession, args: Namespace) -> None:
+    """Add sales rows that the stored snapshots have not seen to every snapshot that they change."""
+    late = typed_sales(_raw_sales(spark, args.rows))
+    daily.add_late_sales(late, snapshot_store(spark, args.store), args.batch, args.leap_rule)
+
+
+def run_import(spark: SparkSession, args: Namespace) -> None:
+    """Take the finished snapshots of an archive into the store."""
+    snapshot_store(spark, args.store).replace(archived_snapshots(spark.read.parquet(args.archive), args.year))
+
+
 def run_thin(spark: SparkSession, args: Namespace) -> None:
     """Drop all snapshots but the recent ones and each month's last, and print the folders no longer in use."""
     store = snapshot_store(spark, args.store)
@@ -93,6 +108,14 @@ def run_load(spark: SparkSession, args: Namespace) -> None:
     loading.load_typed_sales(register_sales_files(spark, args.input, _layout(args)), args.store)
 
 
+def run_merge(spark: SparkSession, args: Namespace) -> None:
+    """Let resent store days replace those in the stored sales rows."""
+    sales = CorrectedSales(spark, args.store)
+    if args.start_from:
+        sales.load(_raw_sales(spark, args.start_from))
+    sales.merge(_raw_sales(spark, args.rows))
+
+
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Follow the sales files as they land. Without an interval, take in what is there and end."""
     feed = SalesFileFeed(args.input, args.max_files, args.interval, _layout(args))
@@ -104,47 +127,70 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
     _deliver(ready_made_queries()[args.name](spark, args.data), args.to)
 
 
+def _option(flag: str, meaning: str, **settings) -> tuple[str, dict]:
+    return flag, {"help": meaning, **settings}
+
+
+_STORE = _option("--store", "folder of the stored tables", required=True)
+_FILES = (
+    _option("--input", "folder of the sales_article_<yy>*.csv files", required=True),
+    _option("--same-header", "all files have one header; saves a pass", action="store_true"),
+    _option("--multi-line", "quoted values may hold line breaks", action="store_true"),
+)
+_ROWS = _option("--rows", "Parquet table of sales rows as delivered", required=True)
+_START = _option("--start-date", "yyyy-MM-dd", type=date.fromisoformat)
+_RUN = _option("--run-date", "by default today", type=date.fromisoformat, default=date.today())
+_LEAP = _option("--leap-rule", "what February 29 is compared with", choices=LEAP_RULES, default="empty")
+_CLOSE = _option("--close", "then close the months that the run touched", action="store_true")
+_YEAR = _option("--year", "the later of the two compared years", type=int, required=True)
+_TO = _option("--to", "new folder to write Parquet into, instead of showing the first rows")
+
+_COMMANDS = {
+    "daily": (run_daily, *_FILES, _STORE, _START, _RUN, _LEAP, _CLOSE),
+    "incremental": (run_incremental, *_FILES, _STORE, _START, _RUN, _LEAP, _CLOSE),
+    "close": (run_close, _STORE, _START, _RUN),
+    "resume": (run_resume, *_FILES, _STORE, _START, _RUN, _LEAP),
+    "month-ends": (run_month_ends, *_FILES, _STORE, _START, _RUN, _LEAP),
+    "roll-forward": (run_roll_forward, *_FILES, _STORE, _RUN, _LEAP),
+    "add-late": (
+        run_add_late,
+        _ROWS,
+        _STORE,
+        _LEAP,
+        _option("--batch", "a rising number; one that is not above the last is skipped", type=int, required=True),
+    ),
+    "import": (run_import, _option("--archive", "Parquet table of snapshot rows", required=True), _YEAR, _STORE),
+    "thin": (run_thin, _STORE, _RUN, _option("--keep-days", "by default 5", type=int, default=5)),
+    "export": (run_export, _STORE, _YEAR, _option("--to", "new folder to write into", required=True)),
+    "month": (run_month, _option("month", "yyyy-MM", type=lambda text: date.fromisoformat(f"{text}-01")), _STORE, _TO),
+    "load": (run_load, *_FILES, _STORE),
+    "merge": (run_merge, _ROWS, _STORE, _option("--start-from", "first replace the stored rows with this table")),
+    "stream": (
+        run_stream,
+        _option("job", "what to keep current", choices=_STREAMS),
+        *_FILES,
+        _STORE,
+        _option("--interval", 'how often to look for files, such as "5 minutes"'),
+        _option("--max-files", "the most files in one batch", type=int),
+    ),
+    "query": (
+        run_query,
+        _option("name", "one of: %(choices)s", choices=ready_made_queries(), metavar="NAME"),
+        _option("--data", "folder of the input tables", required=True),
+        _TO,
+    ),
+}
+
+
 def build_parser() -> ArgumentParser:
     """The commands, each with the options that it takes."""
-    store, files, dates, result = (ArgumentParser(add_help=False) for _ in range(4))
-    store.add_argument("--store", required=True, help="folder of the stored tables")
-    files.add_argument("--input", required=True, help="folder of the sales_article_<yy>*.csv files")
-    files.add_argument("--same-header", action="store_true", help="all files have one header; saves a pass")
-    files.add_argument("--multi-line", action="store_true", help="quoted values may hold line breaks")
-    dates.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="by default today")
-    result.add_argument("--to", help="new folder to write Parquet into, instead of showing the first rows")
-    start, leap = ArgumentParser(add_help=False), ArgumentParser(add_help=False)
-    start.add_argument("--start-date", type=date.fromisoformat)
-    leap.add_argument("--leap-rule", choices=LEAP_RULES, default="empty", help="what February 29 is compared with")
-
     parser = ArgumentParser(prog="tillbook", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(name: str, run, *options: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=options)
-        added.set_defaults(run=run)
-        return added
-
-    for name, run in (("daily", run_daily), ("incremental", run_incremental)):
-        nightly = command(name, run, files, store, start, dates, leap)
-        nightly.add_argument("--close", action="store_true", help="then close the months that the run touched")
-    command("close", run_close, store, start, dates)
-    command("resume", run_resume, files, store, start, dates, leap)
-    command("month-ends", run_month_ends, files, store, start, dates, leap)
-    command("roll-forward", run_roll_forward, files, store, dates, leap)
-    command("thin", run_thin, store, dates).add_argument("--keep-days", type=int, default=5)
-    export = command("export", run_export, store)
-    export.add_argument("--year", type=int, required=True)
-    export.add_argument("--to", required=True, help="new folder to write into")
-    command("month", run_month, store, result).add_argument("month", type=_month, help="yyyy-MM")
-    command("load", run_load, files, store)
-    stream = command("stream", run_stream, files, store)
-    stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("--interval", help='how often to look for files, such as "5 minutes"')
-    stream.add_argument("--max-files", type=int, help="the most files in one batch")
-    query = command("query", run_query, result)
-    query.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--data", required=True, help="folder of the input tables")
+    for name, (run, *options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for flag, settings in options:
+            command.add_argument(flag, **settings)
     return parser
 
 
@@ -156,6 +202,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(session_builder().getOrCreate(), args)
 
 
+def _raw_sales(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(RAW_SALES_SCHEMA).parquet(path)
+
+
 def _backfill_days(args: Namespace) -> Period:
     return until_yesterday(args.start_date or (args.run_date - ONE_DAY).replace(month=1, day=1), args.run_date)
 
@@ -164,10 +214,6 @@ def _layout(args: Namespace) -> CsvLayout:
     return CsvLayout(args.same_header, args.multi_line)
 
 
-def _month(text: str) -> date:
-    return date.fromisoformat(f"{text}-01")
-
-
 def _deliver(rows: DataFrame, path: str | None) -> None:
     if path:
         rows.write.parquet(path)

@@ -1,12 +1,14 @@
 """A short explanation of the chain's change on last year: the few slices that moved unlike the rest.
 
-A slice fixes any of a store, a branch of the merchandise tree and a system. Its *drift* is its change
+A slice fixes any of a store, a code at one merchandise level and a system. Its *drift* is its change
 relative to its size, the absolute net sales of both years, which also works for new and lost goods.
 Each step takes the slice that removes the most size-weighted variance of drift, and sets its sales aside.
 So the slices never overlap, and with the rest they add up to the chain.
 """
 
+from decimal import Decimal
 from functools import reduce
+from itertools import product
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
@@ -20,12 +22,11 @@ from tillbook.workspace import materialize
 
 Slice = dict[str, str | None]
 
+# A merchandise code is taken without its parents, so a category that moved is neither new nor lost.
 _SHAPES = [
-    [*store, *MERCHANDISE_PATH[:depth], *system]
-    for store in ([], ["store_code"])
-    for depth in range(len(MERCHANDISE_PATH) + 1)
-    for system in ([], ["system"])
-    if store or depth or system
+    [code for code in codes if code]
+    for codes in product((None, "store_code"), (None, *MERCHANDISE_PATH), (None, "system"))
+    if any(codes)
 ]
 
 
@@ -65,7 +66,7 @@ def explaining_slices(sales: DataFrame, windows: Comparison, count: int = 5) ->
     )
 
 
-def _best_slice(cells: DataFrame, total_change, total_size) -> Row | None:
+def _best_slice(cells: DataFrame, total_change: Decimal, total_size: Decimal) -> Row | None:
     """Score every slice against the remaining cells in one aggregation; a tie goes to the broader slice."""
     change, size = F.col("change"), F.col("size")
     other_size = F.lit(total_size) - size

@@ -36,7 +36,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
         picked = [F.nullif(F.get(fields, f"{name}_at"), F.lit("")).alias(name) for name in FIELDS]
         return F.struct(F.size(fields).alias("found"), *picked)
 
-    data = with_header(lines, **{f"{name}_at": position_of(name, "names") for name in FIELDS}).where("is_data")
+    positions = {f"{name}_at": position_of(name, "names") for name in FIELDS}
+    data = with_header(_over_all_cores(lines), **positions).where("is_data")
     # A generator is evaluated once per line. Plain columns would be copied into any filter on the
     # reason, which would then split the line again for every field that it looks at.
     parsed = data.select("*", F.inline(F.transform(F.array(split_fields(F.col("line_text"))), by_name)))
@@ -46,3 +47,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .otherwise(reject_reason())
     )
     return parsed.select(*lines.columns, *FIELDS, reason.alias("reason"))
+
+
+def _over_all_cores(lines: DataFrame) -> DataFrame:
+    """Stored lines compress well but are slow to split, so a load of few partitions is dealt out first."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if 2 * lines.rdd.getNumPartitions() <= cores else lines

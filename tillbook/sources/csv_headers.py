@@ -20,11 +20,9 @@ from tillbook.workspace import materialize
 class CommonHeader:
     """Takes the header of one file, and lets Spark check all others against it as it reads them."""
 
-    def __init__(self, spark: SparkSession, first_files: list[str], all_files: list[str]):
-        """``all_files`` are listed only if the ``first_files`` turn out to be empty."""
-        names = split_fields(F.col("value"))
-        top_lines = (_opening_lines(spark, files).select(names).first() for files in (first_files, all_files))
-        self._names = next((line[0] for line in top_lines if line), FIELDS)
+    def __init__(self, spark: SparkSession, first_file: str | None, all_files: list[str]):
+        """``all_files`` are listed only if the first one turns out to be empty."""
+        self._names = (first_file and _any_header(spark, [first_file])) or _any_header(spark, all_files) or FIELDS
 
     def read(self, reader: DataFrameReader, files: list[str]) -> DataFrame:
         """The rows of those files. A file with another header fails the read."""
@@ -82,6 +80,11 @@ def _opening_lines(spark: SparkSession, files: list[str]) -> DataFrame:
     return lines.where((F.col("_metadata.file_block_start") == 0) & ~is_blank(F.col("value")))
 
 
+def _any_header(spark: SparkSession, files: list[str]) -> list[str] | None:
+    line = _opening_lines(spark, files).select(split_fields(F.col("value"))).first()
+    return line and line[0]
+
+
 def _header_per_file(opening_lines: DataFrame) -> DataFrame:
     # A line that names no sales field is as good as an empty header. Blanking such lines lets a
     # file's data collapse into one group, so that its lines need no sorting to find the first.

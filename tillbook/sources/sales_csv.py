@@ -39,13 +39,14 @@ def read_sales_files(
     A field is null if it is empty, its line ends early or its file has no such column.
     Other columns are dropped, and a year without files simply has no rows.
     """
-    return _stack(spark, _read_by_year(spark, Folder(spark, path), _whole_years(map(year_suffix, years)), layout))
+    folder = Folder(spark, path)
+    return _stack(spark, _read_by_year(spark, folder, _whole_years(folder, map(year_suffix, years)), layout))
 
 
 def read_named_files(
     spark: SparkSession, path: str, names: Iterable[str], layout: CsvLayout = CsvLayout()
 ) -> DataFrame:
-    """``read_sales_files`` for just those sales files of the folder. No other is opened."""
+    """``read_sales_files`` for just those sales files of the folder. A missing one fails the read."""
     globs: dict[str, list[str]] = {}
     for name in names:
         globs.setdefault(year_in_name(name), []).append(escape_glob(name))
@@ -56,7 +57,7 @@ def register_sales_files(spark: SparkSession, path: str, layout: CsvLayout = Csv
     """Read the files of all years, and offer each year as the view ``sales_<yy>``, replacing earlier loads."""
     folder = Folder(spark, path)
     suffixes = (year_in_name(name.removeprefix(_FOLDER_PREFIX)) for name in folder.names(_glob(sales_file_glob())))
-    by_year = _read_by_year(spark, folder, _whole_years(suffixes), layout)
+    by_year = _read_by_year(spark, folder, _whole_years(folder, suffixes), layout)
     for suffix, rows in by_year.items():
         rows.createOrReplaceTempView(f"sales_{suffix}")
     return _stack(spark, by_year)
@@ -66,8 +67,10 @@ def _glob(file_glob: str) -> str:
     return f"{{,{_FOLDER_PREFIX}}}{file_glob}"
 
 
-def _whole_years(suffixes: Iterable[str]) -> dict[str, list[str]]:
-    return {suffix: [_glob(sales_file_glob(suffix))] for suffix in sorted(suffixes)}
+def _whole_years(folder: Folder, suffixes: Iterable[str]) -> dict[str, list[str]]:
+    """The pattern of each of those years that has files."""
+    globs = {suffix: _glob(sales_file_glob(suffix)) for suffix in sorted(suffixes)}
+    return {suffix: [glob] for suffix, glob in globs.items() if folder.first_match(glob)}
 
 
 def _stack(spark: SparkSession, by_year: dict[str, DataFrame]) -> DataFrame:
@@ -80,13 +83,12 @@ def _read_by_year(
     spark: SparkSession, folder: Folder, globs: Mapping[str, list[str]], layout: CsvLayout
 ) -> dict[str, DataFrame]:
     """One scan per year, so that a row's file year is a constant and not worked out from its path."""
-    first_files = {suffix: file for suffix in globs if (file := folder.first_match(globs[suffix][0]))}
-    patterns = {suffix: list(map(folder.pattern, globs[suffix])) for suffix in first_files}
-    if not patterns:
+    if not globs:
         return {}
+    patterns = {suffix: list(map(folder.pattern, of_year)) for suffix, of_year in globs.items()}
     all_files = list(chain(*patterns.values()))
     if layout.same_header:
-        header = CommonHeader(spark, list(first_files.values()), all_files)
+        header = CommonHeader(spark, folder.first_match(next(chain(*globs.values()))), all_files)
     else:
         header = OwnHeaders(spark, all_files)
     reader = spark.read.options(header=True, recursiveFileLookup=True, multiLine=layout.multi_line)

@@ -27,7 +27,7 @@ _COUNTED_SCHEMA = f"content binary, {DAY} date, sale_month date"
 
 
 class StoreTotals:
-    """The ``totals``, the ``late`` rows that were set aside, and the fingerprints of the rows counted.
+    """The ``totals``, the ``late`` rows that were set aside, and the fingerprints of the rows ``counted``.
 
     A watermark could bound the memory of a streaming ``dropDuplicates``, but one row dated in the future
     would push it past rows that are on time. The fingerprints are therefore stored with their day of sale,
@@ -37,12 +37,12 @@ class StoreTotals:
     def __init__(self, spark: SparkSession, folder: str, max_lag_days: int = 5):
         self.totals = PublishedTable(spark, f"{folder}/store_totals", _TOTALS_SCHEMA, ("sale_month",))
         self.late = PublishedTable(spark, f"{folder}/late_sales", RAW_SALES_SCHEMA)
-        self._counted = PublishedTable(spark, f"{folder}/counted", _COUNTED_SCHEMA, ("sale_month",))
+        self.counted = PublishedTable(spark, f"{folder}/counted", _COUNTED_SCHEMA, ("sale_month",))
         self._is_late = F.datediff(F.col("landed_at").cast("date"), DAY) > max_lag_days
 
     def apply(self, raw: DataFrame, batch: int) -> None:
         """Take in one batch. Its fingerprints are stored last, so a repeat finds the same rows to be new."""
-        if self._counted.has_batch(batch):
+        if self.counted.has_batch(batch):
             return
         dated = dated_rows(raw)
         # Two rows per calendar day at most.
@@ -55,13 +55,14 @@ class StoreTotals:
         )
         self.late.append(late, batch)
         upsert(self.totals, _by_month(changes), _add_up, batch, touched=_months_of(day for day, _ in days))
-        self._counted.append(_by_month(new), batch)
+        self.counted.append(_by_month(new), batch)
         self.late.compact()
+        self.counted.compact()
 
     def _not_yet_counted(self, raw: DataFrame, days: list[date]) -> DataFrame:
         """The batch's on-time rows, which fall on those days, each once and unless an earlier batch had it."""
         rows = typed_sales(raw.withColumn("content", fingerprint(FIELDS))).where(~self._is_late)
-        counted = self._counted.read(_months_of(days)).where(on_one_of(DAY, days))
+        counted = self.counted.read(_months_of(days)).where(on_one_of(DAY, days))
         return rows.select("content", *STORE_DAY, *HEADLINE_MEASURES).distinct().join(counted, "content", "left_anti")
 
 
@@ -69,7 +70,7 @@ def follow_store_totals(spark: SparkSession, feed: Feed, folder: str, max_lag_da
     """Keep the daily store totals current: copies count once, and late rows are only counted and set aside."""
     state = StoreTotals(spark, folder, max_lag_days)
     progress = f"{folder}/store_totals/progress"
-    return feed.follow(spark, RAW_SALES_SCHEMA, progress, state.apply, [state.totals, state.late])
+    return feed.follow(spark, RAW_SALES_SCHEMA, progress, state.apply, [state.totals, state.late, state.counted])
 
 
 def _months_of(days: Iterable[date]) -> list[Partition]:
