@@ -41,7 +41,7 @@ def test_a_change_of_the_clocks_moves_no_day(spark, spans):
 
 
 def test_pieces_stay_within_their_week(spark, spans):
-    for first, last, week in values(cut_by_week(spark.createDataFrame(spans, SCHEMA)), "from_day", "to_day", "week"):
+    for first, last, week in values(cut_by_week(spark.createDataFrame(spans, SCHEMA)), "from_day", "to_day", "block"):
         assert week.weekday() == 0 and week <= first <= last < week + timedelta(7)
 
 

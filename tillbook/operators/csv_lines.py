@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.csv_fields import position_of, split_fields
-from tillbook.operators.joins import as_lookup
+from tillbook.operators.joins import as_lookup, join_on
 from tillbook.operators.typed import reject_reason
 from tillbook.schema import FIELDS
 
@@ -26,7 +26,9 @@ def with_header(lines: DataFrame, **per_file: Column) -> DataFrame:
     """
     headers = as_lookup(file_headers(lines).withColumns(per_file))
     is_data = (F.col("line_no") > F.col("header_line_no")) & (F.trim("line_text") != "")
-    return lines.join(headers, "file_name").withColumn("is_data", is_data)
+    # After a plain join, a grouping by file would rely on the join's partitions, and Spark could then
+    # not split a large file. A null-safe join's partitions are of no use to later steps.
+    return join_on(lines, headers, ["file_name"]).withColumn("is_data", is_data)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
