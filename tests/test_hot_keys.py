@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_same_rows
 from tests.conditions import setting
 from tests.rows import plan_of, sale
 from tillbook.audits.files import audit_headers
 from tillbook.functions.periods import Period
 from tillbook.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup, join_on
 from tillbook.operators.resends import STORE_DAY
+from tillbook.operators.skew import gather
 from tillbook.operators.typed import typed_sales
 from tillbook.plans.corrections import CorrectedSales
 from tillbook.plans.daily import store_snapshots
@@ -59,6 +61,17 @@ def raw(spark) -> DataFrame:
     return spark.range(ROWS, numPartitions=8).withColumns(columns).drop("id")
 
 
+def test_identical_copies_are_dealt_out_and_other_values_stay_together(spark):
+    rows = spark.range(ROWS, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id % 100) AS key")
+    with setting(spark, "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled", "false"):
+        placed = gather(rows, ["key"], min_hot_rows=1).withColumn("task", F.spark_partition_id()).toArrow()
+    per_key = placed.group_by("key").aggregate([("task", "distinct")]).to_pylist()
+    tasks = {row["key"]: row["task_distinct"] for row in per_key}
+    assert len(tasks.pop(None)) == 8
+    assert {len(of_key) for of_key in tasks.values()} == {1}
+    assert_same_rows(placed.select(["key"]), rows)
+
+
 def test_a_hot_sales_file_is_written_in_parts(spark, raw, folder):
     write_sales_files(raw, folder)
     assert len(list(Path(folder, f"source_file={HOT_FILE}").glob("*.csv"))) >= 4

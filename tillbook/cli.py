@@ -82,7 +82,8 @@ def run_add_late(spark: SparkSession, args: Namespace) -> None:
 
 def run_import(spark: SparkSession, args: Namespace) -> None:
     """Take the finished snapshots of an archive into the store."""
-    snapshot_store(spark, args.store).replace(archived_snapshots(spark.read.parquet(args.archive), args.year))
+    snapshots = archived_snapshots(spark.read.parquet(args.archive), args.year)
+    daily.import_snapshots(snapshots, snapshot_store(spark, args.store))
 
 
 def run_thin(spark: SparkSession, args: Namespace) -> None:

@@ -36,15 +36,21 @@ def with_totals_before(
 
 
 def with_rank(
-    rows: DataFrame, groups: Sequence[str], by: Sequence[str], name: str, descending: bool = False
+    rows: DataFrame,
+    groups: Sequence[str],
+    by: Sequence[str],
+    name: str,
+    descending: bool = False,
+    slices: int | None = None,
 ) -> DataFrame:
     """Add 1 plus the number of the group's rows that sort strictly earlier; nulls sort last.
 
     Even a single tie may be spread over many slices. The partitions of the result follow the order.
+    Give the number of ``slices`` if rows may repeat en masse: left alone, Spark merges slices of few bytes.
     """
     order = [F.desc_nulls_last(key) if descending else F.asc_nulls_last(key) for key in by]
     reverse = [F.asc_nulls_first(key) if descending else F.desc_nulls_first(key) for key in by]
-    sliced = _cut_into_slices(rows, groups, order)
+    sliced = _cut_into_slices(rows, groups, order, slices)
     in_slice = Window.partitionBy("_slice", *groups)
 
     sizes = sliced.groupBy(*groups, "_slice").agg(F.count("*").alias("_rows"))
@@ -72,10 +78,13 @@ def with_rank(
     return _with_carried(sliced, carried, groups).select(*rows.columns, rank.alias(name))
 
 
-def _cut_into_slices(rows: DataFrame, groups: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def _cut_into_slices(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], slices: int | None = None
+) -> DataFrame:
     """Number the slices in ``_slice``. Their bounds come from a sample, so they are stored before use."""
     # Rows that tie are parted by the input partition they come from, which a retried task reproduces.
-    ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(*groups, *order, "_slice")
+    parted, by = rows.withColumn("_slice", F.spark_partition_id()), [*groups, *order, "_slice"]
+    ranged = parted.repartitionByRange(slices, *by) if slices else parted.repartitionByRange(*by)
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
 

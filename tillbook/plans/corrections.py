@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.parsing import parse_date
 from tillbook.operators.joins import as_lookup
 from tillbook.operators.resends import DELIVERY, STORE_DAY, latest_delivery
+from tillbook.operators.skew import gather
 from tillbook.plans.upsert import touched_partitions
 from tillbook.schema import DAY, RAW_SALES_SCHEMA
 from tillbook.sources.published import PublishedTable
@@ -23,7 +24,7 @@ class CorrectedSales:
 
     def load(self, raw: DataFrame) -> None:
         """Start over from the first deliveries."""
-        self._table.replace_all(_filed(raw, resent=False))
+        self._table.replace_all(gather(_filed(raw, resent=False), ["sale_month"]), shuffle=False)
 
     def merge(self, resends: DataFrame) -> None:
         """Let each store day's latest resend replace whatever is stored for that day.
@@ -48,7 +49,7 @@ class CorrectedSales:
         kept = stored.join(winners, list(STORE_DAY), "left_anti")
         # The kept rows are read month by month already; only the new ones need sorting into months.
         added = offered.join(winners, identity, "left_semi").hint("rebalance", "sale_month")
-        self._table.replace(kept.unionByName(added), months, grouped=True)
+        self._table.replace(kept.unionByName(added), months, shuffle=False)
 
     def read(self) -> DataFrame:
         """The surviving rows, exactly as they were delivered."""

@@ -20,6 +20,7 @@ from tillbook.functions.periods import (
     until_yesterday,
 )
 from tillbook.operators.presentation import as_doubles
+from tillbook.operators.skew import gather
 from tillbook.operators.spans import cut_into_blocks, unroll
 from tillbook.operators.sweep import accumulate_changes, sales_needed, sweep_spans, to_date_changes
 from tillbook.operators.typed import filed_under_own_year, typed_sales
@@ -67,7 +68,12 @@ def store_spans(spans: DataFrame, store: PublishedTable, snapshots: Sequence[Sna
     length = min(max(len(dates) // _MIN_BLOCKS, 1), _MAX_BLOCK_DAYS)
     wanted = on_one_of("block", {day - timedelta(days=(day - dates[0]).days % length) for day in dates})
     blocks = cut_into_blocks(as_doubles(spans), dates[0], length).where(wanted).hint("rebalance", "kind", "block")
-    store.replace(unroll(blocks).where(is_one_of(snapshots)), snapshots, grouped=True)
+    store.replace(unroll(blocks).where(is_one_of(snapshots)), snapshots, shuffle=False)
+
+
+def import_snapshots(snapshots: DataFrame, store: PublishedTable) -> None:
+    """Store snapshots that were made elsewhere, row for row, in place of any of the same kind and date."""
+    store.replace(gather(snapshots, store.partition_by), shuffle=False)
 
 
 def sales_by_file_year(raw: DataFrame, days: Period) -> DataFrame:

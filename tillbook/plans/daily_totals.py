@@ -40,7 +40,7 @@ def load_new_files(raw: DataFrame, folder: str) -> bool:
         return False
     load_no = totals.last_batch + 1
     entries = new_files.select(*DELIVERY).distinct().withColumn("load_no", F.lit(load_no))
-    _ledger(spark, folder).replace(entries, grouped=True)
+    _ledger(spark, folder).replace(entries, shuffle=False)
     rows = typed_sales(raw.join(hint_by_size(new_files), list(DELIVERY), "left_semi")).withColumns(
         {"row_count": F.lit(1), "last_landed_at": F.col("landed_at"), "sale_month": month_of(DAY)}
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.ordering import with_rank
 from tillbook.operators.presentation import with_year_suffix
+from tillbook.operators.skew import gather
 from tillbook.schema import CLOSE_COLUMNS, KEYS, MEASURES, ddl, paired
 from tillbook.sources.folder import escape_glob
 from tillbook.sources.published import PublishedTable
@@ -32,7 +33,8 @@ def export_in_key_order(rows: DataFrame, per: Sequence[str], values: Sequence[st
 
     Read in the order of their names, a subfolder's files give its rows in key order, missing keys last.
     """
-    ranked = with_rank(rows.select(*per, *KEYS, *values), per, KEYS, "row_position")
+    slices = max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+    ranked = with_rank(rows.select(*per, *KEYS, *values), per, KEYS, "row_position", slices=slices)
     shown = with_year_suffix(ranked.select(*per, "row_position", *KEYS, *values), year)
     shown.sortWithinPartitions(*per, "row_position").write.partitionBy(*per).parquet(path)
     return rows.sparkSession.read.schema(shown.schema).parquet(escape_glob(path)).select(*shown.columns)
@@ -51,5 +53,5 @@ def years_as_rows(snapshots: DataFrame, year: int) -> DataFrame:
 def store_history(snapshots: DataFrame, year: int, folder: str) -> PublishedTable:
     """Add an archive's snapshots to one history table, whose columns are the same for every year."""
     table = PublishedTable(snapshots.sparkSession, f"{folder}/history", _HISTORY_SCHEMA, ("kind", "as_of"))
-    table.replace(years_as_rows(snapshots, year))
+    table.replace(years_as_rows(gather(snapshots, table.partition_by), year), shuffle=False)
     return table

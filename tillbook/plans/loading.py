@@ -31,8 +31,8 @@ class LoadReport:
 def load_typed_sales(raw: DataFrame, folder: str) -> LoadReport:
     """Replace the typed sales table and its quarantine with these text rows."""
     sales, rejects = typed_sales_store(raw.sparkSession, folder), rejected_sales_store(raw.sparkSession, folder)
-    rejects.replace_all(rejected_rows(raw))
-    sales.replace_all(loadable_rows(raw), grouped=True)
+    rejects.replace_all(rejected_rows(raw), shuffle=False)
+    sales.replace_all(loadable_rows(raw), shuffle=False)
     counts = [F.count_if(F.col("reason") == reason) for reason in ("bad_date", "bad_number")]
     report = LoadReport(sales.read().count(), *rejects.read().agg(*counts).first())
     log.info("typed sales in %s: %s", folder, report)
@@ -72,7 +72,7 @@ def load_csv_lines(lines: DataFrame, folder: str) -> PublishedTable:
     """Put every data line of the sales files into the typed table or the quarantine, which is returned."""
     checked = check_lines(lines.where(file_year("file_name").isNotNull()))
     quarantine = rejected_lines_store(lines.sparkSession, folder)
-    quarantine.replace_all(checked.where(F.col("reason").isNotNull()))
+    quarantine.replace_all(checked.where(F.col("reason").isNotNull()), shuffle=False)
     accepted = checked.where(F.col("reason").isNull()).withColumnRenamed("file_name", "source_file")
-    typed_sales_store(lines.sparkSession, folder).replace_all(loadable_rows(accepted), grouped=True)
+    typed_sales_store(lines.sparkSession, folder).replace_all(loadable_rows(accepted), shuffle=False)
     return quarantine

@@ -32,7 +32,7 @@ CLOSED_HISTORY = Period(date(2020, 1, 1), date(2021, 3, 31))
 
 def _store_from_archive(spark: SparkSession, data_dir: str, folder: str) -> PublishedTable:
     store = snapshot_store(spark, folder)
-    store.replace(read_snapshots(spark, data_dir))
+    daily.import_snapshots(read_snapshots(spark, data_dir), store)
     return store
 
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.csv_fields import is_blank
 from tillbook.operators.csv_lines import with_header
+from tillbook.operators.skew import gather
 from tillbook.schema import FIELDS
 from tillbook.sources.sales_csv import CsvLayout
 
-LINES_PER_PART = 500_000
+LINES_PER_PART = 100_000
 # The layout of the files that ``write_sales_files`` makes.
 OWN_LAYOUT = CsvLayout(same_header=True, multi_line=True)
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -16,7 +17,7 @@ _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fa
 
 def write_sales_files(raw: DataFrame, path: str) -> None:
     """Write text rows into a new folder, as the sales files that ``source_file`` names."""
-    rows = raw.select("source_file", *FIELDS).hint("rebalance", "source_file")
+    rows = gather(raw.select("source_file", *FIELDS), ["source_file"])
     writer = rows.write.options(header=True, maxRecordsPerFile=LINES_PER_PART, **_KEEP_SPACES)
     writer.partitionBy("source_file").csv(path)
 

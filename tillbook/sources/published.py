@@ -30,7 +30,7 @@ class PublishedTable:
 
     A table takes one writer at a time: a change fails if somebody else has published since.
     A change may carry a ``batch`` number, and is skipped if that or a later batch is already in.
-    Rows are shuffled into files of even size, unless they are said to be ``grouped`` by partition already.
+    A ``shuffle`` gives files of even size; do without if each task's rows fall into few partitions anyway.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
@@ -67,22 +67,22 @@ class PublishedTable:
         return reader.parquet(*folders).select(*self.schema.names)
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[Partition] = (), batch: int | None = None, *, grouped: bool = False
+        self, rows: DataFrame, partitions: Iterable[Partition] = (), batch: int | None = None, *, shuffle: bool = True
     ) -> None:
         """Replace the partitions that ``rows`` fall into, and the named ones even if no row does."""
         if not self.has_batch(batch):
             emptied = {self._key(partition): [] for partition in partitions}
-            self._publish({**self._current, **emptied, **self._write(rows, grouped)}, batch)
+            self._publish({**self._current, **emptied, **self._write(rows, shuffle)}, batch)
 
-    def replace_all(self, rows: DataFrame, batch: int | None = None, *, grouped: bool = False) -> None:
+    def replace_all(self, rows: DataFrame, batch: int | None = None, *, shuffle: bool = True) -> None:
         """Make ``rows`` the whole table."""
         if not self.has_batch(batch):
-            self._publish(self._write(rows, grouped), batch)
+            self._publish(self._write(rows, shuffle), batch)
 
-    def append(self, rows: DataFrame, batch: int | None = None, *, grouped: bool = False) -> None:
+    def append(self, rows: DataFrame, batch: int | None = None, *, shuffle: bool = True) -> None:
         """Add ``rows`` without touching a stored file."""
         if not self.has_batch(batch):
-            grown = {key: self._current.get(key, []) + new for key, new in self._write(rows, grouped).items()}
+            grown = {key: self._current.get(key, []) + new for key, new in self._write(rows, shuffle).items()}
             self._publish({**self._current, **grown}, batch)
 
     def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, max_pieces: int = 32) -> None:
@@ -122,9 +122,9 @@ class PublishedTable:
     def _casts(self, source: Callable[[str], str]) -> list[str]:
         return [f"CAST({source(f.name)} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema]
 
-    def _write(self, rows: DataFrame, grouped: bool) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, shuffle: bool) -> dict[str, list[str]]:
         rows = rows.selectExpr(*self._casts(lambda name: f"`{name}`"))
-        if not grouped:
+        if shuffle:
             rows = rows.hint("rebalance", *self.partition_by)
         target = f"data/write={uuid.uuid4()}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self._folder.path}/{target}")

@@ -15,8 +15,8 @@ def ingest_sales(spark: SparkSession, feed: Feed, folder: str) -> StreamingQuery
     sales, rejects = typed_sales_store(spark, folder), rejected_sales_store(spark, folder)
 
     def apply(raw: DataFrame, batch: int) -> None:
-        rejects.append(rejected_rows(raw), batch)
-        sales.append(loadable_rows(raw), batch, grouped=True)
+        rejects.append(rejected_rows(raw), batch, shuffle=False)
+        sales.append(loadable_rows(raw), batch, shuffle=False)
         rejects.compact()
 
     return feed.follow(spark, RAW_SALES_SCHEMA, f"{folder}/sales/progress", apply, [rejects])

@@ -53,7 +53,7 @@ class StoreTotals:
             late.select(*STORE_DAY, F.lit(0).alias("row_count"), F.lit(1).alias("late_rows")),
             allowMissingColumns=True,
         )
-        self.late.append(late, batch)
+        self.late.append(late, batch, shuffle=False)
         upsert(self.totals, _by_month(changes), _add_up, batch, touched=_months_of(day for day, _ in days))
         self.counted.append(_by_month(new), batch)
         self.late.compact()

@@ -50,7 +50,7 @@ class LatestComparison:
         arrived = materialize(_per_day(typed_sales(raw)))
         last_sold = arrived.agg(F.max(DAY)).first()[0]
         if last_sold is not None:
-            self.windows.replace_all(self._extended(arrived, last_sold), batch, grouped=True)
+            self.windows.replace_all(self._extended(arrived, last_sold), batch, shuffle=False)
             self.days.append(arrived, batch)
             self.days.compact(_per_day)
 
