@@ -7,6 +7,7 @@ length n is done in about log n steps.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import aggregate_for_join
 from tillbook.workspace import materialize
 
 
@@ -20,15 +21,19 @@ def smallest_connected(links: DataFrame) -> DataFrame:
     return edges.union(edges.select("root", "root").distinct())
 
 
+def _smallest_neighbours(edges: DataFrame) -> DataFrame:
+    return aggregate_for_join(edges, ["node"], F.min("root").alias("lowest"))
+
+
 def _relink_larger_neighbours(edges: DataFrame) -> DataFrame:
     """Hand the larger neighbours of each node on to its smallest neighbour."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", "root")
+    lowest = _smallest_neighbours(edges).withColumnRenamed("node", "root")
     return edges.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _relink_smaller_neighbours(edges: DataFrame) -> DataFrame:
     """Link each node, and its other smaller neighbours, to the smallest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    lowest = _smallest_neighbours(edges)
     relinked = edges.join(lowest, "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
     return relinked.distinct()
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.workspace import materialize
@@ -22,6 +22,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*twins.values())
 
 
+def aggregate_for_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``rows.groupBy(*keys).agg(*aggregates)``, for joining on ``keys`` to a side that may be skewed.
+
+    A join normally reuses the partitions of an aggregation, and adaptive execution then cannot split a hot key.
+    Here the keys come out as aggregates, so the join shuffles the aggregated rows afresh and can be split.
+    """
+    grouped = rows.groupBy(*[F.col(key).alias(f"_group_{key}") for key in keys])
+    return grouped.agg(*[F.first(key).alias(key) for key in keys], *aggregates).drop(*[f"_group_{key}" for key in keys])
+
+
 def as_lookup(lookup: DataFrame) -> DataFrame:
     """Compute the smaller side of a join once, and choose the join by its measured size."""
     return hint_by_size(materialize(lookup))
