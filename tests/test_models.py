@@ -183,10 +183,25 @@ def test_raking_copes_with_weakly_linked_and_separate_blocks(spark):
     np.testing.assert_allclose(raked.expected, raked.netsales_cur, rtol=1e-6, atol=1e-4)
 
 
-def test_raking_by_joins_agrees_with_newton(spark):
+def test_raking_fits_a_weakly_linked_chain_of_300_divisions(spark):
+    rng = random.Random(5)
+    cells = {(f"{n:03d}", f"{n:03d}"): (rng.randint(10**6, 10**7), rng.randint(10**6, 10**7)) for n in range(300)}
+    cells |= {(f"{n:03d}", f"{n + 1:03d}"): (rng.randint(1, 50), rng.randint(1, 50)) for n in range(299)}
+    raked = raking.raked_sales(sales(spark, both_years(cells)), YEAR).toPandas()
+    np.testing.assert_allclose(raked.expected, raked.netsales_cur, rtol=1e-6, atol=1e-4)
+
+
+def test_raking_does_not_depend_on_the_size_of_its_blocks(spark):
     cells = {("a", "x"): (11, 10), ("a", None): (20, 21), (None, "x"): (29, 30), (None, None): (62, 60)}
-    rows = sales(spark, both_years(cells))
-    assert_same_rows(raking.raked_sales(rows, YEAR, max_newton_divisions=1), raking.raked_sales(rows, YEAR), 1e-7)
+    rows = sales(spark, both_years(cells | {("a", "y"): ("0.2", "0.1"), ("b", "y"): (500, 400)}))
+    assert_same_rows(raking.raked_sales(rows, YEAR, block_divisions=1), raking.raked_sales(rows, YEAR), 1e-7)
+
+
+def test_peers_are_found_among_more_than_ten_thousand_divisions(spark):
+    rows = [sale(None, 1, store_code=str(n % 8), div=str(n)) for n in range(10_001)]
+    rows += [sale(None, 10**6, store_code=str(n), div=f"main {n % 4}") for n in range(8)]
+    groups = peers.peer_groups(raw_sales(spark, rows))
+    assert values(groups, "store_code", "peer_group") == [(str(n), str(n % 4)) for n in range(8)]
 
 
 @TABLES

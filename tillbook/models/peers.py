@@ -1,17 +1,17 @@
 """Groups of stores with a similar sales mix over the divisions."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.functions.amounts import ratio, sums
 from tillbook.functions.parsing import parse_amount
-from tillbook.operators.vectors import as_arrays, few_values
+from tillbook.operators.joins import aggregate_for_join
+from tillbook.operators.ordering import with_slot
 from tillbook.workspace import materialize
 
-# A centre has one number per division and is sent to every task.
-MAX_DIVISIONS = 10_000
 _STARTS = 20
 
 
@@ -19,38 +19,53 @@ def peer_groups(raw: DataFrame, groups: int = 4) -> DataFrame:
     """Split the stores by k-means, run until every store is nearest to its own group's centre.
 
     A group is named after its smallest store code. There are fewer groups only if there are fewer mixes.
+    A mix holds only the divisions that its store sells, so there may be any number of them.
     """
     sold = raw.select("store_code", "div", parse_amount(F.col("netsales")).alias("netsales"))
     cells = materialize(sold.dropna().where("netsales > 0").groupBy("store_code", "div").agg(*sums(["netsales"])))
-    divisions = few_values(cells, "div", MAX_DIVISIONS)
-    if divisions is None:
-        raise ValueError(f"a sales mix over more than {MAX_DIVISIONS} divisions is not supported")
-    totals = cells.groupBy("store_code").agg(F.sum("netsales").alias("total"))
-    mix = F.transform("netsales", lambda amount: ratio(amount, F.col("total")))
-    stores = materialize(
-        as_arrays(cells, "store_code", "div", divisions, ["netsales"])
-        .join(totals, "store_code")
-        .select("store_code", F.col("total").alias("netsales"), mix.alias("mix"))
-    )
-    assigned = _cluster(stores, stores.select("mix").distinct().limit(groups).count())
-    names = assigned.groupBy("cluster").agg(
-        F.min("store_code").alias("peer_group"), F.count("*").cast("int").alias("group_size")
-    )
-    distance = F.expr("sqrt(aggregate(zip_with(mix, centre, (a, b) -> pow(a - b, 2)), 0D, (x, y) -> x + y))")
-    return assigned.join(F.broadcast(names), "cluster").select(
-        "store_code", "netsales", "peer_group", "group_size", distance.alias("distance")
+    share = ratio(F.col("netsales"), F.sum("netsales").over(Window.partitionBy("store_code")))
+    shares = materialize(with_slot(cells, "div").withColumn("share", share))
+
+    members = shares.join(_clusters(shares, groups), "store_code")
+    clusters = members.groupBy("cluster").agg(
+        F.min("store_code").alias("peer_group"), F.count_distinct("store_code").cast("int").alias("group_size")
     )
+    return _with_distance(materialize(members.join(F.broadcast(clusters), "cluster")))
 
 
-def _cluster(stores: DataFrame, count: int) -> DataFrame:
-    """Add each store's ``cluster`` and its ``centre``, starting afresh if a cluster ends up empty."""
+def _clusters(shares: DataFrame, groups: int) -> DataFrame:
+    """Each store's ``cluster``, starting afresh if one ends up empty."""
+    mix = F.sort_array(F.collect_list(F.struct("slot", "share")))
+    stores = materialize(shares.groupBy("store_code").agg(mix.alias("mix")))
+    count = stores.select("mix").distinct().limit(groups).count()
     if count < 2:
-        return stores.withColumns({"cluster": F.size("mix"), "centre": F.col("mix")})
-    points = stores.withColumn("features", array_to_vector("mix"))
+        return stores.select("store_code", F.size("mix").alias("cluster"))
+    size = shares.agg(F.max("slot") + 1).first()[0]
+    points = stores.select("store_code", _sparse_vector(size, F.col("mix.slot"), F.col("mix.share")).alias("features"))
     for seed in range(_STARTS):
         kmeans = KMeans(predictionCol="cluster", k=count, initSteps=count, tol=1e-12, maxIter=100_000, seed=seed)
         model = kmeans.fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == count:
-            centres = F.lit([centre.tolist() for centre in model.clusterCenters()])
-            return model.transform(points).withColumn("centre", centres[F.col("cluster")])
+        if sum(members > 0 for members in model.summary.clusterSizes) == count:
+            return model.transform(points).drop("features")
     raise RuntimeError(f"found no split into {count} groups in {_STARTS} starts")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that makes a sparse vector, but reads one from JSON, where it is of type 0."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    vector = F.struct(*[value.alias(name) for name, value in fields.items()])
+    return F.from_json(F.to_json(F.struct(vector.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def _with_distance(members: DataFrame) -> DataFrame:
+    """Per store its distance to its centre: over the divisions that it sells, plus the centre's weight on the rest."""
+    centres = aggregate_for_join(members, ["cluster", "slot"], F.expr("sum(share) / max(group_size)").alias("centre"))
+    # As decimals, the part of the centre that a store covers can be taken from the whole without rounding.
+    squares = F.expr("sum(CAST(centre * centre AS decimal(26, 24)))")
+    whole = centres.groupBy("cluster").agg(squares.alias("whole"))
+    stores = members.join(centres, ["cluster", "slot"]).groupBy("cluster", "store_code", "peer_group", "group_size")
+    measured = stores.agg(*sums(["netsales"]), F.expr("sum(pow(share - centre, 2)) AS own"), squares.alias("covered"))
+    distance = F.expr("sqrt(own + (whole - covered)) AS distance")
+    return measured.join(F.broadcast(whole), "cluster").select(
+        "store_code", "netsales", "peer_group", "group_size", distance
+    )

@@ -1,109 +1,137 @@
-"""Raking: scaling a table by one factor per row and one per column until its margins match another's."""
+"""Raking: scaling a table by one factor per row and one per column until its margins match another's.
 
-from typing import NamedTuple
+Scaling rows and columns by turns crawls when parts of the table are only weakly linked, so the division factors
+are found by Newton's method, and each store is then scaled to its own total. The divisions are cut into blocks,
+each block's Newton equations are solved in a task, and conjugate directions make up for the links between blocks.
+The cells stay one long table throughout, and only a few sums leave the executors.
+"""
+
+import math
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.periods import Comparison
 from tillbook.operators.compare import compare
-from tillbook.operators.joins import as_lookup, join_on
+from tillbook.operators.ordering import with_slot
 from tillbook.operators.presentation import as_doubles
-from tillbook.operators.vectors import as_arrays, few_values
 from tillbook.workspace import materialize
 
 _CELL = ("store_code", "div")
-_NEWTON_STEP_TOLERANCE = 1e-6
 _ROUNDING_NOISE = 1e-13
-_MARGIN_TOLERANCE = 1e-11
+_STORES_PER_TASK = 2048
+# The multiples of the safe step that are tried.
+_STRETCHES = (2, 4, 8)
 
 
-def raked_sales(sales: DataFrame, windows: Comparison, max_newton_divisions: int = 200) -> DataFrame:
+def raked_sales(sales: DataFrame, windows: Comparison, block_divisions: int = 1024) -> DataFrame:
     """Per store and division with positive net sales in both years: what both trends lead one to expect.
 
     ``expected`` is last year's value scaled to this year's store and division totals, and ``performance``
-    is this year's value relative to that. The fit runs until it has converged, however long that takes.
+    is this year's value relative to that. The fit runs until only rounding error is left.
     """
     totals = compare(sales, windows, _CELL, ["netsales"]).where("netsales_cur > 0 AND netsales_prev > 0")
     cells = materialize(as_doubles(totals))
-    divisions = few_values(cells, "div", max_newton_divisions)
-    fitted = _fit_by_newton(cells, divisions) if divisions else _fit_by_turns(cells)
+    store_groups = math.ceil(max(cells.select("store_code").distinct().count(), 1) / _STORES_PER_TASK)
+
+    fitted = _moved(with_slot(cells, "div").withColumn("expected", F.col("netsales_prev")), F.lit(0.0))
+    while not _margins(fitted).where(F.abs("missing") > F.col("target") * _ROUNDING_NOISE).isEmpty():
+        proposed = fitted.join(_block_steps(fitted, block_divisions, store_groups), "slot")
+        proposed = materialize(proposed.withColumns({name: _centred(name) for name in ("step", "last_move")}))
+        direction, reach = _conjugate_direction(proposed)
+        if reach < _ROUNDING_NOISE:
+            break
+        fitted = _moved(proposed, direction * _step_length(proposed, direction, reach)).drop("step")
     return fitted.select(*cells.columns, "expected", F.expr("netsales_cur / expected").alias("performance"))
 
 
-class _Margins(NamedTuple):
-    target: np.ndarray
-    missing: np.ndarray
-    coupling: np.ndarray
+def _store_sum(value: Column | str) -> Column:
+    return F.sum(value).over(Window.partitionBy("store_code"))
 
 
-def _fit_by_newton(cells: DataFrame, divisions: list[str | None]) -> DataFrame:
-    """Solve for the few division factors; given those, each store's factor follows from its own row.
+def _centred(name: str) -> Column:
+    """A change of log factors less its mean in the store, which scaling the store to its total takes out."""
+    return F.col(name) - _store_sum(F.col(name) * F.col("expected")) / _store_sum("expected")
 
-    Scaling by turns crawls when parts of the table are only weakly linked. Newton's method reaches the
-    same limit in a handful of passes, each one aggregation that yields a value per pair of divisions.
-    """
-    stores = materialize(as_arrays(cells, "store_code", "div", divisions, ("netsales_cur", "netsales_prev")))
-    log_factors = np.zeros(len(divisions))
-    while True:
-        margins = _division_margins(_scale(stores, log_factors), len(divisions))
-        if np.max(np.abs(margins.missing) / margins.target) < _ROUNDING_NOISE:
-            break
-        step = _newton_step(margins)
-        reach = np.ptp(step)
-        # Damped like this, a step always brings the fit closer (Sun and Tran-Dinh, 2019).
-        log_factors += step * (np.log1p(reach) / reach if reach > 0 else 1)
-        if reach < _NEWTON_STEP_TOLERANCE:
-            break
-    named = _scale(stores, log_factors).withColumn("div", F.lit(divisions).cast("array<string>"))
-    unfolded = named.select("store_code", F.inline(F.arrays_zip("div", "netsales_cur", "netsales_prev", "expected")))
-    return unfolded.where("netsales_cur > 0")
 
+def _moved(cells: DataFrame, move: Column) -> DataFrame:
+    """Change the log factors by ``move``, and scale every store to its total."""
+    scaled = F.col("expected") * F.exp(move)
+    share, total = scaled / _store_sum(scaled), _store_sum("netsales_cur")
+    return materialize(cells.withColumns({"share": share, "expected": share * total, "last_move": move}))
 
-def _array_sum(values: str) -> Column:
-    return F.expr(f"aggregate({values}, 0D, (total, value) -> total + value)")
 
+def _margins(fitted: DataFrame) -> DataFrame:
+    amounts = F.expr("sum(netsales_cur) AS target"), F.expr("sum(netsales_cur - expected) AS missing")
+    return fitted.groupBy("slot").agg(*amounts)
 
-def _scale(stores: DataFrame, log_factors: np.ndarray) -> DataFrame:
-    factors = F.lit(np.exp(log_factors - log_factors.max()).tolist())
-    return (
-        stores.withColumn("scaled", F.zip_with("netsales_prev", factors, lambda value, factor: value * factor))
-        .withColumns({"scaled_total": _array_sum("scaled"), "store_total": _array_sum("netsales_cur")})
-        .withColumn("expected", F.expr("transform(scaled, value -> value / scaled_total * store_total)"))
-    )
 
+def _block_steps(fitted: DataFrame, block_divisions: int, store_groups: int) -> DataFrame:
+    """Each division's Newton ``step``, if the divisions of all other blocks were to stand still."""
+
+    def couple(cells: pa.Table) -> pa.Table:
+        stores = cells["store_code"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        places = cells["slot"].to_numpy() % block_divisions
+        expected, share = np.zeros((2, stores.max() + 1, places.max() + 1))
+        expected[stores, places], share[stores, places] = cells["expected"].to_numpy(), cells["share"].to_numpy()
+        # The diagonal is summed from the links. As a difference of totals, a weak link would drown in rounding.
+        between = expected.T @ share
+        np.fill_diagonal(between, 0)
+        curvature = np.diag(between.sum(axis=1) + expected.T @ (1 - share.sum(axis=1)).clip(0)) - between
+        row, column = np.nonzero(curvature)
+        block = np.full(len(row), cells["block"][0].as_py())
+        return pa.table({"block": block, "row": row, "column": column, "value": curvature[row, column]})
+
+    def solve(margins: pa.Table, entries: pa.Table) -> pa.Table:
+        margins = margins.sort_by("slot")
+        scale, curvature = np.sqrt(margins["target"].to_numpy()), np.zeros((len(margins), len(margins)))
+        curvature[entries["row"].to_numpy(), entries["column"].to_numpy()] = entries["value"].to_numpy()
+        # Raising all linked divisions alike changes nothing, so the system needs a trace of damping.
+        system = curvature / np.outer(scale, scale) + np.eye(len(scale)) * _ROUNDING_NOISE / 10
+        step = np.linalg.solve(system, margins["missing"].to_numpy() / scale) / scale
+        return pa.table({"slot": margins["slot"], "step": step})
 
-def _division_margins(scaled: DataFrame, size: int) -> _Margins:
-    coupling = [F.expr(f"sum(value * expected[{other}] / store_total)") for other in range(size)]
-    rows = (
-        scaled.select("*", F.posexplode("expected").alias("slot", "value"))
-        .groupBy("slot")
-        .agg(F.expr("sum(netsales_cur[slot])"), F.expr("sum(netsales_cur[slot] - value)"), *coupling)
-        .collect()
+    block, store_group = F.expr(f"slot DIV {block_divisions}"), F.pmod(F.xxhash64("store_code"), store_groups)
+    curvature = (
+        fitted.select("store_code", "slot", "expected", "share", block.alias("block"), store_group.alias("stores"))
+        .groupBy("block", "stores")
+        .applyInArrow(couple, "block long, row long, column long, value double")
+        .groupBy("block", "row", "column")
+        .agg(F.sum("value").alias("value"))
     )
-    table = np.array(sorted(rows), dtype=float)
-    return _Margins(table[:, 1], table[:, 2], table[:, 3:])
-
-
-def _newton_step(margins: _Margins) -> np.ndarray:
-    between = margins.coupling - np.diag(np.diag(margins.coupling))
-    curvature = np.diag(between.sum(axis=1)) - between
-    # Raising all linked divisions alike changes nothing, so the system is singular; least squares copes.
-    scale = np.sqrt(margins.target)
-    scaled = curvature / np.outer(scale, scale)
-    return np.linalg.lstsq(scaled, margins.missing / scale, rcond=_ROUNDING_NOISE)[0] / scale
-
-
-def _fit_by_turns(cells: DataFrame) -> DataFrame:
-    """Iterative proportional fitting with joins alone, for any number of divisions."""
-    correction = F.expr("sum(netsales_cur) / sum(expected)").alias("correction")
-    fitted = cells.withColumn("expected", F.col("netsales_prev"))
-    while True:
-        for key in _CELL:
-            corrections = as_lookup(fitted.groupBy(key).agg(correction))
-            corrected = join_on(fitted, corrections, [key]).withColumn("expected", F.expr("expected * correction"))
-            fitted = corrected.drop("correction")
-        fitted = materialize(fitted)
-        if corrections.where(F.abs(F.col("correction") - 1) > _MARGIN_TOLERANCE).isEmpty():
-            return fitted
+    by_block = _margins(fitted).withColumn("block", block).groupBy("block")
+    return by_block.cogroup(curvature.groupBy("block")).applyInArrow(solve, "slot long, step double")
+
+
+def _conjugate_direction(proposed: DataFrame) -> tuple[Column, float]:
+    """The Newton step among the blends of ``step`` and ``last_move``, and how far it can part two cells of a store."""
+    slope_new, slope_old, new, mixed, old, *spreads = proposed.selectExpr(
+        "sum((netsales_cur - expected) * step)",
+        "sum((netsales_cur - expected) * last_move)",
+        "sum(expected * step * step)",
+        "sum(expected * step * last_move)",
+        "sum(expected * last_move * last_move)",
+        "max(step) - min(step)",
+        "max(last_move) - min(last_move)",
+    ).first()
+    scale = np.sqrt([new or 1, old or 1])
+    curvature = np.array([[new, mixed], [mixed, old]]) / np.outer(scale, scale)
+    blend = np.linalg.lstsq(curvature, [slope_new, slope_old] / scale, rcond=1e-9)[0] / scale
+    return F.col("step") * float(blend[0]) + F.col("last_move") * float(blend[1]), float(np.abs(blend) @ spreads)
+
+
+def _step_length(proposed: DataFrame, direction: Column, reach: float) -> float:
+    """A length that always brings the fit closer (Sun and Tran-Dinh, 2019), stretched while it still gains."""
+    safe = math.log1p(reach) / reach
+    if reach < 0.1:
+        return safe
+
+    def slope(stretch: int) -> Column:
+        moved = F.col("expected") * F.exp(direction * safe * stretch)
+        mean = F.sum(moved * direction) / F.sum(moved)
+        return (F.sum(F.col("netsales_cur") * direction) - F.sum("netsales_cur") * mean).alias(f"slope{stretch}")
+
+    slopes = proposed.groupBy("store_code").agg(*map(slope, _STRETCHES)).groupBy().sum().first()
+    return safe * max((stretch for stretch, gain in zip(_STRETCHES, slopes) if gain > 0), default=1)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import or_zero, sums
-from tillbook.operators.joins import join_on
+from tillbook.operators.joins import as_lookup, join_on
 from tillbook.workspace import materialize
 
 
@@ -35,6 +35,12 @@ def with_totals_before(
     return _with_carried(sliced, carried, groups).withColumns(totals).select(*rows.columns, *amounts)
 
 
+def with_slot(rows: DataFrame, name: str) -> DataFrame:
+    """Add ``slot``: the position, from 0, of a column's value among all its distinct values; null comes last."""
+    slots = with_totals_before(rows.select(name).distinct(), [], [F.asc_nulls_last(name)], {"slot": F.lit(1)})
+    return join_on(rows, as_lookup(slots), [name])
+
+
 def with_rank(
     rows: DataFrame,
     groups: Sequence[str],
