@@ -53,8 +53,12 @@ def test_a_row_has_a_bad_amount_exactly_if_typing_loses_one(spark):
     assert set(values(rows, "a", "b")) == lost
 
 
-def test_an_absurd_exponent_is_no_amount(spark):
-    assert set(evaluate(spark, parse_amount, ["1e-999999999", "1E999999999"]).values()) == {None}
+def test_an_exponent_may_have_any_size(spark):
+    # Extreme numbers, made up for the test.
+    zeros = ["1e-9999", "1e-10000", "-1e-999999999", "0e40", "0e10000", " 0.0E+99999999999999 ", "4.9e-5"]
+    expected = dict.fromkeys(zeros, 0) | dict.fromkeys(["1E999999999", "1e2147483647", "1e99999999999999", "1.2.3e-9"])
+    expected |= {"5e-5": Decimal("0.0001"), "1e" + "0" * 30 + "2": 100, "0." + "0" * 10_000 + "7e10001": 7}
+    assert evaluate(spark, parse_amount, expected) == expected
 
 
 def test_dates_are_exactly_ten_characters_naming_a_real_day(spark):

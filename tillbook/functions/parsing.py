@@ -12,8 +12,8 @@ from tillbook.schema import AMOUNT_TYPE
 # Spark's casts are more lenient than the sales files may be: they take "2020-1-5", a trailing time,
 # tabs and the digits of other scripts. So the characters are checked first, and the cast decides the rest.
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-# An exponent has at most four digits, because rescaling "1e-99999999" would occupy a task for minutes.
-_NUMBER = r"\A[-+. 0-9]++(?:[eE][-+]?+0*[0-9]{1,4} *+)?\z"
+_WITHOUT_EXPONENT = r"\A[-+. 0-9]++\z"
+_WITH_EXPONENT = r"\A[-+. 0-9]++[eE][-+]?+[0-9]++ *+\z"
 # How nearly every amount is written. Such a number always fits, even when it is rounded up.
 _PLAIN_NUMBER = r"-?+[0-9]{1,13}+(?:\.[0-9]++)?+"
 
@@ -25,7 +25,11 @@ def parse_date(text: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """The number, with optional sign, exponent and outer spaces, if it fits an amount; else null."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(AMOUNT_TYPE))
+    # Rescaling "1e-99999999" as a decimal would take minutes. A double tells at once that it rounds to zero.
+    size = F.abs(text.try_cast("double"))
+    with_exponent = F.when(size < 1e-5, "0").when(size < 1e15, text)
+    number = F.when(text.rlike(_WITHOUT_EXPONENT), text).when(text.rlike(_WITH_EXPONENT), with_exponent)
+    return number.try_cast(AMOUNT_TYPE)
 
 
 def any_bad_amount(names: Sequence[str]) -> Column:
