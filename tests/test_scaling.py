@@ -92,6 +92,21 @@ def test_a_comparison_is_one_pruned_scan_and_one_shuffle(spark, small_dir, capsy
     assert "article_desc" not in plan.partition("ReadSchema")[2]
 
 
+@pytest.mark.parametrize("query", [queries.requested_compare, reports.linked_subcategory_compare])
+def test_every_scan_of_amounts_is_pruned_by_date(spark, small_dir, capsys, monkeypatch, query):
+    plans, checkpoint = [], type(spark.range(1)).checkpoint
+
+    def record(rows):
+        plans.append(plan_of(rows, capsys))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", record)
+    with setting(spark, "spark.sql.maxMetadataStringLength", "5000"):
+        plans.append(plan_of(query(spark, small_dir), capsys))
+    (scan,) = [line for line in "\n".join(plans).splitlines() if "FileScan" in line and "netsales" in line]
+    assert "GreaterThanOrEqual(tanggal," in scan.partition("PushedFilters")[2]
+
+
 @pytest.mark.parametrize("query", [queries.ytd_sweep, reports.week_to_date_compare, reports.moving_annual_total])
 def test_a_range_of_days_is_one_scan_without_a_join(spark, small_dir, capsys, query):
     plan = plan_of(query(spark, small_dir), capsys)

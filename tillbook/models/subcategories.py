@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import sums
 from tillbook.functions.text import best_by
-from tillbook.operators.joins import as_lookup
+from tillbook.operators.joins import aggregate_for_join, as_lookup
 from tillbook.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -57,7 +57,7 @@ def classify(descriptions: DataFrame, examples: DataFrame) -> DataFrame:
     and pack sizes, which occur everywhere. Without any known word, the commonest subcategory stands in.
     """
     seen = materialize(_words(examples).groupBy("word", "known_subcat").count())
-    uses = seen.groupBy("word").agg(F.sum("count").alias("uses"))
+    uses = aggregate_for_join(seen, ["word"], F.sum("count").alias("uses"))
     # Adding one to the uses keeps a word that was seen once from counting as certain.
     vote = F.expr("CAST(pow(count / (uses + 1), 2) AS decimal(16,15)) AS vote")
     telling = seen.join(uses, "word").where(F.col("count") >= F.col("uses") * _TELLING_SHARE)

@@ -119,7 +119,8 @@ def month_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 def requested_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asking store's totals to date against last year, for every day of every request."""
     asked = read_table(spark, data_dir, "report_requests")
-    return as_doubles(requests.answer_requests(asked, read_sales(spark, data_dir)))
+    sales = read_sales(spark, data_dir, sales_needed(requests.requested_period(asked)))
+    return as_doubles(requests.answer_requests(asked, sales))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions import dates
+from tillbook.functions.amounts import sums
 from tillbook.functions.file_names import snapshot_name
 from tillbook.functions.periods import SNAPSHOT_KINDS, Period
 from tillbook.operators.joins import as_lookup, join_on
-from tillbook.operators.sweep import sweep
-from tillbook.schema import HEADLINE_MEASURES, paired
+from tillbook.operators.spans import unroll, within
+from tillbook.operators.sweep import sweep_spans
+from tillbook.schema import DAY, HEADLINE_MEASURES, paired
 
 # The first as-of date for which Python can still name the day before last year's window.
 _EARLIEST_AS_OF = date(3, 1, 1)
@@ -43,7 +45,7 @@ def requested_months(requests: DataFrame) -> DataFrame:
 def requested_windows(requests: DataFrame, leap_rule: str = "empty") -> DataFrame:
     """Each requested day with the bounds of both its windows, its labels and the name of its snapshot."""
     as_of, kind = F.col("as_of"), F.col("kind")
-    start = F.coalesce(*[F.when(kind == name, dates.period_start(as_of, name)) for name in SNAPSHOT_KINDS])
+    start = _window_start(as_of)
     return requested_days(requests).select(
         "request_id",
         "as_of",
@@ -67,9 +69,27 @@ def answer_requests(
     """The store's totals to date for every requested day; null where it sold nothing.
 
     Each figure is computed once, however many requests ask for it, and requests never meet sales rows.
+    Only the months that a store is asked about are summed up to date, and only for the days that are wanted.
     """
     question = ("store_code", "kind", "as_of")
+    cells = sales.groupBy("store_code", DAY).agg(*sums(measures)).withColumn("month", dates.month_of(DAY))
+    needed = join_on(cells, as_lookup(_months_needed(requests)), ("store_code", "month"), "left_semi")
+    spans = sweep_spans(needed, requested_period(requests), SNAPSHOT_KINDS, ("store_code",), measures, leap_rule)
+
+    extents = valid_requests(requests).groupBy("store_code", "kind")
+    wanted = as_lookup(extents.agg(F.min("from_date").alias("first"), F.max("to_date").alias("last")))
+    figures = unroll(within(join_on(spans, wanted, ("store_code", "kind")), F.col("first"), F.col("last")))
     asked = requested_days(requests)
-    figures = sweep(sales, requested_period(requests), SNAPSHOT_KINDS, ("store_code",), measures, leap_rule)
     answers = as_lookup(join_on(figures, asked.select(*question).distinct(), question, "left_semi"))
     return join_on(asked, answers, question, "left").select("request_id", "as_of", *paired(measures))
+
+
+def _window_start(as_of: Column) -> Column:
+    return F.coalesce(*[F.when(F.col("kind") == kind, dates.period_start(as_of, kind)) for kind in SNAPSHOT_KINDS])
+
+
+def _months_needed(requests: DataFrame) -> DataFrame:
+    """Each store with every ``month``, of this year or last, that a window of its requests reaches into."""
+    first = _window_start(F.col("from_date"))
+    months = valid_requests(requests).select("store_code", dates.each_month(first, F.col("to_date")).alias("month"))
+    return months.withColumn("month", F.explode(F.array("month", F.add_months("month", -12)))).distinct()

@@ -37,7 +37,7 @@ def cut_into_blocks(spans: DataFrame, origin: date, length: int) -> DataFrame:
     """Cut the spans every ``length`` days from ``origin``. A piece's ``block`` is the day of the cut before it."""
     first_block = F.date_sub("from_day", F.pmod(F.datediff("from_day", date_literal(origin)), length))
     blocks = F.sequence(first_block, "to_day", F.expr(f"INTERVAL {length} DAYS"))
-    return _within(spans.withColumn("block", F.explode(blocks)), F.col("block"), F.date_add("block", length - 1))
+    return within(spans.withColumn("block", F.explode(blocks)), F.col("block"), F.date_add("block", length - 1))
 
 
 def cut_around_leap_day(spans: DataFrame) -> DataFrame:
@@ -45,9 +45,10 @@ def cut_around_leap_day(spans: DataFrame) -> DataFrame:
     february_28, march_1 = (F.make_date(F.year("from_day"), F.lit(m), F.lit(d)) for m, d in ((2, 28), (3, 1)))
     stretches = [(F.col("from_day"), february_28), (february_28 + 1, march_1 - 1), (march_1, F.col("to_day"))]
     bounds = F.array(*[F.struct(first.alias("first"), last.alias("last")) for first, last in stretches])
-    return _within(spans.select("*", F.inline(bounds)), F.col("first"), F.col("last")).drop("first", "last")
+    return within(spans.select("*", F.inline(bounds)), F.col("first"), F.col("last")).drop("first", "last")
 
 
-def _within(spans: DataFrame, first: Column, last: Column) -> DataFrame:
+def within(spans: DataFrame, first: Column, last: Column) -> DataFrame:
+    """What is left of the spans from one day through another."""
     narrowed = {"from_day": F.greatest("from_day", first), "to_day": F.least("to_day", last)}
     return spans.withColumns(narrowed).where("from_day <= to_day")

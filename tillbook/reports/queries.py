@@ -43,8 +43,9 @@ def compare_on_current_hierarchy(spark: SparkSession, data_dir: str, as_of: date
 
 def linked_subcategory_compare(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Both years per family of subcategories that ever exchanged articles."""
-    families = regrouping.compare_families(read_sales(spark, data_dir), to_date("ytd", as_of))
-    return with_year_suffix(families, as_of.year)
+    windows, families = to_date("ytd", as_of), regrouping.subcategory_families(read_sales(spark, data_dir))
+    totals = regrouping.compare_families(read_sales(spark, data_dir, windows), families, windows)
+    return with_year_suffix(totals, as_of.year)
 
 
 def hierarchy_subtotals(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

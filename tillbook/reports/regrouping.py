@@ -11,7 +11,7 @@ from tillbook.functions.periods import Comparison, date_literal, in_any
 from tillbook.functions.text import best_by
 from tillbook.operators.compare import compare, side_row_counts, side_sums
 from tillbook.operators.components import smallest_connected
-from tillbook.operators.joins import as_lookup, join_on
+from tillbook.operators.joins import aggregate_for_join, as_lookup, join_on
 from tillbook.operators.labels import with_latest_descriptions
 from tillbook.schema import CODES, DAY, HEADLINE_MEASURES, KEYS, MEASURES, MERCHANDISE_PATH, paired
 from tillbook.workspace import materialize
@@ -25,8 +25,8 @@ def explain_one_sided(sales: DataFrame, windows: Comparison) -> DataFrame:
     """
     groups = materialize(compare(sales, windows, KEYS, ["netsales"], side_row_counts(windows)))
     in_both = F.expr("sum(rows_cur) > 0 AND sum(rows_prev) > 0")
-    codes = groups.groupBy(*CODES).agg(in_both.alias("codes_in_both"))
-    stores = groups.groupBy("store_code").agg(in_both.alias("store_in_both"))
+    codes = aggregate_for_join(groups, CODES, in_both.alias("codes_in_both"))
+    stores = aggregate_for_join(groups, ["store_code"], in_both.alias("store_in_both"))
     lonely = groups.where("rows_cur = 0 OR rows_prev = 0")
     year = F.when(F.col("rows_cur") > 0, windows.cur.first.year).otherwise(windows.prev.first.year)
     cause = F.when(F.col("codes_in_both"), "relabelled").when(~F.col("store_in_both"), "store")
@@ -87,20 +87,20 @@ def subcategory_families(sales: DataFrame) -> DataFrame:
     pairs would.
     """
     listings = materialize(sales.select("article_code", "subcat").dropna().distinct())
-    hubs = listings.groupBy("article_code").agg(F.min("subcat").alias("hub"), F.count("*").alias("subcats"))
+    hubs = aggregate_for_join(listings, ["article_code"], F.min("subcat").alias("hub"), F.count("*").alias("subcats"))
     links = listings.join(hubs.where("subcats > 1"), "article_code").select("subcat", "hub")
     members = smallest_connected(links).toDF("subcat", "family")
-    sizes = members.groupBy("family").agg(F.count("*").cast("int").alias("family_size"))
+    sizes = aggregate_for_join(members, ["family"], F.count("*").cast("int").alias("family_size"))
     return members.join(sizes, "family")
 
 
-def compare_families(sales: DataFrame, windows: Comparison) -> DataFrame:
-    """Compare per store and family of subcategories: moves within a family cancel out."""
+def compare_families(sales: DataFrame, families: DataFrame, windows: Comparison) -> DataFrame:
+    """Compare per store and each of the ``subcategory_families``: moves within a family cancel out."""
     cells = compare(sales, windows, ("store_code", "subcat"), HEADLINE_MEASURES)
     family = F.coalesce("family", "subcat").alias("family")
     size = F.coalesce("family_size", F.col("subcat").isNotNull().cast("int")).alias("family_size")
     return (
-        cells.join(as_lookup(subcategory_families(sales)), "subcat", "left")
+        cells.join(as_lookup(families), "subcat", "left")
         .groupBy("store_code", family, size)
         .agg(*sums(paired(HEADLINE_MEASURES)))
     )

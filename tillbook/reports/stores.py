@@ -11,7 +11,7 @@ from tillbook.functions.amounts import or_zero, ratio, sum_where, sums
 from tillbook.functions.dates import month_label, month_of
 from tillbook.functions.periods import Comparison, in_any, to_date
 from tillbook.operators.compare import align_months, compare, side_sums
-from tillbook.operators.joins import join_on
+from tillbook.operators.joins import as_lookup, join_on
 from tillbook.operators.ordering import with_rank
 from tillbook.schema import DAY, MEASURES, MERCHANDISE_PATH, SIDES, paired
 from tillbook.workspace import materialize
@@ -105,7 +105,7 @@ def division_shares(sales: DataFrame, windows: Comparison) -> DataFrame:
         .select("div", *[ratio(F.col(name), cells.agg(F.sum(name)).scalar()) for name in names])
         .toDF("div", *paired(["chain_share"]))
     )
-    return join_on(join_on(cells, stores, ["store_code"]), divisions, ["div"]).select(
+    return join_on(join_on(cells, stores, ["store_code"]), as_lookup(divisions), ["div"]).select(
         *cells.columns,
         *[ratio(F.col(f"netsales_{side}"), F.col(f"store_{side}")).alias(f"share_{side}") for side in SIDES],
         *paired(["chain_share"]),
