@@ -1,13 +1,17 @@
 """Reading the sales CSV files."""
 
+import gzip
+import re
+
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.comparing import assert_same_rows
 from tests.conditions import setting
-from tests.rows import sale, values, write_csv
+from tests.rows import plan_of, sale, table, values, write_csv
 from tillbook.schema import FIELDS
-from tillbook.sources import csv_export
+from tillbook.sources import csv_export, csv_headers
+from tillbook.sources.folder import Folder
 from tillbook.sources.sales_csv import CsvLayout, read_named_files, read_sales_files, register_sales_files
 from tillbook.sources.tables import read_table
 
@@ -71,6 +75,33 @@ def test_a_reload_replaces_the_yearly_views(spark, tmp_path):
         assert spark.table("sales_19").count() == count
 
 
+def test_a_reload_empties_the_view_of_a_year_that_has_no_files_any_more(spark, tmp_path):
+    for year in (19, 20):
+        write_csv(tmp_path / str(year) / f"sales_article_{year}.csv", [sale(f"20{year}-03-01")])
+        register_sales_files(spark, str(tmp_path / str(year)))
+    assert [spark.table(f"sales_{year}").count() for year in (19, 20)] == [0, 1]
+
+
+def test_a_carriage_return_stays_within_its_line(spark, folder):
+    texts = ["store_code,x\ry,qty", '"c\rd",,2', "e\rf,,3"]
+    lines = [{"file_name": "sales_article_20.csv", "line_no": n, "line_text": text} for n, text in enumerate(texts)]
+    csv_export.write_lines_as_files(table(spark, "csv_lines", lines), folder)
+    rows = read_sales_files(spark, folder, [2020], csv_export.LINES_LAYOUT)
+    assert values(rows, "store_code", "qty") == [("c\rd", "2"), ("e\rf", "3")]
+
+
+@pytest.mark.parametrize("reachable", [True, False])
+def test_headers_need_no_scan_where_tasks_can_open_the_files(spark, tmp_path, capsys, monkeypatch, reachable):
+    (tmp_path / "a b%.csv").write_bytes(b"\xef\xbb\xbfqty,ppn\r\n1,2\r\n")
+    (tmp_path / "blank first.csv").write_bytes(b" \n\nppn\n1\n")
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"cogs\n1\n"))
+    (tmp_path / "nothing.csv").write_bytes(b"\n")
+    monkeypatch.setattr(csv_headers, "_arrow_reaches", lambda _: reachable)
+    found = csv_headers.first_lines(spark, Folder(spark, str(tmp_path)), [str(tmp_path)], None)
+    assert values(found, "line") == [("cogs",), ("ppn",), ("qty,ppn",)]
+    assert bool(re.search("value|content", plan_of(found, capsys).partition("ReadSchema")[2])) != reachable
+
+
 def test_written_files_read_back_unchanged(spark, awkward_dir, folder):
     raw = read_table(spark, awkward_dir, "article_sales").where("source_file RLIKE '^sales_article_(19|20).*csv$'")
     csv_export.write_sales_files(raw, folder)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.csv_fields import is_blank
-from tillbook.operators.csv_lines import with_header
+from tillbook.operators.csv_lines import file_headers
+from tillbook.operators.joins import as_lookup
 from tillbook.operators.skew import gather
 from tillbook.schema import FIELDS
 from tillbook.sources.sales_csv import CsvLayout
@@ -12,6 +13,8 @@ from tillbook.sources.sales_csv import CsvLayout
 LINES_PER_PART = 100_000
 # The layout of the files that ``write_sales_files`` makes.
 OWN_LAYOUT = CsvLayout(same_header=True, multi_line=True)
+# That of ``write_lines_as_files``, where a carriage return is part of its line.
+LINES_LAYOUT = CsvLayout(line_end="\n")
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -27,14 +30,20 @@ def write_lines_as_files(lines: DataFrame, path: str, lines_per_part: int = LINE
 
     A long file is cut into parts that different tasks write, and each part gets the file's header.
     """
-    parted = with_header(lines).withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    headers = parted.selectExpr("file_name", "part", "header_line_no AS line_no", "header AS line_text")
+    parted = lines.select("file_name", F.floor(F.col("line_no") / lines_per_part).alias("part"), "line_no", "line_text")
+    filled = F.trim("line_text") != ""
+    parts = parted.groupBy("file_name", "part").agg(F.min("line_no").alias("first_line_no"))
+    headers = (
+        parts.join(as_lookup(file_headers(lines).drop("names")), "file_name")
+        .withColumnsRenamed({"header_line_no": "line_no", "header": "line_text"})
+        .where((F.col("first_line_no") > F.col("line_no")) | ~filled)
+    )
     # Readers skip a line of nothing but white space. In quotes it stays the one field that it is.
     text = F.col("line_text")
     visible = F.when(is_blank(text), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
     (
-        headers.distinct()
-        .union(parted.where("is_data").select(*headers.columns))
+        parted.where(filled)
+        .union(headers.select(*parted.columns))
         .withColumn("line_text", visible)
         .withColumnRenamed("file_name", "source_file")
         .repartition("source_file", "part")

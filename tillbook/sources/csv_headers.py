@@ -4,9 +4,14 @@ Spark binds the columns of all files in a scan by position. Both classes here re
 ``path``, ``landed_at`` and the sales fields, whatever the order of the columns.
 """
 
+import io
+import re
+from collections.abc import Iterator
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -14,15 +19,49 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillbook.functions.csv_fields import is_blank, position_of, split_fields
 from tillbook.operators.joins import hint_by_size
 from tillbook.schema import FIELDS, ddl
+from tillbook.sources.folder import Folder
 from tillbook.workspace import materialize
 
+# Hadoop's names for the S3 scheme, and Arrow's.
+_S3_SCHEMES = r"^s3[an]:", "s3:"
+_FIRST_LINES = "path string, line string"
+
+
+def line_reader(spark: SparkSession, line_end: str | None) -> DataFrameReader:
+    """A reader for sales files and the parts in them."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    return reader.option("lineSep", line_end) if line_end else reader
+
+
+def first_lines(spark: SparkSession, folder: Folder, files: list[str], line_end: str | None) -> DataFrame:
+    """Each file's ``path`` and its first ``line`` that is not blank.
+
+    Tasks open the files with Arrow and read no further than that line. Only on a store that Arrow cannot reach
+    does Spark have to scan the first split of every file.
+    """
+    if not _arrow_reaches(folder):
+        return _first_of_each_file(_opening_lines(spark, files, line_end))
+
+    def first_line(uri: str) -> str | None:
+        store, path = fs.FileSystem.from_uri(re.sub(*_S3_SCHEMES, uri))
+        with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", "replace", line_end) as lines:
+            return next((line.removesuffix(line_end or "\n") for line in lines if max(line) > " "), None)
+
+    def read_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("line", pa.array(map(first_line, batch["path"].to_pylist()), pa.string()))
+
+    listed = spark.read.load(files, "binaryFile", recursiveFileLookup=True).selectExpr("_metadata.file_path AS path")
+    return listed.coalesce(spark.sparkContext.defaultParallelism).mapInArrow(read_first_lines, _FIRST_LINES).dropna()
+
 
 class CommonHeader:
     """Takes the header of one file, and lets Spark check all others against it as it reads them."""
 
-    def __init__(self, spark: SparkSession, first_file: str | None, all_files: list[str]):
+    def __init__(self, spark: SparkSession, first_file: str | None, all_files: list[str], line_end: str | None):
         """``all_files`` are listed only if the first one turns out to be empty."""
-        self._names = (first_file and _any_header(spark, [first_file])) or _any_header(spark, all_files) or FIELDS
+        of_first = first_file and _any_header(spark, [first_file], line_end)
+        self._names = of_first or _any_header(spark, all_files, line_end) or FIELDS
 
     def read(self, reader: DataFrameReader, files: list[str]) -> DataFrame:
         """The rows of those files. A file with another header fails the read."""
@@ -38,8 +77,9 @@ class OwnHeaders:
     several places needs the lookup per file; if all headers agree, there is no join at all.
     """
 
-    def __init__(self, spark: SparkSession, all_files: list[str]):
-        headers = materialize(_header_per_file(_opening_lines(spark, all_files)))
+    def __init__(self, header_lines: DataFrame):
+        """From the ``first_lines`` of all files that will be read."""
+        headers = materialize(header_lines.select("path", split_fields(F.col("line")).alias("names")))
         found = headers.agg(
             F.max_by("names", F.size("names")).alias("widest"),
             *[F.collect_set(position_of(name, "names")).alias(name) for name in FIELDS],
@@ -74,18 +114,28 @@ def _with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"path": F.col("_metadata.file_path"), "landed_at": landed_at})
 
 
-def _opening_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+def _arrow_reaches(folder: Folder) -> bool:
+    if folder.path.startswith("file:"):
+        return True
+    try:
+        store, path = fs.FileSystem.from_uri(re.sub(*_S3_SCHEMES, folder.path))
+        return store.get_file_info(path).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _opening_lines(spark: SparkSession, files: list[str], line_end: str | None) -> DataFrame:
     """The lines in the first split of each file, which is where its header is."""
-    lines = _with_origin(spark.read.text(files, recursiveFileLookup=True))
+    lines = _with_origin(line_reader(spark, line_end).text(files))
     return lines.where((F.col("_metadata.file_block_start") == 0) & ~is_blank(F.col("value")))
 
 
-def _any_header(spark: SparkSession, files: list[str]) -> list[str] | None:
-    line = _opening_lines(spark, files).select(split_fields(F.col("value"))).first()
+def _any_header(spark: SparkSession, files: list[str], line_end: str | None) -> list[str] | None:
+    line = _opening_lines(spark, files, line_end).select(split_fields(F.col("value"))).first()
     return line and line[0]
 
 
-def _header_per_file(opening_lines: DataFrame) -> DataFrame:
+def _first_of_each_file(opening_lines: DataFrame) -> DataFrame:
     # A line that names no sales field is as good as an empty header. Blanking such lines lets a
     # file's data collapse into one group, so that its lines need no sorting to find the first.
     line = F.col("value")
@@ -95,5 +145,5 @@ def _header_per_file(opening_lines: DataFrame) -> DataFrame:
         .groupBy("path", F.when(names_a_field, line).otherwise("").alias("line"))
         .agg(F.min("read_order").alias("read_order"))
         .groupBy("path")
-        .agg(split_fields(F.min_by("line", "read_order")).alias("names"))
+        .agg(F.min_by("line", "read_order").alias("line"))
     )

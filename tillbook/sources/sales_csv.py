@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.file_names import sales_file_glob, unescape_name, year_in_name, year_suffix
 from tillbook.schema import FIELDS, RAW_SALES_SCHEMA
-from tillbook.sources.csv_headers import CommonHeader, OwnHeaders
+from tillbook.sources.csv_headers import CommonHeader, OwnHeaders, first_lines, line_reader
 from tillbook.sources.folder import Folder, escape_glob
 
 _FOLDER_PREFIX = "source_file="
+_ANY_PREFIX = f"{{,{_FOLDER_PREFIX}}}"
+ANY_SALES_FILE = _ANY_PREFIX + sales_file_glob()
 
 
 @dataclass(frozen=True)
@@ -29,13 +31,16 @@ class CsvLayout:
     same_header: bool = False
     # Quoted values may hold line breaks. Spark then cannot split a file, so large ones must come in parts.
     multi_line: bool = False
+    # What ends a line, if not every carriage return and line feed does.
+    line_end: str | None = None
 
 
 def read_sales_files(
     spark: SparkSession, path: str, years: Iterable[int], layout: CsvLayout = CsvLayout()
 ) -> DataFrame:
-    """The rows of those years' files: ``file_year``, ``source_file``, ``landed_at`` and the fields as text.
+    """The rows of those years' files: ``file_year``, ``source_file``, ``landed_at``, the fields as text, and ``part``.
 
+    ``part`` is the path within a sales file that is a folder, and otherwise empty.
     A field is null if it is empty, its line ends early or its file has no such column.
     Other columns are dropped, and a year without files simply has no rows.
     """
@@ -46,36 +51,40 @@ def read_sales_files(
 def read_named_files(
     spark: SparkSession, path: str, names: Iterable[str], layout: CsvLayout = CsvLayout()
 ) -> DataFrame:
-    """``read_sales_files`` for just those sales files of the folder. A missing one fails the read."""
+    """``read_sales_files`` for just those sales files, or parts of them. A missing one fails the read."""
     globs: dict[str, list[str]] = {}
     for name in names:
-        globs.setdefault(year_in_name(name), []).append(escape_glob(name))
+        globs.setdefault(_year_of(name), []).append(escape_glob(name))
     return _stack(spark, _read_by_year(spark, Folder(spark, path), globs, layout))
 
 
 def register_sales_files(spark: SparkSession, path: str, layout: CsvLayout = CsvLayout()) -> DataFrame:
-    """Read the files of all years, and offer each year as the view ``sales_<yy>``, replacing earlier loads."""
+    """Read the files of all years, and offer each year as the view ``sales_<yy>``, replacing earlier loads.
+
+    The view of a year that no longer has files is left without rows.
+    """
     folder = Folder(spark, path)
-    suffixes = (year_in_name(name.removeprefix(_FOLDER_PREFIX)) for name in folder.names(_glob(sales_file_glob())))
-    by_year = _read_by_year(spark, folder, _whole_years(folder, suffixes), layout)
-    for suffix, rows in by_year.items():
+    by_year = _read_by_year(spark, folder, _whole_years(folder, map(_year_of, folder.names(ANY_SALES_FILE))), layout)
+    views = spark.sql("SHOW VIEWS").where("isTemporary AND viewName RLIKE '^sales_[0-9]{2}$'").collect()
+    emptied = {view.viewName.removeprefix("sales_"): _stack(spark, {}) for view in views}
+    for suffix, rows in (emptied | by_year).items():
         rows.createOrReplaceTempView(f"sales_{suffix}")
     return _stack(spark, by_year)
 
 
-def _glob(file_glob: str) -> str:
-    return f"{{,{_FOLDER_PREFIX}}}{file_glob}"
+def _year_of(name: str) -> str:
+    return year_in_name(name.partition("/")[0].removeprefix(_FOLDER_PREFIX))
 
 
 def _whole_years(folder: Folder, suffixes: Iterable[str]) -> dict[str, list[str]]:
     """The pattern of each of those years that has files."""
-    globs = {suffix: _glob(sales_file_glob(suffix)) for suffix in sorted(suffixes)}
+    globs = {suffix: _ANY_PREFIX + sales_file_glob(suffix) for suffix in sorted(suffixes)}
     return {suffix: [glob] for suffix, glob in globs.items() if folder.first_match(glob)}
 
 
 def _stack(spark: SparkSession, by_year: dict[str, DataFrame]) -> DataFrame:
     if not by_year:
-        return spark.createDataFrame([], f"file_year string, {RAW_SALES_SCHEMA}")
+        return spark.createDataFrame([], f"file_year string, {RAW_SALES_SCHEMA}, part string")
     return reduce(DataFrame.union, by_year.values())
 
 
@@ -88,20 +97,22 @@ def _read_by_year(
     patterns = {suffix: list(map(folder.pattern, of_year)) for suffix, of_year in globs.items()}
     all_files = list(chain(*patterns.values()))
     if layout.same_header:
-        header = CommonHeader(spark, folder.first_match(next(chain(*globs.values()))), all_files)
+        header = CommonHeader(spark, folder.first_match(next(chain(*globs.values()))), all_files, layout.line_end)
     else:
-        header = OwnHeaders(spark, all_files)
-    reader = spark.read.options(header=True, recursiveFileLookup=True, multiLine=layout.multi_line)
-    source_file = _sales_file_name(F.col("path"), folder).alias("source_file")
+        header = OwnHeaders(first_lines(spark, folder, all_files, layout.line_end))
+    reader = line_reader(spark, layout.line_end).options(header=True, multiLine=layout.multi_line)
+    source_file, part = _file_and_part(F.col("path"), folder)
+    columns = [source_file.alias("source_file"), "landed_at", *FIELDS, part.alias("part")]
     return {
-        suffix: header.read(reader, files).select(F.lit(suffix).alias("file_year"), source_file, "landed_at", *FIELDS)
+        suffix: header.read(reader, files).select(F.lit(suffix).alias("file_year"), *columns)
         for suffix, files in patterns.items()
     }
 
 
-def _sales_file_name(path: Column, folder: Folder) -> Column:
-    """The name just below ``folder`` in a file's URI."""
-    below_folder = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{folder.depth}}}/([^/]++)"
+def _file_and_part(path: Column, folder: Folder) -> tuple[Column, Column]:
+    """The name just below ``folder`` in a file's URI, and what follows it."""
+    below_folder = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{folder.depth}}}/([^/]++)/?+(.*)"
     name = unescape_name(F.regexp_extract(path, below_folder, 1))
     written_by_spark = unescape_name(F.substr(name, F.lit(len(_FOLDER_PREFIX) + 1)))
-    return F.when(name.startswith(_FOLDER_PREFIX), written_by_spark).otherwise(name)
+    source_file = F.when(name.startswith(_FOLDER_PREFIX), written_by_spark).otherwise(name)
+    return source_file, F.regexp_extract(path, below_folder, 2)
