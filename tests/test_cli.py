@@ -1,14 +1,17 @@
 """The commands, from sales files to what they store and print."""
 
+import os
 from datetime import date
 
 import pytest
 
+from tests.comparing import assert_same_rows
 from tests.rows import raw_sales, sale, table, values, write_csv
 from tillbook.cli import main
 from tillbook.plans.corrections import CorrectedSales
 from tillbook.schema import KEYS
 from tillbook.sources.stores import daily_totals_store, month_store, snapshot_store, typed_sales_store
+from tillbook.streaming.store_totals import StoreTotals
 from tillbook.streaming.to_date import LatestComparison
 
 
@@ -76,10 +79,12 @@ def test_month_ends_are_rebuilt_across_new_year_from_their_last_days_alone(spark
 def test_late_rows_are_added_once_to_an_imported_archive(spark, run, folder, tmp_path):
     archived = {"file_name": "sales-ytd-2020-02-01.RDS", **dict.fromkeys(KEYS, "1"), "qty20": 1.5}
     table(spark, "snapshot_archive", [archived]).write.parquet(str(tmp_path / "archive"))
-    raw_sales(spark, [sale("2020-01-05", 2)]).write.parquet(str(tmp_path / "late"))
+    write_csv(tmp_path / "late" / "sales_article_20.csv", [sale("2020-01-05", 2)])
     run(f"import --archive {tmp_path}/archive --year 2020 STORE")
+    with pytest.raises(ValueError, match="no landing cut-off"):
+        run(f"add-late --input {tmp_path}/late STORE")
     for _ in range(2):
-        run(f"add-late --rows {tmp_path}/late --batch 1 STORE")
+        run(f"add-late --input {tmp_path}/late --assume-landed-by 2020-02-02 STORE")
     assert values(snapshot_store(spark, folder).read(), "kind", "qty_cur") == [("ytd", 3.5)]
 
 
@@ -93,3 +98,39 @@ def test_resent_days_are_merged(spark, run, folder, tmp_path):
 def test_a_ready_made_query_can_be_written_out(spark, run, small_dir, tmp_path):
     run(f"query mtd_compare --data {small_dir} --to NEW")
     assert "netsales20" in spark.read.parquet(str(tmp_path / "new")).columns
+
+
+def test_late_files_after_a_nightly_refresh_give_what_a_full_recompute_gives(spark, run, folder, tmp_path):
+    run("daily FILES STORE --start-date 2020-01-30 --run-date 2020-02-07 --close")
+    write_csv(tmp_path / "in" / "sales_article_2002.csv", [sale("2020-01-29", 16), sale("2019-01-29", 100)])
+    run("daily FILES STORE --run-date 2020-02-08 --close")
+    write_csv(tmp_path / "in" / "sales_article_1902.csv", [sale("2019-02-01", 32)])
+    run("add-late FILES STORE")
+    run("daily FILES --store NEW --start-date 2020-01-30 --run-date 2020-02-08 --close")
+    for store in (snapshot_store, month_store):
+        assert_same_rows(store(spark, folder).read(), store(spark, str(tmp_path / "new")).read())
+
+
+def test_sales_files_that_are_folders_count_once_in_every_job(spark, run, folder, tmp_path):
+    names = ["sales_article_20a.csv/part-0.csv", "sales_article_20a.csv/part-1.csv", "sales_article_20a.csv/_SUCCESS"]
+    for name in [*names, "source_file=sales_article_20b.csv/part=0/part-0.txt"]:
+        write_csv(tmp_path / "in" / name, [sale("2020-02-02", 16)])
+        os.utime(tmp_path / "in" / name, (2e9 - 3e8,) * 2)
+    run("stream daily-totals FILES STORE --max-files 1")
+    run("incremental FILES STORE --run-date 2020-02-03")
+    run("daily FILES --store NEW --run-date 2020-02-03")
+    assert_same_rows(snapshot_store(spark, folder).read(), snapshot_store(spark, str(tmp_path / "new")).read())
+
+    for job in ("ingest", "to-date", "store-totals"):
+        run(f"stream {job} FILES STORE")
+    assert values(typed_sales_store(spark, folder).read().groupBy().sum("qty"), "*") == [(63,)]
+    assert values(LatestComparison(spark, folder).read(), "qty_cur") == [(56,), (60,)]
+    assert StoreTotals(spark, folder).late.read().count() == 7
+
+
+def test_the_nightly_run_keeps_a_plain_parquet_tree_current(spark, run, folder, tmp_path):
+    for day in (2, 3):
+        run(f"daily FILES STORE --run-date 2020-02-0{day} --close --publish NEW")
+    stored = snapshot_store(spark, folder).read()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/new/snapshots").select(*stored.columns), stored)
+    assert values(spark.read.parquet(f"{tmp_path}/new/months/month=2020-02"), "qty_cur") == [(8,)]

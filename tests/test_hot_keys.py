@@ -1,4 +1,4 @@
-"""A file, a month or a store day with a third of all rows is shared among several tasks."""
+"""A file, a day or a store day with a third of all rows is shared among several tasks."""
 
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -14,7 +14,7 @@ from tests.conditions import setting
 from tests.rows import plan_of, sale
 from tillbook.audits.files import audit_headers
 from tillbook.functions.periods import Period
-from tillbook.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup, join_on
+from tillbook.operators.joins import BROADCAST_LIMIT_SETTING, aggregate_for_join, as_lookup, join_on
 from tillbook.operators.resends import STORE_DAY
 from tillbook.operators.skew import gather
 from tillbook.operators.typed import typed_sales
@@ -72,6 +72,19 @@ def test_identical_copies_are_dealt_out_and_other_values_stay_together(spark):
     assert_same_rows(placed.select(["key"]), rows)
 
 
+def test_a_tenth_of_the_rows_is_hot_when_there_are_many_tasks(spark):
+    rows = spark.range(ROWS, numPartitions=40).selectExpr("if(id % 10 = 0, -1, id % 500) AS key")
+    placed = gather(rows, ["key"], min_hot_rows=1).withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(placed.group_by(["key", "task"]).aggregate([([], "count_all")])["count_all"].to_pylist()) <= ROWS / 40
+
+
+def test_a_hot_key_is_split_when_the_other_side_is_aggregated(spark, raw, capsys):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        joined = raw.join(aggregate_for_join(raw, ["store_code"], F.count("*")), "store_code")
+        assert joined.toArrow().num_rows == ROWS
+    assert "SortMergeJoin(skew=true)" in plan_of(joined, capsys)
+
+
 def test_a_hot_sales_file_is_written_in_parts(spark, raw, folder):
     write_sales_files(raw, folder)
     assert len(list(Path(folder, f"source_file={HOT_FILE}").glob("*.csv"))) >= 4
@@ -87,10 +100,10 @@ def test_a_long_file_of_lines_is_written_in_parts_that_each_have_the_header(spar
     assert sorted(int(row.qty) for row in rows.collect()) == list(range(1, 1000))
 
 
-def test_a_hot_month_is_stored_in_parts(spark, raw, folder):
+def test_a_hot_day_is_stored_in_parts(spark, raw, folder):
     stored = CorrectedSales(spark, folder)
     stored.load(raw)
-    assert sum("sale_month=2020-01" in file for file in stored.read().inputFiles()) >= 4
+    assert sum("sale_day=2020-01-01" in file for file in stored.read().inputFiles()) >= 4
     assert stored.read().select(*FIELDS).distinct().count() == ROWS
 
 

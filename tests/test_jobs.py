@@ -12,7 +12,8 @@ from tests.rows import raw_sales, sale, sales, table, values, write_csv
 from tillbook.functions.periods import LEAP_RULES, Period
 from tillbook.operators.presentation import as_doubles
 from tillbook.operators.sweep import sweep
-from tillbook.plans import daily, daily_totals, exports, loading, monthly
+from tillbook.operators.typed import loadable_rows
+from tillbook.plans import daily, daily_totals, exports, loading, monthly, queries
 from tillbook.plans.corrections import CorrectedSales
 from tillbook.plans.retention import thin_snapshots
 from tillbook.schema import FIELDS
@@ -71,22 +72,6 @@ def test_rolling_forward_equals_recomputing(spark, awkward_dir, folder, opening_
     assert_same_rows(store.read(), as_doubles(sweep(rows, days, leap_rule=leap_rule)))
 
 
-def test_late_sales_reach_only_stored_snapshots_and_only_once(spark, folder):
-    store = snapshot_store(spark, folder)
-    for day in (march(1), march(3)):
-        daily.store_snapshots(sales(spark, [sale("2020-03-01", "0.1")]), store, Period(day, day))
-    untouched = store.read([("mtd", march(1))]).inputFiles()
-    for _ in range(2):
-        daily.add_late_sales(sales(spark, [sale("2020-02-01", "0.2"), sale("2019-03-02", 4)]), store, batch=0)
-    assert values(store.read(), *TOTALS) == [
-        ("mtd", march(1), 0.1, None),
-        ("mtd", march(3), 0.1, 4),
-        ("ytd", march(1), 0.3, None),
-        ("ytd", march(3), 0.3, 4),
-    ]
-    assert store.read([("mtd", march(1))]).inputFiles() == untouched
-
-
 def test_the_open_month_is_closed_again_and_a_month_without_snapshots_is_passed_over(spark, folder):
     store = snapshot_store(spark, folder)
     rows = sales(spark, [sale("2020-01-05", 1), sale("2020-03-01", 2, store_code=None), sale("2020-03-04", 4)])
@@ -180,7 +165,7 @@ def test_a_load_that_stops_after_its_ledger_entry_has_loaded_nothing(spark, fold
         daily_totals.load_new_files(raw_sales(spark, [first, second]), folder)
     assert values(daily_totals.loaded_files(spark, folder), "source_file") == [("a",)]
     assert [daily_totals.load_new_files(raw_sales(spark, [first, second]), folder) for _ in range(2)] == [True, False]
-    assert values(daily_totals_store(spark, folder).read(), "row_count", "qty") == [(2, 3)]
+    assert values(daily_totals.current_totals(spark, folder), "row_count", "qty") == [(2, 3)]
 
 
 def test_merging_resends_keeps_the_text_of_every_field(spark, awkward_dir, folder):
@@ -188,3 +173,46 @@ def test_merging_resends_keeps_the_text_of_every_field(spark, awkward_dir, folde
     stored.load(raw)
     stored.merge(raw.limit(0))
     assert_same_rows(stored.read().select(*FIELDS), raw.select(*FIELDS))
+
+
+def test_one_resent_day_leaves_the_files_of_all_other_days_alone(spark, folder):
+    stored = CorrectedSales(spark, folder)
+    stored.load(raw_sales(spark, [sale(march(day)) for day in (1, 2, 3)]))
+    before = set(stored.read().inputFiles())
+    stored.merge(raw_sales(spark, [sale(march(2), 7)]))
+    assert [Path(file).parent.name for file in before - set(stored.read().inputFiles())] == ["sale_day=2020-03-02"]
+
+
+def test_one_late_row_rewrites_no_totals(spark, folder):
+    daily_totals.load_new_files(raw_sales(spark, [sale(march(day)) for day in (1, 2, 3)]), folder)
+    before = set(daily_totals_store(spark, folder).read().inputFiles())
+    daily_totals.load_new_files(raw_sales(spark, [sale(march(2), 7, source_file="late")]), folder)
+    stored = daily_totals_store(spark, folder).read()
+    assert before < set(stored.inputFiles()) and stored.count() == 4
+    assert values(daily_totals.current_totals(spark, folder), "qty") == [(1,), (1,), (8,)]
+
+
+def test_rolling_forward_stores_only_the_two_opening_snapshots_of_the_archive(spark, small_dir, folder, monkeypatch):
+    monkeypatch.setattr(queries, "new_folder", lambda *_: folder)
+    queries.snapshot_roll_forward(spark, small_dir)
+    assert min(as_of for _, as_of in snapshot_store(spark, folder).partitions()) == date(2020, 6, 17)
+
+
+def test_compaction_changes_no_row_survives_a_stop_and_has_nothing_to_do_twice(spark, awkward_dir, folder, monkeypatch):
+    raw, table = read_table(spark, awkward_dir, "article_sales"), typed_sales_store(spark, folder)
+    for load, day in enumerate(("2020-03", "2020-0[34]", "2020-0[345]")):
+        table.append(loadable_rows(raw.where(f"tanggal RLIKE '^{day}'")), load, shuffle=False)
+    rows, may = table.read().toArrow(), table.read([(2020, date(2020, 5, 1))]).inputFiles()
+    stop_at_publication(monkeypatch, 1)
+    with pytest.raises(Stopped):
+        loading.compact_sales(spark, folder)
+
+    report = values(loading.compact_sales(spark, folder), "month", "files_before", "files_after")
+    assert report == [("2020-03", 3, 1), ("2020-04", 2, 1), ("2020-05", 1, 1)]
+    files = set(typed_sales_store(spark, folder).read().inputFiles())
+    loading.compact_sales(spark, folder)
+    table = typed_sales_store(spark, folder)
+    assert set(may) < files == set(table.read().inputFiles())
+    assert_same_rows(table.read(), rows)
+    table.append(loadable_rows(raw_sales(spark, [sale(march(1))])), 3)
+    assert table.read().count() == rows.num_rows + 1

@@ -1,11 +1,14 @@
 """Stored tables change in one step, once per batch, and delete only what the same run wrote."""
 
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
 
+from tests.conditions import Stopped, stop_at_publication
 from tests.rows import values
+from tillbook.sources.folder import escape_glob
 from tillbook.sources.published import PublishedTable
 
 SCHEMA = "part string, n int"
@@ -89,3 +92,40 @@ def test_a_long_run_leaves_no_trail_and_an_outdated_writer_still_fails(reopen, r
     with pytest.raises(FileExistsError):
         outdated.append(rows(("a", 9)))
     assert content(reopen()) == [("a", 2)]
+
+
+def test_a_note_lasts_as_long_as_the_rows_that_it_came_with(reopen, rows):
+    reopen().replace(rows(("a", 1), ("b", 2)), [("c",)], notes={(part,): f"of {part}" for part in "abc"})
+    reopen().replace(rows(("a", 3)), [("c",)])
+    assert [reopen().note((part,)) for part in "abc"] == [None, "of b", None]
+
+
+def test_retired_folders_are_those_once_published_by_any_run_but_not_a_write_under_way(reopen, rows, monkeypatch):
+    reopen().replace(rows(("a", 1), ("b", 2), ("c", 3)))
+    reopen().replace(rows(("a", 4)))
+    reopen().drop([("b",)])
+    stop_at_publication(monkeypatch, 1)
+    with pytest.raises(Stopped):
+        reopen().replace(rows(("c", 5)))
+    assert [Path(folder).name for folder in reopen().retired_folders()] == ["part=a", "part=b"]
+    assert len(reopen().unused_folders()) == 3
+
+
+def test_compaction_leaves_a_large_piece_alone(spark, reopen, rows):
+    table = reopen()
+    table.append(spark.range(50_000).selectExpr("'a' AS part", "hash(id) AS n"))
+    large = set(table.read().inputFiles())
+    for n in range(3):
+        table.append(rows(("a", n)))
+    table.compact(max_pieces=3)
+    assert len(set(table.read().inputFiles()) - large) == 1 and large < set(table.read().inputFiles())
+    assert table.read().count() == 50_003
+
+
+def test_small_files_are_merged_to_about_the_target_size(spark, reopen):
+    table = reopen()
+    table.append(spark.range(100_000, numPartitions=20).selectExpr("'a' AS part", "hash(id) AS n"), shuffle=False)
+    table.merge_small_files(target_bytes=110_000)
+    sizes = table.spark.read.format("binaryFile").load(list(map(escape_glob, map(unquote, table.read().inputFiles()))))
+    assert [80_000 < size < 110_000 for (size,) in values(sizes, "length")] == [True] * 4
+    assert table.read().count() == 100_000

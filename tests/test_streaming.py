@@ -4,10 +4,13 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.awkward import SCHEMAS
 from tests.comparing import assert_same_rows, run_sql
 from tests.conditions import stop_at_publication
 from tests.rows import raw_sales, sale, sales, values, write_csv
@@ -16,7 +19,7 @@ from tillbook.operators.presentation import as_doubles, with_year_suffix
 from tillbook.operators.sweep import sweep
 from tillbook.plans.loading import loaded_per_file
 from tillbook.schema import FIELDS
-from tillbook.sources.stores import month_store
+from tillbook.sources.stores import month_store, typed_sales_store
 from tillbook.sources.tables import read_table
 from tillbook.statements import statement
 from tillbook.streaming import close, ingest, queries, resends, store_totals, to_date
@@ -128,3 +131,21 @@ def test_a_feed_reads_each_csv_file_by_its_own_header(spark, tmp_path, folder):
     ingest.ingest_sales(spark, SalesFileFeed(str(landing)), folder).awaitTermination()
     expected = [*((name, 7, 1) for name in layouts), ("sales_article_20[b].csv", 7, None)]
     assert values(loaded_per_file(spark, folder), "source_file", "qty", "profit") == expected
+
+
+def test_the_listing_stays_small_over_a_hundred_batches(spark, tmp_path, folder):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for n in range(100):
+        rows = pa.Table.from_pylist([sale("2020-03-01", n)], SCHEMAS["article_sales"])
+        pq.write_table(rows, landing / f"{n}.parquet")
+    ingest.ingest_sales(spark, Feed(str(landing), max_files_per_batch=1), folder).awaitTermination()
+    stored = typed_sales_store(spark, folder)
+    assert values(stored.read(), "qty") == [(n,) for n in range(100)]
+    assert max(stored.file_counts().values()) <= 32
+    assert len(list(Path(folder).glob("sales/published/*.json"))) <= 3
+
+
+def test_a_feed_may_start_before_any_sales_file_has_landed(spark, tmp_path, folder):
+    ingest.ingest_sales(spark, SalesFileFeed(str(tmp_path)), folder).awaitTermination()
+    assert loaded_per_file(spark, folder).collect() == []

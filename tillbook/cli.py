@@ -3,14 +3,13 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.catalog import ready_made_queries
 from tillbook.functions.periods import LEAP_RULES, ONE_DAY, Period, until_yesterday
-from tillbook.operators.typed import typed_sales
-from tillbook.plans import daily, daily_totals, exports, loading, monthly, retention
+from tillbook.plans import daily, daily_totals, exports, loading, mirror, monthly, restating, retention
 from tillbook.plans.corrections import CorrectedSales
 from tillbook.schema import RAW_SALES_SCHEMA
 from tillbook.session import session_builder
@@ -18,7 +17,7 @@ from tillbook.sources.archive import archived_snapshots
 from tillbook.sources.sales_csv import CsvLayout, register_sales_files
 from tillbook.sources.stores import snapshot_store
 from tillbook.streaming import ingest, store_totals, to_date
-from tillbook.streaming.feed import SalesFileFeed
+from tillbook.streaming.feed import FILES_PER_BATCH, SalesFileFeed
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +33,8 @@ def run_daily(spark: SparkSession, args: Namespace) -> None:
     """Store both snapshots of every day from the start date (by default five days back) to yesterday."""
     start_date = args.start_date or daily.trailing_days(args.run_date).first
     job = monthly.run_daily_and_close if args.close else daily.run_daily
-    job(spark, args.input, args.store, start_date, args.run_date, args.leap_rule, _layout(args))
+    job(spark, args.input, args.store, start_date, args.run_date, args.leap_rule, _layout(args), _now(spark))
+    _publish_if_asked(spark, args)
 
 
 def run_incremental(spark: SparkSession, args: Namespace) -> None:
@@ -44,6 +44,7 @@ def run_incremental(spark: SparkSession, args: Namespace) -> None:
     daily_totals.snapshots_from_totals(spark, args.store, days, args.leap_rule)
     if args.close:
         monthly.run_month_close(spark, args.store, days.first, args.run_date)
+    _publish_if_asked(spark, args)
 
 
 def run_close(spark: SparkSession, args: Namespace) -> None:
@@ -55,7 +56,7 @@ def run_resume(spark: SparkSession, args: Namespace) -> None:
     """Store only those snapshots from the start date (by default January 1) to yesterday that are missing."""
     days = _backfill_days(args)
     sales = daily.read_sales_for(spark, args.input, days, _layout(args))
-    stored = daily.resume_backfill(sales, snapshot_store(spark, args.store), days, args.leap_rule)
+    stored = daily.resume_backfill(sales, snapshot_store(spark, args.store), days, args.leap_rule, _now(spark))
     log.info("stored %d missing snapshots", len(stored))
 
 
@@ -63,7 +64,7 @@ def run_month_ends(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the closed months from the start date (by default January 1), storing only their last days."""
     days = _backfill_days(args)
     sales = daily.read_sales_for(spark, args.input, days, _layout(args))
-    monthly.backfill_month_ends(sales, args.store, days, args.leap_rule)
+    monthly.backfill_month_ends(sales, args.store, days, args.leap_rule, _now(spark))
 
 
 def run_roll_forward(spark: SparkSession, args: Namespace) -> None:
@@ -75,9 +76,22 @@ def run_roll_forward(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_add_late(spark: SparkSession, args: Namespace) -> None:
-    """Add sales rows that the stored snapshots have not seen to every snapshot that they change."""
-    late = typed_sales(_raw_sales(spark, args.rows))
-    daily.add_late_sales(late, snapshot_store(spark, args.store), args.batch, args.leap_rule)
+    """Add the sales files that landed after each snapshot was computed to it, and close changed months again."""
+    if snapshots := snapshot_store(spark, args.store).partitions():
+        sales = daily.read_sales_for(spark, args.input, daily.period_of(snapshots), _layout(args))
+        changed = restating.add_late_sales(sales, args.store, args.leap_rule, args.assume_landed_by)
+        log.info("changed %d snapshots", len(changed))
+
+
+def run_restate(spark: SparkSession, args: Namespace) -> None:
+    """Carry resent store days through the daily totals to the snapshots and closed months that they reach."""
+    reached = restating.restate_resent_days(_raw_sales(spark, args.rows), args.store, args.leap_rule)
+    log.info("restated %d snapshots", len(reached))
+
+
+def run_publish(spark: SparkSession, args: Namespace) -> None:
+    """Keep every snapshot and closed month as plain Parquet at a fixed place, copying only those that changed."""
+    log.info("published %d tables", len(mirror.publish_store(spark, args.store, args.publish)))
 
 
 def run_import(spark: SparkSession, args: Namespace) -> None:
@@ -90,7 +104,7 @@ def run_thin(spark: SparkSession, args: Namespace) -> None:
     """Drop all snapshots but the recent ones and each month's last, and print the folders no longer in use."""
     store = snapshot_store(spark, args.store)
     retention.drop_expired(store, args.run_date, args.keep_days)
-    print(*store.unused_folders(), sep="\n")
+    print(*store.retired_folders(), sep="\n")
 
 
 def run_export(spark: SparkSession, args: Namespace) -> None:
@@ -109,6 +123,11 @@ def run_load(spark: SparkSession, args: Namespace) -> None:
     loading.load_typed_sales(register_sales_files(spark, args.input, _layout(args)), args.store)
 
 
+def run_compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the typed sales table, and show each month's totals and files."""
+    loading.compact_sales(spark, args.store, args.target_mib << 20).orderBy("month").show(1000)
+
+
 def run_merge(spark: SparkSession, args: Namespace) -> None:
     """Let resent store days replace those in the stored sales rows."""
     sales = CorrectedSales(spark, args.store)
@@ -137,34 +156,39 @@ _FILES = (
     _option("--input", "folder of the sales_article_<yy>*.csv files", required=True),
     _option("--same-header", "all files have one header; saves a pass", action="store_true"),
     _option("--multi-line", "quoted values may hold line breaks", action="store_true"),
+    _option("--lf-only", "only a line feed ends a line", action="store_const", const="\n", dest="line_end"),
 )
 _ROWS = _option("--rows", "Parquet table of sales rows as delivered", required=True)
 _START = _option("--start-date", "yyyy-MM-dd", type=date.fromisoformat)
 _RUN = _option("--run-date", "by default today", type=date.fromisoformat, default=date.today())
 _LEAP = _option("--leap-rule", "what February 29 is compared with", choices=LEAP_RULES, default="empty")
 _CLOSE = _option("--close", "then close the months that the run touched", action="store_true")
+_PUBLISH = _option("--publish", "then bring this folder of fixed places up to date")
 _YEAR = _option("--year", "the later of the two compared years", type=int, required=True)
 _TO = _option("--to", "new folder to write Parquet into, instead of showing the first rows")
 
 _COMMANDS = {
-    "daily": (run_daily, *_FILES, _STORE, _START, _RUN, _LEAP, _CLOSE),
-    "incremental": (run_incremental, *_FILES, _STORE, _START, _RUN, _LEAP, _CLOSE),
+    "daily": (run_daily, *_FILES, _STORE, _START, _RUN, _LEAP, _CLOSE, _PUBLISH),
+    "incremental": (run_incremental, *_FILES, _STORE, _START, _RUN, _LEAP, _CLOSE, _PUBLISH),
+    "publish": (run_publish, _STORE, _option("--to", "folder of the fixed places", required=True, dest="publish")),
     "close": (run_close, _STORE, _START, _RUN),
     "resume": (run_resume, *_FILES, _STORE, _START, _RUN, _LEAP),
     "month-ends": (run_month_ends, *_FILES, _STORE, _START, _RUN, _LEAP),
     "roll-forward": (run_roll_forward, *_FILES, _STORE, _RUN, _LEAP),
     "add-late": (
         run_add_late,
-        _ROWS,
+        *_FILES,
         _STORE,
         _LEAP,
-        _option("--batch", "a rising number; one that is not above the last is skipped", type=int, required=True),
+        _option("--assume-landed-by", "the cut-off of imported snapshots", type=datetime.fromisoformat),
     ),
+    "restate": (run_restate, _ROWS, _STORE, _LEAP),
     "import": (run_import, _option("--archive", "Parquet table of snapshot rows", required=True), _YEAR, _STORE),
     "thin": (run_thin, _STORE, _RUN, _option("--keep-days", "by default 5", type=int, default=5)),
     "export": (run_export, _STORE, _YEAR, _option("--to", "new folder to write into", required=True)),
     "month": (run_month, _option("month", "yyyy-MM", type=lambda text: date.fromisoformat(f"{text}-01")), _STORE, _TO),
     "load": (run_load, *_FILES, _STORE),
+    "compact": (run_compact, _STORE, _option("--target-mib", "by default 128", type=int, default=128)),
     "merge": (run_merge, _ROWS, _STORE, _option("--start-from", "first replace the stored rows with this table")),
     "stream": (
         run_stream,
@@ -172,7 +196,7 @@ _COMMANDS = {
         *_FILES,
         _STORE,
         _option("--interval", 'how often to look for files, such as "5 minutes"'),
-        _option("--max-files", "the most files in one batch", type=int),
+        _option("--max-files", "the most files in one batch", type=int, default=FILES_PER_BATCH),
     ),
     "query": (
         run_query,
@@ -203,6 +227,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(session_builder().getOrCreate(), args)
 
 
+def _now(spark: SparkSession) -> datetime:
+    """The time in the session's zone, in which files' landing times are given too."""
+    return spark.sql("SELECT localtimestamp()").first()[0]
+
+
+def _publish_if_asked(spark: SparkSession, args: Namespace) -> None:
+    if args.publish:
+        run_publish(spark, args)
+
+
 def _raw_sales(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SALES_SCHEMA).parquet(path)
 
@@ -212,7 +246,7 @@ def _backfill_days(args: Namespace) -> Period:
 
 
 def _layout(args: Namespace) -> CsvLayout:
-    return CsvLayout(args.same_header, args.multi_line)
+    return CsvLayout(args.same_header, args.multi_line, args.line_end)
 
 
 def _deliver(rows: DataFrame, path: str | None) -> None:

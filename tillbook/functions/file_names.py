@@ -1,6 +1,7 @@
 """What the names of sales files and snapshot files say."""
 
 import re
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,3 +57,8 @@ def snapshot_date(file_name: Column) -> Column:
 def snapshot_name(kind: Column, as_of: Column) -> Column:
     """The name of a snapshot, without extension."""
     return F.concat_ws("-", F.lit("sales"), kind, as_of.cast("string"))
+
+
+def archive_file_name(kind: str, as_of: date) -> str:
+    """The name of one snapshot's file in the archive."""
+    return f"sales-{kind}-{as_of.isoformat()}.RDS"

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -25,6 +25,11 @@ def date_literal(day: date) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
+def time_literal(time: datetime) -> Column:
+    """A constant time of day, without a time zone, as ``landed_at`` is."""
+    return F.expr(f"TIMESTAMP_NTZ '{time.isoformat()}'")
+
+
 @dataclass(frozen=True)
 class Period:
     """The days from ``first`` through ``last``; none if the two are reversed."""

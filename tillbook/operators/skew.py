@@ -2,28 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A value is hot if it has an eighth of all rows, so there are eight at most.
-_MAX_HOT_VALUES = 8
+from tillbook.operators.joins import as_lookup
+
+# A writing task gets at most this share of the rows that a reading task has on average.
+_SHARE_OF_A_TASK = 1 / 3
 
 
 def gather(rows: DataFrame, keys: Sequence[str], min_hot_rows: int = 50_000) -> DataFrame:
-    """Shuffle stored rows by ``keys``, except those of hot values, which stay spread over the tasks that read them.
+    """Shuffle stored rows by ``keys``, giving each value as many tasks as its number of rows calls for.
 
     A rebalance alone splits by compressed bytes, and so overlooks a mass of identical rows. The rows are
     therefore counted first, in a pass that reads only the keys.
     """
-    label = F.xxhash64(*keys)
-    hot = _hot_labels(rows, label, min_hot_rows) if rows.rdd.getNumPartitions() > 1 else []
-    if not hot:
+    tasks, labelled = rows.rdd.getNumPartitions(), rows.withColumn("_label", F.xxhash64(*keys))
+    counts = labelled.groupBy("_label").count()
+    total, largest = counts.agg(F.sum("count"), F.max("count")).first() if tasks > 1 else (None, None)
+    task_rows = max((total or 0) / max(tasks, 1) * _SHARE_OF_A_TASK, min_hot_rows)
+    if (largest or 0) <= task_rows:
         return rows.hint("rebalance", *keys)
-    return rows.where(~label.isin(hot)).hint("rebalance", *keys).union(rows.where(label.isin(hot)))
-
 
-def _hot_labels(rows: DataFrame, label: Column, min_rows: int) -> list[int]:
-    counts = rows.select(label.alias("label")).rollup("label").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_VALUES + 1))
-    threshold = max(largest.pop(None, 0) / _MAX_HOT_VALUES, min_rows)
-    return [value for value, count in largest.items() if count >= threshold]
+    # There are at most three hot values for each reading task.
+    hot = counts.where(F.col("count") > task_rows).select("_label", F.ceil(F.col("count") / task_rows).alias("_tasks"))
+    hot = as_lookup(hot.withColumn("_last_task", F.sum("_tasks").over(Window.orderBy("_label")) - 1))
+    task = (F.col("_last_task") - F.col("_reader") % F.col("_tasks")).cast("int")
+    spread = labelled.withColumn("_reader", F.spark_partition_id()).join(hot, "_label")
+    spread = spread.repartitionById(hot.agg(F.sum("_tasks")).first()[0], task)
+    others = labelled.join(hot, "_label", "left_anti").hint("rebalance", *keys)
+    return others.select(*rows.columns).union(spread.select(*rows.columns))

@@ -7,6 +7,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import month_of
 from tillbook.functions.file_names import file_year
 from tillbook.functions.parsing import any_bad_amount, parse_amount, parse_date
 from tillbook.functions.periods import Period, text_in_any
@@ -32,10 +33,11 @@ def typed_sales(raw: DataFrame, within: Iterable[Period] | None = None) -> DataF
 
 
 def loadable_rows(raw: DataFrame) -> DataFrame:
-    """``typed_sales`` with the year of sale and, in ``bad_measures``, how many values typing lost."""
+    """``typed_sales`` with the year and month of sale and, in ``bad_measures``, how many values typing lost."""
     given = reduce(add, (F.col(name).isNotNull().cast("int") for name in MEASURES))
     typed = typed_sales(raw.withColumn("bad_measures", given))
-    return typed.withColumns({"sale_year": F.year(DAY), "bad_measures": F.col("bad_measures") - given})
+    lost = F.col("bad_measures") - given
+    return typed.withColumns({"sale_year": F.year(DAY), "sale_month": month_of(DAY), "bad_measures": lost})
 
 
 def reject_reason() -> Column:

@@ -15,28 +15,28 @@ _NO_STORE_DAY = "none"
 
 
 class CorrectedSales:
-    """Text rows by month of sale, so that a merge rewrites only the months that were resent."""
+    """Text rows by day of sale, so that a merge rewrites only the days that were resent."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = f"{RAW_SALES_SCHEMA}, resent boolean, sale_month string"
-        self._table = PublishedTable(spark, f"{folder}/raw_sales", schema, ("sale_month",))
+        schema = f"{RAW_SALES_SCHEMA}, resent boolean, sale_day string"
+        self._table = PublishedTable(spark, f"{folder}/raw_sales", schema, ("sale_day",))
         self._quarantine = PublishedTable(spark, f"{folder}/rejected_resends", RAW_SALES_SCHEMA)
 
     def load(self, raw: DataFrame) -> None:
         """Start over from the first deliveries."""
-        self._table.replace_all(gather(_filed(raw, resent=False), ["sale_month"]), shuffle=False)
+        self._table.replace_all(gather(_filed(raw, resent=False), ["sale_day"]), shuffle=False)
 
     def merge(self, resends: DataFrame) -> None:
         """Let each store day's latest resend replace whatever is stored for that day.
 
         Resends that were merged earlier take part in the contest, so offering files again or out of
-        order does no harm. All touched months change in one step, or none does.
+        order does no harm. All touched days change in one step, or none does.
         """
         filed = _filed(resends, resent=True)
-        self._set_aside(filed.where(F.col("sale_month") == _NO_STORE_DAY))
-        offered = filed.where(F.col("sale_month") != _NO_STORE_DAY)
-        months = touched_partitions(self._table, offered)
-        stored = self._table.read(months)
+        self._set_aside(filed.where(F.col("sale_day") == _NO_STORE_DAY))
+        offered = filed.where(F.col("sale_day") != _NO_STORE_DAY)
+        days = touched_partitions(self._table, offered)
+        stored = self._table.read(days)
 
         identity = [*STORE_DAY, *DELIVERY]
         contenders = (
@@ -47,13 +47,13 @@ class CorrectedSales:
         )
         winners = as_lookup(latest_delivery(contenders).where("offered").select(*identity))
         kept = stored.join(winners, list(STORE_DAY), "left_anti")
-        # The kept rows are read month by month already; only the new ones need sorting into months.
-        added = offered.join(winners, identity, "left_semi").hint("rebalance", "sale_month")
-        self._table.replace(kept.unionByName(added), months, shuffle=False)
+        # The kept rows are read day by day already; only the new ones need sorting into days.
+        added = offered.join(winners, identity, "left_semi").hint("rebalance", "sale_day")
+        self._table.replace(kept.unionByName(added), days, shuffle=False)
 
     def read(self) -> DataFrame:
         """The surviving rows, exactly as they were delivered."""
-        return self._table.read().drop("resent", "sale_month")
+        return self._table.read().drop("resent", "sale_day")
 
     def quarantined(self) -> DataFrame:
         """Resent rows that name no store or no real date, and so cannot replace anything."""
@@ -66,5 +66,5 @@ class CorrectedSales:
 
 def _filed(raw: DataFrame, resent: bool) -> DataFrame:
     has_store_day = F.col("store_code").isNotNull() & parse_date(F.col(DAY)).isNotNull()
-    sale_month = F.when(has_store_day, F.substring(DAY, 1, 7)).otherwise(_NO_STORE_DAY)
-    return raw.withColumns({"resent": F.lit(resent), "sale_month": sale_month})
+    sale_day = F.when(has_store_day, F.col(DAY)).otherwise(_NO_STORE_DAY)
+    return raw.withColumns({"resent": F.lit(resent), "sale_day": sale_day})

@@ -1,7 +1,7 @@
 """The nightly job and its variants, all of which fill the snapshot store."""
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from tillbook.functions.periods import (
     days_after,
     in_any,
     on_one_of,
+    time_literal,
     to_date,
     until_yesterday,
 )
@@ -24,7 +25,6 @@ from tillbook.operators.skew import gather
 from tillbook.operators.spans import cut_into_blocks, unroll
 from tillbook.operators.sweep import accumulate_changes, sales_needed, sweep_spans, to_date_changes
 from tillbook.operators.typed import filed_under_own_year, typed_sales
-from tillbook.plans.upsert import upsert
 from tillbook.schema import DAY, KEYS, MEASURES, paired
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.sales_csv import CsvLayout, read_sales_files
@@ -53,14 +53,40 @@ def is_one_of(snapshots: Sequence[Snapshot]) -> Column:
     return named
 
 
-def store_snapshots(sales: DataFrame, store: PublishedTable, days: Period, leap_rule: str = "empty") -> None:
-    """Compute both kinds of snapshot for those days and replace them whole, even with an empty one."""
+def period_of(snapshots: Sequence[Snapshot]) -> Period:
+    """The days from the first of those snapshots to the last."""
+    dates = [as_of for _, as_of in snapshots]
+    return Period(min(dates), max(dates))
+
+
+def landed(sales: DataFrame, by: datetime | None) -> DataFrame:
+    """The rows that had landed by a cut-off; all if there is none."""
+    return sales if by is None else sales.where(F.col("landed_at") <= time_literal(by))
+
+
+def store_snapshots(
+    sales: DataFrame, store: PublishedTable, days: Period, leap_rule: str = "empty", landed_by: datetime | None = None
+) -> None:
+    """Compute both kinds of snapshot for those days and replace them whole, even with an empty one.
+
+    With a cut-off ``landed_by``, later rows are left out and the snapshots remember it, so that
+    ``restating.add_late_sales`` can add exactly what they lack.
+    """
     if not days.is_empty:
-        store_spans(sweep_spans(sales, days, leap_rule=leap_rule), store, snapshots_of(days))
+        spans = sweep_spans(landed(sales, landed_by), days, leap_rule=leap_rule)
+        store_spans(spans, store, snapshots_of(days), landed_by)
+
+
+def store_spans(
+    spans: DataFrame, store: PublishedTable, snapshots: Sequence[Snapshot], landed_by: datetime | None = None
+) -> None:
+    """Replace those snapshots with what the spans say of their dates, noting the cut-off of the sales behind them."""
+    notes = dict.fromkeys(snapshots, landed_by and landed_by.isoformat())
+    store.replace(snapshot_rows(spans, snapshots), snapshots, shuffle=False, notes=notes)
 
 
-def store_spans(spans: DataFrame, store: PublishedTable, snapshots: Sequence[Snapshot]) -> None:
-    """Replace those snapshots with what the spans say of their dates.
+def snapshot_rows(spans: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
+    """The rows of those snapshots, dealt out for writing.
 
     Only spans are shuffled. The far more numerous daily rows of a backfill arise in the task that writes them.
     """
@@ -68,7 +94,7 @@ def store_spans(spans: DataFrame, store: PublishedTable, snapshots: Sequence[Sna
     length = min(max(len(dates) // _MIN_BLOCKS, 1), _MAX_BLOCK_DAYS)
     wanted = on_one_of("block", {day - timedelta(days=(day - dates[0]).days % length) for day in dates})
     blocks = cut_into_blocks(as_doubles(spans), dates[0], length).where(wanted).hint("rebalance", "kind", "block")
-    store.replace(unroll(blocks).where(is_one_of(snapshots)), snapshots, shuffle=False)
+    return unroll(blocks.drop("block")).where(is_one_of(snapshots))
 
 
 def import_snapshots(snapshots: DataFrame, store: PublishedTable) -> None:
@@ -98,11 +124,12 @@ def run_daily(
     run_date: date,
     leap_rule: str = "empty",
     layout: CsvLayout = CsvLayout(),
+    landed_by: datetime | None = None,
 ) -> PublishedTable:
     """From sales CSV files to stored snapshots, for every day from the start date to yesterday."""
     store, days = snapshot_store(spark, output_folder), until_yesterday(start_date, run_date)
     if not days.is_empty:
-        store_snapshots(read_sales_for(spark, input_folder, days, layout), store, days, leap_rule)
+        store_snapshots(read_sales_for(spark, input_folder, days, layout), store, days, leap_rule, landed_by)
     return store
 
 
@@ -112,22 +139,22 @@ def trailing_days(run_date: date, count: int = 5) -> Period:
 
 
 def resume_backfill(
-    sales: DataFrame, store: PublishedTable, days: Period, leap_rule: str = "empty"
+    sales: DataFrame, store: PublishedTable, days: Period, leap_rule: str = "empty", landed_by: datetime | None = None
 ) -> list[Snapshot]:
     """Store those snapshots of the period that are not finished yet, and say which they were.
 
     Months are published one at a time, so a backfill that is stopped again keeps what it has done.
     """
-    finished = set(store.partitions())
+    sales, finished = landed(sales, landed_by), set(store.partitions())
     missing = [snapshot for snapshot in snapshots_of(days) if snapshot not in finished]
     by_month: dict[date, list[Snapshot]] = {}
     for kind, as_of in missing:
         by_month.setdefault(as_of.replace(day=1), []).append((kind, as_of))
     if len(by_month) > 1:
-        needed = sales.where(in_any(F.col(DAY), sales_needed(_period_of(missing))))
+        needed = sales.where(in_any(F.col(DAY), sales_needed(period_of(missing))))
         sales = materialize(needed.groupBy(DAY, *KEYS).agg(*sums(MEASURES)))
     for step in by_month.values():
-        store_spans(sweep_spans(sales, _period_of(step), leap_rule=leap_rule), store, step)
+        store_spans(sweep_spans(sales, period_of(step), leap_rule=leap_rule), store, step, landed_by)
     return missing
 
 
@@ -168,22 +195,9 @@ def roll_forward(
     return snapshots_of(days)
 
 
-def add_late_sales(late: DataFrame, store: PublishedTable, batch: int, leap_rule: str = "empty") -> None:
-    """Add sales that the stored snapshots have not seen to every snapshot whose windows include them.
-
-    A trailing refresh misses whatever comes later than its few days, and recomputing all snapshots
-    rereads two years of sales. This reads only the late rows and the snapshots that they change, and
-    takes effect once per ``batch`` number.
-    """
-    stored = store.partitions()
-    if not stored or store.has_batch(batch):
-        return
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.withColumns(_exact_totals()).groupBy("kind", "as_of", *KEYS).agg(*sums(paired(MEASURES)))
-
-    spans = materialize(sweep_spans(late, _period_of(stored), leap_rule=leap_rule))
-    upsert(store, unroll(spans).where(is_one_of(stored)), add_up, batch)
+def exact_totals() -> dict[str, Column]:
+    """Stored totals back as decimals, so that adding to them night after night gathers no rounding error."""
+    return {name: F.col(name).try_cast("decimal(38,10)") for name in paired(MEASURES)}
 
 
 def control_totals(snapshots: DataFrame) -> DataFrame:
@@ -196,11 +210,6 @@ def control_totals(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def _period_of(snapshots: Sequence[Snapshot]) -> Period:
-    dates = [as_of for _, as_of in snapshots]
-    return Period(min(dates), max(dates))
-
-
 def _opening_changes(opening: DataFrame, days: Period) -> DataFrame:
     """Stored totals as changes that hold until their year or month is over."""
     kind, as_of = F.col("kind"), F.col("as_of")
@@ -211,10 +220,5 @@ def _opening_changes(opening: DataFrame, days: Period) -> DataFrame:
         date_literal(days.first).alias("from_day"),
         F.least(ends, date_literal(days.last)).alias("to_day"),
         F.coalesce(*paired(MEASURES, ("cur",))).isNotNull().cast("int").alias("current_cells"),
-        *[total.alias(name) for name, total in _exact_totals().items()],
+        *[total.alias(name) for name, total in exact_totals().items()],
     ).where("from_day <= to_day")
-
-
-def _exact_totals() -> dict[str, Column]:
-    """Stored totals back as decimals, so that adding to them night after night gathers no rounding error."""
-    return {name: F.col(name).try_cast("decimal(38,10)") for name in paired(MEASURES)}

@@ -1,6 +1,7 @@
 """Daily totals per group, kept current from newly landed files alone.
 
-Any comparison can run on these totals in place of the article rows.
+Any comparison can run on these totals in place of the article rows. A load appends what it adds, so a late row
+costs one row and not a rewrite of its month; a month's pieces are folded together once they are many.
 """
 
 from collections.abc import Iterable
@@ -10,53 +11,85 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import sums
 from tillbook.functions.dates import month_of
-from tillbook.functions.parsing import parse_date
 from tillbook.functions.periods import Period
-from tillbook.operators.joins import hint_by_size
-from tillbook.operators.resends import DELIVERY
+from tillbook.operators.joins import as_lookup, hint_by_size
+from tillbook.operators.resends import DELIVERY, STORE_DAY, latest_delivery
 from tillbook.operators.sweep import sales_needed
 from tillbook.operators.typed import typed_sales
 from tillbook.plans.daily import store_snapshots
-from tillbook.plans.upsert import touched_partitions, upsert
+from tillbook.plans.upsert import touched_partitions
 from tillbook.schema import DAY, KEYS, MEASURES
 from tillbook.sources.published import PublishedTable
-from tillbook.sources.stores import daily_totals_store, snapshot_store
+from tillbook.sources.stores import daily_totals_store, resent_totals_store, snapshot_store
 from tillbook.workspace import materialize
 
+# A sales file may be a folder of parts, which land and are loaded one by one.
+_LOADED_FILE = (*DELIVERY, "part")
+
 
 def load_new_files(raw: DataFrame, folder: str) -> bool:
     """Add the files among ``raw`` that were not loaded before, and say whether there were any.
 
-    Late rows add to the totals of their own day, however old. A file is known by its name and landing
-    time, and must be offered whole. It is entered in the ledger first, but the entry counts only once
+    Late rows add to the totals of their own day, however old. A file is known by its name, landing time and
+    ``part``, if any, and must be offered whole. It is entered in the ledger first, but the entry counts only once
     the totals carry the same load number: a run that stops in between has loaded nothing.
     """
     spark = raw.sparkSession
     totals = daily_totals_store(spark, folder)
-    offered = raw.select(*DELIVERY, month_of(parse_date(F.col(DAY))).alias("sale_month")).distinct()
-    new_files = materialize(offered.join(loaded_files(spark, folder), list(DELIVERY), "left_anti"))
-    months = touched_partitions(totals, new_files)
-    if not months:
+    raw = raw if "part" in raw.columns else raw.withColumn("part", F.lit(""))
+    offered = raw.select(*_LOADED_FILE).distinct()
+    new_files = materialize(offered.join(loaded_files(spark, folder), list(_LOADED_FILE), "left_anti"))
+    if new_files.isEmpty():
         return False
     load_no = totals.last_batch + 1
-    entries = new_files.select(*DELIVERY).distinct().withColumn("load_no", F.lit(load_no))
-    _ledger(spark, folder).replace(entries, shuffle=False)
-    rows = typed_sales(raw.join(hint_by_size(new_files), list(DELIVERY), "left_semi")).withColumns(
-        {"row_count": F.lit(1), "last_landed_at": F.col("landed_at"), "sale_month": month_of(DAY)}
-    )
-    upsert(totals, rows, _add_up, load_no, touched=[(month,) for (month,) in months if month])
+    _ledger(spark, folder).replace(new_files.withColumn("load_no", F.lit(load_no)), shuffle=False)
+    totals.append(_add_up(_counted(raw.join(hint_by_size(new_files), list(_LOADED_FILE), "left_semi"))), load_no)
+    totals.compact(_add_up)
     return True
 
 
+def load_resends(resends: DataFrame, folder: str) -> DataFrame:
+    """Store the totals of those deliveries that are new, and return all offered store days.
+
+    A delivery must be offered whole. Rows that name no store or no real date are in none.
+    """
+    table, identity = resent_totals_store(resends.sparkSession, folder), [*STORE_DAY, *DELIVERY]
+    offered = materialize(_add_up(_counted(resends.dropna(subset="store_code")), *DELIVERY))
+    known = as_lookup(table.read(touched_partitions(table, offered)).select(*identity).distinct())
+    table.append(offered.join(known, identity, "left_anti"))
+    table.compact()
+    return offered.select(*STORE_DAY).distinct()
+
+
+def has_daily_totals(spark: SparkSession, folder: str) -> bool:
+    """Whether any delivery, first or resent, has been loaded."""
+    return any(store(spark, folder).partitions() for store in (daily_totals_store, resent_totals_store))
+
+
 def loaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that the totals include, each with the number of its load."""
     finished_loads = range(daily_totals_store(spark, folder).last_batch + 1)
     return _ledger(spark, folder).read((load_no,) for load_no in finished_loads)
 
 
-def read_daily_totals(spark: SparkSession, folder: str, within: Iterable[Period]) -> DataFrame:
-    """The totals of just the months that those periods touch."""
-    return daily_totals_store(spark, folder).read((month,) for period in within for month in period.months())
+def read_daily_totals(spark: SparkSession, folder: str, within: Iterable[Period] | None = None) -> DataFrame:
+    """The totals of the months that those periods touch, or of all, with each resent store day at its latest.
+
+    A day and group may have several rows, which add up. ``current_totals`` has one.
+    """
+    months = None if within is None else [(month,) for period in within for month in period.months()]
+    first, resent = daily_totals_store(spark, folder).read(months), resent_totals_store(spark, folder)
+    if not resent.partitions():
+        return first
+    identity = [*STORE_DAY, *DELIVERY]
+    winners = as_lookup(latest_delivery(resent.read(months).select(*identity).distinct()))
+    latest = resent.read(months).join(winners, identity, "left_semi").drop(*DELIVERY)
+    return first.join(winners, list(STORE_DAY), "left_anti").unionByName(latest)
+
+
+def current_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per day and group."""
+    return _add_up(read_daily_totals(spark, folder)).drop("sale_month")
 
 
 def snapshots_from_totals(spark: SparkSession, folder: str, days: Period, leap_rule: str = "empty") -> PublishedTable:
@@ -67,10 +100,15 @@ def snapshots_from_totals(spark: SparkSession, folder: str, days: Period, leap_r
 
 
 def _ledger(spark: SparkSession, folder: str) -> PublishedTable:
-    schema = "source_file string, landed_at timestamp_ntz, load_no int"
+    schema = "source_file string, landed_at timestamp_ntz, part string, load_no int"
     return PublishedTable(spark, f"{folder}/loaded_files", schema, ("load_no",))
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
+def _counted(raw: DataFrame) -> DataFrame:
+    extras = {"row_count": F.lit(1), "last_landed_at": F.col("landed_at"), "sale_month": month_of(DAY)}
+    return typed_sales(raw).withColumns(extras)
+
+
+def _add_up(rows: DataFrame, *more_keys: str) -> DataFrame:
     last_landed_at = F.max("last_landed_at").alias("last_landed_at")
-    return rows.groupBy("sale_month", DAY, *KEYS).agg(*sums(("row_count", *MEASURES)), last_landed_at)
+    return rows.groupBy("sale_month", DAY, *KEYS, *more_keys).agg(*sums(("row_count", *MEASURES)), last_landed_at)

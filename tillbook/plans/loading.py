@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import sums
+from tillbook.functions.dates import month_label
 from tillbook.functions.file_names import file_year
 from tillbook.functions.periods import Period
 from tillbook.operators.csv_lines import check_lines
@@ -15,6 +16,7 @@ from tillbook.operators.typed import loadable_rows, rejected_rows
 from tillbook.schema import DAY, MEASURES
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.stores import rejected_sales_store, typed_sales_store
+from tillbook.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +41,33 @@ def load_typed_sales(raw: DataFrame, folder: str) -> LoadReport:
     return report
 
 
+def append_sales(raw: DataFrame, sales: PublishedTable, rejects: PublishedTable, batch: int) -> None:
+    """Add text rows to the typed table and its quarantine, once per ``batch`` number."""
+    rejects.append(rejected_rows(raw), batch, shuffle=False)
+    sales.append(loadable_rows(raw), batch, shuffle=False)
+    rejects.compact()
+    sales.compact()
+
+
+def compact_sales(spark: SparkSession, folder: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Merge the small files that loads leave in the typed table; report each month's rows, totals and files.
+
+    No row changes, months without small files are not touched, and a stop leaves the table as it was.
+    """
+    table, month = typed_sales_store(spark, folder), month_label("sale_month").alias("month")
+    before = table.file_counts()
+    table.merge_small_files(target_bytes, order_by=[DAY])
+    counts = [(partition[1], before[partition], after) for partition, after in table.file_counts().items()]
+    files = spark.createDataFrame(counts, "sale_month date, files_before long, files_after long")
+    totals = table.read().groupBy("sale_month").agg(F.count("*").alias("row_count"), *sums(MEASURES))
+    return totals.join(F.broadcast(files), "sale_month").select(month, *totals.columns[1:], *files.columns[1:])
+
+
 def read_typed_sales(spark: SparkSession, folder: str, within: Iterable[Period]) -> DataFrame:
     """The stored sales of just the years that those periods touch."""
     years = {year for period in within for year in range(period.first.year, period.last.year + 1)}
-    return typed_sales_store(spark, folder).read((year,) for year in years)
+    table = typed_sales_store(spark, folder)
+    return table.read((year, month) for year, month in table.partitions() if year in years)
 
 
 def loaded_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +95,8 @@ def rejected_lines_store(spark: SparkSession, folder: str) -> PublishedTable:
 
 def load_csv_lines(lines: DataFrame, folder: str) -> PublishedTable:
     """Put every data line of the sales files into the typed table or the quarantine, which is returned."""
-    checked = check_lines(lines.where(file_year("file_name").isNotNull()))
+    split = check_lines(lines.where(file_year("file_name").isNotNull()))
+    checked = materialize(split.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text"))))
     quarantine = rejected_lines_store(lines.sparkSession, folder)
     quarantine.replace_all(checked.where(F.col("reason").isNotNull()), shuffle=False)
     accepted = checked.where(F.col("reason").isNull()).withColumnRenamed("file_name", "source_file")

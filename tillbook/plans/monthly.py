@@ -1,6 +1,7 @@
 """The month close: one stored table per month, from that month's latest month-to-date snapshot."""
 
-from datetime import date
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,17 +9,20 @@ from tillbook.functions.periods import SNAPSHOT_KINDS, Period, month_end
 from tillbook.operators.close import month_totals
 from tillbook.operators.presentation import in_key_order, with_year_suffix
 from tillbook.operators.sweep import sweep_spans
-from tillbook.plans.daily import run_daily, store_spans
+from tillbook.plans.daily import landed, run_daily, store_spans
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.sales_csv import CsvLayout
 from tillbook.sources.stores import month_partition, month_store, snapshot_store
 
+ALL_TIME = Period(date.min, date.max)
+
 
 def closing_dates(snapshots: PublishedTable, months: Period) -> dict[date, date]:
     """For each month that the period touches, the date of its latest month-to-date snapshot, if any."""
     in_order = sorted(as_of for kind, as_of in snapshots.partitions() if kind == "mtd")
     latest = {as_of.replace(day=1): as_of for as_of in in_order}
-    return {month: latest[month] for month in months.months() if month in latest}
+    first = months.first.replace(day=1)
+    return {month: as_of for month, as_of in latest.items() if first <= month <= months.last and not months.is_empty}
 
 
 def run_month_close(
@@ -30,13 +34,19 @@ def run_month_close(
     snapshot is passed over. The tables are stored beside the snapshots.
     """
     snapshots, months = snapshot_store(spark, snapshot_folder), month_store(spark, snapshot_folder)
-    closing = closing_dates(snapshots, Period(first_month.replace(day=1), run_date))
-    if closing:
-        rows = snapshots.read(("mtd", as_of) for as_of in closing.values())
-        months.replace(month_totals(rows), map(month_partition, closing))
+    _close(months, snapshots, closing_dates(snapshots, Period(first_month.replace(day=1), run_date)).values())
     return months
 
 
+def close_changed_months(spark: SparkSession, folder: str) -> None:
+    """Close those closed months again whose latest snapshot is no longer the one that they were closed from."""
+    snapshots, months = snapshot_store(spark, folder), month_store(spark, folder)
+    closed = set(months.partitions())
+    closing = (as_of for as_of in closing_dates(snapshots, ALL_TIME).values() if month_partition(as_of) in closed)
+    changed = [as_of for as_of in closing if months.note(month_partition(as_of)) != snapshots.version(("mtd", as_of))]
+    _close(months, snapshots, changed)
+
+
 def run_daily_and_close(
     spark: SparkSession,
     input_folder: str,
@@ -45,13 +55,16 @@ def run_daily_and_close(
     run_date: date,
     leap_rule: str = "empty",
     layout: CsvLayout = CsvLayout(),
+    landed_by: datetime | None = None,
 ) -> PublishedTable:
     """From sales CSV files to daily snapshots, and from those to closed months."""
-    run_daily(spark, input_folder, output_folder, start_date, run_date, leap_rule, layout)
+    run_daily(spark, input_folder, output_folder, start_date, run_date, leap_rule, layout, landed_by)
     return run_month_close(spark, output_folder, start_date, run_date)
 
 
-def backfill_month_ends(sales: DataFrame, folder: str, days: Period, leap_rule: str = "empty") -> PublishedTable:
+def backfill_month_ends(
+    sales: DataFrame, folder: str, days: Period, leap_rule: str = "empty", landed_by: datetime | None = None
+) -> PublishedTable:
     """Store the snapshots of each month's last day in the period, and close the months from them.
 
     Thinning keeps no others of an old month, so rebuilding years of history need not write every day.
@@ -59,7 +72,8 @@ def backfill_month_ends(sales: DataFrame, folder: str, days: Period, leap_rule:
     spark = sales.sparkSession
     wanted = [(kind, min(month_end(month), days.last)) for month in days.months() for kind in SNAPSHOT_KINDS]
     if wanted:
-        store_spans(sweep_spans(sales, days, leap_rule=leap_rule), snapshot_store(spark, folder), wanted)
+        spans = sweep_spans(landed(sales, landed_by), days, leap_rule=leap_rule)
+        store_spans(spans, snapshot_store(spark, folder), wanted, landed_by)
     return run_month_close(spark, folder, days.first, days.last)
 
 
@@ -67,3 +81,9 @@ def read_closed_month(spark: SparkSession, folder: str, month: date) -> DataFram
     """One month's table as people read it: in key order, with the years in the column names."""
     rows = month_store(spark, folder).read([month_partition(month)]).drop("as_of")
     return in_key_order(with_year_suffix(rows, month.year))
+
+
+def _close(months: PublishedTable, snapshots: PublishedTable, dates: Collection[date]) -> None:
+    if dates:
+        versions = {month_partition(as_of): snapshots.version(("mtd", as_of)) for as_of in dates}
+        months.replace(month_totals(snapshots.read(("mtd", as_of) for as_of in dates)), versions, notes=versions)

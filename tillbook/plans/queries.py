@@ -3,23 +3,26 @@
 Each works in a new folder under ``spark.checkpoint.dir`` and returns what it stored there.
 """
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.periods import Period, until_yesterday
+from tillbook.functions.file_names import archive_file_name
+from tillbook.functions.periods import SNAPSHOT_KINDS, Period, until_yesterday
 from tillbook.operators.presentation import as_doubles, with_year_labels, with_year_suffix
 from tillbook.operators.sweep import sales_needed
-from tillbook.plans import daily, exports, loading, monthly
+from tillbook.operators.typed import loadable_rows
+from tillbook.plans import daily, exports, loading, mirror, monthly, restating
 from tillbook.plans.corrections import CorrectedSales
-from tillbook.plans.daily_totals import load_new_files, snapshots_from_totals
+from tillbook.plans.daily_totals import current_totals, load_new_files, snapshots_from_totals
 from tillbook.plans.descriptions import store_description_history
 from tillbook.plans.retention import thin_snapshots
 from tillbook.schema import FIELDS
 from tillbook.sources import csv_export, sales_csv
 from tillbook.sources.published import PublishedTable
-from tillbook.sources.stores import daily_totals_store, snapshot_store, typed_sales_store
+from tillbook.sources.stores import month_store, snapshot_store, typed_sales_store
 from tillbook.sources.tables import ARCHIVE_YEAR, read_sales, read_snapshots, read_table
 from tillbook.workspace import new_folder, scratch_folder
 
@@ -63,9 +66,9 @@ def month_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_to_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both jobs in a row: raw CSV exports to daily snapshots to closed months."""
     with scratch_folder(spark, "delivery") as delivery:
-        files, output = f"{delivery.path}/files", new_folder(spark, "close")
+        files, output, layout = f"{delivery.path}/files", new_folder(spark, "close"), csv_export.LINES_LAYOUT
         csv_export.write_lines_as_files(read_table(spark, data_dir, "csv_lines"), files)
-        months = monthly.run_daily_and_close(spark, files, output, START_DATE, ARCHIVE_RUN_DATE)
+        months = monthly.run_daily_and_close(spark, files, output, START_DATE, ARCHIVE_RUN_DATE, layout=layout)
     return with_year_suffix(months.read().drop("as_of"), START_DATE.year)
 
 
@@ -73,7 +76,7 @@ def csv_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales files as one text table, whatever their layouts; each year is also the view ``sales_<yy>``."""
     files = new_folder(spark, "sales-files")
     csv_export.write_lines_as_files(read_table(spark, data_dir, "csv_lines"), files)
-    rows = sales_csv.register_sales_files(spark, files)
+    rows = sales_csv.register_sales_files(spark, files, csv_export.LINES_LAYOUT)
     return rows.select(F.col("source_file").alias("file_name"), "file_year", *FIELDS)
 
 
@@ -118,19 +121,47 @@ def year_rollover_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_roll_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshots through July 2, 2020, extended from those of June 17 without rereading the year."""
-    store = _store_from_archive(spark, data_dir, new_folder(spark, "roll-forward"))
+    store = snapshot_store(spark, new_folder(spark, "roll-forward"))
     opening_date, through = date(2020, 6, 17), date(2020, 7, 2)
+    opening_files = [archive_file_name(kind, opening_date) for kind in SNAPSHOT_KINDS]
+    daily.import_snapshots(read_snapshots(spark, data_dir).where(F.col("file_name").isin(opening_files)), store)
     sales = read_sales(spark, data_dir, daily.sales_since(opening_date, through))
     return with_year_suffix(store.read(daily.roll_forward(sales, store, opening_date, through)), ARCHIVE_YEAR)
 
 
 def late_rows_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The snapshots that the run of April 6, 2020 stored, after all rows that landed later were added."""
-    store, days = snapshot_store(spark, new_folder(spark, "late-rows")), until_yesterday(START_DATE, DAILY_RUN_DATE)
-    sales, had_landed = read_sales(spark, data_dir, sales_needed(days)), _landed_before(DAILY_RUN_DATE)
-    daily.store_snapshots(sales.where(had_landed), store, days)
-    daily.add_late_sales(sales.where(~had_landed), store, batch=0)
-    return with_year_suffix(store.read(), START_DATE.year)
+    """The snapshots of the run of April 6, 2020, and of a refresh three days on, after all later rows were added."""
+    folder, refresh_date = new_folder(spark, "late-rows"), DAILY_RUN_DATE + timedelta(days=3)
+    raw, store = read_table(spark, data_dir, "article_sales"), snapshot_store(spark, folder)
+    first_days = until_yesterday(START_DATE, DAILY_RUN_DATE)
+    runs = {DAILY_RUN_DATE: first_days, refresh_date: daily.trailing_days(refresh_date)}
+    for run_date, days in runs.items():
+        midnight = datetime.combine(run_date, time())
+        daily.store_snapshots(daily.sales_by_file_year(raw, days), store, days, landed_by=midnight)
+    restating.add_late_sales(daily.sales_by_file_year(raw, until_yesterday(START_DATE, refresh_date)), folder)
+    return with_year_suffix(snapshot_store(spark, folder).read(), START_DATE.year)
+
+
+def resent_to_month_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """March to June 2020, closed again after the resent store days were carried through to the stored snapshots."""
+    folder = new_folder(spark, "restated")
+    load_new_files(read_table(spark, data_dir, "article_sales"), folder)
+    snapshots_from_totals(spark, folder, until_yesterday(START_DATE, ARCHIVE_RUN_DATE))
+    monthly.run_month_close(spark, folder, START_DATE, ARCHIVE_RUN_DATE)
+    restating.restate_resent_days(read_table(spark, data_dir, "resent_sales"), folder)
+    return with_year_suffix(month_store(spark, folder).read().drop("as_of"), START_DATE.year)
+
+
+def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an outside reader finds at the fixed places, after the run of June 19, 2020 has replaced five days."""
+    folder, days = new_folder(spark, "publish"), daily.trailing_days(ARCHIVE_RUN_DATE)
+    store, published = _store_from_archive(spark, data_dir, folder), f"{folder}/public"
+    monthly.run_month_close(spark, folder, date.min, date.max)
+    mirror.publish_store(spark, folder, published)
+    daily.store_snapshots(daily.sales_by_file_year(read_table(spark, data_dir, "article_sales"), days), store, days)
+    monthly.run_month_close(spark, folder, days.first, days.last)
+    mirror.publish_store(spark, folder, published)
+    return with_year_suffix(mirror.published_totals(spark, published), ARCHIVE_YEAR)
 
 
 def snapshots_from_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +195,18 @@ def typed_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed sales table, as stored by year."""
     folder = new_folder(spark, "typed")
     loading.load_typed_sales(read_table(spark, data_dir, "article_sales"), folder)
-    return typed_sales_store(spark, folder).read()
+    return typed_sales_store(spark, folder).read().drop("sale_month")
+
+
+def sales_compaction(spark: SparkSession, data_dir: str, loads: int = 8) -> DataFrame:
+    """Each month's rows, totals and files, after the small files of several loads were merged."""
+    raw, folder = read_table(spark, data_dir, "article_sales"), new_folder(spark, "compaction")
+    table = typed_sales_store(spark, folder)
+    first, last = raw.agg(F.min("landed_at").cast("date"), F.max("landed_at").cast("date")).first()
+    cuts = [_landed_before(first + (last - first) * load / loads) for load in range(1, loads)] if first else []
+    for load, (too_early, in_time) in enumerate(pairwise([F.lit(False), *cuts, F.lit(True)])):
+        table.append(loadable_rows(raw.where(in_time & ~too_early)), load, shuffle=False)
+    return as_doubles(loading.compact_sales(spark, folder))
 
 
 def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +229,7 @@ def daily_totals_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     in_between = ~by_new_year & by_start
     for landed in (by_new_year, in_between, in_between, ~by_start):
         load_new_files(raw.where(landed), folder)
-    return as_doubles(daily_totals_store(spark, folder).read().drop("sale_month"))
+    return as_doubles(current_totals(spark, folder))
 
 
 def description_history(spark: SparkSession, data_dir: str) -> DataFrame:

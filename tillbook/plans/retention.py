@@ -22,7 +22,7 @@ def drop_expired(store: PublishedTable, run_date: date, keep_days: int = 5) -> l
     """Take the expired snapshots out of the store, and say which they were.
 
     Their files are deleted if this run wrote them. Those of earlier runs are left to whoever looks after
-    the storage, and ``store.unused_folders()`` names them.
+    the storage, and ``store.retired_folders()`` names them.
     """
     expired = expired_snapshots(store.partitions(), trailing_days(run_date, keep_days).first)
     store.drop(expired)

@@ -1,7 +1,7 @@
 -- Once the late rows are added, it no longer matters when a row landed.
 WITH windows AS (
     SELECT kind, day::DATE AS as_of, date_trunc(unit, day)::DATE AS first_day
-    FROM generate_series(DATE '2020-03-10', DATE '2020-04-05', INTERVAL 1 DAY) days(day),
+    FROM generate_series(DATE '2020-03-10', DATE '2020-04-08', INTERVAL 1 DAY) days(day),
         (VALUES ('ytd', 'year'), ('mtd', 'month')) kinds(kind, unit)
 )
 SELECT kind, as_of, store_code, store_desc, directorate_code, directorate_name,
@@ -21,4 +21,5 @@ SELECT kind, as_of, store_code, store_desc, directorate_code, directorate_name,
 FROM windows JOIN dated_sales
     ON tanggal BETWEEN first_day AND as_of
     OR tanggal BETWEEN first_day - INTERVAL 1 YEAR AND as_of - INTERVAL 1 YEAR
+WHERE source_file GLOB strftime(tanggal, 'sales_article_%y*.csv')
 GROUP BY ALL

@@ -35,6 +35,11 @@ class Folder:
         """The names that match a pattern, in order."""
         return sorted(status.getPath().toString()[len(self.path) + 1 :] for status in self._matches(glob))
 
+    def size(self, name: str) -> tuple[int, int]:
+        """The bytes in a subfolder, and the number of files."""
+        summary = self._fs.getContentSummary(self._child(name))
+        return summary.getLength(), summary.getFileCount()
+
     def read_text(self, name: str) -> str:
         """The whole of a small file."""
         stream = self._fs.open(self._child(name))
@@ -56,6 +61,7 @@ class Folder:
         target = self._child(new_name)
         if self._fs.exists(target):
             raise FileExistsError(f"{self.path}/{new_name}")
+        self._fs.mkdirs(target.getParent())
         if not self._fs.rename(self._child(name), target):
             raise OSError(f"could not rename {name} to {new_name} in {self.path}")
 

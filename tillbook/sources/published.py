@@ -9,12 +9,16 @@ put in place last, says which folders are current::
     published/0000000007.json
 """
 
+import hashlib
 import json
+import math
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
+from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.sources.folder import Folder
@@ -30,6 +34,7 @@ class PublishedTable:
 
     A table takes one writer at a time: a change fails if somebody else has published since.
     A change may carry a ``batch`` number, and is skipped if that or a later batch is already in.
+    A partition may carry a short note, which changes in the same step as its rows and lapses when they do.
     A ``shuffle`` gives files of even size; do without if each task's rows fall into few partitions anyway.
     """
 
@@ -43,6 +48,7 @@ class PublishedTable:
         listing = json.loads(self._folder.read_text(self._listing)) if self._listing else {}
         self._version: int = listing.get("version", 0)
         self._current: dict[str, list[str]] = listing.get("partitions", {})
+        self._notes: dict[str, str] = listing.get("notes", {})
         self.last_batch: int = listing.get("last_batch", -1)
 
     def partitions(self) -> list[Partition]:
@@ -53,26 +59,50 @@ class PublishedTable:
             for key in self._current
         )
 
+    def subfolder(self, partition: Partition) -> str:
+        """The relative path under which Spark writes a partition."""
+        return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=True))
+
+    def version(self, partition: Partition) -> str:
+        """A short text that changes whenever the partition's rows may have."""
+        return hashlib.sha256(json.dumps(self._current[self.subfolder(partition)]).encode()).hexdigest()[:16]
+
+    def note(self, partition: Partition) -> str | None:
+        """What was noted with the partition's current rows."""
+        return self._notes.get(self.subfolder(partition))
+
+    def has_rows(self, partition: Partition) -> bool:
+        """Whether any file holds rows of the partition."""
+        return bool(self._current.get(self.subfolder(partition)))
+
+    def file_counts(self) -> dict[Partition, int]:
+        """How many files hold each partition's rows."""
+        pieces = {partition: self._current[self.subfolder(partition)] for partition in self.partitions()}
+        return {partition: sum(self._folder.size(name)[1] for name in names) for partition, names in pieces.items()}
+
     def has_batch(self, batch: int | None) -> bool:
         """Whether a change with that number would be skipped."""
         return batch is not None and batch <= self.last_batch
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The current rows of those partitions, or of all. No other folder is even listed."""
-        keys = self._current if partitions is None else set(map(self._key, partitions))
-        folders = [self._folder.pattern(name) for key in sorted(keys) for name in self._current.get(key, [])]
-        if not folders:
-            return self.spark.range(1).selectExpr(*self._casts(lambda _: "NULL")).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", f"{self._folder.path}/data")
-        return reader.parquet(*folders).select(*self.schema.names)
+        keys = self._current if partitions is None else set(map(self.subfolder, partitions))
+        return self._scan(name for key in sorted(keys) for name in self._current.get(key, []))
 
     def replace(
-        self, rows: DataFrame, partitions: Iterable[Partition] = (), batch: int | None = None, *, shuffle: bool = True
+        self,
+        rows: DataFrame,
+        partitions: Iterable[Partition] = (),
+        batch: int | None = None,
+        *,
+        shuffle: bool = True,
+        notes: Mapping[Partition, str | None] | None = None,
     ) -> None:
         """Replace the partitions that ``rows`` fall into, and the named ones even if no row does."""
         if not self.has_batch(batch):
-            emptied = {self._key(partition): [] for partition in partitions}
-            self._publish({**self._current, **emptied, **self._write(rows, shuffle)}, batch)
+            emptied = {self.subfolder(partition): [] for partition in partitions}
+            noted = dict.fromkeys(emptied) | {self.subfolder(part): note for part, note in (notes or {}).items()}
+            self._publish({**self._current, **emptied, **self._write(rows, shuffle)}, batch, noted)
 
     def replace_all(self, rows: DataFrame, batch: int | None = None, *, shuffle: bool = True) -> None:
         """Make ``rows`` the whole table."""
@@ -86,14 +116,31 @@ class PublishedTable:
             self._publish({**self._current, **grown}, batch)
 
     def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, max_pieces: int = 32) -> None:
-        """Rewrite, through ``merge``, the partitions that appends have left in more than that many pieces."""
-        crowded = [part for part in self.partitions() if len(self._current[self._key(part)]) > max_pieces]
-        if crowded:
-            self.replace(merge(self.read(crowded)), crowded)
+        """Fold together, through ``merge``, the smaller pieces of each partition that has more than that many."""
+        crowded = (pieces for pieces in self._current.values() if len(pieces) > max_pieces)
+        if pieces := list(chain(*map(self._smaller_half, crowded))):
+            self._exchange(pieces, merge(self._scan(pieces)), shuffle=True)
+
+    def merge_small_files(self, target_bytes: int, order_by: Sequence[str] = ()) -> None:
+        """Rewrite files of under half the target size into files near it. Pieces of larger files stay as they are.
+
+        Merged rows compress better, so the result is measured again, until there is nothing more to gain.
+        """
+        key = F.concat_ws("/", *[F.concat(F.lit(f"{name}="), name) for name in self.partition_by])
+        # A number for each row that a retried task finds again, and that deals even identical rows out evenly.
+        row_number = F.hash("_metadata.file_path") + F.col("_metadata.row_index")
+        while scattered := self._scattered(target_bytes):
+            pieces, counts = zip(*scattered.values())
+            places = list(zip(scattered, counts, accumulate(counts)))
+            files = self.spark.createDataFrame(places, "_key string, _files int, _end int")
+            rows = self._scan(chain(*pieces)).withColumns({"_key": key, "_row": row_number})
+            file_number = F.expr("int(_end - 1 - pmod(_row, _files))")
+            dealt = rows.join(F.broadcast(files), "_key").repartitionById(sum(counts), file_number)
+            self._exchange(chain(*pieces), dealt.sortWithinPartitions(*self.partition_by, *order_by), shuffle=False)
 
     def drop(self, partitions: Iterable[Partition]) -> None:
         """Take those partitions out of the table. Their folders are then unused."""
-        dropped = set(map(self._key, partitions)) & self._current.keys()
+        dropped = set(map(self.subfolder, partitions)) & self._current.keys()
         if dropped:
             self._publish({key: names for key, names in self._current.items() if key not in dropped})
 
@@ -102,6 +149,13 @@ class PublishedTable:
         stored = self._folder.names("data/*" + "/*=*" * len(self.partition_by))
         return [f"{self._folder.path}/{name}" for name in sorted(set(stored) - self._in_use())]
 
+    def retired_folders(self) -> list[str]:
+        """The unused folders that a listing once named: safe to delete, even during a write, once none is read."""
+        listings = (json.loads(self._folder.read_text(name)) for name in self._folder.names("published/*.json"))
+        pieces = (name for listing in listings for name in chain(*listing["partitions"].values()))
+        named = {f"{self._folder.path}/{name}" for name in pieces}
+        return [folder for folder in self.unused_folders() if folder in named]
+
     def remove_own_unused(self) -> None:
         """Delete the unused folders and listings that this object wrote, but never those of earlier runs."""
         in_use = self._in_use()
@@ -116,8 +170,39 @@ class PublishedTable:
     def _in_use(self) -> set[str]:
         return {name for names in self._current.values() for name in names}
 
-    def _key(self, partition: Partition) -> str:
-        return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=True))
+    def _scan(self, pieces: Iterable[str]) -> DataFrame:
+        folders = list(map(self._folder.pattern, pieces))
+        if not folders:
+            return self.spark.range(1).selectExpr(*self._casts(lambda _: "NULL")).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self._folder.path}/data")
+        return reader.parquet(*folders).select(*self.schema.names)
+
+    def _smaller_half(self, pieces: Sequence[str]) -> list[str]:
+        """With each next piece that is no larger than all before it, so that large pieces are seldom rewritten."""
+        chosen, total = [], 0
+        for (size, _), piece in sorted((self._folder.size(piece), piece) for piece in pieces):
+            if len(chosen) > len(pieces) // 2 and size > total:
+                break
+            chosen.append(piece)
+            total += size
+        return chosen
+
+    def _scattered(self, target_bytes: int) -> dict[str, tuple[list[str], int]]:
+        """For each partition that could do with fewer files: its pieces of small files, and how many they fill."""
+        scattered = {}
+        for key, pieces in self._current.items():
+            sizes = {piece: self._folder.size(piece) for piece in pieces}
+            small = [piece for piece, (size, files) in sizes.items() if 2 * size < files * target_bytes]
+            needed = math.ceil(sum(sizes[piece][0] for piece in small) / target_bytes)
+            if needed < sum(sizes[piece][1] for piece in small):
+                scattered[key] = small, needed
+        return scattered
+
+    def _exchange(self, pieces: Iterable[str], rows: DataFrame, shuffle: bool) -> None:
+        """Put ``rows`` in place of some pieces, leaving the other pieces of their partitions as they are."""
+        old, new = set(pieces), self._write(rows, shuffle)
+        kept = {key: [name for name in names if name not in old] for key, names in self._current.items()}
+        self._publish({key: names + new.get(key, []) for key, names in kept.items()})
 
     def _casts(self, source: Callable[[str], str]) -> list[str]:
         return [f"CAST({source(f.name)} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema]
@@ -132,13 +217,18 @@ class PublishedTable:
         self._written_here.update([target, *written])
         return {name[len(target) + 1 :]: [name] for name in written}
 
-    def _publish(self, partitions: dict[str, list[str]], batch: int | None = None) -> None:
+    def _publish(
+        self, partitions: dict[str, list[str]], batch: int | None = None, notes: Mapping[str, str | None] | None = None
+    ) -> None:
         if self._latest_listing() != self._listing:
             raise FileExistsError(f"another job has changed {self._folder.path} since this one opened it")
         version, last_batch = self._version + 1, self.last_batch if batch is None else batch
         draft, name = f"published/{uuid.uuid4()}.draft", f"published/{version:010d}.json"
-        listing = {"version": version, "last_batch": last_batch, "partitions": partitions}
+        lasting = {key: note for key, note in self._notes.items() if partitions.get(key) == self._current[key]}
+        notes = {key: note for key, note in {**lasting, **(notes or {})}.items() if note is not None}
+        listing = {"version": version, "last_batch": last_batch, "partitions": partitions, "notes": notes}
         self._folder.create_text(draft, json.dumps(listing))
         self._folder.rename(draft, name)
         self._written_here.add(name)
         self._listing, self._version, self.last_batch, self._current = name, version, last_batch, partitions
+        self._notes = notes

@@ -1,6 +1,7 @@
 -- The typed rows of the latest delivery of each resent store day.
 SELECT * FROM (
-    SELECT source_file, landed_at, store_code,
+    SELECT source_file, landed_at, store_code, store_desc, directorate_code, directorate_name,
+        div, divdesc, cat, catdesc, subcat, subcatdesc, system,
         CASE WHEN tanggal SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}' AND tanggal >= '0001'
             THEN try_cast(tanggal AS DATE) END AS tanggal,
         CASE WHEN netsales SIMILAR TO ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'

@@ -19,6 +19,9 @@ from tillbook.schema import (
 from tillbook.sources.published import Partition, PublishedTable
 
 _KEYS = ddl(KEYS, "string")
+_DAILY_TOTALS = (
+    f"{DAY} date, {_KEYS}, row_count bigint, {ddl(MEASURES, TOTAL_TYPE)}, last_landed_at timestamp_ntz, sale_month date"
+)
 
 # Stored columns end in _cur and _prev, not in a year, because one table spans many years.
 SNAPSHOT_SCHEMA = f"kind string, as_of date, {_KEYS}, {ddl(paired(MEASURES), 'double')}"
@@ -41,12 +44,12 @@ def month_partition(day: date) -> Partition:
 
 
 def typed_sales_store(spark: SparkSession, folder: str) -> PublishedTable:
-    """Typed article rows by year of sale. Sales files arrive by date, so their rows come grouped by year."""
+    """Typed article rows by year and month of sale. Sales files arrive by date, so their rows come grouped so."""
     schema = (
         f"source_file string, {DAY} date, sale_year int, {_KEYS}, {ddl(ARTICLE, 'string')}, "
-        f"{ddl(MEASURES, AMOUNT_TYPE)}, bad_measures int"
+        f"{ddl(MEASURES, AMOUNT_TYPE)}, bad_measures int, sale_month date"
     )
-    return PublishedTable(spark, f"{folder}/sales", schema, ("sale_year",))
+    return PublishedTable(spark, f"{folder}/sales", schema, ("sale_year", "sale_month"))
 
 
 def rejected_sales_store(spark: SparkSession, folder: str) -> PublishedTable:
@@ -57,8 +60,10 @@ def rejected_sales_store(spark: SparkSession, folder: str) -> PublishedTable:
 
 def daily_totals_store(spark: SparkSession, folder: str) -> PublishedTable:
     """Totals per day and group: what a comparison needs, without the article rows."""
-    schema = (
-        f"{DAY} date, {_KEYS}, row_count bigint, {ddl(MEASURES, TOTAL_TYPE)}, "
-        "last_landed_at timestamp_ntz, sale_month date"
-    )
-    return PublishedTable(spark, f"{folder}/daily_totals", schema, ("sale_month",))
+    return PublishedTable(spark, f"{folder}/daily_totals", _DAILY_TOTALS, ("sale_month",))
+
+
+def resent_totals_store(spark: SparkSession, folder: str) -> PublishedTable:
+    """The same totals for every delivery of a resent store day, with its file and landing time."""
+    schema = f"{_DAILY_TOTALS}, landed_at timestamp_ntz, source_file string"
+    return PublishedTable(spark, f"{folder}/resent_totals", schema, ("sale_month",))

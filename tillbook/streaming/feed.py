@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tillbook.functions.file_names import sales_file_glob
-from tillbook.sources.folder import escape_glob
+from tillbook.sources.folder import Folder, escape_glob
 from tillbook.sources.published import PublishedTable
-from tillbook.sources.sales_csv import CsvLayout, read_named_files
+from tillbook.sources.sales_csv import ANY_SALES_FILE, CsvLayout, read_named_files
 
+FILES_PER_BATCH = 5000
 _FILE_LIST_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -20,7 +20,8 @@ class Feed:
     """Where Parquet files land, and how they are taken up."""
 
     path: str
-    max_files_per_batch: int | None = None
+    # Further files wait for the next batch.
+    max_files_per_batch: int = FILES_PER_BATCH
     # How often to look for files, such as "5 minutes". Without it the job takes what is there and ends.
     interval: str | None = None
 
@@ -44,9 +45,7 @@ class Feed:
             apply(self._rows_of(arrived), batch)
 
         # By default Spark ignores a file whose timestamp is a week older than the newest one it has seen.
-        reader = spark.readStream.option("maxFileAge", "36500d")
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=self.max_files_per_batch)
         files = self._watch(reader, schema)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = files.writeStream.foreachBatch(take_in).option("checkpointLocation", progress_folder)
@@ -64,14 +63,18 @@ class SalesFileFeed(Feed):
     """A feed of sales CSV files.
 
     A CSV stream binds columns by position, but headers differ from file to file. So the stream carries
-    only the names of the new files, and each batch reads those files by their own headers.
+    only the names of the new files, and each batch reads those files by their own headers. Of a sales file
+    that is a folder, each part is taken up when it appears, so a folder need not be complete.
     """
 
     layout: CsvLayout = CsvLayout()
 
     def _watch(self, reader: DataStreamReader, schema: str) -> DataFrame:
-        files = reader.format("binaryFile").schema(_FILE_LIST_SCHEMA).option("pathGlobFilter", sales_file_glob())
-        return files.load(escape_glob(self.path)).select(F.substring_index("path", "/", -1))
+        files = reader.format("binaryFile").schema(_FILE_LIST_SCHEMA).option("recursiveFileLookup", True)
+        return files.load(f"{escape_glob(self.path)}/{ANY_SALES_FILE}").select("path")
 
     def _rows_of(self, arrived: DataFrame) -> DataFrame:
-        return read_named_files(arrived.sparkSession, self.path, (name for (name,) in arrived.collect()), self.layout)
+        spark = arrived.sparkSession
+        below_folder = F.substr("path", F.lit(len(Folder(spark, self.path).path) + 2))
+        names = [name for (name,) in arrived.select(below_folder).collect()]
+        return read_named_files(spark, self.path, names, self.layout)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.operators.typed import loadable_rows, rejected_rows
 from tillbook.plans.daily_totals import load_new_files
+from tillbook.plans.loading import append_sales
 from tillbook.schema import RAW_SALES_SCHEMA
 from tillbook.sources.stores import rejected_sales_store, typed_sales_store
 from tillbook.streaming.feed import Feed, SalesFileFeed
@@ -15,11 +15,9 @@ def ingest_sales(spark: SparkSession, feed: Feed, folder: str) -> StreamingQuery
     sales, rejects = typed_sales_store(spark, folder), rejected_sales_store(spark, folder)
 
     def apply(raw: DataFrame, batch: int) -> None:
-        rejects.append(rejected_rows(raw), batch, shuffle=False)
-        sales.append(loadable_rows(raw), batch, shuffle=False)
-        rejects.compact()
+        append_sales(raw, sales, rejects, batch)
 
-    return feed.follow(spark, RAW_SALES_SCHEMA, f"{folder}/sales/progress", apply, [rejects])
+    return feed.follow(spark, RAW_SALES_SCHEMA, f"{folder}/sales/progress", apply, [sales, rejects])
 
 
 def follow_daily_totals(spark: SparkSession, feed: SalesFileFeed, folder: str) -> StreamingQuery:
