@@ -1,11 +1,14 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables, write_tables
+from tests.rows import values
+from tillbook.catalog import ready_made_queries
 from tillbook.session import session_builder
 from tillbook.workspace import SHARED_FOLDER_SETTING
 
@@ -28,19 +31,25 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +65,15 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path / "store")
+
+
+@pytest.fixture
+def answer(spark, tmp_path) -> Callable[..., list[tuple]]:
+    """Run a ready-made query on hand-made tables, and return some columns of its rows in order, dates as text."""
+
+    def run(name: str, columns: str, article_sales: Sequence[dict] = (), **tables: list[dict]) -> list[tuple]:
+        data_dir = write_tables(tmp_path, article_sales=list(article_sales), **tables)
+        rows = values(ready_made_queries()[name](spark, data_dir), *columns.split())
+        return [tuple(str(value) if isinstance(value, date) else value for value in row) for row in rows]
+
+    return run

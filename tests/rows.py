@@ -24,6 +24,18 @@ def sale(day: str | date | None, amount: object = 1, **others) -> dict:
     }
 
 
+def two_years(this_year: object, last_year: object, **others) -> list[dict]:
+    """A sale on May 1 of 2020 and one of 2019; none for a year whose amount is ``None``."""
+    amounts = {"2020-05-01": this_year, "2019-05-01": last_year}
+    return [sale(day, amount, **others) for day, amount in amounts.items() if amount is not None]
+
+
+def archived(snapshot: str, amount: float | None = 1, **others) -> dict:
+    """An archive row of store ``1`` in a snapshot such as ``mtd-2020-01-31``, with every measure ``amount``."""
+    measures = {f"{name}{year}": amount for name in MEASURES for year in (20, 19)}
+    return {"file_name": f"sales-{snapshot}.RDS", **dict.fromkeys(KEYS, "1"), **measures, **others}
+
+
 def raw_sales(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return table(spark, "article_sales", rows)
 
