@@ -17,7 +17,7 @@ SYLLABLES = {
 }
 
 # Null, empty, blank, one word, other white space, capitals outside A to Z, and code points beyond 16 bits.
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "Word", "a b c\x1cd\x85e", "ÉCOLE İ K K", "😀 𝐀𝐁 x\x00y 😀"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r ", "Word", "a\u00a0b\u2003c\x1cd\x85e", "ÉCOLE İ \u212a K", "😀 𝐀𝐁 x\x00y 😀"]
 
 
 def prose(rng: random.Random, words: int, lang: str = "aa") -> str:

@@ -49,7 +49,7 @@ def test_no_text_or_role_can_forge_a_turn(spark):
 
 def test_nulls_ties_repeats_and_very_long_texts_in_small_batches(spark):
     rng, roles = random.Random(2), ["user", "assistant", "Assistant", None, ""]
-    rows = [(rng.randrange(40), rng.choice([None, 0, 1, 2]), rng.choice(roles), rng.choice(ODD_TEXTS)) for _ in range(300)]
+    rows = [tuple(map(rng.choice, (range(40), [None, 0, 1, 2], roles, ODD_TEXTS))) for _ in range(300)]
     rows += [(50, 0, "assistant", "é<|" * 900_000), (50, 1, "assistant", "<"), (50, 2, "assistant", "\\|")] * 2
     turns = spark.createDataFrame([*rows, (None, 0, "user", "of nobody")], TURNS)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):

@@ -19,8 +19,10 @@ def data_dir(spark, tmp_path_factory) -> str:
     rng, folder = random.Random(20), tmp_path_factory.mktemp("corpus")
     rows = [{"text": prose(rng, 9000 if n == 0 else 90), "source": "abc"[n % 3]} for n in range(300)]
     rows += [{"text": prose(rng, 90).replace(" ", "$$ ")} for _ in range(30)]
-    planted = [prose(rng, 90).replace(" ", "## "), "too short", prose(rng, 90, "dd"), rows[1]["text"], rows[0]["text"] + " ka"]
-    rows += [{"doc_id": n, "text": text, "lang": None if n == FOREIGN else "aa"} for n, text in enumerate(planted, JUNK)]
+    planted = [prose(rng, 90).replace(" ", "## "), "too short", prose(rng, 90, "dd")]
+    planted += [rows[1]["text"], rows[0]["text"] + " ka"]
+    for doc_id, text in enumerate(planted, JUNK):
+        rows.append({"doc_id": doc_id, "text": text, "lang": None if doc_id == FOREIGN else "aa"})
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     labels = spark.createDataFrame([(n, int(n < 300)) for n in range(330)], "doc_id long, quality int")
     labels.write.parquet(f"{folder}/labels.parquet")
@@ -44,7 +46,7 @@ def test_each_stage_takes_effect_and_a_run_is_all_of_them(spark, data_dir, tmp_p
     assert words == pytest.approx({"a": total / 6, "b": total / 3, "c": total / 2}, abs=0.5)
     assert all(row.n_chars == len(row.text) for row in mixed)
 
-    before, after = (Counter((row.doc_id, word) for row in rows for word in split_words(row.text)) for rows in results[3:])
+    before, after = (Counter((row.doc_id, w) for row in rows for w in split_words(row.text)) for rows in results[3:])
     assert before == after and all(row.position + row.length <= row.capacity for row in packed)
 
     whole_run = corpus_pipeline.run(spark, data_dir)

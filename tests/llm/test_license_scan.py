@@ -31,9 +31,10 @@ def matches(spark, texts: list[str], **options) -> list[list]:
 def test_every_place_of_a_family_name_is_found(spark, tmp_path):
     rng = random.Random(9)
     pieces = ["GNU General Public", "gnu", "License", "licenses", "CC", "by", "nc", "MIT", "Apache", "é", "MİT", "2"]
-    texts = ["".join(rng.choice(pieces) + rng.choice(" -\n_  ") for _ in range(n % 40)) for n in range(400)]
+    texts = ["".join(rng.choice(pieces) + rng.choice(" -\n_ \u00a0") for _ in range(n % 40)) for n in range(400)]
     texts += [*ODD_TEXTS, "cc by " * 20_000, "word " * 200_000 + "MIT License"]
-    with_clashes(documents(spark, texts), "licenses matches base n_words").write.parquet(f"{tmp_path}/documents.parquet")
+    docs = with_clashes(documents(spark, texts), "licenses matches base n_words")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     found = by_id(queries.license_labels(spark, str(tmp_path)))
     assert [found[n][1:6] for n in range(len(texts))] == list(map(plain_search, texts))
     for row in found.values():
@@ -44,12 +45,14 @@ def test_every_place_of_a_family_name_is_found(spark, tmp_path):
 def test_every_template_finds_its_own_wording(spark):
     found = matches(spark, ["Some words. " + re.sub("[{}]", "", template.text) for template in TEMPLATES])
     for template, in_text in zip(TEMPLATES, found):
-        assert [(match.label, match.score) for match in in_text if match.template == template.name] == [(template.label, 1)]
+        own = [(match.label, match.score) for match in in_text if match.template == template.name]
+        assert own == [(template.label, 1)]
 
 
 def test_an_edited_notice_is_found_once_but_not_without_a_key_phrase(spark):
     edited = MIT_NOTICE.replace("any person", "any living human being").replace("is hereby", "is")
-    texts = [edited, MIT_NOTICE.replace("free of charge", "for a fee"), "free of charge" + " x" * 21 + " without restriction"]
+    gutted = "free of charge" + " x" * 21 + " without restriction"
+    texts = [edited, MIT_NOTICE.replace("free of charge", "for a fee"), gutted]
     (match,), lacking_phrase, only_phrases = matches(spark, texts)
     assert (match.label, match.start) == ("mit", 3) and 0.8 < match.score < 1
     assert lacking_phrase == only_phrases == []

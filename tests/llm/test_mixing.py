@@ -30,7 +30,7 @@ def plain_targets(sizes: Counter) -> dict:
 @pytest.fixture(scope="module")
 def rows() -> list[dict]:
     rng = random.Random(19)
-    counts = {"big": 150, "Z": 30, "a": 22, "￿": 2, "😀": 14, "": 9, None: 25}
+    counts = {"big": 150, "Z": 30, "a": 22, "\uffff": 2, "😀": 14, "": 9, None: 25}
     made = [{"source": name, "text": prose(rng, rng.randint(1, 70))} for name, n in counts.items() for _ in range(n)]
     made += [{"source": "a", "text": text} for text in ODD_TEXTS]
     return made + [{"source": "big", "text": prose(rng, 5000)}, {"source": "mute", "text": None}]

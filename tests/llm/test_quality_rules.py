@@ -35,7 +35,7 @@ def test_counts_and_base_rules(spark):
     rng = random.Random(10)
     texts = ["".join(rng.choices(["a ", "b ", "A ", "#é ", "\n", "a\r\n", " "], k=n % 90)) for n in range(400)]
     distinct = [f"w{n}" for n in range(60)]
-    texts += [" ".join(distinct[:49]), " ".join(distinct[:50]), *(" ".join(distinct[:30] + ["x"] * n) for n in (30, 31))]
+    texts += map(" ".join, [distinct[:49], distinct[:50], *(distinct[:30] + ["x"] * n for n in (30, 31))])
     texts += [*ODD_TEXTS, prose(rng, 100_000), "la " * 100_000]
     docs = with_clashes(documents(spark, texts), "quality _stratum _cutoffs n_words kept")
     judged = with_quality(docs, spark.createDataFrame([], CUTOFFS))

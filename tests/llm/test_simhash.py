@@ -58,7 +58,8 @@ def test_no_link_is_missed_however_the_buckets_are_divided(spark, monkeypatch, d
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     ids_and_texts = [(5, "a b c d"), (5, "a b c d"), (9, "A b  c d"), (2, None), (3, " "), (4, "x"), (None, "x")]
     docs = documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in ids_and_texts])
-    docs = with_clashes(docs, "row rows rank component_id").select("row", "rank", "rows", "component_id", "text", "doc_id")
+    docs = with_clashes(docs, "row rows rank component_id")
+    docs = docs.select(*reversed(docs.columns))
     kept = simhash.drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert values(kept, "doc_id", "text") == [(None, "x"), (2, None), (4, "x"), (5, "a b c d")]

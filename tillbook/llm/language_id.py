@@ -98,7 +98,7 @@ def train_language_model(
 
 
 def with_language(docs: DataFrame, model: LanguageModel, output: str = "language", min_fit: float = 0.5) -> DataFrame:
-    """Add the struct ``output``, from the whole ``text`` alone: the nearest ``lang``, its cosine ``score``, ``rejected``.
+    """Add the struct ``output``, from the whole ``text`` alone: nearest ``lang``, cosine ``score``, ``rejected``.
 
     A text is rejected if its cosine is below ``min_fit`` times the usual one for its language and length. A text
     without a letter, null and empty ones included, is rejected as ``und`` with score 0. A model without languages

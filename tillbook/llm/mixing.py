@@ -169,9 +169,10 @@ def _block_pieces(documents: DataFrame, block_words: int) -> DataFrame:
 def _draw_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int, sources_per_draw: int) -> DataFrame:
     """For every slot of every shard: ``source``, ``epoch``, ``block``, and the ``block_length`` to take of it."""
     epoch_blocks = f"((source_size + {block_words - 1}) DIV {block_words})"
-    quota = F.expr(f"(words DIV source_size) * {epoch_blocks} + (words % source_size + {block_words - 1}) DIV {block_words}")
+    further_blocks = f"((words % source_size + {block_words - 1}) DIV {block_words})"
+    quota = F.expr(f"(words DIV source_size) * {epoch_blocks} + {further_blocks} AS quota")
     wanted = sources.withColumn("words", F.round("target").cast("long")).where("words > 0")
-    quotas = wanted.select("source", "source_size", "words", quota.alias("quota"), F.xxhash64(F.lit(seed), "source").alias("key"))
+    quotas = wanted.select("source", "source_size", "words", quota, F.xxhash64(F.lit(seed), "source").alias("key"))
     n_sources, n_blocks = quotas.agg(F.count("*"), F.sum("quota")).first()
     groups, shards = math.ceil((n_sources or 1) / sources_per_draw), math.ceil((n_blocks or 1) / shard_blocks)
 
@@ -188,7 +189,8 @@ def _draw_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: i
         length = (np.minimum(size, words - epoch * size) - turn * block_words).clip(max=block_words)
         slot = np.random.default_rng([seed, group, shard]).permutation(len(drawn)) * groups + group
         place = {"shard": np.full(len(drawn), shard), "slot": slot}
-        return pa.record_batch({**place, "source": drawn.field("source"), "epoch": epoch, "block": block, "block_length": length})
+        content = {"source": drawn.field("source"), "epoch": epoch, "block": block, "block_length": length}
+        return pa.record_batch(place | content)
 
     def fill_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,7 +22,7 @@ _PIECE = (*TEXT_KEY, "size", "start", "length")
 _PLACEMENT = ("sequence_id", "capacity", "position")
 
 
-def training_costs(capacities: Iterable[int], overhead: float = 128, attention_span: float = 32_768) -> dict[int, float]:
+def training_costs(capacities: Iterable[int], overhead: int = 128, attention_span: int = 32_768) -> dict[int, float]:
     """The cost of a sequence of each length, in tokens: a fixed part, the tokens, and attention over their pairs."""
     return {capacity: overhead + capacity + capacity**2 / attention_span for capacity in capacities}
 
@@ -67,7 +67,7 @@ def pack_sequences(sizes: DataFrame, costs: Mapping[int, float] = DEFAULT_COSTS,
 
 
 def as_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: ``capacity``, the ``n_tokens`` in use, and its ``pieces`` in order with all their columns."""
+    """One row per sequence: ``capacity``, the ``n_tokens`` in use, and its ``pieces`` in order, with all columns."""
     rest = [name for name in pieces.columns if name not in _PLACEMENT]
     in_order = F.sort_array(F.collect_list(F.struct("position", *rest)))
     placed = pieces.dropna(subset="sequence_id").groupBy("sequence_id", "capacity")

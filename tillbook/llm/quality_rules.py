@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.expressions import let, unused_name, with_computed
 from tillbook.llm.quality_signals import quality_signals
-from tillbook.operators.joins import as_lookup, join_on
+from tillbook.operators.joins import as_lookup
 from tillbook.workspace import materialize
 
 MIN_WORDS = 50
@@ -30,7 +30,11 @@ _STEPS = 1000
 
 
 def calibrate_cutoffs(
-    docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_false_rejection: float = 0.1, confidence: float = 0.95
+    docs: DataFrame,
+    labels: DataFrame,
+    stratum: str = "lang",
+    max_false_rejection: float = 0.1,
+    confidence: float = 0.95,
 ) -> DataFrame:
     """Choose cutoffs from all ``docs`` whose ``doc_id`` has a ``quality`` in ``labels``: 1 is good, 0 is bad.
 
@@ -118,13 +122,14 @@ def _step(rule: str, counts: Column) -> Column:
 
 def _histogram(docs: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
     """How many ``good`` and ``bad`` documents that pass the base rules are at each step of each rule."""
-    verdicts = labels.select("doc_id", "quality").dropna().groupBy("doc_id").agg((F.min("quality") > 0).alias("is_good"))
+    verdicts = labels.dropna(subset="quality").groupBy("doc_id").agg((F.min("quality") > 0).alias("is_good"))
     labelled = docs.select("doc_id", "text", F.col(stratum).alias("stratum")).join(as_lookup(verdicts), "doc_id")
     measured = with_computed(labelled, "counts", quality_signals("text")).drop("text").distinct()
     counts, is_good = F.col("counts"), F.col("is_good")
+    steps = F.array(*[_step(rule, counts) for rule in RULES])
     return (
         measured.where(~_fails_base(counts))
-        .select("stratum", "is_good", F.posexplode(F.array(*[_step(rule, counts) for rule in RULES])).alias("rule", "step"))
+        .select("stratum", "is_good", F.posexplode(steps).alias("rule", "step"))
         .groupBy("stratum", "rule", "step")
         .agg(F.count_if(is_good).alias("good"), F.count_if(~is_good).alias("bad"))
     )

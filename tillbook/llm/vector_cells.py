@@ -84,7 +84,9 @@ def _nearest_centroid(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.concatenate([(block @ centroids.T).argmax(axis=1) for block in blocks])
 
 
-def _rank_children(members: DataFrame, rows_per_leaf: float, levels: int, threshold: float, tree: CellTree) -> DataFrame:
+def _rank_children(
+    members: DataFrame, rows_per_leaf: float, levels: int, threshold: float, tree: CellTree
+) -> DataFrame:
     """Split each cell, which has ``levels`` splits ahead of it, and list the ``nearest`` children of its members."""
     core_cosine = math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
 
