@@ -1,7 +1,8 @@
 """Rows of counts under sorted 64-bit hashes, in files that are searched where they lie in mapped memory.
 
 Sorted hashes share their leading bits, so these are kept once, in a directory of short runs, and each entry holds
-only the bits that follow. Few different rows of counts occur, so an entry holds the number of its row.
+only the bits that follow. Few different rows of counts occur, so an entry holds the number of its row: one byte
+for the commonest rows, while the entries with any other are listed apart.
 """
 
 from collections.abc import Mapping
@@ -14,6 +15,7 @@ from tillbook.llm.shared_files import mapped_file, new_file
 
 # A run of the directory has 8 to 32 entries on average.
 _RUN_BITS = 4
+_LISTED_APART = 255
 
 
 def write_arrays(location: str, arrays: Mapping[str, np.ndarray]) -> None:
@@ -40,25 +42,36 @@ def write_hash_array(location: str, keys: np.ndarray, counts: np.ndarray, whole_
     layout = np.array([base, run_shift, 0 if whole_keys else max(run_shift - 32, 0), len(counts)], np.uint64)
     runs, tails = _split_keys(keys, layout)
     examples, numbers = distinct_keys(sequence_hashes(counts))
+    entries = np.bincount(numbers)
+    commonest_first = np.argsort(-entries, kind="stable")
+    numbers = np.argsort(commonest_first)[numbers] + 1
+    apart = np.flatnonzero(numbers >= _LISTED_APART)
     arrays = {
         "layout": layout,
         # One empty run at the end takes the keys that lie outside the span.
         "directory": np.searchsorted(runs, np.arange((span >> run_shift) + 3, dtype=np.uint64)).astype(np.int32),
         "tails": tails.astype(np.uint64 if whole_keys else np.uint32),
-        "row_numbers": (numbers + 1).astype(np.min_scalar_type(len(examples))),
-        "rows": np.pad(counts[:, examples], ((0, 0), (1, 0))).ravel(),
+        "row_numbers": np.minimum(numbers, _LISTED_APART).astype(np.uint8),
+        "places_apart": apart,
+        "numbers_apart": numbers[apart].astype(np.int32),
+        "rows": np.pad(counts[:, examples[commonest_first]], ((0, 0), (1, 0))).ravel(),
+        "entries": np.append(0, entries[commonest_first]),
     }
     write_arrays(location, arrays)
 
 
 class HashArray:
-    """A stored hash array. ``rows`` has a column for each different row of counts; the first is all zeros."""
+    """A stored hash array.
+
+    ``rows`` has a column for each different row of counts, the first all zeros, and ``entries`` how many keys have it.
+    """
 
     def __init__(self, location: str):
         arrays = map_arrays(location)
         self._layout, self._directory, self._tails = arrays["layout"], arrays["directory"], arrays["tails"]
-        self.row_numbers = arrays["row_numbers"]
-        self.rows = arrays["rows"].reshape(int(self._layout[3]), -1)
+        self._row_numbers = arrays["row_numbers"]
+        self._places_apart, self._numbers_apart = arrays["places_apart"], arrays["numbers_apart"]
+        self.rows, self.entries = arrays["rows"].reshape(int(self._layout[3]), -1), arrays["entries"]
         self.size_in_bytes = sum(array.nbytes for array in arrays.values())
 
     def find(self, keys: np.ndarray) -> np.ndarray:
@@ -73,7 +86,10 @@ class HashArray:
             ahead = np.minimum(place + (1 << step), last)
             place = np.where(self._tails[ahead] <= tails, ahead, place)
         place = np.minimum(place, last)
-        return np.where(filled & (self._tails[place] == tails), self.row_numbers[place], 0)
+        numbers = np.where(filled & (self._tails[place] == tails), self._row_numbers[place], 0).astype(np.int64)
+        apart = numbers == _LISTED_APART
+        numbers[apart] = self._numbers_apart[np.searchsorted(self._places_apart, place[apart])]
+        return numbers
 
 
 def _split_keys(keys: np.ndarray, layout: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -116,9 +116,9 @@ def _totals(spark: SparkSession, files: CountFiles) -> dict:
 
     def summarise(order: int, shard: int) -> dict:
         table = files.open(order, shard)
-        entries, adjusted = np.bincount(table.row_numbers, minlength=table.rows.shape[1]), table.rows[ADJUSTED]
+        adjusted = table.rows[ADJUSTED]
         amounts = [table.rows[OCCURRENCES], adjusted > 0, adjusted, *(adjusted == count for count in range(1, 5))]
-        return dict(zip(names, [order, table.size_in_bytes, *(int(entries @ amount) for amount in amounts)]))
+        return dict(zip(names, [order, table.size_in_bytes, *(int(table.entries @ amount) for amount in amounts)]))
 
     def summarise_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
