@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import chunks_of_text
@@ -27,7 +27,8 @@ from tillbook.llm.word_codes import RANK_LIMIT, START, WordCodes
 # sum of its extensions' adjusted counts, and how many of these are 1, 2, and 3 or more.
 OCCURRENCES, ADJUSTED, FOLLOWED, FOLLOWED_ONCE, FOLLOWED_TWICE, FOLLOWED_MORE = range(6)
 
-_PARCELS = "shard long, as_context boolean, columns array<array<binary>>"
+_PARCELS = "shard int, as_context boolean, columns array<array<binary>>"
+_MAX_TASKS = 100_000
 
 
 @dataclass(frozen=True)
@@ -95,12 +96,17 @@ def count_ngrams(texts: DataFrame, files: CountFiles, codes: WordCodes, chunk_by
     parcels.write.format("noop").mode("append").save()
 
 
+def _by_shard(parcels: DataFrame, files: CountFiles) -> GroupedData:
+    """Deal the shards out in turn. Dealt by their hash, some tasks would get several and others none."""
+    return parcels.repartitionById(min(files.shards, _MAX_TASKS), F.col("shard")).groupBy("shard")
+
+
 def _relay(parcels: DataFrame, files: CountFiles, order: int, stride: int) -> DataFrame:
     def deal_on(received: pa.Table) -> pa.Table:
         tallies = ((_add_up(received, files, order, as_context), as_context) for as_context in (False, True))
         return _as_table([parcel for tally, kind in tallies for parcel in _parcels(tally, kind, files, stride)])
 
-    return parcels.groupBy("shard").applyInArrow(deal_on, _PARCELS)
+    return _by_shard(parcels, files).applyInArrow(deal_on, _PARCELS)
 
 
 def _store(parcels: DataFrame, files: CountFiles, order: int, stride: int) -> DataFrame:
@@ -117,8 +123,8 @@ def _store(parcels: DataFrame, files: CountFiles, order: int, stride: int) -> Da
         contexts = _Tally.of(seen.words[:-1], [adjusted, adjusted == 1, adjusted == 2, adjusted > 2])
         return _as_table(endings + _parcels(contexts, True, files, stride))
 
-    every_shard = parcels.sparkSession.range(files.shards).select(F.col("id").alias("shard"))
-    by_shard = parcels.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
+    every_shard = parcels.sparkSession.range(files.shards).select(F.col("id").cast("int").alias("shard"))
+    by_shard = _by_shard(parcels.unionByName(every_shard, allowMissingColumns=True), files)
     return by_shard.applyInArrow(store_shard, _PARCELS)
 
 
@@ -175,5 +181,5 @@ def _from_byte_planes(planes: Iterable[bytes]) -> np.ndarray:
 
 
 def _as_table(parcels: list[dict]) -> pa.Table:
-    schema = pa.schema({"shard": pa.int64(), "as_context": pa.bool_(), "columns": pa.list_(pa.list_(pa.binary()))})
+    schema = pa.schema({"shard": pa.int32(), "as_context": pa.bool_(), "columns": pa.list_(pa.list_(pa.binary()))})
     return pa.Table.from_pylist(parcels, schema)
