@@ -9,6 +9,7 @@ import re
 from collections.abc import Iterator
 from functools import reduce
 from operator import or_
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -43,7 +44,8 @@ def first_lines(spark: SparkSession, folder: Folder, files: list[str], line_end:
         return _first_of_each_file(_opening_lines(spark, files, line_end))
 
     def first_line(uri: str) -> str | None:
-        store, path = fs.FileSystem.from_uri(re.sub(*_S3_SCHEMES, uri))
+        # Java leaves letters beyond ASCII in a URI as they are; Arrow wants them escaped.
+        store, path = fs.FileSystem.from_uri(quote(re.sub(*_S3_SCHEMES, uri), safe="%/:@"))
         with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", "replace", line_end) as lines:
             return next((line.removesuffix(line_end or "\n") for line in lines if max(line) > " "), None)
 
@@ -118,7 +120,7 @@ def _arrow_reaches(folder: Folder) -> bool:
     if folder.path.startswith("file:"):
         return True
     try:
-        store, path = fs.FileSystem.from_uri(re.sub(*_S3_SCHEMES, folder.path))
+        store, path = fs.FileSystem.from_uri(quote(re.sub(*_S3_SCHEMES, folder.path), safe="/:@"))
         return store.get_file_info(path).type == fs.FileType.Directory
     except (OSError, pa.ArrowException):
         return False
