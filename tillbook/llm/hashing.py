@@ -33,16 +33,18 @@ def sort_order(keys: np.ndarray) -> np.ndarray:
     linear on nearly sorted input, then settles the keys that differed only there.
     """
     low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
-    nearly = (np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)) & low_bits).view(np.int64)
+    packed = keys & ~low_bits
+    packed |= np.arange(len(keys), dtype=np.uint32)
+    packed.sort()
+    nearly = np.bitwise_and(packed, low_bits, out=packed).view(np.int64)
     return nearly[np.argsort(keys[nearly], kind="stable")]
 
 
 def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position of each distinct key, in the order of the keys; and each key's number in that order."""
     order = sort_order(keys)
-    in_order = keys[order]
     is_new = np.ones(len(keys), bool)
-    is_new[1:] = in_order[1:] != in_order[:-1]
-    numbers = np.empty(len(keys), np.int64)
-    numbers[order] = np.cumsum(is_new) - 1
+    is_new[1:] = np.diff(keys[order])
+    numbers = np.empty(len(keys), np.int32)
+    numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
     return order[is_new], numbers

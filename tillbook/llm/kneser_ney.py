@@ -6,9 +6,9 @@ pruned: the model holds the exact counts of every n-gram, and probabilities are
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import chunks_of_text, ragged
 from tillbook.llm.expressions import lottery, or_empty
-from tillbook.llm.hash_arrays import HashArray, map_arrays, write_arrays
+from tillbook.llm.hash_arrays import map_arrays, write_arrays
 from tillbook.llm.hashing import distinct_keys, extend_hash
 from tillbook.llm.ngram_counts import ADJUSTED, FOLLOWED, FOLLOWED_ONCE, OCCURRENCES, CountFiles, count_ngrams
 from tillbook.llm.word_codes import END, START, WordCodes, learn_word_codes
@@ -32,6 +32,8 @@ _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score
 _WORD_SAMPLE_BYTES = 1 << 27
 _SUMMARY, _WORD_CODES = "model.json", "word-codes.arrow"
 _N_TERMS = 4
+# From an order and its sorted keys to a row of terms for each key.
+_LookUp = Callable[[int, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,8 @@ def train_model(
     write_arrays(f"{home.path}/{_WORD_CODES}", vars(codes))
     files = CountFiles(home.path, order, math.ceil(size / shard_bytes))
     count_ngrams(texts, files, codes, shard_bytes, fan_out)
-    home.create_text(_SUMMARY, json.dumps({"order": order, "shards": files.shards, **_totals(docs.sparkSession, files)}))
+    summary = {"order": order, "shards": files.shards, **_totals(docs.sparkSession, files)}
+    home.create_text(_SUMMARY, json.dumps(summary))
     return load_model(docs.sparkSession, folder)
 
 
@@ -137,17 +140,17 @@ def _totals(spark: SparkSession, files: CountFiles) -> dict:
 
 def _score_in_place(texts: DataFrame, model: KneserNeyModel, chunk_bytes: int) -> DataFrame:
     def score_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_shard = cache(model.files.open)
+        open_shard = cache(partial(_Terms, model))
 
-        def look_up(stream: np.ndarray) -> Iterator[np.ndarray]:
-            for order, keys, places in _distinct_ngrams(stream, model):
-                parts = model.files.split(keys)
-                terms = [_terms(model, order, open_shard(order, shard), keys[part]) for shard, part in parts]
-                yield np.concatenate(terms).take(places, axis=0)
+        def look_up(order: int, keys: np.ndarray) -> np.ndarray:
+            terms = np.empty((len(keys), _N_TERMS))
+            for shard, part in model.files.split(keys):
+                terms[part] = open_shard(order, shard).of(keys[part])
+            return terms
 
         for chunk in chunks_of_text(batches, chunk_bytes):
             stream = model.codes.encode(chunk["text"], model.files.order - 1)
-            yield from _scores(model, chunk["doc_id"], stream, look_up(stream)).to_batches()
+            yield from _scores(model, chunk["doc_id"], stream, look_up).to_batches()
 
     return texts.mapInArrow(score_chunks, _SCORES)
 
@@ -164,26 +167,22 @@ def _score_through_shards(texts: DataFrame, model: KneserNeyModel, chunk_bytes:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, stream in (row for batch in batches for row in zip(batch["chunk"].to_pylist(), batch["stream"])):
             for order, keys, _ in _distinct_ngrams(stream.values.to_numpy().view(np.uint64), model):
-                parts = model.files.split(keys)
-                asked = [{"chunk": chunk, "order": order, "shard": at, "data": keys[part].tobytes()} for at, part in parts]
-                yield pa.RecordBatch.from_pylist(asked)
+                asked = [{"shard": shard, "data": keys[part].tobytes()} for shard, part in model.files.split(keys)]
+                yield pa.RecordBatch.from_pylist([{"chunk": chunk, "order": order, **message} for message in asked])
 
     def answer(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order, shard = (value.as_py() for value in key)
-        table = model.files.open(order, shard)
+        shard = _Terms(model, *(value.as_py() for value in key))
         for batch in batches:
             keys = [np.frombuffer(data, np.uint64) for data in batch["data"].to_pylist()]
-            terms = np.split(_terms(model, order, table, np.concatenate(keys)), np.cumsum([*map(len, keys)])[:-1])
+            terms = np.split(shard.of(np.concatenate(keys)), np.cumsum([*map(len, keys)])[:-1])
             yield batch.drop_columns("data").append_column("data", pa.array([part.tobytes() for part in terms]))
 
     def finish(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        def received(order: int) -> np.ndarray:
+        def received(order: int, _keys: np.ndarray) -> np.ndarray:
             parts = answers.filter(pc.field("order") == order).sort_by("shard")["data"].to_pylist()
             return np.frombuffer(b"".join(parts)).reshape(-1, _N_TERMS)
 
-        stream = ragged(chunk["stream"])[0].view(np.uint64)
-        terms = (received(order).take(places, axis=0) for order, _, places in _distinct_ngrams(stream, model))
-        return _scores(model, pc.list_flatten(chunk["doc_ids"]), stream, terms)
+        return _scores(model, pc.list_flatten(chunk["doc_ids"]), ragged(chunk["stream"])[0].view(np.uint64), received)
 
     messages = "chunk long, order long, shard long, data binary"
     encoded = texts.mapInArrow(encode, "doc_ids array<long>, stream array<long>")
@@ -201,26 +200,36 @@ def _distinct_ngrams(stream: np.ndarray, model: KneserNeyModel) -> Iterator[tupl
         yield order, keys[examples], places
 
 
-def _terms(model: KneserNeyModel, order: int, table: HashArray, keys: np.ndarray) -> np.ndarray:
-    """A row for each key: occurrences, discounted count, and as a context its total and what is discounted off it."""
-    adjusted = table.rows[ADJUSTED]
-    discounted = adjusted - np.append(0, model.discounts(order))[np.minimum(adjusted, 3)]
-    set_aside = model.discounts(min(order + 1, model.files.order)) @ table.rows[FOLLOWED_ONCE:]
-    terms = np.column_stack([table.rows[OCCURRENCES], discounted, table.rows[FOLLOWED], set_aside])
-    return terms.take(table.find(keys), axis=0)
+class _Terms:
+    """A mapped shard, with each different row of its counts worked out into what the formula needs."""
 
+    def __init__(self, model: KneserNeyModel, order: int, shard: int):
+        self._table = model.files.open(order, shard)
+        counts = self._table.rows
+        discounted = counts[ADJUSTED] - np.append(0, model.discounts(order))[np.minimum(counts[ADJUSTED], 3)]
+        set_aside = model.discounts(min(order + 1, model.files.order)) @ counts[FOLLOWED_ONCE:]
+        self._rows = np.column_stack([counts[OCCURRENCES], discounted, counts[FOLLOWED], set_aside])
 
-def _scores(model: KneserNeyModel, doc_ids: pa.ChunkedArray, stream: np.ndarray, terms: Iterable[np.ndarray]) -> pa.Table:
-    """Interpolate from the uniform distribution upwards. ``terms`` has each order's row for every place."""
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """For each key: occurrences, discounted count, and as a context its total and what is discounted off it."""
+        return self._rows.take(self._table.find(keys), axis=0)
+
+
+def _scores(model: KneserNeyModel, doc_ids: pa.ChunkedArray, stream: np.ndarray, look_up: _LookUp) -> pa.Table:
+    """Interpolate from the uniform distribution upwards, one order at a time."""
     tokens = np.flatnonzero(stream != START)
     once, twice = model.counts_of_counts[0][:2]
     total, set_aside = model.adjusted_total, model.discounts(1) @ [once, twice, model.n_types - once - twice]
-    probability, occurrences = np.full(len(tokens), 1 / (model.n_types + 1)), None
-    for order_terms in terms:
-        counted, discounted, followed, held_back = order_terms.T
-        occurrences = counted[tokens] if occurrences is None else occurrences
-        np.divide(discounted[tokens] + set_aside * probability, total, out=probability, where=total > 0)
-        total, set_aside = followed[tokens - 1], held_back[tokens - 1]
+    probability = np.full(len(tokens), 1 / (model.n_types + 1))
+    for order, keys, places in _distinct_ngrams(stream, model):
+        counted, discounted, followed, held_back = look_up(order, keys).T
+        ngrams = places[tokens]
+        np.divide(discounted[ngrams] + set_aside * probability, total, out=probability, where=total > 0)
+        if order == 1:
+            occurrences = counted[ngrams]
+        if order < model.files.order:
+            contexts = places[tokens - 1]
+            total, set_aside = followed[contexts], held_back[contexts]
 
     n_tokens = np.diff(np.flatnonzero(stream[tokens] == END), prepend=-1)
     firsts = np.cumsum(n_tokens) - n_tokens

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -81,14 +82,11 @@ def count_ngrams(texts: DataFrame, files: CountFiles, codes: WordCodes, chunk_by
     while strides[0] * fan_out < files.shards:
         strides.insert(0, strides[0] * fan_out)
 
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks_of_text(batches, chunk_bytes):
-            stream = codes.encode(chunk["text"], files.order - 1)
-            ends = np.flatnonzero(stream != START)
-            words = np.array([stream[ends - back] for back in reversed(range(files.order))])
-            yield from _as_table(_parcels(_Tally.of(words, [None]), False, files, strides[0])).to_batches()
+    def count_chunk(chunk: pa.Table) -> pa.RecordBatch:
+        tally = _Tally.of(_ngrams_of(codes.encode(chunk["text"], files.order - 1), files.order), [None])
+        return _as_table(_parcels(tally, False, files, strides[0])).to_batches()[0]
 
-    parcels = texts.mapInArrow(count_texts, _PARCELS)
+    parcels = texts.mapInArrow(lambda batches: map(count_chunk, chunks_of_text(batches, chunk_bytes)), _PARCELS)
     for order in range(files.order, 0, -1):
         for stride in strides[1:]:
             parcels = _relay(parcels, files, order, stride)
@@ -96,6 +94,11 @@ def count_ngrams(texts: DataFrame, files: CountFiles, codes: WordCodes, chunk_by
     parcels.write.format("noop").mode("append").save()
 
 
+def _ngrams_of(stream: np.ndarray, order: int) -> np.ndarray:
+    """A column for each token: the words of the n-gram that ends on it."""
+    return sliding_window_view(stream, order).T.compress(stream[order - 1 :] != START, axis=1)
+
+
 def _by_shard(parcels: DataFrame, files: CountFiles) -> GroupedData:
     """Deal the shards out in turn. Dealt by their hash, some tasks would get several and others none."""
     return parcels.repartitionById(min(files.shards, _MAX_TASKS), F.col("shard")).groupBy("shard")
@@ -140,17 +143,10 @@ def _write_shard(location: str, seen: _Tally, contexts: _Tally) -> None:
 
 
 def _parcels(tally: _Tally, as_context: bool, files: CountFiles, stride: int) -> list[dict]:
-    """One parcel for each run of ``stride`` shards, addressed to any one shard of the run.
-
-    Its n-grams are sorted by their first word, so that only the steps between first words need be sent. Hashed
-    words travel in a column of their own, which keeps the other columns narrow.
-    """
+    """One parcel for each run of ``stride`` shards, addressed to any one shard of the run."""
     compressor, parcels = zstandard.ZstdCompressor(level=1), []
     for first_shard, part in files.split(tally.keys, stride):
-        order = sort_order(np.minimum(tally.words[0, part], RANK_LIMIT) << 32)
-        words, counts = tally.words[:, part].take(order, axis=1), tally.counts[:, part].take(order, axis=1)
-        ranks = np.minimum(words, RANK_LIMIT)
-        columns = [words[ranks == RANK_LIMIT], np.diff(ranks[0], prepend=np.uint64(0)), *ranks[1:], *counts]
+        columns = _narrow_columns(tally.words[:, part], tally.counts[:, part])
         packed = [[compressor.compress(plane) for plane in _byte_planes(column)] for column in columns]
         shard = first_shard + int(tally.keys[part].sum()) % stride
         parcels.append({"shard": shard, "as_context": as_context, "columns": packed})
@@ -160,14 +156,38 @@ def _parcels(tally: _Tally, as_context: bool, files: CountFiles, stride: int) ->
 def _add_up(received: pa.Table, files: CountFiles, order: int, as_context: bool) -> _Tally:
     """Unpack and add up the parcels of one kind. At the highest order, occurrences serve as adjusted counts."""
     n_counts = 4 if as_context else 1 if order == files.order else 2
-    decompressor, blocks = zstandard.ZstdDecompressor(), [np.empty((order + n_counts, 0), np.uint64)]
+    decompressor = zstandard.ZstdDecompressor()
+    words, counts = [np.empty((order, 0), np.uint64)], [np.empty((n_counts, 0), np.uint8)]
     for packed in received["columns"].filter(pc.equal(received["as_context"], as_context)):
-        hashed, steps, *rest = (_from_byte_planes(map(decompressor.decompress, planes)) for planes in packed.as_py())
-        block = np.array([np.cumsum(steps), *rest], np.uint64)
-        block[:order][block[:order] == RANK_LIMIT] = hashed
-        blocks.append(block)
-    blocks = np.concatenate(blocks, axis=1)
-    return _Tally.of(blocks[:order], blocks[order:])
+        hashed, *columns = (_from_byte_planes(list(map(decompressor.decompress, planes))) for planes in packed.as_py())
+        words.append(_whole_words(hashed, columns[:order]))
+        counts.append(np.array(columns[order:]))
+    words = np.concatenate(words, axis=1)
+    return _Tally.of(words, np.concatenate(counts, axis=1))
+
+
+def _narrow_columns(words: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """The hashed words in a column of their own, then the ranks, then the counts.
+
+    The n-grams are sorted by their first two ranks, which are given as steps wherever they rise for that reason.
+    """
+    ranks = np.minimum(words, RANK_LIMIT)
+    order = sort_order(ranks[0] << 43 | ranks[:2][-1] << 22)
+    ranks = ranks.astype(np.int32).take(order, axis=1)
+    rows, places = np.nonzero(ranks == RANK_LIMIT)
+    ranks[0, 1:] -= ranks[0, :-1]
+    ranks[1:2, 1:] -= ranks[1:2, :-1] * (ranks[0, 1:] == 0)
+    return [words[rows, order[places]], *ranks, *counts.take(order, axis=1)]
+
+
+def _whole_words(hashed: np.ndarray, ranks: list[np.ndarray]) -> np.ndarray:
+    """The words that ``_narrow_columns`` took apart."""
+    words = np.array(ranks, np.uint64)
+    sums = np.cumsum(words[1:2], axis=1)
+    words[1:2] = sums - np.maximum.accumulate((sums - words[1:2]) * (words[0] > 0), axis=1)
+    words[0] = np.cumsum(words[0])
+    words[words == RANK_LIMIT] = hashed
+    return words
 
 
 def _byte_planes(column: np.ndarray) -> list[bytes]:
@@ -176,8 +196,9 @@ def _byte_planes(column: np.ndarray) -> list[bytes]:
     return [(column >> 8 * byte).astype(np.uint8).tobytes() for byte in range(n_bytes)]
 
 
-def _from_byte_planes(planes: Iterable[bytes]) -> np.ndarray:
-    return sum(np.frombuffer(plane, np.uint8).astype(np.uint64) << 8 * byte for byte, plane in enumerate(planes))
+def _from_byte_planes(planes: list[bytes]) -> np.ndarray:
+    wide_enough = np.min_scalar_type(256 ** len(planes) - 1)
+    return sum(np.frombuffer(plane, np.uint8).astype(wide_enough) << 8 * byte for byte, plane in enumerate(planes))
 
 
 def _as_table(parcels: list[dict]) -> pa.Table:

@@ -5,6 +5,7 @@ its hash. Which words count as frequent therefore changes how much is shuffled,
 """
 
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.expressions import ascii_lower, words_of
+from tillbook.llm.hashing import sort_order
 
 START, END, FIRST_RANK = 0, 1, 2
 # Codes below this are ranks; from it on they are hashes.
@@ -33,21 +35,19 @@ class WordCodes:
         split = pc.ascii_split_whitespace(pc.ascii_lower(texts.combine_chunks()))
         is_word = pc.greater(pc.binary_length(split.values), 0)
         words = split.values.filter(is_word).dictionary_encode()
-        text_of_word = pc.list_parent_indices(split).filter(is_word).to_numpy()
+        n_words = np.diff(np.append(0, np.cumsum(is_word))[split.offsets])
 
-        marks = starts + 1
-        stream = np.full(len(words) + len(texts) * marks, START, np.uint64)
-        places = np.arange(len(words)) + text_of_word * marks + starts
-        stream[places] = self._codes(words.dictionary)[words.indices.to_numpy()]
-        stream[np.cumsum(np.bincount(text_of_word, minlength=len(texts)) + marks) - 1] = END
+        layout = np.column_stack(np.broadcast_arrays(starts, n_words, 1))
+        stream = np.repeat(np.tile(np.array([START, FIRST_RANK, END], np.uint64), len(texts)), layout.ravel())
+        stream[stream == FIRST_RANK] = self._codes(words.dictionary)[words.indices.to_numpy()]
         return stream
 
     def _codes(self, words: pa.Array) -> np.ndarray:
         spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.array([xxhash.xxh64_intdigest(word, _SPARK_HASH_SEED) for word in spellings], np.uint64)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings, repeat(_SPARK_HASH_SEED)), np.uint64, len(words))
         codes = np.maximum(hashes, RANK_LIMIT)
         if len(self.hashes):
-            order = np.argsort(hashes)
+            order = sort_order(hashes)
             places = np.searchsorted(self.hashes, hashes[order]).clip(max=len(self.hashes) - 1)
             frequent = self.hashes[places] == hashes[order]
             codes[order[frequent]] = self.ranks[places[frequent]]
