@@ -86,7 +86,8 @@ def mix_sources(
     weighted = join_on(totals, weights.groupBy("source").agg(F.sum("weight").alias("weight")), ["source"], "left")
     sources = source_targets(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0))), share, max_epochs)
 
-    slots = _draw_slots(sources, block_words, shard_blocks, seed, sources_per_draw)
+    # Spark would judge the slots by the few rows that they are drawn from, and broadcast them.
+    slots = _draw_slots(sources, block_words, shard_blocks, seed, sources_per_draw).hint("merge")
     filled = join_on(slots, _block_pieces(documents, block_words), ["source", "block"])
     length = F.least("length", F.col("block_length") - F.col("position"))
     return Mix(sources, documents, filled.withColumn("length", length).where("length > 0").drop("block_length"))
