@@ -80,7 +80,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and its verdict under cutoffs calibrated per language on the labelled ones."""
     docs = read_corpus_table(spark, data_dir, "documents")
     cutoffs = calibrate_cutoffs(docs, read_corpus_table(spark, data_dir, "labels"))
-    return with_quality(docs, cutoffs).select("doc_id", "quality.*")
+    judged = with_quality(docs, cutoffs).select("doc_id", "quality.*")
+    return judged.drop("n_lines", "n_capitals", "n_non_letters")
 
 
 def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -43,4 +44,4 @@ def _resolve(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a location as Hadoop writes it."""
     if local := re.fullmatch(r"(?:file:(?://)?)?(/.*)", location):
         return fs.LocalFileSystem(), local[1]
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@"))
