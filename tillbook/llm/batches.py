@@ -1,10 +1,24 @@
-"""Regrouping the Arrow batches that a task receives."""
+"""Sizing and regrouping the Arrow batches that a task receives."""
 
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send rows to Python 4 MiB at a time.
+
+    Spark's default suits narrow rows. With whole texts, both the JVM and each worker go on holding several
+    times its 64 MiB long after the task.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def group_starts(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import chunks_of_text, ragged
+from tillbook.llm.batches import chunks_of_text, ragged, use_small_batches
 from tillbook.llm.expressions import lottery, or_empty
 from tillbook.llm.hash_arrays import map_arrays, write_arrays
 from tillbook.llm.hashing import distinct_keys, extend_hash
@@ -75,6 +75,7 @@ def train_model(
         raise FileExistsError(f"{home.path} is not empty")
     home.make_folder()
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(or_empty("text").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     codes = learn_word_codes(texts.where(lottery("text") < _WORD_SAMPLE_BYTES / size))
@@ -108,6 +109,7 @@ def score_documents(
     A null or empty text is the end token alone, and all unknown words have the probability of one further word.
     Each row is scored on its own, whatever its id. Other columns are ignored, and no rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     score = _score_in_place if model.size_in_bytes <= max_mapped_bytes else _score_through_shards
     return score(texts, model, chunk_bytes)

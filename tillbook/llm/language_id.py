@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import ragged
+from tillbook.llm.batches import ragged, use_small_batches
 from tillbook.llm.expressions import lottery, or_empty
 from tillbook.operators.joins import as_lookup
 
@@ -82,6 +82,7 @@ def train_language_model(
     ``sample_per_language`` different texts of each of the ``max_languages`` most frequent languages, which also
     bounds the size of the model. Without any such row the model knows no language.
     """
+    use_small_batches(docs.sparkSession)
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     vectorizer = _fit_vectorizer(labelled)
     sample = _sample(labelled, sample_per_language, max_languages)
@@ -105,6 +106,7 @@ def with_language(docs: DataFrame, model: LanguageModel, output: str = "language
     calls every text ``und`` but has no ground to reject more. Ties go to the language that sorts first. Every row
     stays, repeated or not, with all its columns except one that is itself called ``output``.
     """
+    use_small_batches(docs.sparkSession)
     nearest = F.col(output)
     rejected = (nearest["band"] == 0) | (nearest["score"] < min_fit * nearest["usual"])
     verdict = F.struct(nearest["lang"].alias("lang"), nearest["score"].alias("score"), rejected.alias("rejected"))

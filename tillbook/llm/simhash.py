@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import counting_up, group_starts, ragged, whole_groups
+from tillbook.llm.batches import counting_up, group_starts, ragged, use_small_batches, whole_groups
 from tillbook.llm.expressions import ascii_lower, let, words_of
 from tillbook.llm.forest import Forest
 from tillbook.operators.components import smallest_connected
@@ -81,6 +81,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         hashes = F.transform(starts, lambda start: F.xxhash64(F.array_join(F.slice(words, start, shingle_words), " ")))
         return F.when(F.size(words) > 0, hashes).otherwise(F.array(F.lit(0)))
 
+    use_small_batches(docs.sparkSession)
     hashes = let(words_of(ascii_lower("text")), shingle_hashes)
     hashed = docs.select(F.col("doc_id").cast("long"), hashes.alias("hashes"))
     return hashed.mapInArrow(lambda batches: map(_majority_bits, batches), "doc_id long, fingerprint long")
