@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.expressions import ascii_lower, words_of
@@ -21,6 +21,7 @@ START, END, FIRST_RANK = 0, 1, 2
 # Codes below this are ranks; from it on they are hashes.
 RANK_LIMIT = 1 << 20
 _SPARK_HASH_SEED = 42
+_SLICES = 256
 
 
 @dataclass(frozen=True)
@@ -55,10 +56,12 @@ class WordCodes:
 
 
 def learn_word_codes(sample: DataFrame) -> WordCodes:
-    """Rank the most frequent words in the ``text`` of a sample."""
+    """Rank the most frequent words in the ``text`` of a sample, taking equally many from each slice of the hashes."""
     words = sample.select(F.explode(words_of(ascii_lower("text"))).alias("word"))
     counts = words.groupBy(F.xxhash64("word").alias("hash")).count()
-    frequent = counts.orderBy(F.desc("count"), "hash").limit(RANK_LIMIT - FIRST_RANK).select("hash")
-    hashes = frequent.toArrow()["hash"].to_numpy().view(np.uint64)
+    place = F.row_number().over(Window.partitionBy(F.pmod("hash", _SLICES)).orderBy(F.desc("count"), "hash"))
+    frequent = counts.withColumn("place", place).where(F.col("place") <= (RANK_LIMIT - FIRST_RANK) // _SLICES)
+    ranked = frequent.drop("place").toArrow().sort_by([("count", "descending"), ("hash", "ascending")])
+    hashes = ranked["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     return WordCodes(hashes[order], (order + FIRST_RANK).astype(np.uint32))
