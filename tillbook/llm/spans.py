@@ -33,7 +33,10 @@ def span_texts(text: Column, spans: Column) -> Column:
 
 
 def with_span_text(spans: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add its ``text`` to each span, which also has its document's ``size``. A text is shuffled and split once."""
+    """Add its ``text`` to each span, which also has its document's ``size``.
+
+    All spans of one id and text meet in one row, so that the text is shuffled and split only once.
+    """
     texts = docs.select(F.struct(*text_key()).alias("key"), or_empty("text").alias("text"))
     per_text = spans.groupBy(F.struct(*TEXT_KEY).alias("key")).agg(F.collect_list(F.struct("*")).alias("spans"))
     joined = per_text.join(texts.dropDuplicates(["key"]), "key")
