@@ -4,17 +4,20 @@ Every stage takes the documents that the one before kept. All but the last retur
 they were given, whatever further columns there are and whatever their names. No documents give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.expressions import unused_name
 from tillbook.llm.language_id import train_language_model, with_language
 from tillbook.llm.mixing import cycling_weights, mix_sources
-from tillbook.llm.packing import pack_sequences
+from tillbook.llm.packing import as_sequences, pack_sequences
 from tillbook.llm.quality_rules import calibrate_cutoffs, with_quality
 from tillbook.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from tillbook.llm.simhash import drop_near_copies
 from tillbook.llm.spans import document_sizes, with_span_text
+from tillbook.session import session_builder
 from tillbook.sources.folder import Folder
 from tillbook.workspace import new_folder
 
@@ -84,3 +87,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             results.remove(previous)
         docs, previous = spark.read.parquet(results.pattern(name)), name
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write one row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--to", required=True, help="new folder to write Parquet into")
+    args = parser.parse_args()
+    as_sequences(run(session_builder("corpus-pipeline").getOrCreate(), args.data)).write.parquet(args.to)
+
+
+if __name__ == "__main__":
+    main()
