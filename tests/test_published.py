@@ -129,3 +129,9 @@ def test_small_files_are_merged_to_about_the_target_size(spark, reopen):
     sizes = table.spark.read.format("binaryFile").load(list(map(escape_glob, map(unquote, table.read().inputFiles()))))
     assert [80_000 < size < 110_000 for (size,) in values(sizes, "length")] == [True] * 4
     assert table.read().count() == 100_000
+
+
+def test_a_table_that_is_divided_otherwise_is_refused(spark, folder, rows):
+    PublishedTable(spark, folder, SCHEMA, ["part"]).append(rows(("a", 1)))
+    with pytest.raises(ValueError, match="not divided by"):
+        PublishedTable(spark, folder, SCHEMA, ["n"])

@@ -69,7 +69,7 @@ def has_daily_totals(spark: SparkSession, folder: str) -> bool:
 def loaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that the totals include, each with the number of its load."""
     finished_loads = range(daily_totals_store(spark, folder).last_batch + 1)
-    return _ledger(spark, folder).read((load_no,) for load_no in finished_loads)
+    return _ledger(spark, folder).read((load_no,) for load_no in finished_loads).fillna("", "part")
 
 
 def read_daily_totals(spark: SparkSession, folder: str, within: Iterable[Period] | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ put in place last, says which folders are current::
 import hashlib
 import json
 import math
+import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
@@ -50,6 +51,8 @@ class PublishedTable:
         self._current: dict[str, list[str]] = listing.get("partitions", {})
         self._notes: dict[str, str] = listing.get("notes", {})
         self.last_batch: int = listing.get("last_batch", -1)
+        if any(tuple(re.findall("([^/=]+)=", key)) != self.partition_by for key in self._current):
+            raise ValueError(f"{self._folder.path} is not divided by {self.partition_by}; load it into a new folder")
 
     def partitions(self) -> list[Partition]:
         """Every partition that was written to its end, including those published as empty."""

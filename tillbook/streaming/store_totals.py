@@ -44,26 +44,26 @@ class StoreTotals:
         """Take in one batch. Its fingerprints are stored last, so a repeat finds the same rows to be new."""
         if self.counted.has_batch(batch):
             return
-        dated = dated_rows(raw)
+        rows = typed_sales(raw.withColumn("content", fingerprint(FIELDS)))
+        arrived = materialize(rows.select("content", *STORE_DAY, *HEADLINE_MEASURES, self._is_late.alias("is_late")))
         # Two rows per calendar day at most.
-        days = dated.select(DAY, self._is_late).distinct().collect()
-        new = materialize(self._not_yet_counted(raw, [day for day, is_late in days if not is_late]))
-        late = dated.where(self._is_late)
+        days = arrived.select(DAY, "is_late").distinct().collect()
+        on_time = arrived.where("NOT is_late").drop("is_late")
+        new = materialize(self._not_yet_counted(on_time, [day for day, is_late in days if not is_late]))
         changes = new.withColumns({"row_count": F.lit(1), "late_rows": F.lit(0)}).unionByName(
-            late.select(*STORE_DAY, F.lit(0).alias("row_count"), F.lit(1).alias("late_rows")),
+            arrived.where("is_late").select(*STORE_DAY, F.lit(0).alias("row_count"), F.lit(1).alias("late_rows")),
             allowMissingColumns=True,
         )
-        self.late.append(late, batch, shuffle=False)
+        self.late.append(dated_rows(raw).where(self._is_late), batch, shuffle=False)
         upsert(self.totals, _by_month(changes), _add_up, batch, touched=_months_of(day for day, _ in days))
         self.counted.append(_by_month(new), batch)
         self.late.compact()
         self.counted.compact()
 
-    def _not_yet_counted(self, raw: DataFrame, days: list[date]) -> DataFrame:
+    def _not_yet_counted(self, on_time: DataFrame, days: list[date]) -> DataFrame:
         """The batch's on-time rows, which fall on those days, each once and unless an earlier batch had it."""
-        rows = typed_sales(raw.withColumn("content", fingerprint(FIELDS))).where(~self._is_late)
         counted = self.counted.read(_months_of(days)).where(on_one_of(DAY, days))
-        return rows.select("content", *STORE_DAY, *HEADLINE_MEASURES).distinct().join(counted, "content", "left_anti")
+        return on_time.distinct().join(counted, "content", "left_anti")
 
 
 def follow_store_totals(spark: SparkSession, feed: Feed, folder: str, max_lag_days: int = 5) -> StreamingQuery:
