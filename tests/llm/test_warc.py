@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import io
 import zlib
 from datetime import UTC, datetime
 from pathlib import Path
@@ -11,7 +12,7 @@ import pytest
 from tests.conditions import setting
 from tests.llm.corpus import with_clashes
 from tests.rows import values
-from tillbook.llm import queries
+from tillbook.llm import queries, warc_files
 from tillbook.llm.warc_captures import assemble_captures, with_originals
 from tillbook.llm.warc_files import read_records, write_archives
 from tillbook.operators.joins import BROADCAST_LIMIT_SETTING
@@ -65,7 +66,9 @@ def test_files_roll_over_and_every_record_is_a_gzip_member(spark, tmp_path):
         write_archives(given, folder, NOON)
 
 
-def test_archives_of_other_writers_and_damaged_ones(spark, tmp_path):
+@pytest.mark.parametrize("reachable", [True, False], ids=["streamed", "handed_over"])
+def test_archives_of_other_writers_and_damaged_ones(spark, tmp_path, monkeypatch, reachable):
+    monkeypatch.setattr(warc_files, "is_reachable", lambda folder: reachable)
     record = (
         b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:a>\r\nWARC-Concurrent-To: <urn:b>\r\n"
         b"WARC-Concurrent-To: <urn:c>\r\nContent-Length: 3\r\n\r\n\xff\x00\n\r\n\r\n"
@@ -81,6 +84,24 @@ def test_archives_of_other_writers_and_damaged_ones(spark, tmp_path):
     assert [Path(name).name for (name,) in values(records.where("error IS NOT NULL"), "archive")] == list(damaged)
 
 
+def test_a_file_may_be_larger_than_spark_would_load(spark, tmp_path):
+    pages = spark.createDataFrame([(n, None, f"<p>{n}</p>") for n in range(50)], PAGES).coalesce(1)
+    write_archives(pages, f"{tmp_path}/crawl", NOON)
+    with setting(spark, "spark.sql.sources.binaryFile.maxLength", "100"):
+        assert read_records(spark, f"{tmp_path}/crawl").where("record_type = 'response'").count() == 50
+
+
+def test_a_failing_store_is_not_taken_for_a_damaged_file():
+    class BrokenOff(io.BytesIO):
+        def readinto(self, buffer):
+            if self.tell():
+                raise ConnectionResetError
+            return super().readinto(buffer)
+
+    with pytest.raises(ConnectionResetError):
+        list(warc_files._records_of(io.BufferedReader(BrokenOff(b"WARC/1.1\r\n")), "a.warc"))
+
+
 def test_links_count_in_either_direction_and_by_way_of_another_record(spark):
     rows = [("a", "response", []), ("a1", "request", ["a"]), ("a2", "metadata", ["a"]), ("a3", "metadata", ["a1"])]
     rows += [("b", "revisit", ["b1"]), ("b1", "request", None), ("b2", "metadata", ["b", "c"]), ("c", "resource", [])]

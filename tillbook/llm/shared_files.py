@@ -1,4 +1,4 @@
-"""Files that tasks write and map themselves, on a mounted folder, HDFS or an object store."""
+"""Files that tasks write, read and map themselves, on a mounted folder, HDFS or an object store."""
 
 import hashlib
 import re
@@ -23,6 +23,21 @@ def new_file(location: str) -> Iterator[pa.NativeFile]:
     store.move(draft, path)
 
 
+def open_file(location: str) -> pa.NativeFile:
+    """Read a file from its start, as it is stored."""
+    store, path = _resolve(location)
+    return store.open_input_stream(path, compression=None)
+
+
+def is_reachable(folder: str) -> bool:
+    """Whether Arrow finds the folder. Spark knows further stores, and may hold credentials that Arrow lacks."""
+    try:
+        store, path = _resolve(folder)
+        return store.get_file_info(path).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def mapped_file(location: str) -> pa.MemoryMappedFile:
     """Map a file that never changes into memory.
 
@@ -34,7 +49,7 @@ def mapped_file(location: str) -> pa.MemoryMappedFile:
         return pa.memory_map(path)
     cached = Path(SparkFiles.getRootDirectory(), hashlib.sha256(location.encode()).hexdigest()).absolute()
     if not cached.exists():
-        with store.open_input_stream(path, compression=None) as source, new_file(str(cached)) as copy:
+        with open_file(location) as source, new_file(str(cached)) as copy:
             while piece := source.read(1 << 22):
                 copy.write(piece)
     return pa.memory_map(str(cached))

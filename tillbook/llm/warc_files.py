@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.llm.shared_files import new_file
+from tillbook.llm.shared_files import is_reachable, new_file, open_file
 from tillbook.operators.joins import aggregate_for_join, as_lookup
 from tillbook.sources.folder import Folder
 from tillbook.workspace import materialize
@@ -33,6 +33,7 @@ RECORD_COLUMNS = """
     payload binary, payload_bytes long, payload_digest string, archive string, error string"""
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 1 << 23
 
 
@@ -78,25 +79,29 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row of ``RECORD_COLUMNS`` per record of the ``.warc`` and ``.warc.gz`` files in and below a folder.
 
     An HTTP message is parted into ``http_head`` and ``payload``, which is left as it was sent; ``payload_digest``
-    is the SHA-256 of what was read. A task holds one compressed file at a time and unpacks it record by record.
+    is the SHA-256 of what was read. Tasks stream their files record by record, so a file may have any size. Only
+    on a store that Arrow cannot reach does Spark hand each file over whole, which it can up to 2 GB.
+
     A damaged file gives the records before the damage, and then a row with only ``archive`` and ``error``.
+    A failure of the store is no damage: it fails the task, which Spark tries again.
     """
     schema = StructType.fromDDL(RECORD_COLUMNS)
     arrow_schema = to_arrow_schema(schema)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for path, content in (file for batch in batches for file in zip(batch["path"], batch["content"])):
-            for record in _records_of(content.as_buffer(), path.as_py()):
-                held.append(record)
-                size += record.get("payload_bytes", 0) + 1024
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(held, arrow_schema)
-                    held, size = [], 0
+        for record in chain.from_iterable(map(_records_of_files, batches)):
+            held.append(record)
+            size += record.get("payload_bytes", 0) + 1024
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
+    home = Folder(spark, folder)
+    content = F.lit(None).cast("binary") if is_reachable(home.path) else F.col("content")
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    return reader.load(Folder(spark, folder).pattern("")).select("path", "content").mapInArrow(parse, schema)
+    return reader.load(home.pattern("")).select("path", content.alias("content")).mapInArrow(parse, schema)
 
 
 def _revisits(pages: DataFrame) -> DataFrame:
@@ -163,16 +168,23 @@ def _as_uri(url: str | None) -> str:
     return quote(url, safe="%:/?#[]@!$&'()*+,;=") if url else "about:blank"
 
 
-def _records_of(content: pa.Buffer, archive: str) -> Iterator[dict]:
-    stream = pa.BufferReader(content)
-    reader = io.BufferedReader(gzip.GzipFile(fileobj=stream) if content[:2].to_pybytes() == b"\x1f\x8b" else stream)
+def _records_of_files(files: pa.RecordBatch) -> Iterator[dict]:
+    """The records of each ``path``, which is opened unless its ``content`` comes along."""
+    for path, content in zip(files["path"].to_pylist(), files["content"]):
+        source = pa.BufferReader(content.as_buffer()) if content.is_valid else open_file(path)
+        with io.BufferedReader(source, _BATCH_BYTES) as stream:
+            yield from _records_of(stream, path)
+
+
+def _records_of(stream: io.BufferedReader, archive: str) -> Iterator[dict]:
+    reader = io.BufferedReader(gzip.GzipFile(fileobj=stream)) if stream.peek().startswith(_GZIP_MAGIC) else stream
     try:
         for line in reader:
             if line.startswith(b"WARC/"):
                 yield _read_record(reader) | {"archive": archive}
             elif line.strip():
                 raise ValueError(f"no record starts at {line[:40]!r}")
-    except (ValueError, OverflowError, EOFError, OSError, zlib.error) as error:
+    except (ValueError, OverflowError, EOFError, gzip.BadGzipFile, zlib.error) as error:
         yield {"archive": archive, "error": str(error)}
 
 
