@@ -81,7 +81,8 @@ def test_repeated_rows_are_separate_and_a_mix_may_run_out_of_words(spark):
     docs = documents(spark, [{"doc_id": doc_id, "text": "a b c"} for doc_id in (1, 1, None)])
     mix = mix_sources(docs, spark.createDataFrame([("web", 1.0), ("gone", 5.0)], WEIGHTS), share=10)
     assert values(mix.usage(), "doc_id", "target", "taken") == [(None, 27, 9), (1, 27, 9), (1, 27, 9)]
-    assert values(mix.apply_to(docs), "doc_id", "text") == [(None, "a b c")] * 3 + [(1, "a b c")] * 6
+    for mixed in (mix.apply_to(docs), mix.apply_to(docs, copies_at_once=2)):
+        assert values(mixed, "doc_id", "text") == [(None, "a b c")] * 3 + [(1, "a b c")] * 6
 
 
 def test_no_documents(spark):

@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words, with_clashes
 from tests.rows import values
 from tillbook.llm.packing import as_sequences, best_fit, pack_sequences, training_costs
-from tillbook.llm.spans import document_sizes, with_span_text
+from tillbook.llm.spans import document_sizes, salt_crowded_keys, with_span_text
 
 COSTS = {16: 24.0, 32: 36.0, 64: 80.0}
 SIZES = "doc_id long, text_hash long, size long"
@@ -69,6 +69,22 @@ def test_a_mass_of_repeated_rows_is_spread_over_the_groups_and_reruns_agree(spar
     assert max(Counter(row[5] >> 32 for row in packed if row[5] is not None).values()) <= 100
 
 
+def test_masses_of_repeated_rows_get_the_same_texts_when_shared_among_tasks(spark):
+    texts = {1: prose(random.Random(19), 150), 2: None, None: "a b"}
+    repeated = [{"doc_id": doc_id, "text": text} for doc_id, text in texts.items()] * 100
+    docs = documents(spark, [*repeated, "once"])
+    pieces = with_clashes(pack_sequences(document_sizes(docs), COSTS), "serial salt salts key span")
+    shared = values(with_span_text(pieces, docs, spans_at_once=20), "*")
+    assert len(shared) == 501 and shared == values(with_span_text(pieces, docs), "*")
+
+
+def test_a_crowded_key_is_dealt_out_evenly_and_only_its_text_is_copied(spark):
+    uses = spark.createDataFrame([("hot",)] * 1000 + [("rare",)], "key string")
+    uses, texts = salt_crowded_keys(uses, uses.distinct(), uses_at_once=100)
+    loads = [row["count"] for row in uses.join(texts, "key").groupBy("key").count().collect()]
+    assert texts.count() == len(loads) == 11 and sum(loads) == 1001 and max(loads) < 150
+
+
 def test_no_rows_and_no_lengths(spark):
     nothing = spark.createDataFrame([], SIZES)
     assert pack_sequences(nothing).collect() == []

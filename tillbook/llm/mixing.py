@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import counting_up
 from tillbook.llm.hashing import extend_hash
-from tillbook.llm.spans import TEXT_KEY, document_sizes, span_texts, text_key
+from tillbook.llm.spans import TEXT_KEY, USES_AT_ONCE, document_sizes, salt_crowded_keys, span_texts, text_key
 from tillbook.operators.joins import hint_by_size, join_on
 from tillbook.operators.ordering import with_totals_before
 from tillbook.workspace import materialize
@@ -45,8 +45,11 @@ class Mix:
         rows = join_on(join_on(self.documents, taken, _ROW_KEY, "left"), hint_by_size(self.sources), ["source"])
         return rows.select("doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source")
 
-    def apply_to(self, docs: DataFrame) -> DataFrame:
-        """The rows of the mixed ``docs``, once for each epoch that takes from them, with the text that it takes."""
+    def apply_to(self, docs: DataFrame, copies_at_once: int = USES_AT_ONCE) -> DataFrame:
+        """The rows of the mixed ``docs``, once for each epoch that takes from them, with the text that it takes.
+
+        More than ``copies_at_once`` rows of one source, id and text are shared among tasks.
+        """
         taken = self.spans.groupBy(*_ROW_KEY, "size", "epoch").agg(
             F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"), F.sum("length").alias("taken")
         )
@@ -54,7 +57,8 @@ class Mix:
         rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
         whole = F.col("row.text")
         text = F.when(F.expr("taken = size"), whole).otherwise(F.array_join(span_texts(whole, F.col("spans")), ""))
-        joined = taken.withColumn("key", F.struct("source", *TEXT_KEY)).join(rows, "key")
+        uses, rows = salt_crowded_keys(taken.withColumn("key", F.struct("source", *TEXT_KEY)), rows, copies_at_once)
+        joined = uses.join(rows.hint("merge"), "key")
         return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 

@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.expressions import SPACE, WORD, let, or_empty, words_of
+from tillbook.operators.joins import as_lookup
+from tillbook.workspace import materialize
 
 TEXT_KEY = ("doc_id", "text_hash")
+# About how many uses of one text meet in a task.
+USES_AT_ONCE = 4096
 
 
 def text_key() -> list[Column]:
@@ -32,16 +36,38 @@ def span_texts(text: Column, spans: Column) -> Column:
     return let(words_of(text, rf"(?:\A{SPACE}++)?{WORD}{SPACE}*"), cut)
 
 
-def with_span_text(spans: DataFrame, docs: DataFrame) -> DataFrame:
+def with_span_text(spans: DataFrame, docs: DataFrame, spans_at_once: int = USES_AT_ONCE) -> DataFrame:
     """Add its ``text`` to each span, which also has its document's ``size``.
 
-    All spans of one id and text meet in one row, so that the text is shuffled and split only once.
+    The spans of one id and text meet in one row, so that the text is shuffled and split only once. Where repeated
+    rows give it more than ``spans_at_once``, they are shared among tasks.
     """
     texts = docs.select(F.struct(*text_key()).alias("key"), or_empty("text").alias("text"))
-    per_text = spans.groupBy(F.struct(*TEXT_KEY).alias("key")).agg(F.collect_list(F.struct("*")).alias("spans"))
-    joined = per_text.join(texts.dropDuplicates(["key"]), "key")
+    uses = spans.select(F.struct(*TEXT_KEY).alias("key"), F.struct("*").alias("span"))
+    uses, texts = salt_crowded_keys(uses, texts.dropDuplicates(["key"]), spans_at_once)
+    joined = uses.groupBy("key").agg(F.collect_list("span").alias("spans")).join(texts.hint("merge"), "key")
 
     uncut = F.forall("spans", lambda span: span["length"] == span["size"])
     whole = F.array_repeat("text", F.size("spans"))
     pieces = F.when(uncut, whole).otherwise(span_texts(F.col("text"), F.col("spans")))
     return joined.select(F.inline(F.zip_with("spans", pieces, lambda span, piece: span.withField("text", piece))))
+
+
+def salt_crowded_keys(uses: DataFrame, texts: DataFrame, uses_at_once: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on ``key``, unique in ``texts``, under keys with about ``uses_at_once`` uses at most.
+
+    The uses of a crowded key are dealt over several keys, each with its own copy of the text. Without a crowded
+    key the texts come back untouched, so they keep their partitions and are not shuffled again.
+    """
+    numbered = materialize(uses.withColumn("serial", F.monotonically_increasing_id()))
+    sizes = numbered.groupBy("key").agg(F.ceil(F.count("*") / uses_at_once).alias("salts"))
+    crowded = as_lookup(sizes.where("salts > 1"))
+    if crowded.isEmpty():
+        return numbered.drop("serial"), texts
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        dealt = rows.join(crowded, "key", "left").fillna({"salts": 1}).withColumn("salt", salt)
+        return dealt.withColumn("key", F.struct("key", "salt")).drop("serial", "salts", "salt")
+
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    return salted(numbered, F.pmod(F.xxhash64("serial"), "salts")), salted(texts, every_salt)
