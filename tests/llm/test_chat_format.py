@@ -67,5 +67,14 @@ def test_a_conversation_too_long_for_one_row_comes_in_parts_that_join_up(spark,
     assert digests_of(turns, **options) == expected_digests(rows)
 
 
+def test_parts_are_even_however_the_turn_numbers_are_spread(spark):
+    numbers = {1: [*range(199), 2**63 - 1], 2: [5] * 200, 3: [None] * 200}
+    rows = [(conv, turn, "assistant", str(n % 3)) for conv, given in numbers.items() for n, turn in enumerate(given)]
+    turns = spark.createDataFrame(rows, TURNS)
+    parts = format_conversations(turns, part_turns=50).collect()
+    assert [row.text.count("<|im_start|>") for row in parts] == [50] * 12
+    assert digests_of(turns, part_turns=50) == expected_digests(rows)
+
+
 def test_no_turns(spark):
     assert digests_of(spark.createDataFrame([], TURNS)) == {}

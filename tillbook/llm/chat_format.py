@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.batches import group_starts, whole_groups
 from tillbook.llm.expressions import let, or_empty, with_computed
 from tillbook.operators.joins import as_lookup
+from tillbook.operators.ordering import with_totals_before
 from tillbook.workspace import materialize
 
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "\n", "<|im_end|>\n"
@@ -49,9 +50,9 @@ def format_conversations(
     """
     role, text = or_empty("role"), or_empty("text")
     known = turns.select(F.col("conv_id").cast("long"), "turn", role.alias("role"), text.alias("text"))
-    sections = _with_section(known.dropna(subset="conv_id"), part_turns)
+    order = [F.asc_nulls_last("turn"), F.col("role"), F.col("text")]
+    sections = _with_section(known.dropna(subset="conv_id"), order, part_turns)
 
-    order = [F.asc_nulls_last("turn"), "role", "text"]
     section = Window.partitionBy("conv_id", "section").orderBy(*order)
     size = F.octet_length("role") + F.octet_length("text") + len(TURN_START + ROLE_END + TURN_END)
     piece = F.floor((F.sum(size).over(section.rowsBetween(Window.unboundedPreceding, 0)) - size) / part_bytes)
@@ -129,15 +130,18 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     return parts.where("excerpt IS NULL").drop("excerpt").union(excerpts.mapInArrow(_digest_excerpts, _DIGESTS))
 
 
-def _with_section(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Number ranges of turns from 1 in the conversations that are too long for one task; all others get 0."""
-    extents = turns.groupBy("conv_id").agg(
-        F.ceil(F.count("*") / part_turns).alias("sections"), F.min("turn").alias("low"), F.max("turn").alias("high")
-    )
-    in_range = F.width_bucket("turn", "low", F.col("high") + 1.0, "sections")
-    section = F.coalesce(in_range, F.col("sections") + 1, F.lit(0))
-    long_ones = as_lookup(extents.where("sections > 1"))
-    return turns.join(long_ones, "conv_id", "left").select(*turns.columns, section.alias("section"))
+def _with_section(turns: DataFrame, order: Sequence[Column], part_turns: int) -> DataFrame:
+    """Number runs of ``part_turns`` turns from 1 in the conversations that have more; all others get 0.
+
+    The runs follow the turns' ranks, so they are even however the turn numbers are spread or repeated.
+    """
+    long_ones = as_lookup(turns.groupBy("conv_id").count().where(F.col("count") > part_turns).drop("count"))
+    undivided = turns.withColumn("section", F.lit(0).cast("long"))
+    if long_ones.isEmpty():
+        return undivided
+    ranked = with_totals_before(turns.join(long_ones, "conv_id", "left_semi"), ["conv_id"], order, {"rank": F.lit(1)})
+    divided = ranked.withColumn("section", F.expr(f"rank DIV {part_turns} + 1")).drop("rank")
+    return undivided.join(long_ones, "conv_id", "left_anti").unionByName(divided)
 
 
 def _escape_role(role: Column) -> Column:
