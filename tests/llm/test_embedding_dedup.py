@@ -6,6 +6,7 @@ import pytest
 from tests.llm.corpus import smallest_reachable, with_clashes
 from tests.rows import values
 from tillbook.llm.embedding_dedup import embedding_groups
+from tillbook.llm.rounded_vectors import rounded, rounding_errors
 from tillbook.llm.vector_cells import CellTree, place_in_cells
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -51,11 +52,31 @@ def test_masses_of_copies_are_counted_exactly_across_blocks(spark):
     tree = CellTree(cell_rows=200, block_rows=90, clique_rows=50)
     assert values(embedding_groups(frame(spark, vectors), tree=tree), *RESULT) == brute_force(vectors)
 
-    points = frame(spark, vectors).selectExpr("vec_id AS node", "1L AS copies", "embedding AS vector")
+    points = frame(spark, vectors).selectExpr("*", "vec_id AS node", "vec_id AS digest", "1L AS copies")
+    points = points.withColumn("vector", rounded("embedding"))
     cliques = place_in_cells(points, 0.95, tree).where("node BETWEEN 600 AND 849").select("clique").distinct()
     assert [row.clique is not None for row in cliques.collect()] == [True]
 
 
+def test_rounding_never_decides_a_pair_at_the_threshold(spark):
+    rng = np.random.default_rng(7)
+    originals = unit(rng.standard_cauchy(size=(300, 48)))
+    near = [at_cosine(rng, originals, 0.95 + offset) for offset in (-1e-3, -1e-10, 1e-10, 1e-3, 1e-2)]
+    vectors = np.vstack([originals, *near, near[2][:50]])
+    in_every_cell = CellTree(cell_rows=3000, block_rows=700)
+    assert values(embedding_groups(frame(spark, vectors), tree=in_every_cell), *RESULT) == brute_force(vectors)
+
+
+@pytest.mark.parametrize("length", [1, 2, 64, 1500])
+def test_rounding_stays_within_its_bound(spark, length):
+    rng = np.random.default_rng(8)
+    all_rounded_away = np.append(-127, np.full(length - 1, 0.499))
+    vectors = np.vstack([rng.normal(size=(100, length)), rng.standard_cauchy(size=(100, length)), all_rounded_away])
+    stored = values(frame(spark, vectors).withColumn("vector", rounded("embedding")), "vec_id", "vector")
+    directions = unit(np.array([vector for _, vector in stored], float))
+    assert (np.linalg.norm(directions - unit(vectors), axis=1) <= rounding_errors(directions)).all()
+
+
 def test_vectors_without_a_direction_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]] * 2
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0]), (23, [-1.0, 5.0]), (23, [-1.0, 5.0])]

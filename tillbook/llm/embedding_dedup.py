@@ -4,10 +4,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillbook.llm.batches import counting_up, ragged
 from tillbook.llm.forest import Forest
-from tillbook.llm.vector_cells import CellTree, place_in_cells, unit_vectors
+from tillbook.llm.rounded_vectors import chord, rounded, rounding_errors
+from tillbook.llm.vector_cells import POINT, CellTree, place_in_cells, unit_vectors
 from tillbook.operators.components import smallest_connected
 from tillbook.operators.joins import aggregate_for_join, as_lookup
 from tillbook.workspace import materialize
@@ -26,7 +28,8 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, tree: CellT
 
     Equal vectors are compared once for all. A tight mass of near copies is known to be linked throughout without
     comparing its pairs, and any other large cell is compared block against block in many tasks. A task passes on
-    a count and one link per vector, never the pairs.
+    a count and one link per vector, never the pairs. Vectors travel to their cells rounded to bytes; only those
+    of a pair so near the threshold that the rounding could matter are fetched in full.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing; nor do two of
     different lengths. Repeated rows link with each other, different vectors under one id may share their links,
@@ -34,19 +37,21 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, tree: CellT
     """
     vector = F.when(_has_direction(F.col("embedding")), F.col("embedding"))
     rows = embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector")).dropna(subset="vec_id")
-    distinct = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    points = materialize(distinct)
+    rows = rows.withColumn("identity", _identity("vector")).withColumn("digest", F.col("identity")[0])
+    distinct = rows.dropna().groupBy("identity", "digest", rounded("vector").alias("vector"))
+    points = materialize(distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
     placed = place_in_cells(points, threshold, tree)
-    found = materialize(_links_within_cells(placed, threshold, tree.block_rows).union(_links_within_cliques(placed)))
+    in_cells = _links_within_tiles(_tiles(placed, tree.block_rows), rows.dropna(), threshold)
+    found = materialize(in_cells.union(_links_within_cliques(placed)))
     classes = (
-        points.select(_identity("vector").alias("identity"), "node", "copies")
+        points.select("identity", "node", "copies")
         .join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(smallest_connected(found.select("node", "root")), "node", "left")
     )
     component = F.coalesce("root", "node", "vec_id")
     return (
-        rows.select("vec_id", _identity("vector").alias("identity"))
+        rows.select("vec_id", "identity")
         .join(classes, "identity", "left")
         .select(
             "vec_id",
@@ -73,8 +78,8 @@ def _links_within_cliques(placed: DataFrame) -> DataFrame:
     return members.join(cliques, "clique").selectExpr("node", "size - copies AS links", "root")
 
 
-def _links_within_cells(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """Cut each party of a cell into blocks, and compare every two blocks that are not of the same clique."""
+def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Cut each party of a cell into blocks. Every two blocks that are not of the same clique make a ``tile``."""
     party = F.coalesce("clique", F.lit(_LOOSE))
     members = placed.withColumn("party", party).withColumn("cell", F.explode("cells"))
     parties = members.groupBy("cell", "party").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
@@ -82,7 +87,7 @@ def _links_within_cells(placed: DataFrame, threshold: float, block_rows: int) ->
     with_rivals = parties.withColumn("rivals", F.collect_list(rival).over(Window.partitionBy("cell")))
 
     own, other = F.array("party", F.pmod(F.xxhash64("node"), "blocks")), F.array("rival", "rival_block")
-    tiles = (
+    return (
         members.join(as_lookup(with_rivals), ["cell", "party"])
         .select("*", F.inline("rivals"))
         .where((F.col("party") == _LOOSE) | (F.col("party") != F.col("rival")))
@@ -92,35 +97,67 @@ def _links_within_cells(placed: DataFrame, threshold: float, block_rows: int) ->
             F.concat(F.least(own, other), F.greatest(own, other)).alias("tile"),
             (own <= other).alias("is_left"),
             (own >= other).alias("is_right"),
-            "node",
-            "copies",
-            "vector",
+            *POINT,
             F.filter("cells", lambda cell: cell < F.col("cell")).alias("earlier_cells"),
         )
     )
-    by_tile = tiles.groupBy("cell", "tile")
-    return by_tile.applyInArrow(lambda tile: _compare(tile, threshold), "node long, links long, root long")
+
+
+def _links_within_tiles(tiles: DataFrame, rows: DataFrame, threshold: float) -> DataFrame:
+    """Link what the rounded vectors settle, then the pairs left in doubt by the full vectors in ``rows``."""
+
+    def compared(members: DataFrame) -> DataFrame:
+        schema = StructType([*members.schema, *StructType.fromDDL("links long, root long, in_doubt boolean")])
+        return members.groupBy("cell", "tile").applyInArrow(lambda tile: _compare(tile, threshold), schema)
+
+    result, key = ["node", "links", "root"], ["node", "digest"]
+    doubt = F.when(F.col("in_doubt"), F.struct(*tiles.columns))
+    screened = materialize(compared(tiles).select(*result, doubt.alias("doubt")))
+    doubts = screened.where("doubt IS NOT NULL").select("doubt.*")
+    full = rows.selectExpr("vec_id AS node", "digest", "vector AS full_vector")
+    wanted = full.join(as_lookup(doubts.select(*key).distinct()), key, "left_semi").dropDuplicates(key)
+    return screened.select(*result).union(compared(doubts.join(wanted.hint("merge"), key)).select(*result))
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
-    """Link a left block with a right one, which may be the same. A pair counts in the first cell that it shares."""
-    vectors, nodes, copies = unit_vectors(tile["vector"]), tile["node"].to_numpy(), tile["copies"].to_numpy()
-    is_left = tile["is_left"].to_numpy()
+    """Link a left block with a right one, which may be the same. A pair counts in the first cell that it shares.
+
+    Given ``full_vector``, it links just those pairs that it would otherwise leave in doubt. Products of rounded
+    vectors are whole numbers, so any two tasks agree on which pairs these are.
+    """
+    vectors = ragged(tile["vector"])[0].astype(np.float64).reshape(len(tile), -1)
+    lengths = np.linalg.norm(vectors, axis=1)
+    errors, reach = rounding_errors(vectors / lengths[:, None]), chord(threshold)
+    lowest_cosine = 1 - (reach + 2 * errors.max()) ** 2 / 2
+    full = unit_vectors(tile["full_vector"]) if "full_vector" in tile.column_names else None
+
+    copies, is_left = tile["copies"].to_numpy(), tile["is_left"].to_numpy()
     left_rows, right_rows = np.flatnonzero(is_left), np.flatnonzero(tile["is_right"].to_numpy())
     right_vectors, earlier_cells = vectors[right_rows].T, _padded_apart(tile["earlier_cells"])
 
-    forest, links = Forest(nodes), np.zeros(len(tile))
+    forest, links, in_doubt = Forest(tile["node"].to_numpy()), np.zeros(len(tile)), np.zeros(len(tile), bool)
     for rows in np.array_split(left_rows, len(left_rows) // _ROWS_PER_PRODUCT + 1):
-        hit_rows, hit_columns = np.nonzero(vectors[rows] @ right_vectors >= threshold)
-        left, right = rows[hit_rows], right_rows[hit_columns]
+        cosines = vectors[rows] @ right_vectors / np.outer(lengths[rows], lengths[right_rows])
+        hits = np.nonzero(cosines >= lowest_cosine)
+        left, right = rows[hits[0]], right_rows[hits[1]]
         counts_here = (left < right) | ~is_left[right]
         right_cells = earlier_cells[:, right]
         for cells in earlier_cells:
             counts_here &= (cells[left] != right_cells).all(axis=0)
-        left, right = left[counts_here], right[counts_here]
+
+        to_spare, error = reach - chord(cosines[hits]), errors[left] + errors[right]
+        unsettled = counts_here & (np.abs(to_spare) <= error)
+        if full is None:
+            linked = counts_here & (to_spare > error)
+            in_doubt[left[unsettled]] = in_doubt[right[unsettled]] = True
+        else:
+            linked = unsettled & ((full[rows] @ full[right_rows].T)[hits] >= threshold)
+        left, right = left[linked], right[linked]
         links += np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
         forest.link(left, right)
-    return pa.table({"node": nodes, "links": links.astype(np.int64), "root": forest.smallest_ids()}).filter(links > 0)
+
+    found = {"links": links.astype(np.int64), "root": forest.smallest_ids(), "in_doubt": in_doubt}
+    return pa.table(dict(zip(tile.column_names, tile.columns)) | found).filter((links > 0) | in_doubt)
 
 
 def _padded_apart(cell_lists: pa.ChunkedArray) -> np.ndarray:

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import ragged
 from tillbook.llm.expressions import lottery
+from tillbook.llm.rounded_vectors import chord, rounding_errors
 from tillbook.operators.joins import as_lookup
 from tillbook.workspace import materialize
 
+# A distinct vector: the smallest id that has it, its hash, how many rows have it, and its rounded form.
+POINT = ("node", "digest", "copies", "vector")
+
 _NEAREST = "array<struct<cosine: double, cell: long, in_core: boolean>>"
-# Keeps rounding from letting a vector into a core that it only just misses.
-_CORE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -44,21 +46,21 @@ def unit_vectors(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 def place_in_cells(points: DataFrame, threshold: float, tree: CellTree) -> DataFrame:
-    """To stored rows of ``node``, ``copies`` and ``vector``, add the ``tree.probes`` nearest ``cells`` and ``clique``.
+    """To stored rows with the columns of ``POINT``, add the ``tree.probes`` nearest ``cells`` and ``clique``.
 
-    Vectors within half the angle of ``threshold`` from a centroid, its core, are all within that angle of each
-    other. Where a core holds more than ``tree.clique_rows`` vectors, they get its cell as their ``clique``.
+    Vectors within half the distance of a link from a centroid, rounding included, are its core and all link with
+    each other. Where a core holds more than ``tree.clique_rows`` vectors, they get its cell as their ``clique``.
     """
     leaves = max(points.count() * tree.probes / tree.cell_rows, 2)
     depth = math.ceil(math.log(leaves, tree.branching))
     placed = points.withColumn("cells", F.array(F.size("vector").cast("long")))
     for level in range(depth):
-        members = placed.select("node", "copies", "vector", F.explode("cells").alias("cell"))
+        members = placed.select(*POINT, F.explode("cells").alias("cell"))
         rows_per_leaf = tree.cell_rows / tree.probes if level == 0 else tree.cell_rows
         ranked = _rank_children(members, rows_per_leaf, depth - level, threshold, tree)
         if level > 0:
             best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest")), asc=False), 1, tree.probes)
-            ranked = ranked.groupBy("node", "copies").agg(F.first("vector").alias("vector"), best.alias("nearest"))
+            ranked = ranked.groupBy(*POINT).agg(best.alias("nearest"))
         clique = F.array_min(F.filter("nearest", lambda child: child["in_core"])["cell"])
         placed = materialize(ranked.withColumns({"cells": F.col("nearest.cell"), "clique": clique}).drop("nearest"))
     return placed
@@ -88,13 +90,13 @@ def _rank_children(
     members: DataFrame, rows_per_leaf: float, levels: int, threshold: float, tree: CellTree
 ) -> DataFrame:
     """Split each cell, which has ``levels`` splits ahead of it, and list the ``nearest`` children of its members."""
-    core_cosine = math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
+    core_radius = chord(threshold) / 2
 
     def fit(sample: pa.Table) -> pa.Table:
         points = unit_vectors(sample.sort_by("ticket")["vector"])
         centroids = spherical_kmeans(points, sample["children"][0].as_py(), tree.iterations, threshold)
         homes = _nearest_centroid(points, centroids)
-        in_core = np.einsum("ij,ij->i", points, centroids[homes]) >= core_cosine
+        in_core = chord(np.einsum("ij,ij->i", points, centroids[homes])) + rounding_errors(points) <= core_radius
         core_rows = np.bincount(homes, in_core, len(centroids)) * sample["rows"][0].as_py() / len(sample)
         split = {"centroids": [centroids.ravel()], "crowded": [core_rows > tree.clique_rows]}
         return pa.table({"cell": sample["cell"][:1], "blocks": sample["blocks"][:1], **split})
@@ -102,15 +104,17 @@ def _rank_children(
     def rank(block: pa.Table, split: pa.Table) -> pa.Table:
         crowded = ragged(split["crowded"])[0]
         centroids = ragged(split["centroids"])[0].reshape(len(crowded), -1)
-        cosines = (unit_vectors(block["vector"]) if len(block) else centroids[:0]) @ centroids.T
+        points = unit_vectors(block["vector"]) if len(block) else centroids[:0]
+        cosines = points @ centroids.T
         probes = min(tree.probes, len(centroids))
         children = np.argpartition(-cosines, probes - 1, axis=1)[:, :probes]
         cosine, children = np.take_along_axis(cosines, children, axis=1).ravel(), children.ravel()
         cells = split["cell"][0].as_py() * tree.branching + children
-        fields = {"cosine": cosine, "cell": cells, "in_core": crowded[children] & (cosine >= core_cosine)}
+        in_core = chord(cosine) + np.repeat(rounding_errors(points), probes) <= core_radius
+        fields = {"cosine": cosine, "cell": cells, "in_core": crowded[children] & in_core}
         entries = pa.StructArray.from_arrays(fields.values(), list(fields))
         nearest = pa.ListArray.from_arrays(np.arange(len(block) + 1) * probes, entries)
-        return block.select(["node", "copies", "vector"]).append_column("nearest", nearest)
+        return block.select(POINT).append_column("nearest", nearest)
 
     rows, ticket = F.count("*"), lottery("node", "cell")
     sizes = members.groupBy("cell").agg(
@@ -124,8 +128,8 @@ def _rank_children(
     samples = sized.where(drawn).withColumn("ticket", ticket).groupBy("cell")
     splits = samples.applyInArrow(fit, "cell long, blocks long, centroids array<double>, crowded array<boolean>")
 
-    blocks = sized.select("cell", F.pmod(F.xxhash64("node"), "blocks").alias("block"), "node", "copies", "vector")
-    schema = f"node long, copies long, vector {members.schema['vector'].dataType.simpleString()}, nearest {_NEAREST}"
+    blocks = sized.select("cell", F.pmod(F.xxhash64("node"), "blocks").alias("block"), *POINT)
+    schema = f"node long, digest long, copies long, vector array<byte>, nearest {_NEAREST}"
     per_block = _one_per_block(materialize(splits))
     return blocks.groupBy("cell", "block").cogroup(per_block.groupBy("cell", "block")).applyInArrow(rank, schema)
 
