@@ -96,7 +96,7 @@ def test_headers_need_no_scan_where_tasks_can_open_the_files(spark, tmp_path, ca
     (tmp_path / "blank first.csv").write_bytes(b" \n\nppn\n1\n")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"cogs\n1\n"))
     (tmp_path / "nothing.csv").write_bytes(b"\n")
-    monkeypatch.setattr(csv_headers, "_arrow_reaches", lambda _: reachable)
+    monkeypatch.setattr(csv_headers, "arrow_reaches", lambda _: reachable)
     found = csv_headers.first_lines(spark, Folder(spark, str(tmp_path)), [str(tmp_path)], None)
     assert values(found, "line") == [("cogs",), ("ppn",), ("qty,ppn",)]
     assert bool(re.search("value|content", plan_of(found, capsys).partition("ReadSchema")[2])) != reachable

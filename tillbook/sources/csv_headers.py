@@ -5,14 +5,12 @@ Spark binds the columns of all files in a scan by position. Both classes here re
 """
 
 import io
-import re
 from collections.abc import Iterator
 from functools import reduce
 from operator import or_
-from urllib.parse import quote
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -20,11 +18,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillbook.functions.csv_fields import is_blank, position_of, split_fields
 from tillbook.operators.joins import hint_by_size
 from tillbook.schema import FIELDS, ddl
+from tillbook.sources.arrow_paths import arrow_path, arrow_reaches
 from tillbook.sources.folder import Folder
 from tillbook.workspace import materialize
 
-# Hadoop's names for the S3 scheme, and Arrow's.
-_S3_SCHEMES = r"^s3[an]:", "s3:"
 _FIRST_LINES = "path string, line string"
 
 
@@ -40,12 +37,11 @@ def first_lines(spark: SparkSession, folder: Folder, files: list[str], line_end:
     Tasks open the files with Arrow and read no further than that line. Only on a store that Arrow cannot reach
     does Spark have to scan the first split of every file.
     """
-    if not _arrow_reaches(folder):
+    if not arrow_reaches(folder.path):
         return _first_of_each_file(_opening_lines(spark, files, line_end))
 
     def first_line(uri: str) -> str | None:
-        # Java leaves letters beyond ASCII in a URI as they are; Arrow wants them escaped.
-        store, path = fs.FileSystem.from_uri(quote(re.sub(*_S3_SCHEMES, uri), safe="%/:@"))
+        store, path = arrow_path(unquote(uri))
         with io.TextIOWrapper(store.open_input_stream(path), "utf-8-sig", "replace", line_end) as lines:
             return next((line.removesuffix(line_end or "\n") for line in lines if max(line) > " "), None)
 
@@ -116,16 +112,6 @@ def _with_origin(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"path": F.col("_metadata.file_path"), "landed_at": landed_at})
 
 
-def _arrow_reaches(folder: Folder) -> bool:
-    if folder.path.startswith("file:"):
-        return True
-    try:
-        store, path = fs.FileSystem.from_uri(quote(re.sub(*_S3_SCHEMES, folder.path), safe="/:@"))
-        return store.get_file_info(path).type == fs.FileType.Directory
-    except (OSError, pa.ArrowException):
-        return False
-
-
 def _opening_lines(spark: SparkSession, files: list[str], line_end: str | None) -> DataFrame:
     """The lines in the first split of each file, which is where its header is."""
     lines = _with_origin(line_reader(spark, line_end).text(files))
