@@ -68,7 +68,7 @@ def test_files_roll_over_and_every_record_is_a_gzip_member(spark, tmp_path):
 
 @pytest.mark.parametrize("reachable", [True, False], ids=["streamed", "handed_over"])
 def test_archives_of_other_writers_and_damaged_ones(spark, tmp_path, monkeypatch, reachable):
-    monkeypatch.setattr(warc_files, "is_reachable", lambda folder: reachable)
+    monkeypatch.setattr(warc_files, "arrow_reaches", lambda folder: reachable)
     record = (
         b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID:\r\n <urn:a>\r\nWARC-Concurrent-To: <urn:b>\r\n"
         b"WARC-Concurrent-To: <urn:c>\r\nContent-Length: 3\r\n\r\n\xff\x00\n\r\n\r\n"

@@ -1,22 +1,22 @@
 """Files that tasks write, read and map themselves, on a mounted folder, HDFS or an object store."""
 
 import hashlib
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
 
+from tillbook.sources.arrow_paths import arrow_path
+
 
 @contextmanager
 def new_file(location: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only once it is complete, so a task may be retried or run twice at once."""
-    store, path = _resolve(location)
+    store, path = arrow_path(location)
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
     with store.open_output_stream(draft, compression=None) as stream:
         yield stream
@@ -25,26 +25,17 @@ def new_file(location: str) -> Iterator[pa.NativeFile]:
 
 def open_file(location: str) -> pa.NativeFile:
     """Read a file from its start, as it is stored."""
-    store, path = _resolve(location)
+    store, path = arrow_path(location)
     return store.open_input_stream(path, compression=None)
 
 
-def is_reachable(folder: str) -> bool:
-    """Whether Arrow finds the folder. Spark knows further stores, and may hold credentials that Arrow lacks."""
-    try:
-        store, path = _resolve(folder)
-        return store.get_file_info(path).type == fs.FileType.Directory
-    except (OSError, pa.ArrowException):
-        return False
-
-
 def mapped_file(location: str) -> pa.MemoryMappedFile:
     """Map a file that never changes into memory.
 
     A file on a remote store is first fetched into the executor's file cache, which its Python workers share
     and Spark clears. Nothing is lost with the executor: its successor fetches the file again.
     """
-    store, path = _resolve(location)
+    store, path = arrow_path(location)
     if isinstance(store, fs.LocalFileSystem):
         return pa.memory_map(path)
     cached = Path(SparkFiles.getRootDirectory(), hashlib.sha256(location.encode()).hexdigest()).absolute()
@@ -53,10 +44,3 @@ def mapped_file(location: str) -> pa.MemoryMappedFile:
             while piece := source.read(1 << 22):
                 copy.write(piece)
     return pa.memory_map(str(cached))
-
-
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a location as Hadoop writes it."""
-    if local := re.fullmatch(r"(?:file:(?://)?)?(/.*)", location):
-        return fs.LocalFileSystem(), local[1]
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe="/:@"))

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.llm.shared_files import is_reachable, new_file, open_file
+from tillbook.llm.shared_files import new_file, open_file
 from tillbook.operators.joins import aggregate_for_join, as_lookup
+from tillbook.sources.arrow_paths import arrow_reaches
 from tillbook.sources.folder import Folder
 from tillbook.workspace import materialize
 
@@ -99,7 +100,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
     home = Folder(spark, folder)
-    content = F.lit(None).cast("binary") if is_reachable(home.path) else F.col("content")
+    content = F.lit(None).cast("binary") if arrow_reaches(home.path) else F.col("content")
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
     return reader.load(home.pattern("")).select("path", content.alias("content")).mapInArrow(parse, schema)
 
