@@ -134,9 +134,9 @@ def test_keys_that_differ_only_in_their_low_bits_are_told_apart():
 
 def test_a_file_on_a_remote_store_is_fetched_once_and_then_mapped(spark, tmp_path, monkeypatch):
     # A store made up for the test: a local folder behind another kind of file system.
-    store, resolve = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), shared_files._resolve
+    store, resolve = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), shared_files.arrow_path
     store.create_dir("bucket")
-    monkeypatch.setattr(shared_files, "_resolve", lambda at: (store, at[6:]) if at[:6] == "far://" else resolve(at))
+    monkeypatch.setattr(shared_files, "arrow_path", lambda at: (store, at[6:]) if at[:6] == "far://" else resolve(at))
     write_arrays("far://bucket/numbers", {"n": np.arange(3)})
     assert map_arrays("far://bucket/numbers")["n"].tolist() == [0, 1, 2]
     (tmp_path / "bucket" / "numbers").write_bytes(b"")

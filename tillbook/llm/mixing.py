@@ -48,7 +48,8 @@ class Mix:
     def apply_to(self, docs: DataFrame, copies_at_once: int = USES_AT_ONCE) -> DataFrame:
         """The rows of the mixed ``docs``, once for each epoch that takes from them, with the text that it takes.
 
-        More than ``copies_at_once`` rows of one source, id and text are shared among tasks.
+        Rows of one source, id and text are copies, and any one of them gives the further columns. More than
+        ``copies_at_once`` of them are shared among tasks.
         """
         taken = self.spans.groupBy(*_ROW_KEY, "size", "epoch").agg(
             F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"), F.sum("length").alias("taken")
