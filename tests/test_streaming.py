@@ -31,7 +31,7 @@ JOBS = {
     "to_date": (to_date.follow_to_date, lambda spark, folder: to_date.LatestComparison(spark, folder).read()),
     "store_totals": (
         store_totals.follow_store_totals,
-        lambda spark, folder: store_totals.StoreTotals(spark, folder).totals.read(),
+        lambda spark, folder: store_totals.StoreTotals(spark, folder).read(),
     ),
 }
 
@@ -42,13 +42,33 @@ def replay_scattered(rows, job, folder) -> None:
     replay(numbered, F.pmod(F.xxhash64("n"), F.lit(3)), job, folder)
 
 
-def test_resends_in_any_order_and_pieces(spark, awkward_dir, folder):
+@pytest.mark.parametrize("max_pieces", [1, 2, 32])
+def test_resends_in_any_order_and_pieces(spark, awkward_dir, folder, max_pieces):
     resends.load_store_days(read_table(spark, awkward_dir, "article_sales"), folder)
-    replay_scattered(read_table(spark, awkward_dir, "resent_sales"), resends.follow_resends, folder)
-    stored = as_doubles(resends.store_day_store(spark, folder).read().drop("resent_at", "sale_month"))
+    job = partial(resends.follow_resends, max_pieces=max_pieces)
+    replay_scattered(read_table(spark, awkward_dir, "resent_sales"), job, folder)
+    stored = as_doubles(resends.read_store_days(spark, folder).drop("resent_at"))
     assert_same_rows(stored, run_sql(statement(queries.stream_resent_upsert), awkward_dir))
 
 
+def test_a_resent_day_leaves_the_stored_files_of_its_month_in_use(spark, tmp_path, folder):
+    resends.load_store_days(raw_sales(spark, [sale("2020-03-01", 1), sale("2020-03-02", 2)]), folder)
+    before = resends.store_day_store(spark, folder).read().inputFiles()
+    raw_sales(spark, [sale("2020-03-02", 4)]).coalesce(1).write.parquet(str(tmp_path / "landed"))
+    resends.follow_resends(spark, Feed(str(tmp_path / "landed")), folder).awaitTermination()
+    assert set(before) < set(resends.store_day_store(spark, folder).read().inputFiles())
+    assert values(resends.read_store_days(spark, folder), "qty") == [(1,), (4,)]
+
+
+def test_a_late_row_leaves_the_stored_totals_of_its_month_in_use(spark, folder):
+    state = store_totals.StoreTotals(spark, folder)
+    state.apply(raw_sales(spark, [sale("2020-03-01", 1, landed_at=datetime(2020, 3, 2))]), 0)
+    before = state.totals.read().inputFiles()
+    state.apply(raw_sales(spark, [sale("2020-03-01", 2, landed_at=datetime(2021, 3, 2))]), 1)
+    assert set(before) < set(state.totals.read().inputFiles())
+    assert values(state.read(), "row_count", "late_rows", "netsales") == [(1, 1, 1)]
+
+
 def test_snapshots_in_any_order_and_pieces(spark, awkward_dir, folder):
     archive = read_table(spark, awkward_dir, "snapshot_archive")
     replay_scattered(archive, partial(close.follow_snapshots, year=2020), folder)
@@ -60,7 +80,7 @@ def test_copies_count_once_across_batches(spark, awkward_dir, folder):
     replay_scattered(read_table(spark, awkward_dir, "article_sales"), store_totals.follow_store_totals, folder)
     state = store_totals.StoreTotals(spark, folder)
     expected = run_sql(statement(queries.stream_daily_store_totals), awkward_dir)
-    assert_same_rows(as_doubles(state.totals.read().drop("sale_month")), expected)
+    assert_same_rows(as_doubles(state.read()), expected)
     assert state.late.read().count() == sum(expected["late_rows"].to_pylist())
 
 

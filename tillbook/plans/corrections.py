@@ -7,7 +7,6 @@ from tillbook.functions.parsing import parse_date
 from tillbook.operators.joins import as_lookup
 from tillbook.operators.resends import DELIVERY, STORE_DAY, latest_delivery
 from tillbook.operators.skew import gather
-from tillbook.plans.upsert import touched_partitions
 from tillbook.schema import DAY, RAW_SALES_SCHEMA
 from tillbook.sources.published import PublishedTable
 
@@ -35,7 +34,7 @@ class CorrectedSales:
         filed = _filed(resends, resent=True)
         self._set_aside(filed.where(F.col("sale_day") == _NO_STORE_DAY))
         offered = filed.where(F.col("sale_day") != _NO_STORE_DAY)
-        days = touched_partitions(self._table, offered)
+        days = self._table.partitions_of(offered)
         stored = self._table.read(days)
 
         identity = [*STORE_DAY, *DELIVERY]

@@ -17,7 +17,6 @@ from tillbook.operators.resends import DELIVERY, STORE_DAY, latest_delivery
 from tillbook.operators.sweep import sales_needed
 from tillbook.operators.typed import typed_sales
 from tillbook.plans.daily import store_snapshots
-from tillbook.plans.upsert import touched_partitions
 from tillbook.schema import DAY, KEYS, MEASURES
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.stores import daily_totals_store, resent_totals_store, snapshot_store
@@ -55,7 +54,7 @@ def load_resends(resends: DataFrame, folder: str) -> DataFrame:
     """
     table, identity = resent_totals_store(resends.sparkSession, folder), [*STORE_DAY, *DELIVERY]
     offered = materialize(_add_up(_counted(resends.dropna(subset="store_code")), *DELIVERY))
-    known = as_lookup(table.read(touched_partitions(table, offered)).select(*identity).distinct())
+    known = as_lookup(table.read(table.partitions_of(offered)).select(*identity).distinct())
     table.append(offered.join(known, identity, "left_anti"))
     table.compact()
     return offered.select(*STORE_DAY).distinct()

@@ -15,7 +15,6 @@ from tillbook.operators.sweep import sales_needed, sweep_spans
 from tillbook.plans.daily import Snapshot, exact_totals, period_of, snapshot_rows
 from tillbook.plans.daily_totals import has_daily_totals, load_resends, read_daily_totals
 from tillbook.plans.monthly import close_changed_months
-from tillbook.plans.upsert import touched_partitions
 from tillbook.schema import DAY, KEYS, MEASURES, paired
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.stores import snapshot_store
@@ -98,7 +97,7 @@ def _add_rows_after(
     spans = materialize(sweep_spans(late, period_of(list(cut_offs)), keys=(*KEYS, "wave"), leap_rule=leap_rule))
     lacking = unroll(spans).join(waves, ["kind", "as_of"]).where("wave > waves_held").select(*store.schema.names)
 
-    changed = touched_partitions(store, lacking)
+    changed = store.partitions_of(lacking)
     rows = store.read(changed).withColumns(exact_totals()).union(lacking)
     notes = {snapshot: max(cut_off, last_landing).isoformat() for snapshot, cut_off in cut_offs.items()}
     store.replace(rows.groupBy("kind", "as_of", *KEYS).agg(*sums(paired(MEASURES))), changed, notes=notes)

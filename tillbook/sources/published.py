@@ -62,6 +62,10 @@ class PublishedTable:
             for key in self._current
         )
 
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that the rows belong in: at most one per day or month of the calendar."""
+        return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
+
     def subfolder(self, partition: Partition) -> str:
         """The relative path under which Spark writes a partition."""
         return "/".join(f"{name}={value}" for name, value in zip(self.partition_by, partition, strict=True))

@@ -37,7 +37,7 @@ def stream_to_date_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals per store, without copies and without rows that came over five days late."""
     folder = _replay_sales(spark, data_dir, store_totals.follow_store_totals)
-    return as_doubles(store_totals.StoreTotals(spark, folder).totals.read().drop("sale_month"))
+    return as_doubles(store_totals.StoreTotals(spark, folder).read())
 
 
 def stream_resent_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_resent_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     resent, folder = read_table(spark, data_dir, "resent_sales"), new_folder(spark, "stream")
     resends.load_store_days(read_table(spark, data_dir, "article_sales"), folder)
     replay(resent, in_landing_order(resent), resends.follow_resends, folder)
-    return as_doubles(resends.store_day_store(spark, folder).read().drop("resent_at", "sale_month"))
+    return as_doubles(resends.read_store_days(spark, folder).drop("resent_at"))
 
 
 def stream_month_close(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Store-day totals that follow a stream of resent days."""
+"""Store-day totals that follow a stream of resent days.
+
+A batch appends the totals of its deliveries, so a resent day costs one row and not a rewrite of its month. The
+deliveries that lost are left out when the totals are read, and for good once a month's pieces are folded together.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +12,6 @@ from tillbook.functions.amounts import sums
 from tillbook.functions.dates import month_of
 from tillbook.operators.resends import DELIVERY, STORE_DAY, latest_delivery
 from tillbook.operators.typed import typed_sales
-from tillbook.plans.upsert import upsert
 from tillbook.schema import DAY, MEASURES, RAW_SALES_SCHEMA, TOTAL_TYPE, ddl
 from tillbook.sources.published import PublishedTable
 from tillbook.streaming.feed import Feed
@@ -17,7 +20,7 @@ _RESEND = ("resent_at", "resent_file")
 
 
 def store_day_store(spark: SparkSession, folder: str) -> PublishedTable:
-    """Totals per store and day, with the resend that they come from, if any."""
+    """Totals of the deliveries of each store day, in the pieces in which they came. See ``read_store_days``."""
     schema = (
         f"store_code string, {DAY} date, resent_at timestamp_ntz, resent_file string, row_count bigint, "
         f"{ddl(MEASURES, TOTAL_TYPE)}, sale_month date"
@@ -25,22 +28,29 @@ def store_day_store(spark: SparkSession, folder: str) -> PublishedTable:
     return PublishedTable(spark, f"{folder}/store_days", schema, ("sale_month",))
 
 
+def read_store_days(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of totals per store and day, with the resend that they come from, if any."""
+    return _winners(store_day_store(spark, folder).read()).drop("sale_month")
+
+
 def load_store_days(raw: DataFrame, folder: str) -> None:
     """Store the totals of the first deliveries, which any resend replaces."""
     first = _counted(raw).withColumns(dict.fromkeys(_RESEND, F.lit(None)))
     store_day_store(raw.sparkSession, folder).replace_all(_per_delivery(first))
 
 
-def follow_resends(spark: SparkSession, feed: Feed, folder: str) -> StreamingQuery:
+def follow_resends(spark: SparkSession, feed: Feed, folder: str, max_pieces: int = 32) -> StreamingQuery:
     """Let the latest delivery of each store day win, in whatever order and pieces the deliveries come.
 
     Rows of the stored delivery add to it, a later delivery replaces it, and an earlier one is ignored.
+    A month's smaller pieces are folded together once it has more than ``max_pieces``.
     """
     store_days = store_day_store(spark, folder)
 
     def apply(resends: DataFrame, batch: int) -> None:
         resent = _counted(resends).withColumnsRenamed(dict(zip(DELIVERY, _RESEND)))
-        upsert(store_days, resent, lambda rows: latest_delivery(_per_delivery(rows), _RESEND), batch)
+        store_days.append(_per_delivery(resent), batch)
+        store_days.compact(_winners, max_pieces)
 
     return feed.follow(spark, RAW_SALES_SCHEMA, f"{folder}/store_days/progress", apply, [store_days])
 
@@ -50,5 +60,9 @@ def _counted(raw: DataFrame) -> DataFrame:
     return rows.withColumns({"row_count": F.lit(1), "sale_month": month_of(DAY)})
 
 
+def _winners(rows: DataFrame) -> DataFrame:
+    return latest_delivery(_per_delivery(rows), _RESEND)
+
+
 def _per_delivery(rows: DataFrame) -> DataFrame:
     return rows.groupBy("sale_month", *STORE_DAY, *_RESEND).agg(*sums(("row_count", *MEASURES)))

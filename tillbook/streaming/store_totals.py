@@ -13,7 +13,6 @@ from tillbook.functions.periods import on_one_of
 from tillbook.functions.text import fingerprint
 from tillbook.operators.resends import STORE_DAY
 from tillbook.operators.typed import dated_rows, typed_sales
-from tillbook.plans.upsert import upsert
 from tillbook.schema import DAY, FIELDS, HEADLINE_MEASURES, RAW_SALES_SCHEMA, TOTAL_TYPE, ddl
 from tillbook.sources.published import Partition, PublishedTable
 from tillbook.streaming.feed import Feed
@@ -32,6 +31,8 @@ class StoreTotals:
     A watermark could bound the memory of a streaming ``dropDuplicates``, but one row dated in the future
     would push it past rows that are on time. The fingerprints are therefore stored with their day of sale,
     and a batch reads only those of the few days that its own on-time rows fall on.
+
+    A batch appends what it adds to the totals, so a row that is a year late rewrites no month.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_lag_days: int = 5):
@@ -40,28 +41,32 @@ class StoreTotals:
         self.counted = PublishedTable(spark, f"{folder}/counted", _COUNTED_SCHEMA, ("sale_month",))
         self._is_late = F.datediff(F.col("landed_at").cast("date"), DAY) > max_lag_days
 
+    def read(self) -> DataFrame:
+        """One row of totals per store and day."""
+        return _add_up(self.totals.read()).drop("sale_month")
+
     def apply(self, raw: DataFrame, batch: int) -> None:
         """Take in one batch. Its fingerprints are stored last, so a repeat finds the same rows to be new."""
         if self.counted.has_batch(batch):
             return
         rows = typed_sales(raw.withColumn("content", fingerprint(FIELDS)))
         arrived = materialize(rows.select("content", *STORE_DAY, *HEADLINE_MEASURES, self._is_late.alias("is_late")))
-        # Two rows per calendar day at most.
-        days = arrived.select(DAY, "is_late").distinct().collect()
-        on_time = arrived.where("NOT is_late").drop("is_late")
-        new = materialize(self._not_yet_counted(on_time, [day for day, is_late in days if not is_late]))
+        new = materialize(self._not_yet_counted(arrived.where("NOT is_late").drop("is_late")))
         changes = new.withColumns({"row_count": F.lit(1), "late_rows": F.lit(0)}).unionByName(
             arrived.where("is_late").select(*STORE_DAY, F.lit(0).alias("row_count"), F.lit(1).alias("late_rows")),
             allowMissingColumns=True,
         )
         self.late.append(dated_rows(raw).where(self._is_late), batch, shuffle=False)
-        upsert(self.totals, _by_month(changes), _add_up, batch, touched=_months_of(day for day, _ in days))
+        self.totals.append(_add_up(_by_month(changes)), batch)
         self.counted.append(_by_month(new), batch)
+        self.totals.compact(_add_up)
         self.late.compact()
         self.counted.compact()
 
-    def _not_yet_counted(self, on_time: DataFrame, days: list[date]) -> DataFrame:
-        """The batch's on-time rows, which fall on those days, each once and unless an earlier batch had it."""
+    def _not_yet_counted(self, on_time: DataFrame) -> DataFrame:
+        """The batch's on-time rows, each once and unless an earlier batch had it."""
+        # One row per calendar day at most.
+        days = [row[DAY] for row in on_time.select(DAY).distinct().collect()]
         counted = self.counted.read(_months_of(days)).where(on_one_of(DAY, days))
         return on_time.distinct().join(counted, "content", "left_anti")
 
