@@ -7,6 +7,7 @@
 ``simhash``, ``embedding_dedup``   groups of near copies, by text or by vector
 ``kneser_ney``                     an n-gram model of the corpus, and each text's perplexity under it
 ``mixing``, ``packing``            sources mixed to target weights, and texts packed into training sequences
+``units``                          what those two count in: words, or the ids of a tokenizer
 ``chat_format``                    conversations as training text with a loss mask
 ``queries``                        each of these as a ready-made query over a folder of tables
 """

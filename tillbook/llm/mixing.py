@@ -1,4 +1,4 @@
-"""Mixing the sources of a corpus to target weights, in blocks of a fixed number of words.
+"""Mixing the sources of a corpus to target weights, in blocks of a fixed number of words or tokens.
 
 Each source's documents are laid end to end and cut into numbered blocks. Every output shard draws how many of its
 slots go to each source. A source's draws run through a pseudorandom permutation of its block numbers, a new one
@@ -7,7 +7,7 @@ for each epoch, and the slots are joined with the blocks by number. All of this
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import counting_up
 from tillbook.llm.hashing import extend_hash
-from tillbook.llm.spans import TEXT_KEY, USES_AT_ONCE, document_sizes, salt_crowded_keys, span_texts, text_key
+from tillbook.llm.spans import TEXT_KEY, USES_AT_ONCE, document_sizes, salt_crowded_keys, text_key, with_span_text
+from tillbook.llm.units import WORDS, Unit
 from tillbook.operators.joins import hint_by_size, join_on
 from tillbook.operators.ordering import with_totals_before
 from tillbook.workspace import materialize
@@ -32,12 +33,26 @@ class Mix:
 
     ``sources`` has ``source``, ``source_size``, ``weight`` and ``target``, and ``documents`` a row for each input
     row. ``spans`` is the output: slot ``slot`` of shard ``shard`` holds block ``block`` of ``source``, which has,
-    from word ``position`` on, the span ``start`` and ``length`` of ``doc_id``. See ``spans.with_span_text``.
+    from word ``position`` on, the span ``start`` and ``length`` of ``doc_id``. All are counted in ``unit``.
     """
 
     sources: DataFrame
     documents: DataFrame
     spans: DataFrame
+    unit: Unit
+
+    def blocks(self, docs: DataFrame) -> DataFrame:
+        """One row per ``shard`` and ``slot``: its ``source``, ``epoch`` and ``block``, filled from the mixed ``docs``.
+
+        ``pieces`` has, in order, the text or tokens that the block takes from each of its ``doc_ids``.
+        """
+        place = ["shard", "slot", "source", "epoch", "block"]
+        spans = self.spans.select(F.struct(*place).alias("place"), "position", *TEXT_KEY, "size", "start", "length")
+        texts = docs.select("doc_id", F.col(self.unit.column).alias("piece"))
+        filled = with_span_text(spans, texts, unit=replace(self.unit, column="piece"))
+        in_order = F.sort_array(F.collect_list(F.struct("position", "doc_id", "piece")))
+        gathered = filled.groupBy("place").agg(in_order.alias("parts"))
+        return gathered.select("place.*", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.piece").alias("pieces"))
 
     def usage(self) -> DataFrame:
         """For each input row: its ``size``, its source's ``source_size`` and ``target``, and the words ``taken``."""
@@ -54,13 +69,14 @@ class Mix:
         taken = self.spans.groupBy(*_ROW_KEY, "size", "epoch").agg(
             F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"), F.sum("length").alias("taken")
         )
-        key = F.struct("source", *text_key())
-        rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-        whole = F.col("row.text")
-        text = F.when(F.expr("taken = size"), whole).otherwise(F.array_join(span_texts(whole, F.col("spans")), ""))
+        key = F.struct("source", *text_key(self.unit))
+        filled = docs.withColumn(self.unit.column, self.unit.content())
+        rows = filled.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+        whole = F.col("row")[self.unit.column]
+        text = F.when(F.expr("taken = size"), whole).otherwise(self.unit.join(self.unit.cut(whole, F.col("spans"))))
         uses, rows = salt_crowded_keys(taken.withColumn("key", F.struct("source", *TEXT_KEY)), rows, copies_at_once)
         joined = uses.join(rows.hint("merge"), "key")
-        return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        return joined.select(F.col("row").withField(self.unit.column, text).alias("row")).select("row.*")
 
 
 def mix_sources(
@@ -72,6 +88,7 @@ def mix_sources(
     shard_blocks: int = 8192,
     seed: int = 0,
     sources_per_draw: int = 4096,
+    unit: Unit = WORDS,
 ) -> Mix:
     """Plan a mix of rows of ``doc_id``, ``source`` and ``text`` that has ``share`` times their number of words.
 
@@ -79,11 +96,12 @@ def mix_sources(
     ``max_epochs`` times, and each source gives its target rounded to a word: only its last block of an epoch, and
     the last one drawn, may be short. Sources draw in groups of about ``sources_per_draw``, each for its part of
     every shard, so a task's memory does not depend on their number. The same rows and seed give the same mix.
+    If ``unit`` is ``Tokens``, its column stands for ``text``, and all that is said of words holds for tokens.
 
     A null source or id is one like any other. Null and blank texts have size 0 and give nothing; long ones run on
     over many blocks. Repeated rows are separate documents. Other columns are ignored, and no rows give no rows.
     """
-    sized = materialize(document_sizes(docs, "source"))
+    sized = materialize(document_sizes(docs, "source", unit=unit))
     shuffled = [F.xxhash64(F.lit(seed), *TEXT_KEY), *map(F.col, TEXT_KEY)]
     documents = materialize(with_totals_before(sized, ["source"], shuffled, {"offset": F.col("size")}))
 
@@ -95,7 +113,7 @@ def mix_sources(
     slots = _draw_slots(sources, block_words, shard_blocks, seed, sources_per_draw).hint("merge")
     filled = join_on(slots, _block_pieces(documents, block_words), ["source", "block"])
     length = F.least("length", F.col("block_length") - F.col("position"))
-    return Mix(sources, documents, filled.withColumn("length", length).where("length > 0").drop("block_length"))
+    return Mix(sources, documents, filled.withColumn("length", length).where("length > 0").drop("block_length"), unit)
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

@@ -74,6 +74,22 @@ def as_sequences(pieces: DataFrame) -> DataFrame:
     return placed.agg(F.sum("length").alias("n_tokens"), in_order.alias("pieces"))
 
 
+def as_padded_sequences(pieces: DataFrame, pad_id: int, tokens: str = "tokens") -> DataFrame:
+    """What a trainer reads, from pieces with their ``tokens``: per sequence, ``input_ids`` padded to its ``capacity``.
+
+    ``doc_ids`` and ``lengths`` describe its pieces in order, so that attention can be kept inside each.
+    """
+    sequences = as_sequences(pieces.select(*_PLACEMENT, "doc_id", "length", F.col(tokens).alias("ids")))
+    padding = F.array_repeat(F.lit(pad_id), (F.col("capacity") - F.col("n_tokens")).cast("int"))
+    return sequences.select(
+        "sequence_id",
+        "capacity",
+        F.concat(F.flatten("pieces.ids"), padding).alias("input_ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.length").alias("lengths"),
+    )
+
+
 def best_fit(lengths: Iterable[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
     """For pieces in the given order, each one's bin and position in it; and the final capacity of each bin."""
     by_cost_per_token = sorted(costs, key=lambda capacity: (costs[capacity] / capacity, capacity))

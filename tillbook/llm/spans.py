@@ -1,13 +1,13 @@
 """Planning with sizes instead of texts, and fetching the words of the planned spans afterwards.
 
 A plan names a text by ``doc_id`` and ``text_hash``, so different texts under one id are told apart. A span is
-``length`` words from word ``start``, counted from 0.
+``length`` words from word ``start``, counted from 0, or as many tokens if the plan's ``unit`` is ``Tokens``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.expressions import SPACE, WORD, let, or_empty, words_of
+from tillbook.llm.units import WORDS, Unit
 from tillbook.operators.joins import as_lookup
 from tillbook.workspace import materialize
 
@@ -16,41 +16,33 @@ TEXT_KEY = ("doc_id", "text_hash")
 USES_AT_ONCE = 4096
 
 
-def text_key() -> list[Column]:
-    """The columns of ``TEXT_KEY`` for a row of ``doc_id`` and ``text``."""
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(or_empty("text")).alias("text_hash")]
+def text_key(unit: Unit = WORDS) -> list[Column]:
+    """The columns of ``TEXT_KEY`` for a row of ``doc_id`` and the unit's column."""
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(unit.content()).alias("text_hash")]
 
 
-def document_sizes(docs: DataFrame, *more: str) -> DataFrame:
-    """``doc_id``, ``text_hash``, the number of words as ``size`` (0 for null), and any ``more`` columns."""
-    size = F.size(words_of("text")).cast("long")
-    return docs.select(*text_key(), size.alias("size"), *more)
+def document_sizes(docs: DataFrame, *more: str, unit: Unit = WORDS) -> DataFrame:
+    """``doc_id``, ``text_hash``, the number of words or tokens as ``size`` (0 for null), and any ``more`` columns."""
+    return docs.select(*text_key(unit), unit.size().cast("long").alias("size"), *more)
 
 
-def span_texts(text: Column, spans: Column) -> Column:
-    """The text of each span. Words keep the white space after them, so adjoining spans join up exactly."""
-
-    def cut(words: Column) -> Column:
-        return F.transform(spans, lambda span: F.array_join(F.slice(words, span["start"] + 1, span["length"]), ""))
-
-    return let(words_of(text, rf"(?:\A{SPACE}++)?{WORD}{SPACE}*"), cut)
-
-
-def with_span_text(spans: DataFrame, docs: DataFrame, spans_at_once: int = USES_AT_ONCE) -> DataFrame:
-    """Add its ``text`` to each span, which also has its document's ``size``.
+def with_span_text(
+    spans: DataFrame, docs: DataFrame, spans_at_once: int = USES_AT_ONCE, unit: Unit = WORDS
+) -> DataFrame:
+    """Add its text or tokens, under the unit's column name, to each span, which also has its document's ``size``.
 
     The spans of one id and text meet in one row, so that the text is shuffled and split only once. Where repeated
     rows give it more than ``spans_at_once``, they are shared among tasks.
     """
-    texts = docs.select(F.struct(*text_key()).alias("key"), or_empty("text").alias("text"))
+    texts = docs.select(F.struct(*text_key(unit)).alias("key"), unit.content().alias("text"))
     uses = spans.select(F.struct(*TEXT_KEY).alias("key"), F.struct("*").alias("span"))
     uses, texts = salt_crowded_keys(uses, texts.dropDuplicates(["key"]), spans_at_once)
     joined = uses.groupBy("key").agg(F.collect_list("span").alias("spans")).join(texts.hint("merge"), "key")
 
     uncut = F.forall("spans", lambda span: span["length"] == span["size"])
     whole = F.array_repeat("text", F.size("spans"))
-    pieces = F.when(uncut, whole).otherwise(span_texts(F.col("text"), F.col("spans")))
-    return joined.select(F.inline(F.zip_with("spans", pieces, lambda span, piece: span.withField("text", piece))))
+    pieces = F.when(uncut, whole).otherwise(unit.cut(F.col("text"), F.col("spans")))
+    return joined.select(F.inline(F.zip_with("spans", pieces, lambda span, piece: span.withField(unit.column, piece))))
 
 
 def salt_crowded_keys(uses: DataFrame, texts: DataFrame, uses_at_once: int) -> tuple[DataFrame, DataFrame]:
