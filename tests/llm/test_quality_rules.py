@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import unicodedata
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
@@ -13,6 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, split_words, wi
 from tests.rows import plan_of, values
 from tillbook.llm import queries
 from tillbook.llm.quality_rules import calibrate_cutoffs, tolerated_failures, with_quality
+from tillbook.llm.quality_signals import with_signals
 
 LABELS = "doc_id long, quality int"
 CUTOFFS = "stratum string, rule string, cutoff double"
@@ -45,6 +47,24 @@ def test_counts_and_base_rules(spark):
     assert all(verdict.kept != verdict.base_failed for verdict in found.values())
 
 
+def test_windows_with_equal_hashes_alone_are_no_repeats(spark):
+    # Among so many different windows, about nine pairs share the 33 bits of their hashes.
+    docs = documents(spark, [" ".join(f"w{n}" for n in range(400_000))])
+    assert with_signals(docs, "counts").select("counts.n_words", "counts.n_repeat_words").first() == (400_000, 0)
+
+
+def test_capitals_and_non_letters_in_any_script(spark):
+    def plain(text: str | None) -> tuple[int, int]:
+        kinds = [unicodedata.category(character) for character in "".join(split_words(text))]
+        return kinds.count("Lu"), sum(kind[0] not in "LM" for kind in kinds)
+
+    texts = [*ODD_TEXTS, "Да, 12 Straße! e\u0301 漢字 #A"]
+    found = by_id(with_signals(with_clashes(documents(spark, texts), "counts_words counts_keys"), "counts"))
+    counts = [found[n].counts for n in range(len(texts))]
+    assert [(count.n_capitals, count.n_non_letters) for count in counts] == list(map(plain, texts))
+    assert found[0].counts_words == "in the way"
+
+
 def test_tolerated_failures_are_those_of_the_exact_binomial_test(spark):
     def exact(n: int, risk: Fraction) -> int:
         terms = (math.comb(n, k) * risk**k * (1 - risk) ** (n - k) for k in range(int(n * risk) + 1))

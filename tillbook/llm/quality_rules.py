@@ -8,8 +8,8 @@ documents. The tests are corrected for their number, so any choice among the adm
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.expressions import let, unused_name, with_computed
-from tillbook.llm.quality_signals import quality_signals
+from tillbook.llm.expressions import unused_name
+from tillbook.llm.quality_signals import with_signals
 from tillbook.operators.joins import as_lookup
 from tillbook.workspace import materialize
 
@@ -66,7 +66,7 @@ def calibrate_cutoffs(
 
 
 def with_quality(docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang", output: str = "quality") -> DataFrame:
-    """Add the struct ``output``: the ``quality_signals`` of ``text``, ``base_failed``, ``failed_rules`` and ``kept``.
+    """Add the struct ``output``: the counts of ``with_signals``, ``base_failed``, ``failed_rules`` and ``kept``.
 
     The base rules reject a text of under 50 words, null and empty ones among them, or with over half its words
     in repeats. They alone apply in a stratum without cutoffs. A share equal to its cutoff passes. Texts are read
@@ -86,7 +86,7 @@ def with_quality(docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang", out
         )
 
     joined = docs.join(lookup, F.col(stratum).eqNullSafe(F.col(key)), "left")
-    return with_computed(joined, output, let(quality_signals("text"), judge)).drop(key, limits)
+    return with_signals(joined, output).withColumn(output, judge(F.col(output))).drop(key, limits)
 
 
 def tolerated_failures(tests: DataFrame, level: float) -> DataFrame:
@@ -124,7 +124,7 @@ def _histogram(docs: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
     """How many ``good`` and ``bad`` documents that pass the base rules are at each step of each rule."""
     verdicts = labels.dropna(subset="quality").groupBy("doc_id").agg((F.min("quality") > 0).alias("is_good"))
     labelled = docs.select("doc_id", "text", F.col(stratum).alias("stratum")).join(as_lookup(verdicts), "doc_id")
-    measured = with_computed(labelled, "counts", quality_signals("text")).drop("text").distinct()
+    measured = with_signals(labelled, "counts").drop("text").distinct()
     counts, is_good = F.col("counts"), F.col("is_good")
     steps = F.array(*[_step(rule, counts) for rule in RULES])
     return (

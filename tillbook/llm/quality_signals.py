@@ -1,61 +1,92 @@
-"""Counts that tell prose from junk, as one expression over a whole text."""
+"""Counts that tell prose from junk, as array functions over a whole text."""
 
-from pyspark.sql import Column
+import string
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.expressions import WORD, let, or_empty, words_of
+from tillbook.llm.expressions import WORD, let, or_empty, unused_name, with_computed, words_of
 
 WINDOW_WORDS = 3
 
+# Most of a usual text, and nothing that is counted, so it is taken out once before the kinds of characters are.
+_PLAIN_RUN = f"[{string.ascii_lowercase}{string.whitespace}]+"
+# A window's key has a hash of its words in the high bits, and its start in this many low ones.
+_START_BITS = 31
+
 
-def quality_signals(text: Column | str) -> Column:
-    """A struct of counts, all 0 for a null text.
+def with_signals(docs: DataFrame, output: str) -> DataFrame:
+    """Add ``output``, a struct of counts over ``text``, all 0 for a null text.
 
     ``n_words`` are parted by ASCII white space and have ``word_chars`` code points. Of these, ``n_symbols`` are
     one of ``#*$%&|<>``, ``n_capitals`` are upper-case letters and ``n_non_letters`` no letter or mark.
     ``n_lines`` have a word, and ``n_dup_lines`` of them equal an earlier line. ``n_repeat_words`` lie in a window
     of three words that the text has more than once.
     """
+    # Spark interprets all that stands inside a higher-order function, so the steps that it can compile are columns.
+    steps = [unused_name(docs, f"{output}_{step}") for step in ("words", "keys", "lines", "marked")]
+    words, keys, lines, marked = map(F.col, steps)
+    values = [
+        words_of("text"),
+        F.sort_array(_window_keys(words)),
+        F.filter(F.split(or_empty("text"), "\n"), lambda line: line.rlike(WORD)),
+        F.regexp_replace(or_empty("text"), _PLAIN_RUN, ""),
+    ]
+    for step, value in zip(steps, values):
+        docs = docs.withColumn(step, value)
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": _length_without(marked, "[^#*$%&|<>]+"),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": let(_repeated_starts(words, _starts_of_equal_hashes(keys)), _words_covered),
+        "n_lines": F.size(lines),
+        "n_capitals": _length_without(marked, r"\P{Lu}+"),
+        "n_non_letters": _length_without(marked, r"[\p{L}\p{M}]+"),
+    }
+    signals = F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
+    return with_computed(docs, output, signals).drop(*steps)
+
+
+def _length_without(text: Column, pattern: str) -> Column:
+    return F.length(F.regexp_replace(text, pattern, ""))
+
+
+def _window_keys(words: Column) -> Column:
+    def key(first: Column, start: Column) -> Column:
+        following = [words[start + shift] for shift in range(1, WINDOW_WORDS)]
+        return F.shiftleft(F.xxhash64(first, *following), _START_BITS).bitwiseOR(start)
+
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0))), key)
+
+
+def _starts_of_equal_hashes(keys: Column) -> Column:
+    """Of sorted keys, the starts of those that share their hash with a neighbour: all repeats, and hardly more."""
 
-    def count(words: Column, characters: Column, lines: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(characters),
-            "n_symbols": F.regexp_count(characters, F.lit("[#*$%&|<>]")),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(words) > WINDOW_WORDS, _words_in_repeats(words)).otherwise(0),
-            "n_lines": F.size(lines),
-            "n_capitals": F.regexp_count(characters, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(characters, F.lit(r"[^\p{L}\p{M}]")),
-        }
-        return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
+    def has_earlier_twin(at: Column) -> Column:
+        return F.shiftright(F.get(keys, at).bitwiseXOR(F.get(keys, at - 1)), _START_BITS) == 0
 
-    all_lines = F.filter(F.split(or_empty(text), "\n"), lambda line: line.rlike(WORD))
+    later = F.filter(F.sequence(F.lit(0), F.size(keys)), has_earlier_twin)
+    twins = F.transform(later, lambda at: F.array(keys[at - 1], keys[at]))
+    return F.transform(F.array_distinct(F.flatten(twins)), lambda key: key.bitwiseAND(2**_START_BITS - 1).cast("int"))
 
-    def count_words(words: Column) -> Column:
-        return let(F.array_join(words, ""), lambda joined: let(all_lines, lambda lines: count(words, joined, lines)))
 
-    return let(words_of(text), count_words)
+def _repeated_starts(words: Column, starts: Column) -> Column:
+    """Those of the starts, in order, whose window equals another's word for word. Sorting puts these side by side."""
 
+    def window(start: Column) -> Column:
+        text = F.concat_ws(" ", *[words[start + shift] for shift in range(WINDOW_WORDS)])
+        return F.struct(text.alias("text"), start.alias("start"))
 
-def _words_in_repeats(words: Column) -> Column:
-    """Sorting the windows puts equal ones side by side, so a long text takes n log n steps, not n squared."""
-    count = F.size(words) - WINDOW_WORDS + 1
-    shifted = [F.slice(words, shift + 1, count).alias(f"word{shift}") for shift in range(WINDOW_WORDS)]
-    windows = F.arrays_zip(*shifted, F.sequence(F.lit(1), count).alias("start"))
+    def repeated(ordered: Column) -> Column:
+        def has_twin(one: Column, at: Column) -> Column:
+            return (one["text"] == F.get(ordered, at - 1)["text"]) | (one["text"] == F.get(ordered, at + 1)["text"])
 
-    def same(left: Column, right: Column) -> Column:
-        equal = F.lit(True)
-        for shift in reversed(range(WINDOW_WORDS)):
-            equal &= left[f"word{shift}"] == right[f"word{shift}"]
-        return equal
+        return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def repeated_starts(ordered: Column) -> Column:
-        twins = F.filter(ordered, lambda one, at: same(one, F.get(ordered, at - 1)) | same(one, F.get(ordered, at + 1)))
-        return F.sort_array(twins["start"])
+    return let(F.sort_array(F.transform(starts, window)), repeated)
 
-    def words_covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS)))
-        return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
 
-    return let(let(F.sort_array(windows), repeated_starts), words_covered)
+def _words_covered(starts: Column) -> Column:
+    fresh = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(WINDOW_WORDS)))
+    return F.aggregate(fresh, F.lit(0), lambda total, more: total + more)
