@@ -44,7 +44,11 @@ def hint_by_size(stored: DataFrame) -> DataFrame:
     between two plain shuffles, the form in which adaptive execution splits a hot key over many tasks;
     it cannot do so while one side ends in an aggregation.
     """
+    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether stored rows, as measured, are small enough to send to every executor."""
     limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(stored.columns)
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(stored) if size <= limit else stored.hint("merge")
+    return (stored.agg(F.sum(row_bytes)).first()[0] or 0) <= limit

@@ -82,13 +82,35 @@ def to_date_changes(
     measures: Sequence[str] = MEASURES,
 ) -> DataFrame:
     """What each group's sales add to which ``kind`` and side, from ``from_day`` through ``to_day``."""
+    return changes_of_cells(to_date_cells(sales, days, kinds, keys, measures), days, kinds, keys, measures)
+
+
+def to_date_cells(
+    sales: DataFrame,
+    days: Period,
+    kinds: Sequence[str] = SNAPSHOT_KINDS,
+    keys: Sequence[str] = KEYS,
+    measures: Sequence[str] = MEASURES,
+) -> DataFrame:
+    """Each group's totals per day of sale, with the days pooled that no window tells apart."""
     day = F.col(DAY)
-    cells = (
+    return (
         sales.where(in_any(day, sales_needed(days, kinds)))
         .groupBy(*keys, _pooled_day(day, days, kinds).alias(DAY))
         .agg(*sums(measures))
     )
 
+
+def changes_of_cells(
+    cells: DataFrame,
+    days: Period,
+    kinds: Sequence[str] = SNAPSHOT_KINDS,
+    keys: Sequence[str] = KEYS,
+    measures: Sequence[str] = MEASURES,
+) -> DataFrame:
+    """``to_date_changes`` from ``to_date_cells``, without a shuffle."""
+    day = F.col(DAY)
+
     def placing(kind: str, side: str, from_day: Column, to_day: Column) -> Column:
         return F.struct(
             F.lit(kind).alias("kind"),

@@ -1,6 +1,6 @@
 """The nightly job and its variants, all of which fill the snapshot store."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,10 +20,11 @@ from tillbook.functions.periods import (
     to_date,
     until_yesterday,
 )
+from tillbook.operators.group_numbers import GroupNumbers
 from tillbook.operators.presentation import as_doubles
 from tillbook.operators.skew import gather
-from tillbook.operators.spans import cut_into_blocks, unroll
-from tillbook.operators.sweep import accumulate_changes, sales_needed, sweep_spans, to_date_changes
+from tillbook.operators.spans import unroll
+from tillbook.operators.sweep import accumulate_changes, changes_of_cells, sales_needed, to_date_cells, to_date_changes
 from tillbook.operators.typed import filed_under_own_year, typed_sales
 from tillbook.schema import DAY, KEYS, MEASURES, paired
 from tillbook.sources.published import PublishedTable
@@ -33,10 +34,9 @@ from tillbook.workspace import materialize
 
 Snapshot = tuple[str, date]
 
-# A task writes a block of consecutive dates. Longer blocks shuffle less; shorter ones spread the work of a
-# short run over more tasks, and give larger files.
-_MIN_BLOCKS = 32
-_MAX_BLOCK_DAYS = 7
+# In a run of this many dates the days of a month share their files. A group's totals seldom change from one day to
+# the next, so that takes a fraction of the room; in return, reading one of the days scans its month.
+_DATES_OF_A_LONG_RUN = 64
 
 
 def snapshots_of(days: Period) -> list[Snapshot]:
@@ -73,28 +73,47 @@ def store_snapshots(
     ``restating.add_late_sales`` can add exactly what they lack.
     """
     if not days.is_empty:
-        spans = sweep_spans(landed(sales, landed_by), days, leap_rule=leap_rule)
-        store_spans(spans, store, snapshots_of(days), landed_by)
+        store_sweep(landed(sales, landed_by), store, snapshots_of(days), leap_rule, landed_by)
 
 
-def store_spans(
-    spans: DataFrame, store: PublishedTable, snapshots: Sequence[Snapshot], landed_by: datetime | None = None
+def store_sweep(
+    sales: DataFrame,
+    store: PublishedTable,
+    snapshots: Sequence[Snapshot],
+    leap_rule: str = "empty",
+    landed_by: datetime | None = None,
+) -> None:
+    """Replace those snapshots with the totals of ``sales``, noting the cut-off by which these had landed."""
+    days = period_of(snapshots)
+    needed = sales.where(in_any(F.col(DAY), sales_needed(days)))
+    groups = GroupNumbers(needed)
+    keys, numbered = groups.keys, groups.encode(needed)
+    # A cell goes to its group's task once, and only there becomes a change of each kind.
+    cells = to_date_cells(numbered, days, keys=keys).repartition(*keys)
+    spans = accumulate_changes(changes_of_cells(cells, days, keys=keys), days, keys, leap_rule=leap_rule)
+    rows = snapshot_rows(spans, snapshots, groups.decode)
+    with groups.small_tasks():
+        store_rows(rows, store, snapshots, landed_by)
+
+
+def store_rows(
+    rows: DataFrame, store: PublishedTable, snapshots: Sequence[Snapshot], landed_by: datetime | None = None
 ) -> None:
-    """Replace those snapshots with what the spans say of their dates, noting the cut-off of the sales behind them."""
+    """Replace those snapshots with their ``snapshot_rows``, noting the cut-off of the sales behind them."""
     notes = dict.fromkeys(snapshots, landed_by and landed_by.isoformat())
-    store.replace(snapshot_rows(spans, snapshots), snapshots, shuffle=False, notes=notes)
+    store.replace(rows, snapshots, shuffle=False, by_month=_is_long_run(snapshots), notes=notes)
 
 
-def snapshot_rows(spans: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
-    """The rows of those snapshots, dealt out for writing.
+def snapshot_rows(
+    spans: DataFrame, snapshots: Sequence[Snapshot], decode: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """The rows of those snapshots, dealt out for writing; ``decode`` restores the keys after the last shuffle.
 
-    Only spans are shuffled. The far more numerous daily rows of a backfill arise in the task that writes them.
+    The very many daily rows of a long run are never shuffled: they arise, group by group, in the task that writes them.
     """
-    dates = sorted({as_of for _, as_of in snapshots})
-    length = min(max(len(dates) // _MIN_BLOCKS, 1), _MAX_BLOCK_DAYS)
-    wanted = on_one_of("block", {day - timedelta(days=(day - dates[0]).days % length) for day in dates})
-    blocks = cut_into_blocks(as_doubles(spans), dates[0], length).where(wanted).hint("rebalance", "kind", "block")
-    return unroll(blocks.drop("block")).where(is_one_of(snapshots))
+    if _is_long_run(snapshots):
+        return unroll(decode(as_doubles(spans))).where(is_one_of(snapshots))
+    return decode(unroll(as_doubles(spans)).where(is_one_of(snapshots)).hint("rebalance", "kind", "as_of"))
 
 
 def import_snapshots(snapshots: DataFrame, store: PublishedTable) -> None:
@@ -154,7 +173,7 @@ def resume_backfill(
         needed = sales.where(in_any(F.col(DAY), sales_needed(period_of(missing))))
         sales = materialize(needed.groupBy(DAY, *KEYS).agg(*sums(MEASURES)))
     for step in by_month.values():
-        store_spans(sweep_spans(sales, period_of(step), leap_rule=leap_rule), store, step, landed_by)
+        store_sweep(sales, store, step, leap_rule, landed_by)
     return missing
 
 
@@ -191,8 +210,9 @@ def roll_forward(
     for period, is_current in ((news.cur, 1), (news.prev, 0)):
         added = to_date_changes(sales.where(period.holds(F.col(DAY))), days)
         changes = changes.unionByName(added.where(F.col("current_cells") == is_current))
-    store_spans(accumulate_changes(changes, days, leap_rule=leap_rule), store, snapshots_of(days))
-    return snapshots_of(days)
+    snapshots = snapshots_of(days)
+    store_rows(snapshot_rows(accumulate_changes(changes, days, leap_rule=leap_rule), snapshots), store, snapshots)
+    return snapshots
 
 
 def exact_totals() -> dict[str, Column]:
@@ -210,6 +230,10 @@ def control_totals(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def _is_long_run(snapshots: Sequence[Snapshot]) -> bool:
+    return len({as_of for _, as_of in snapshots}) >= _DATES_OF_A_LONG_RUN
+
+
 def _opening_changes(opening: DataFrame, days: Period) -> DataFrame:
     """Stored totals as changes that hold until their year or month is over."""
     kind, as_of = F.col("kind"), F.col("as_of")

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.periods import SNAPSHOT_KINDS, Period, month_end
 from tillbook.operators.close import month_totals
 from tillbook.operators.presentation import in_key_order, with_year_suffix
-from tillbook.operators.sweep import sweep_spans
-from tillbook.plans.daily import landed, run_daily, store_spans
+from tillbook.plans.daily import landed, run_daily, store_sweep
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.sales_csv import CsvLayout
 from tillbook.sources.stores import month_partition, month_store, snapshot_store
@@ -72,8 +71,7 @@ def backfill_month_ends(
     spark = sales.sparkSession
     wanted = [(kind, min(month_end(month), days.last)) for month in days.months() for kind in SNAPSHOT_KINDS]
     if wanted:
-        spans = sweep_spans(landed(sales, landed_by), days, leap_rule=leap_rule)
-        store_spans(spans, snapshot_store(spark, folder), wanted, landed_by)
+        store_sweep(landed(sales, landed_by), snapshot_store(spark, folder), wanted, leap_rule, landed_by)
     return run_month_close(spark, folder, days.first, days.last)
 
 

@@ -22,9 +22,12 @@ def drop_expired(store: PublishedTable, run_date: date, keep_days: int = 5) -> l
     """Take the expired snapshots out of the store, and say which they were.
 
     Their files are deleted if this run wrote them. Those of earlier runs are left to whoever looks after
-    the storage, and ``store.retired_folders()`` names them.
+    the storage, and ``store.retired_folders()`` names them. A snapshot that stays gets files of its own if it shared
+    them with an expired one.
     """
     expired = expired_snapshots(store.partitions(), trailing_days(run_date, keep_days).first)
+    if staying := store.sharing_files_with(expired):
+        store.replace(store.read(staying), staying, notes={snapshot: store.note(snapshot) for snapshot in staying})
     store.drop(expired)
     store.remove_own_unused()
     return expired

@@ -7,6 +7,11 @@ put in place last, says which folders are current::
 
     data/write=<id>/kind=ytd/as_of=2020-03-10/part-*.parquet
     published/0000000007.json
+
+The days of a month may share a folder, in whose files rows that repeat from day to day take next to no room.
+The listing then names a day's piece by that folder and the day::
+
+    data/write=<id>/kind=ytd/days_of=2020-03-01#2020-03-10
 """
 
 import hashlib
@@ -15,7 +20,9 @@ import math
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import date
+from functools import reduce
 from itertools import accumulate, chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +30,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.sources.folder import Folder
+from tillbook.task_sizes import unsorted_writes
 
 # A partition is the tuple of its values. They are dates, years or plain words, so the calendar,
 # not the amount of data, decides how many there are.
 Partition = tuple
 _PARSE_VALUE = {"date": date.fromisoformat, "int": int, "string": str}
+_SHARED_MONTH = "days_of"
+# Every open file holds one row group in memory.
+_WRITE_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 << 20}
 
 
 class PublishedTable:
@@ -85,7 +96,13 @@ class PublishedTable:
     def file_counts(self) -> dict[Partition, int]:
         """How many files hold each partition's rows."""
         pieces = {partition: self._current[self.subfolder(partition)] for partition in self.partitions()}
-        return {partition: sum(self._folder.size(name)[1] for name in names) for partition, names in pieces.items()}
+        return {partition: sum(self._size(name)[1] for name in names) for partition, names in pieces.items()}
+
+    def sharing_files_with(self, partitions: Sequence[Partition]) -> list[Partition]:
+        """The other partitions that have rows in the files of those."""
+        folders = {part: set(map(_folder_of, self._current[self.subfolder(part)])) for part in self.partitions()}
+        theirs = set().union(*(folders.pop(partition, ()) for partition in partitions))
+        return [partition for partition, own in folders.items() if own & theirs]
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether a change with that number would be skipped."""
@@ -103,13 +120,17 @@ class PublishedTable:
         batch: int | None = None,
         *,
         shuffle: bool = True,
+        by_month: bool = False,
         notes: Mapping[Partition, str | None] | None = None,
     ) -> None:
-        """Replace the partitions that ``rows`` fall into, and the named ones even if no row does."""
+        """Replace the partitions that ``rows`` fall into, and the named ones even if no row does.
+
+        ``by_month`` lets the days of a month share their files; the last partition column must be that day.
+        """
         if not self.has_batch(batch):
             emptied = {self.subfolder(partition): [] for partition in partitions}
             noted = dict.fromkeys(emptied) | {self.subfolder(part): note for part, note in (notes or {}).items()}
-            self._publish({**self._current, **emptied, **self._write(rows, shuffle)}, batch, noted)
+            self._publish({**self._current, **emptied, **self._write(rows, shuffle, by_month)}, batch, noted)
 
     def replace_all(self, rows: DataFrame, batch: int | None = None, *, shuffle: bool = True) -> None:
         """Make ``rows`` the whole table."""
@@ -160,7 +181,7 @@ class PublishedTable:
         """The unused folders that a listing once named: safe to delete, even during a write, once none is read."""
         listings = (json.loads(self._folder.read_text(name)) for name in self._folder.names("published/*.json"))
         pieces = (name for listing in listings for name in chain(*listing["partitions"].values()))
-        named = {f"{self._folder.path}/{name}" for name in pieces}
+        named = {f"{self._folder.path}/{_folder_of(name)}" for name in pieces}
         return [folder for folder in self.unused_folders() if folder in named]
 
     def remove_own_unused(self) -> None:
@@ -175,19 +196,44 @@ class PublishedTable:
         return max(self._folder.names("published/*.json"), default=None)
 
     def _in_use(self) -> set[str]:
-        return {name for names in self._current.values() for name in names}
+        return {_folder_of(name) for names in self._current.values() for name in names}
+
+    def _size(self, piece: str) -> tuple[int, int]:
+        return self._folder.size(_folder_of(piece))
 
     def _scan(self, pieces: Iterable[str]) -> DataFrame:
-        folders = list(map(self._folder.pattern, pieces))
-        if not folders:
+        whole, shared = [], {}
+        for piece in pieces:
+            folder, _, day = piece.partition("#")
+            if day:
+                shared.setdefault(folder, []).append(day)
+            else:
+                whole.append(folder)
+        scans = [self._open(whole)] if whole else []
+        if shared:
+            scans.append(self._open(shared).where(self._on_listed_days(shared)))
+        if not scans:
             return self.spark.range(1).selectExpr(*self._casts(lambda _: "NULL")).limit(0)
+        return reduce(DataFrame.union, (scan.select(*self.schema.names) for scan in scans))
+
+    def _open(self, folders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema).option("basePath", f"{self._folder.path}/data")
-        return reader.parquet(*folders).select(*self.schema.names)
+        return reader.parquet(*map(self._folder.pattern, folders))
+
+    def _on_listed_days(self, shared: Mapping[str, Sequence[str]]) -> str:
+        """The condition that picks those days from their shared folders, which may hold replaced days too."""
+        days_under: dict[str, list[str]] = {}
+        for folder, days in shared.items():
+            levels = (level.split("=") for level in folder.split("/")[1:-1])
+            place = " AND ".join(f"`{name}` = '{value}'" for name, value in levels)
+            days_under.setdefault(place, []).extend(f"DATE '{day}'" for day in days)
+        column = self.partition_by[-1]
+        return " OR ".join(f"({place} AND `{column}` IN ({', '.join(days)}))" for place, days in days_under.items())
 
     def _smaller_half(self, pieces: Sequence[str]) -> list[str]:
         """With each next piece that is no larger than all before it, so that large pieces are seldom rewritten."""
         chosen, total = [], 0
-        for (size, _), piece in sorted((self._folder.size(piece), piece) for piece in pieces):
+        for (size, _), piece in sorted((self._size(piece), piece) for piece in pieces):
             if len(chosen) > len(pieces) // 2 and size > total:
                 break
             chosen.append(piece)
@@ -198,7 +244,7 @@ class PublishedTable:
         """For each partition that could do with fewer files: its pieces of small files, and how many they fill."""
         scattered = {}
         for key, pieces in self._current.items():
-            sizes = {piece: self._folder.size(piece) for piece in pieces}
+            sizes = {piece: self._size(piece) for piece in pieces}
             small = [piece for piece, (size, files) in sizes.items() if 2 * size < files * target_bytes]
             needed = math.ceil(sum(sizes[piece][0] for piece in small) / target_bytes)
             if needed < sum(sizes[piece][1] for piece in small):
@@ -214,16 +260,29 @@ class PublishedTable:
     def _casts(self, source: Callable[[str], str]) -> list[str]:
         return [f"CAST({source(f.name)} AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema]
 
-    def _write(self, rows: DataFrame, shuffle: bool) -> dict[str, list[str]]:
+    def _write(self, rows: DataFrame, shuffle: bool, by_month: bool = False) -> dict[str, list[str]]:
         rows = rows.selectExpr(*self._casts(lambda name: f"`{name}`"))
+        levels, options = self.partition_by, _WRITE_OPTIONS
+        if by_month:
+            rows, levels = rows.withColumn(_SHARED_MONTH, F.trunc(levels[-1], "month")), (*levels[:-1], _SHARED_MONTH)
+            # Short runs of many different totals compress better as they are than through a dictionary.
+            totals = (name for name, data_type in rows.dtypes if data_type == "double")
+            options = options | {f"parquet.enable.dictionary#{name}": False for name in totals}
         if shuffle:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", *levels)
         target = f"data/write={uuid.uuid4()}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self._folder.path}/{target}")
-        written = self._folder.names(target + "/*=*" * len(self.partition_by))
+        with unsorted_writes(rows.sparkSession) if by_month else nullcontext():
+            rows.write.options(**options).partitionBy(*levels).parquet(f"{self._folder.path}/{target}")
+        written = self._folder.names(target + "/*=*" * len(levels))
         self._written_here.update([target, *written])
+        if by_month and written:
+            return dict(self._shared_piece(target, partition) for partition in self.partitions_of(self._open(written)))
         return {name[len(target) + 1 :]: [name] for name in written}
 
+    def _shared_piece(self, target: str, partition: Partition) -> tuple[str, list[str]]:
+        key, day = self.subfolder(partition), partition[-1]
+        return key, ["/".join([target, *key.split("/")[:-1], f"{_SHARED_MONTH}={day.replace(day=1)}#{day}"])]
+
     def _publish(
         self, partitions: dict[str, list[str]], batch: int | None = None, notes: Mapping[str, str | None] | None = None
     ) -> None:
@@ -239,3 +298,7 @@ class PublishedTable:
         self._written_here.add(name)
         self._listing, self._version, self.last_batch, self._current = name, version, last_batch, partitions
         self._notes = notes
+
+
+def _folder_of(piece: str) -> str:
+    return piece.partition("#")[0]
