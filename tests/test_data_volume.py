@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.comparing import assert_same_rows
 from tests.conditions import Stopped, setting
-from tests.rows import sale, sales, values
+from tests.rows import raw_sales, sale, sales, values
 from tillbook.functions.periods import Period
 from tillbook.operators.group_numbers import GroupNumbers
 from tillbook.operators.joins import BROADCAST_LIMIT_SETTING
 from tillbook.operators.presentation import as_doubles
 from tillbook.operators.sweep import sweep
-from tillbook.plans import daily
+from tillbook.plans import daily, daily_totals, restating
 from tillbook.plans.retention import drop_expired
 from tillbook.schema import KEYS
 from tillbook.sources.stores import snapshot_store
@@ -120,3 +120,14 @@ def test_overlapping_backfills_each_give_their_own_days_of_a_shared_month(spark,
     expected = [(day, 1 if day < date(2020, 1, 20) else 2) for day in QUARTER.days()]
     assert values(store.read().where("kind = 'ytd'"), "as_of", "qty_cur") == expected
     assert [name[-10:] for name in store.retired_folders()] == ["2020-02-01", "2020-03-01"]
+
+
+def test_resent_days_reach_a_long_run_of_snapshots_without_shuffling_its_texts(spark, folder, traffic):
+    daily_totals.load_new_files(raw_sales(spark, ROWS), folder)
+    daily_totals.snapshots_from_totals(spark, folder, QUARTER)
+    assert not traffic.wide_shuffles()
+    resent = sale("2020-01-03", 64, source_file="resend", cat="new")
+    restating.restate_resent_days(raw_sales(spark, [resent]), folder)
+    assert not traffic.wide_shuffles("kind")
+    expected = sweep(sales(spark, [resent, *ROWS[1:]]), QUARTER)
+    assert_same_rows(snapshot_store(spark, folder).read(), as_doubles(expected))

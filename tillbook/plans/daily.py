@@ -82,18 +82,28 @@ def store_sweep(
     snapshots: Sequence[Snapshot],
     leap_rule: str = "empty",
     landed_by: datetime | None = None,
+    *,
+    from_totals: bool = False,
+    kept: DataFrame | None = None,
 ) -> None:
-    """Replace those snapshots with the totals of ``sales``, noting the cut-off by which these had landed."""
+    """Replace those snapshots with the totals of ``sales``, noting the cut-off by which these had landed.
+
+    ``from_totals`` says that a group has only a few rows a day, so that they need no shuffle to be summed first.
+    ``kept`` are finished rows of other groups, which go into the same snapshots.
+    """
     days = period_of(snapshots)
     needed = sales.where(in_any(F.col(DAY), sales_needed(days)))
     groups = GroupNumbers(needed)
     keys, numbered = groups.keys, groups.encode(needed)
     # A cell goes to its group's task once, and only there becomes a change of each kind.
-    cells = to_date_cells(numbered, days, keys=keys).repartition(*keys)
+    if from_totals:
+        cells = to_date_cells(numbered.repartition(*keys), days, keys=keys)
+    else:
+        cells = to_date_cells(numbered, days, keys=keys).repartition(*keys)
     spans = accumulate_changes(changes_of_cells(cells, days, keys=keys), days, keys, leap_rule=leap_rule)
     rows = snapshot_rows(spans, snapshots, groups.decode)
     with groups.small_tasks():
-        store_rows(rows, store, snapshots, landed_by)
+        store_rows(rows if kept is None else kept.unionByName(rows), store, snapshots, landed_by)
 
 
 def store_rows(

@@ -4,7 +4,7 @@ Any comparison can run on these totals in place of the article rows. A load appe
 costs one row and not a rewrite of its month; a month's pieces are folded together once they are many.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from tillbook.functions.amounts import sums
 from tillbook.functions.dates import month_of
 from tillbook.functions.periods import Period
+from tillbook.operators.group_numbers import GroupNumbers
 from tillbook.operators.joins import as_lookup, hint_by_size
 from tillbook.operators.resends import DELIVERY, STORE_DAY, latest_delivery
 from tillbook.operators.sweep import sales_needed
 from tillbook.operators.typed import typed_sales
-from tillbook.plans.daily import store_snapshots
+from tillbook.plans.daily import snapshots_of, store_sweep
 from tillbook.schema import DAY, KEYS, MEASURES
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.stores import daily_totals_store, resent_totals_store, snapshot_store
@@ -42,7 +43,11 @@ def load_new_files(raw: DataFrame, folder: str) -> bool:
         return False
     load_no = totals.last_batch + 1
     _ledger(spark, folder).replace(new_files.withColumn("load_no", F.lit(load_no)), shuffle=False)
-    totals.append(_add_up(_counted(raw.join(hint_by_size(new_files), list(_LOADED_FILE), "left_semi"))), load_no)
+    arrived = raw.join(hint_by_size(new_files), list(_LOADED_FILE), "left_semi")
+    groups = GroupNumbers(arrived)
+    added = _add_up(_counted(groups.encode(arrived)), groups.keys).hint("rebalance", "sale_month")
+    with groups.small_tasks():
+        totals.append(groups.decode(added), load_no, shuffle=False)
     totals.compact(_add_up)
     return True
 
@@ -53,7 +58,7 @@ def load_resends(resends: DataFrame, folder: str) -> DataFrame:
     A delivery must be offered whole. Rows that name no store or no real date are in none.
     """
     table, identity = resent_totals_store(resends.sparkSession, folder), [*STORE_DAY, *DELIVERY]
-    offered = materialize(_add_up(_counted(resends.dropna(subset="store_code")), *DELIVERY))
+    offered = materialize(_add_up(_counted(resends.dropna(subset="store_code")), (*KEYS, *DELIVERY)))
     known = as_lookup(table.read(table.partitions_of(offered)).select(*identity).distinct())
     table.append(offered.join(known, identity, "left_anti"))
     table.compact()
@@ -94,7 +99,9 @@ def current_totals(spark: SparkSession, folder: str) -> DataFrame:
 def snapshots_from_totals(spark: SparkSession, folder: str, days: Period, leap_rule: str = "empty") -> PublishedTable:
     """Store those days' snapshots without reading an article row. Sales count by date, whatever their file."""
     store = snapshot_store(spark, folder)
-    store_snapshots(read_daily_totals(spark, folder, sales_needed(days)), store, days, leap_rule)
+    if not days.is_empty:
+        totals = read_daily_totals(spark, folder, sales_needed(days))
+        store_sweep(totals, store, snapshots_of(days), leap_rule, from_totals=True)
     return store
 
 
@@ -108,6 +115,6 @@ def _counted(raw: DataFrame) -> DataFrame:
     return typed_sales(raw).withColumns(extras)
 
 
-def _add_up(rows: DataFrame, *more_keys: str) -> DataFrame:
+def _add_up(rows: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     last_landed_at = F.max("last_landed_at").alias("last_landed_at")
-    return rows.groupBy("sale_month", DAY, *KEYS, *more_keys).agg(*sums(("row_count", *MEASURES)), last_landed_at)
+    return rows.groupBy("sale_month", DAY, *keys).agg(*sums(("row_count", *MEASURES)), last_landed_at)

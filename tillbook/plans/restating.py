@@ -12,7 +12,7 @@ from tillbook.functions.periods import time_literal, to_date
 from tillbook.operators.joins import as_lookup, hint_by_size
 from tillbook.operators.spans import unroll
 from tillbook.operators.sweep import sales_needed, sweep_spans
-from tillbook.plans.daily import Snapshot, exact_totals, period_of, snapshot_rows, store_rows
+from tillbook.plans.daily import Snapshot, exact_totals, period_of, store_sweep
 from tillbook.plans.daily_totals import has_daily_totals, load_resends, read_daily_totals
 from tillbook.plans.monthly import close_changed_months
 from tillbook.schema import DAY, KEYS, MEASURES, paired
@@ -73,9 +73,8 @@ def restate_resent_days(resends: DataFrame, folder: str, leap_rule: str = "empty
     if reached:
         period, stores = period_of(reached), as_lookup(store_days.select("store_code").distinct())
         totals = read_daily_totals(spark, folder, sales_needed(period)).join(stores, "store_code", "left_semi")
-        restated = snapshot_rows(sweep_spans(totals, period, leap_rule=leap_rule), reached)
         others = store.read(reached).join(stores, "store_code", "left_anti")
-        store_rows(others.unionByName(restated), store, reached)
+        store_sweep(totals, store, reached, leap_rule, from_totals=True, kept=others)
     close_changed_months(spark, folder)
     return reached
 
