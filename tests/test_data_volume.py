@@ -131,3 +131,14 @@ def test_resent_days_reach_a_long_run_of_snapshots_without_shuffling_its_texts(s
     assert not traffic.wide_shuffles("kind")
     expected = sweep(sales(spark, [resent, *ROWS[1:]]), QUARTER)
     assert_same_rows(snapshot_store(spark, folder).read(), as_doubles(expected))
+
+
+def test_late_rows_are_added_with_one_narrow_shuffle_of_the_snapshots(spark, folder, traffic):
+    on_time, days = datetime(2020, 3, 14), Period(date(2020, 3, 11), date(2020, 3, 13))
+    rows = sales(spark, [*ROWS, sale("2020-03-01", 32, landed_at=on_time)])
+    daily.store_snapshots(rows, snapshot_store(spark, folder), days, landed_by=on_time)
+    traffic.shuffles.clear()
+    restating.add_late_sales(rows, folder)
+    assert sum("as_of" in columns for columns in traffic.shuffles) == 1
+    assert not traffic.wide_shuffles("as_of")
+    assert_same_rows(snapshot_store(spark, folder).read(), as_doubles(sweep(rows, days)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.amounts import sums
 from tillbook.functions.periods import time_literal, to_date
+from tillbook.operators.group_numbers import GroupNumbers
 from tillbook.operators.joins import as_lookup, hint_by_size
 from tillbook.operators.spans import unroll
 from tillbook.operators.sweep import sales_needed, sweep_spans
@@ -99,5 +100,10 @@ def _add_rows_after(
     changed = store.partitions_of(lacking)
     rows = store.read(changed).withColumns(exact_totals()).union(lacking)
     notes = {snapshot: max(cut_off, last_landing).isoformat() for snapshot, cut_off in cut_offs.items()}
-    store.replace(rows.groupBy("kind", "as_of", *KEYS).agg(*sums(paired(MEASURES))), changed, notes=notes)
+    groups = GroupNumbers(rows)
+    # Ranges bring a group's few rows together and keep a snapshot's together too, so one shuffle also serves the write.
+    identity = ("kind", "as_of", *groups.keys)
+    totals = groups.encode(rows).repartitionByRange(*identity).groupBy(*identity).agg(*sums(paired(MEASURES)))
+    with groups.small_tasks():
+        store.replace(groups.decode(totals), changed, shuffle=False, notes=notes)
     return sorted(changed)
