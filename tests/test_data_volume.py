@@ -15,8 +15,8 @@ from tillbook.functions.periods import Period
 from tillbook.operators.group_numbers import GroupNumbers
 from tillbook.operators.joins import BROADCAST_LIMIT_SETTING
 from tillbook.operators.presentation import as_doubles
-from tillbook.operators.sweep import sweep
-from tillbook.plans import daily, daily_totals, restating
+from tillbook.operators.sweep import sweep, to_date_cells
+from tillbook.plans import daily, daily_totals, monthly, restating
 from tillbook.plans.retention import drop_expired
 from tillbook.schema import KEYS
 from tillbook.sources.stores import snapshot_store
@@ -142,3 +142,22 @@ def test_late_rows_are_added_with_one_narrow_shuffle_of_the_snapshots(spark, fol
     assert sum("as_of" in columns for columns in traffic.shuffles) == 1
     assert not traffic.wide_shuffles("as_of")
     assert_same_rows(snapshot_store(spark, folder).read(), as_doubles(sweep(rows, days)))
+
+
+@pytest.mark.parametrize("leap_rule", ["empty", "clamp"])
+def test_month_ends_are_summed_from_a_cell_per_month(spark, folder, monkeypatch, leap_rule):
+    days, cells = Period(date(2020, 2, 10), date(2021, 3, 15)), []
+    rows = sales(spark, [sale(day, n) for n, day in enumerate(Period(date(2019, 1, 1), date(2021, 3, 31)).days())])
+
+    def recorded_cells(*arguments, **options):
+        cells.append(to_date_cells(*arguments, **options))
+        return cells[-1]
+
+    monkeypatch.setattr(daily, "to_date_cells", recorded_cells)
+    monthly.backfill_month_ends(rows, folder, days, leap_rule)
+    # 27 months, of which February and March 2020 are cut where the windows of 2021 end.
+    assert cells[0].count() == 29
+    store = snapshot_store(spark, folder)
+    assert len(store.partitions()) == 28
+    expected = sweep(rows, days, leap_rule=leap_rule).where(daily.is_one_of(store.partitions()))
+    assert_same_rows(store.read(), as_doubles(expected))

@@ -9,7 +9,7 @@ period and of its twin last year, 731 at most, however many rows the group has.
 """
 
 import calendar
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -74,6 +74,17 @@ def sales_needed(days: Period, kinds: Sequence[str] = SNAPSHOT_KINDS) -> Compari
     )
 
 
+def pool_days(sales: DataFrame, wanted: Iterable[tuple[str, date]]) -> DataFrame:
+    """Move each sale forward to the last day that no window of those kinds and as-of dates tells it apart from.
+
+    A sweep of the result is right for these alone. For month ends, it has a cell per group and month, not per day.
+    """
+    windows = [window for kind, as_of in wanted for window in to_date(kind, as_of, "clamp")]
+    edges = sorted({edge for window in windows for edge in (window.first - ONE_DAY, window.last)})
+    steps = " ".join(f"WHEN {DAY} <= DATE '{edge}' THEN DATE '{edge}'" for edge in edges)
+    return sales.withColumn(DAY, F.expr(f"CASE {steps} ELSE {DAY} END"))
+
+
 def to_date_changes(
     sales: DataFrame,
     days: Period,

@@ -24,7 +24,14 @@ from tillbook.operators.group_numbers import GroupNumbers
 from tillbook.operators.presentation import as_doubles
 from tillbook.operators.skew import gather
 from tillbook.operators.spans import unroll
-from tillbook.operators.sweep import accumulate_changes, changes_of_cells, sales_needed, to_date_cells, to_date_changes
+from tillbook.operators.sweep import (
+    accumulate_changes,
+    changes_of_cells,
+    pool_days,
+    sales_needed,
+    to_date_cells,
+    to_date_changes,
+)
 from tillbook.operators.typed import filed_under_own_year, typed_sales
 from tillbook.schema import DAY, KEYS, MEASURES, paired
 from tillbook.sources.published import PublishedTable
@@ -95,6 +102,8 @@ def store_sweep(
     needed = sales.where(in_any(F.col(DAY), sales_needed(days)))
     groups = GroupNumbers(needed)
     keys, numbered = groups.keys, groups.encode(needed)
+    if len({as_of for _, as_of in snapshots}) <= len(days.months()) < len(days.days()):
+        numbered = pool_days(numbered, snapshots)
     # A cell goes to its group's task once, and only there becomes a change of each kind.
     if from_totals:
         cells = to_date_cells(numbered.repartition(*keys), days, keys=keys)
