@@ -161,3 +161,11 @@ def test_month_ends_are_summed_from_a_cell_per_month(spark, folder, monkeypatch,
     assert len(store.partitions()) == 28
     expected = sweep(rows, days, leap_rule=leap_rule).where(daily.is_one_of(store.partitions()))
     assert_same_rows(store.read(), as_doubles(expected))
+
+
+def test_the_streamed_comparison_neither_sorts_its_input_nor_moves_texts_with_its_days(answer, traffic):
+    rows = [sale("2019-03-01", 1, landed_at=datetime(2019, 3, 2)), sale("2020-03-02", 2), sale("2020-01-02", 4)]
+    assert answer("stream_to_date_compare", "kind qty_cur qty_prev", rows) == [("mtd", 2, 1), ("ytd", 6, 1)]
+    assert not traffic.wide_shuffles("tanggal")
+    assert not any("netsales" in columns for columns in traffic.checkpoints)
+    assert not any("shipment" in columns for columns in traffic.sorting_writes)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.streaming.feed import Feed
+from tillbook.task_sizes import small_tasks, unsorted_writes
 from tillbook.workspace import scratch_folder
 
 StreamingJob = Callable[[SparkSession, Feed, str], StreamingQuery]
@@ -33,9 +34,10 @@ def replay(rows: DataFrame, shipment: Column, job: StreamingJob, folder: str) ->
     spark = rows.sparkSession
     files = _FILES_PER_CORE * spark.sparkContext.defaultParallelism
     rows_per_file = max(rows.count() // files, _MIN_ROWS_PER_FILE)
-    writer = rows.withColumn("shipment", shipment).write.option("maxRecordsPerFile", rows_per_file)
-    with scratch_folder(spark, "replay") as yard:
-        writer.partitionBy("shipment").parquet(f"{yard.path}/waiting")
+    writer = rows.withColumn("shipment", shipment).write.options(maxRecordsPerFile=rows_per_file, compression="zstd")
+    with scratch_folder(spark, "replay") as yard, small_tasks(spark):
+        with unsorted_writes(spark):
+            writer.partitionBy("shipment").parquet(f"{yard.path}/waiting")
         yard.make_folder("landed")
         for number in sorted(int(name.rpartition("=")[2]) for name in yard.names("waiting/shipment=*")):
             yard.rename(f"waiting/shipment={number}", f"landed/{number}")

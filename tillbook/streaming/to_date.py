@@ -1,6 +1,6 @@
 """The year-to-date and month-to-date comparison, kept current as of the latest day of sale."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,12 @@ from tillbook.functions.amounts import sums
 from tillbook.functions.dates import month_of
 from tillbook.functions.periods import SNAPSHOT_KINDS, Period, date_literal, days_after, in_any, to_date
 from tillbook.operators.compare import split_by_side
+from tillbook.operators.group_numbers import GroupNumbers
 from tillbook.operators.typed import typed_sales
 from tillbook.schema import DAY, KEYS, MEASURES, RAW_SALES_SCHEMA, TOTAL_TYPE, ddl, paired
 from tillbook.sources.published import PublishedTable
 from tillbook.streaming.feed import Feed
-from tillbook.workspace import materialize
+from tillbook.workspace import scratch_table
 
 # The days of sale in each of the four windows, by kind and side.
 Windows = Mapping[tuple[str, str], Period]
@@ -47,14 +48,16 @@ class LatestComparison:
         """Take in one batch. Its days are stored last, so a repeat does not find them among the earlier ones."""
         if self.days.has_batch(batch):
             return
-        arrived = materialize(_per_day(typed_sales(raw)))
-        last_sold = arrived.agg(F.max(DAY)).first()[0]
-        if last_sold is not None:
-            self.windows.replace_all(self._extended(arrived, last_sold), batch, shuffle=False)
-            self.days.append(arrived, batch)
-            self.days.compact(_per_day)
-
-    def _extended(self, arrived: DataFrame, last_sold: date) -> DataFrame:
+        groups = GroupNumbers(raw)
+        per_day = _per_day(typed_sales(groups.encode(raw)), groups.keys).hint("rebalance", "sale_month")
+        with groups.small_tasks(), scratch_table(per_day) as arrived:
+            last_sold = arrived.agg(F.max(DAY)).first()[0]
+            if last_sold is not None:
+                self.windows.replace_all(self._extended(arrived, groups, last_sold), batch, shuffle=False)
+                self.days.append(groups.decode(arrived), batch, shuffle=False)
+                self.days.compact(_per_day)
+
+    def _extended(self, arrived: DataFrame, groups: GroupNumbers, last_sold: date) -> DataFrame:
         stored_dates = [as_of for (as_of,) in self.windows.partitions()]
         as_of = max([last_sold, *stored_dates])
         old, new = self._windows_of(*stored_dates) if stored_dates else {}, self._windows_of(as_of)
@@ -64,7 +67,8 @@ class LatestComparison:
 
         carried = self.windows.read().where(F.concat_ws(" ", "kind", "side").isin(list(map(" ".join, going_on))))
         stored = self.days.read((month,) for period in unread.values() for month in period.months())
-        rows = carried.drop("as_of").unionByName(_placed(stored, unread)).unionByName(_placed(arrived, new))
+        added = _placed(arrived, new, groups.keys).groupBy("kind", "side", *groups.keys).agg(*sums(MEASURES))
+        rows = groups.decode(added).unionByName(carried.drop("as_of")).unionByName(_placed(stored, unread))
         return rows.groupBy("kind", "side", *KEYS).agg(*sums(MEASURES)).withColumn("as_of", date_literal(as_of))
 
     def _windows_of(self, as_of: date) -> Windows:
@@ -78,16 +82,16 @@ def follow_to_date(spark: SparkSession, feed: Feed, folder: str, leap_rule: str
     return feed.follow(spark, RAW_SALES_SCHEMA, f"{folder}/to_date/progress", state.apply, [state.windows, state.days])
 
 
-def _per_day(sales: DataFrame) -> DataFrame:
-    return sales.groupBy(DAY, *KEYS).agg(*sums(MEASURES)).withColumn("sale_month", month_of(DAY))
+def _per_day(sales: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    return sales.groupBy(DAY, *keys).agg(*sums(MEASURES)).withColumn("sale_month", month_of(DAY))
 
 
-def _placed(days: DataFrame, windows: Windows) -> DataFrame:
+def _placed(days: DataFrame, windows: Windows, keys: Sequence[str] = KEYS) -> DataFrame:
     """List each day's totals under the ``kind`` and ``side`` of every window that includes the day."""
     day = F.col(DAY)
     placings = [
         F.struct(F.lit(kind).alias("kind"), F.lit(side).alias("side"), period.holds(day).alias("inside"))
         for (kind, side), period in windows.items()
     ]
-    placed = days.where(in_any(day, windows.values())).select(F.inline(F.array(*placings)), *KEYS, *MEASURES)
+    placed = days.where(in_any(day, windows.values())).select(F.inline(F.array(*placings)), *keys, *MEASURES)
     return placed.where("inside").drop("inside")

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.sources.folder import Folder
+from tillbook.sources.folder import Folder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,6 +42,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
         scratch.remove()
 
 
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` now, for use inside the block only.
+
+    For results about as large as the input: compressed columns take a fraction of the room of ``materialize``.
+    """
+    spark = rows.sparkSession
+    with scratch_folder(spark, "rows") as scratch:
+        rows.write.option("compression", "zstd").parquet(f"{scratch.path}/rows")
+        yield spark.read.schema(rows.schema).parquet(escape_glob(f"{scratch.path}/rows"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder.
 
