@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -18,7 +19,8 @@ from tillbook.operators.presentation import as_doubles
 from tillbook.operators.sweep import sweep, to_date_cells
 from tillbook.plans import daily, daily_totals, monthly, restating
 from tillbook.plans.retention import drop_expired
-from tillbook.schema import KEYS
+from tillbook.schema import FIELDS, KEYS
+from tillbook.sources import csv_export
 from tillbook.sources.stores import snapshot_store
 from tillbook.task_sizes import small_tasks
 
@@ -169,3 +171,28 @@ def test_the_streamed_comparison_neither_sorts_its_input_nor_moves_texts_with_it
     assert not traffic.wide_shuffles("tanggal")
     assert not any("netsales" in columns for columns in traffic.checkpoints)
     assert not any("shipment" in columns for columns in traffic.sorting_writes)
+
+
+@pytest.mark.parametrize("file, shuffles", [("id DIV 100", 0), ("id % 8", 1)])
+def test_sales_files_are_shuffled_only_if_their_rows_are_scattered(spark, folder, monkeypatch, file, shuffles):
+    gather = Mock(wraps=csv_export.gather)
+    monkeypatch.setattr(csv_export, "gather", gather)
+    columns = [f"string({file}) AS source_file", *[f"string(id) AS `{name}`" for name in FIELDS]]
+    csv_export.write_sales_files(spark.range(800, numPartitions=8).selectExpr(*columns), folder)
+    assert (gather.call_count, len(list(Path(folder).glob("*/*.csv")))) == (shuffles, 8)
+
+
+def test_the_nightly_job_reads_compressed_files_and_shuffles_no_texts_with_its_totals(answer, traffic, monkeypatch):
+    files, read = [], daily.read_sales_files
+
+    def recorded_read(*arguments):
+        rows = read(*arguments)
+        files.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(daily, "read_sales_files", recorded_read)
+    text = 'two\nlines, "quoted"'
+    found = answer("daily_snapshot_job", "kind as_of catdesc qty20", [sale("2020-04-05", 3, catdesc=text)])
+    assert found == [("mtd", "2020-04-05", text, 3), ("ytd", "2020-04-05", text, 3)]
+    assert [name[-7:] for name in files] == [".csv.gz"]
+    assert not traffic.wide_shuffles("kind")

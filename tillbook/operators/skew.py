@@ -11,6 +11,13 @@ from tillbook.operators.joins import as_lookup
 _SHARE_OF_A_TASK = 1 / 3
 
 
+def is_scattered(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether writing stored rows by ``keys`` as they lie gives over twice the files that sorted rows can need."""
+    files = rows.select(F.xxhash64(*keys).alias("label"), F.spark_partition_id().alias("task")).distinct()
+    count, values, tasks = files.agg(F.count("*"), F.count_distinct("label"), F.count_distinct("task")).first()
+    return count > 2 * (values + tasks)
+
+
 def gather(rows: DataFrame, keys: Sequence[str], min_hot_rows: int = 50_000) -> DataFrame:
     """Shuffle stored rows by ``keys``, giving each value as many tasks as its number of rows calls for.
 

@@ -37,7 +37,7 @@ from tillbook.schema import DAY, KEYS, MEASURES, paired
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.sales_csv import CsvLayout, read_sales_files
 from tillbook.sources.stores import snapshot_store
-from tillbook.workspace import materialize
+from tillbook.workspace import materialize, scratch_table
 
 Snapshot = tuple[str, date]
 
@@ -167,7 +167,10 @@ def run_daily(
     """From sales CSV files to stored snapshots, for every day from the start date to yesterday."""
     store, days = snapshot_store(spark, output_folder), until_yesterday(start_date, run_date)
     if not days.is_empty:
-        store_snapshots(read_sales_for(spark, input_folder, days, layout), store, days, leap_rule, landed_by)
+        parsed = read_sales_for(spark, input_folder, days, layout).select(DAY, "landed_at", *KEYS, *MEASURES)
+        # The sales are read twice, to number their groups and to sum them, but the text is parsed only once.
+        with scratch_table(parsed) as sales:
+            store_snapshots(sales, store, days, leap_rule, landed_by)
     return store
 
 

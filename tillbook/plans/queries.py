@@ -53,7 +53,7 @@ def daily_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly run of April 6, 2020, from CSV files to the stored snapshots."""
     with scratch_folder(spark, "delivery") as delivery:
         files, output = f"{delivery.path}/files", new_folder(spark, "daily")
-        csv_export.write_sales_files(read_table(spark, data_dir, "article_sales"), files)
+        csv_export.write_sales_files(read_table(spark, data_dir, "article_sales"), files, compression="gzip")
         store = daily.run_daily(spark, files, output, START_DATE, DAILY_RUN_DATE, layout=csv_export.OWN_LAYOUT)
     return with_year_suffix(store.read(), START_DATE.year)
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillbook.functions.csv_fields import is_blank
 from tillbook.operators.csv_lines import file_headers
 from tillbook.operators.joins import as_lookup
-from tillbook.operators.skew import gather
+from tillbook.operators.skew import gather, is_scattered
 from tillbook.schema import FIELDS
 from tillbook.sources.sales_csv import CsvLayout
+from tillbook.task_sizes import small_tasks
 
 LINES_PER_PART = 100_000
 # The layout of the files that ``write_sales_files`` makes.
@@ -18,11 +19,18 @@ LINES_LAYOUT = CsvLayout(line_end="\n")
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def write_sales_files(raw: DataFrame, path: str) -> None:
-    """Write text rows into a new folder, as the sales files that ``source_file`` names."""
-    rows = gather(raw.select("source_file", *FIELDS), ["source_file"])
-    writer = rows.write.options(header=True, maxRecordsPerFile=LINES_PER_PART, **_KEEP_SPACES)
-    writer.partitionBy("source_file").csv(path)
+def write_sales_files(raw: DataFrame, path: str, compression: str = "none") -> None:
+    """Write text rows into a new folder, as the sales files that ``source_file`` names.
+
+    With a ``compression`` such as ``gzip`` the parts are far smaller, and are read like any others.
+    Rows are shuffled only if each file's are scattered over the input.
+    """
+    with small_tasks(raw.sparkSession):
+        rows = raw.select("source_file", *FIELDS)
+        if is_scattered(rows, ["source_file"]):
+            rows = gather(rows, ["source_file"])
+        writer = rows.write.options(header=True, maxRecordsPerFile=LINES_PER_PART, **_KEEP_SPACES)
+        writer.partitionBy("source_file").csv(path, compression=compression)
 
 
 def write_lines_as_files(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> None:
