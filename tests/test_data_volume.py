@@ -196,3 +196,10 @@ def test_the_nightly_job_reads_compressed_files_and_shuffles_no_texts_with_its_t
     assert found == [("mtd", "2020-04-05", text, 3), ("ytd", "2020-04-05", text, 3)]
     assert [name[-7:] for name in files] == [".csv.gz"]
     assert not traffic.wide_shuffles("kind")
+
+
+def test_typed_sales_are_written_without_a_sort_and_kept_whole_however_many_months_they_have(answer, traffic):
+    months = Period(date(2016, 1, 1), date(2020, 12, 31)).months()
+    found = answer("typed_sales_load", "tanggal", [sale(month) for month in months * 2])
+    assert found == [(str(month),) for month in sorted(months * 2)]
+    assert not any("bad_measures" in columns for columns in traffic.sorting_writes)

@@ -48,12 +48,22 @@ class PublishedTable:
     A change may carry a ``batch`` number, and is skipped if that or a later batch is already in.
     A partition may carry a short note, which changes in the same step as its rows and lapses when they do.
     A ``shuffle`` gives files of even size; do without if each task's rows fall into few partitions anyway.
+    A table of ``few_partitions``, such as months, is written without sorting each task's rows by partition first.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        *,
+        few_partitions: bool = False,
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.partition_by = tuple(partition_by)
+        self._few_partitions = few_partitions
         self._folder = Folder(spark, path)
         self._written_here: set[str] = set()
         self._listing = self._latest_listing()
@@ -271,7 +281,7 @@ class PublishedTable:
         if shuffle:
             rows = rows.hint("rebalance", *levels)
         target = f"data/write={uuid.uuid4()}"
-        with unsorted_writes(rows.sparkSession) if by_month else nullcontext():
+        with unsorted_writes(rows.sparkSession) if by_month or self._few_partitions else nullcontext():
             rows.write.options(**options).partitionBy(*levels).parquet(f"{self._folder.path}/{target}")
         written = self._folder.names(target + "/*=*" * len(levels))
         self._written_here.update([target, *written])

@@ -49,7 +49,7 @@ def typed_sales_store(spark: SparkSession, folder: str) -> PublishedTable:
         f"source_file string, {DAY} date, sale_year int, {_KEYS}, {ddl(ARTICLE, 'string')}, "
         f"{ddl(MEASURES, AMOUNT_TYPE)}, bad_measures int, sale_month date"
     )
-    return PublishedTable(spark, f"{folder}/sales", schema, ("sale_year", "sale_month"))
+    return PublishedTable(spark, f"{folder}/sales", schema, ("sale_year", "sale_month"), few_partitions=True)
 
 
 def rejected_sales_store(spark: SparkSession, folder: str) -> PublishedTable:
