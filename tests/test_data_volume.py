@@ -203,3 +203,19 @@ def test_typed_sales_are_written_without_a_sort_and_kept_whole_however_many_mont
     found = answer("typed_sales_load", "tanggal", [sale(month) for month in months * 2])
     assert found == [(str(month),) for month in sorted(months * 2)]
     assert not any("bad_measures" in columns for columns in traffic.sorting_writes)
+
+
+def test_the_pieces_of_the_daily_totals_are_added_up_without_shuffling_their_texts(answer, traffic):
+    rows = [sale("2019-12-01", 1, landed_at=datetime(2019, 12, 2)), sale("2019-12-01", 2), sale("2020-03-01", 4)]
+    found = answer("daily_totals_incremental", "tanggal row_count qty", rows)
+    assert found == [("2019-12-01", 2, 3), ("2020-03-01", 1, 4)]
+    assert not traffic.wide_shuffles()
+
+
+def test_reading_the_current_totals_is_one_shuffle_of_numbered_rows(spark, folder, traffic):
+    daily_totals.load_new_files(raw_sales(spark, ROWS), folder)
+    totals = daily_totals.current_totals(spark, folder)
+    traffic.shuffles.clear()
+    traffic.watch(totals)
+    (columns,) = traffic.shuffles
+    assert "netsales" in columns and columns.isdisjoint(KEYS)

@@ -21,6 +21,7 @@ from tillbook.plans.daily import snapshots_of, store_sweep
 from tillbook.schema import DAY, KEYS, MEASURES
 from tillbook.sources.published import PublishedTable
 from tillbook.sources.stores import daily_totals_store, resent_totals_store, snapshot_store
+from tillbook.task_sizes import ROWS_PER_TASK
 from tillbook.workspace import materialize
 
 # A sales file may be a folder of parts, which land and are loaded one by one.
@@ -93,7 +94,12 @@ def read_daily_totals(spark: SparkSession, folder: str, within: Iterable[Period]
 
 def current_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One row per day and group."""
-    return _add_up(read_daily_totals(spark, folder)).drop("sale_month")
+    stored = read_daily_totals(spark, folder)
+    groups = GroupNumbers(stored)
+    tasks = max(groups.row_count // ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+    # A day and group has one row per piece at most, so summing before the shuffle would only fill the memory.
+    dealt = groups.encode(stored).repartition(tasks, DAY, *groups.keys)
+    return groups.decode(_add_up(dealt, groups.keys)).select(*stored.columns).drop("sale_month")
 
 
 def snapshots_from_totals(spark: SparkSession, folder: str, days: Period, leap_rule: str = "empty") -> PublishedTable:
