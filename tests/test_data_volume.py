@@ -219,3 +219,13 @@ def test_reading_the_current_totals_is_one_shuffle_of_numbered_rows(spark, folde
     traffic.watch(totals)
     (columns,) = traffic.shuffles
     assert "netsales" in columns and columns.isdisjoint(KEYS)
+
+
+def test_a_night_of_snapshots_shuffles_the_daily_totals_once_and_without_their_texts(spark, folder, traffic):
+    days = daily.trailing_days(date(2020, 3, 15))
+    daily_totals.load_new_files(raw_sales(spark, ROWS), folder)
+    traffic.shuffles.clear()
+    store = daily_totals.snapshots_from_totals(spark, folder, days)
+    assert not traffic.wide_shuffles()
+    assert ["tanggal" in columns for columns in traffic.shuffles if "store_no" in columns] == [True, False]
+    assert_same_rows(store.read(), as_doubles(sweep(sales(spark, ROWS), days)))
