@@ -22,6 +22,7 @@ from tillbook.plans.retention import drop_expired
 from tillbook.schema import FIELDS, KEYS
 from tillbook.sources import csv_export
 from tillbook.sources.stores import snapshot_store
+from tillbook.streaming.store_totals import StoreTotals
 from tillbook.task_sizes import small_tasks
 
 QUARTER = Period(date(2020, 1, 1), date(2020, 3, 31))
@@ -229,3 +230,16 @@ def test_a_night_of_snapshots_shuffles_the_daily_totals_once_and_without_their_t
     assert not traffic.wide_shuffles()
     assert ["tanggal" in columns for columns in traffic.shuffles if "store_no" in columns] == [True, False]
     assert_same_rows(store.read(), as_doubles(sweep(sales(spark, ROWS), days)))
+
+
+def test_the_fingerprints_of_new_days_are_shuffled_once_and_copies_of_old_days_still_found(spark, folder, traffic):
+    state = StoreTotals(spark, folder)
+    first, second, third = (sale(date(2020, 3, day), day, landed_at=datetime(2020, 3, 4)) for day in (1, 2, 3))
+    state.apply(raw_sales(spark, [first]), 0)
+    traffic.shuffles.clear()
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        state.apply(raw_sales(spark, [second, second]), 1)
+    assert sum("content" in columns for columns in traffic.shuffles) == 1
+    assert not traffic.checkpoints
+    state.apply(raw_sales(spark, [first, third, first | {"qty": "8"}]), 2)
+    assert values(state.read(), "row_count", "qty") == [(1, 2), (1, 3), (2, 9)]

@@ -16,7 +16,8 @@ from tillbook.operators.typed import dated_rows, typed_sales
 from tillbook.schema import DAY, FIELDS, HEADLINE_MEASURES, RAW_SALES_SCHEMA, TOTAL_TYPE, ddl
 from tillbook.sources.published import Partition, PublishedTable
 from tillbook.streaming.feed import Feed
-from tillbook.workspace import materialize
+from tillbook.task_sizes import small_tasks
+from tillbook.workspace import scratch_table
 
 _TOTALS_SCHEMA = (
     f"store_code string, {DAY} date, row_count bigint, late_rows bigint, "
@@ -38,7 +39,7 @@ class StoreTotals:
     def __init__(self, spark: SparkSession, folder: str, max_lag_days: int = 5):
         self.totals = PublishedTable(spark, f"{folder}/store_totals", _TOTALS_SCHEMA, ("sale_month",))
         self.late = PublishedTable(spark, f"{folder}/late_sales", RAW_SALES_SCHEMA)
-        self.counted = PublishedTable(spark, f"{folder}/counted", _COUNTED_SCHEMA, ("sale_month",))
+        self.counted = PublishedTable(spark, f"{folder}/counted", _COUNTED_SCHEMA, ("sale_month",), few_partitions=True)
         self._is_late = F.datediff(F.col("landed_at").cast("date"), DAY) > max_lag_days
 
     def read(self) -> DataFrame:
@@ -50,15 +51,19 @@ class StoreTotals:
         if self.counted.has_batch(batch):
             return
         rows = typed_sales(raw.withColumn("content", fingerprint(FIELDS)))
-        arrived = materialize(rows.select("content", *STORE_DAY, *HEADLINE_MEASURES, self._is_late.alias("is_late")))
-        new = materialize(self._not_yet_counted(arrived.where("NOT is_late").drop("is_late")))
-        changes = new.withColumns({"row_count": F.lit(1), "late_rows": F.lit(0)}).unionByName(
-            arrived.where("is_late").select(*STORE_DAY, F.lit(0).alias("row_count"), F.lit(1).alias("late_rows")),
-            allowMissingColumns=True,
-        )
-        self.late.append(dated_rows(raw).where(self._is_late), batch, shuffle=False)
-        self.totals.append(_add_up(_by_month(changes)), batch)
-        self.counted.append(_by_month(new), batch)
+        rows = rows.select("content", *STORE_DAY, *HEADLINE_MEASURES, self._is_late.alias("is_late"))
+        with (
+            scratch_table(rows) as arrived,
+            small_tasks(raw.sparkSession, arrived.count()),
+            scratch_table(self._not_yet_counted(arrived.where("NOT is_late").drop("is_late"))) as new,
+        ):
+            changes = new.withColumns({"row_count": F.lit(1), "late_rows": F.lit(0)}).unionByName(
+                arrived.where("is_late").select(*STORE_DAY, F.lit(0).alias("row_count"), F.lit(1).alias("late_rows")),
+                allowMissingColumns=True,
+            )
+            self.late.append(dated_rows(raw).where(self._is_late), batch, shuffle=False)
+            self.totals.append(_add_up(_by_month(changes)), batch)
+            self.counted.append(_by_month(new), batch, shuffle=False)
         self.totals.compact(_add_up)
         self.late.compact()
         self.counted.compact()
@@ -68,7 +73,10 @@ class StoreTotals:
         # One row per calendar day at most.
         days = [row[DAY] for row in on_time.select(DAY).distinct().collect()]
         counted = self.counted.read(_months_of(days)).where(on_one_of(DAY, days))
-        return on_time.distinct().join(counted, "content", "left_anti")
+        # Only a day that an earlier batch had can hold copies of its rows; all other days are spared the join.
+        seen = on_one_of(DAY, [row[DAY] for row in counted.select(DAY).distinct().collect()])
+        checked = on_time.where(seen).distinct().join(counted, "content", "left_anti")
+        return on_time.where(~seen).distinct().unionByName(checked)
 
 
 def follow_store_totals(spark: SparkSession, feed: Feed, folder: str, max_lag_days: int = 5) -> StreamingQuery:
