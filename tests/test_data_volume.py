@@ -243,3 +243,9 @@ def test_the_fingerprints_of_new_days_are_shuffled_once_and_copies_of_old_days_s
     assert not traffic.checkpoints
     state.apply(raw_sales(spark, [first, third, first | {"qty": "8"}]), 2)
     assert values(state.read(), "row_count", "qty") == [(1, 2), (1, 3), (2, 9)]
+
+
+def test_the_ingest_sorts_neither_the_landing_rows_nor_the_typed_or_rejected_ones(answer, traffic):
+    rows = [sale(day, source_file="file") for day in ("2020-03-01", "2019-01-01", None)]
+    assert answer("stream_sales_ingest", "loaded_rows quarantined_rows", rows) == [(2, 1)]
+    assert not traffic.sorting_writes

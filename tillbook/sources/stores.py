@@ -55,7 +55,7 @@ def typed_sales_store(spark: SparkSession, folder: str) -> PublishedTable:
 def rejected_sales_store(spark: SparkSession, folder: str) -> PublishedTable:
     """Rows that typing drops or damages, as they were delivered, with the reason."""
     schema = f"source_file string, {ddl(FIELDS, 'string')}, reason string"
-    return PublishedTable(spark, f"{folder}/rejected_sales", schema, ("reason",))
+    return PublishedTable(spark, f"{folder}/rejected_sales", schema, ("reason",), few_partitions=True)
 
 
 def daily_totals_store(spark: SparkSession, folder: str) -> PublishedTable:
