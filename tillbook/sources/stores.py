@@ -29,7 +29,8 @@ SNAPSHOT_SCHEMA = f"kind string, as_of date, {_KEYS}, {ddl(paired(MEASURES), 'do
 
 def snapshot_store(spark: SparkSession, folder: str) -> PublishedTable:
     """One comparison with last year per kind and as-of date."""
-    return PublishedTable(spark, f"{folder}/snapshots", SNAPSHOT_SCHEMA, ("kind", "as_of"))
+    # Snapshots are dealt out by kind and date before they are written, so each task has only a few.
+    return PublishedTable(spark, f"{folder}/snapshots", SNAPSHOT_SCHEMA, ("kind", "as_of"), few_partitions=True)
 
 
 def month_store(spark: SparkSession, folder: str) -> PublishedTable:
