@@ -3,9 +3,11 @@
 import re
 from dataclasses import dataclass, field
 from datetime import date, datetime
+from itertools import groupby
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
@@ -13,6 +15,7 @@ from tests.comparing import assert_same_rows
 from tests.conditions import Stopped, setting
 from tests.rows import raw_sales, sale, sales, values
 from tillbook.functions.periods import Period
+from tillbook.operators import day_ranges
 from tillbook.operators.group_numbers import GroupNumbers
 from tillbook.operators.joins import BROADCAST_LIMIT_SETTING
 from tillbook.operators.presentation import as_doubles
@@ -213,6 +216,48 @@ def test_the_pieces_of_the_daily_totals_are_added_up_without_shuffling_their_tex
     assert not traffic.wide_shuffles()
 
 
+@pytest.mark.parametrize("limit", ["1000000", "0"])
+def test_a_load_sums_and_stores_its_sales_with_one_shuffle(spark, folder, traffic, monkeypatch, limit):
+    monkeypatch.setattr(daily_totals, "hint_by_size", lambda files: files.hint("broadcast"))
+    rows = [*ROWS, ROWS[-1], sale("2020-03-12", None), sale("2020-03-13", None), sale("2020-02-30", 32)]
+    with setting(spark, BROADCAST_LIMIT_SETTING, limit):
+        daily_totals.load_new_files(raw_sales(spark, rows), folder)
+    assert sum(bool(columns & {"sum", "netsales"}) for columns in traffic.shuffles) == 1
+    assert values(daily_totals.read_daily_totals(spark, folder), "tanggal", "store_desc", "row_count", "qty") == [
+        (date(2019, 2, 28), None, 1, 4),
+        (date(2019, 3, 12), "", 1, 8),
+        (date(2020, 1, 3), "1", 1, 1),
+        (date(2020, 2, 29), None, 2, 32),
+        (date(2020, 3, 12), "1", 2, 2),
+        (date(2020, 3, 13), "1", 1, None),
+    ]
+
+
+def test_a_large_day_is_stored_in_even_parts_with_equal_merchandise_side_by_side(spark, folder, monkeypatch):
+    monkeypatch.setattr(day_ranges, "ROWS_PER_TASK", 400)
+    rows = [sale("2020-03-01", store_code=str(n // 5), subcat=str(n % 5)) for n in range(800)]
+    daily_totals.load_new_files(raw_sales(spark, [*rows, *rows[:200], *[sale("2020-04-01")] * 2]), folder)
+    parts = [pq.ParquetFile(file).read() for file in Path(folder).glob("daily_totals/data/*/*=2020-03-01/*.parquet")]
+    assert len(parts) == 3 and all(200 < part.num_rows < 330 for part in parts)
+    assert [len(list(groupby(part["subcat"].to_pylist()))) for part in parts] == [5, 5, 5]
+    assert values(daily_totals.read_daily_totals(spark, folder), "qty") == [(1,)] * 600 + [(2,)] * 201
+
+
+@pytest.mark.parametrize("groups, copies", [(2, 50), (200, 150)])
+def test_crowded_groups_are_summed_before_they_are_shuffled(spark, folder, traffic, monkeypatch, groups, copies):
+    monkeypatch.setattr(day_ranges, "ROWS_PER_TASK", 100)
+    rows = [sale("2020-03-01", subcat=str(n)) for n in range(groups)]
+    daily_totals.load_new_files(raw_sales(spark, rows + rows[:1] * copies), folder)
+    assert any({"sum", "store_no"} <= columns for columns in traffic.shuffles)
+    assert values(daily_totals.read_daily_totals(spark, folder), "qty") == [(1,)] * (groups - 1) + [(copies + 1,)]
+
+
+def test_a_file_without_a_real_date_is_loaded_once_and_adds_no_totals(spark, folder):
+    raw = raw_sales(spark, [sale(None), sale("2020-02-30")])
+    assert [daily_totals.load_new_files(raw, folder) for _ in range(2)] == [True, False]
+    assert daily_totals.read_daily_totals(spark, folder).isEmpty()
+
+
 def test_reading_the_current_totals_is_one_shuffle_of_numbered_rows(spark, folder, traffic):
     daily_totals.load_new_files(raw_sales(spark, ROWS), folder)
     totals = daily_totals.current_totals(spark, folder)

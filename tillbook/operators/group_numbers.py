@@ -53,6 +53,10 @@ class GroupNumbers:
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """The rows with their texts in place of ``keys``. No row leaves its task."""
+        return self.with_texts(rows).drop(*self._lookups)
+
+    def with_texts(self, rows: DataFrame) -> DataFrame:
+        """``decode`` that keeps the numbers, by which rows are sorted faster than by their texts."""
         for name, lookup in self._lookups.items():
-            rows = rows.join(lookup, name, "left").drop(name)
+            rows = rows.join(lookup, name, "left")
         return rows

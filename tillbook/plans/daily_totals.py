@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.amounts import sums
 from tillbook.functions.dates import month_of
 from tillbook.functions.periods import Period
+from tillbook.operators.day_ranges import RANGE_NO, DayRanges
 from tillbook.operators.group_numbers import GroupNumbers
 from tillbook.operators.joins import as_lookup, hint_by_size
 from tillbook.operators.resends import DELIVERY, STORE_DAY, latest_delivery
@@ -46,9 +47,10 @@ def load_new_files(raw: DataFrame, folder: str) -> bool:
     _ledger(spark, folder).replace(new_files.withColumn("load_no", F.lit(load_no)), shuffle=False)
     arrived = raw.join(hint_by_size(new_files), list(_LOADED_FILE), "left_semi")
     groups = GroupNumbers(arrived)
-    added = _add_up(_counted(groups.encode(arrived)), groups.keys).hint("rebalance", "sale_month")
+    # Totals of the same merchandise share most of their texts and many amounts, so they compress best side by side.
+    added = groups.with_texts(_totals_for_writing(arrived, groups)).sortWithinPartitions("sale_month", *groups.keys)
     with groups.small_tasks():
-        totals.append(groups.decode(added), load_no, shuffle=False)
+        totals.append(added, load_no, shuffle=False)
     totals.compact(_add_up)
     return True
 
@@ -116,6 +118,16 @@ def _ledger(spark: SparkSession, folder: str) -> PublishedTable:
     return PublishedTable(spark, f"{folder}/loaded_files", schema, ("load_no",))
 
 
+def _totals_for_writing(raw: DataFrame, groups: GroupNumbers) -> DataFrame:
+    """One row per day and numbered group, in tasks of even size that hold few months each."""
+    ranges, counted = DayRanges(raw), _counted(groups.encode(raw))
+    if ranges.crowded:
+        return _add_up(counted, groups.keys).hint("rebalance", "sale_month")
+    # Columns that seldom change from row to row stand together, where the shuffle compresses them as one.
+    narrow = counted.select("sale_month", DAY, "last_landed_at", "row_count", *reversed(groups.keys), *MEASURES)
+    return _add_up(ranges.deal(narrow, groups.keys), (RANGE_NO, *groups.keys)).drop(RANGE_NO)
+
+
 def _counted(raw: DataFrame) -> DataFrame:
     extras = {"row_count": F.lit(1), "last_landed_at": F.col("landed_at"), "sale_month": month_of(DAY)}
     return typed_sales(raw).withColumns(extras)
