@@ -290,6 +290,25 @@ def test_the_fingerprints_of_new_days_are_shuffled_once_and_copies_of_old_days_s
     assert values(state.read(), "row_count", "qty") == [(1, 2), (1, 3), (2, 9)]
 
 
+def test_store_totals_read_a_batch_once_and_do_not_copy_its_new_fingerprints(spark, folder, monkeypatch):
+    rows = raw_sales(spark, [sale("2020-03-01", 1, landed_at=datetime(2020, 3, 2)), sale("2020-03-01", 2)] * 2)
+    reads, written, parquet = spark.sparkContext.accumulator(0), [], DataFrameWriter.parquet
+
+    def counted_read(row):
+        reads.add(1)
+        return row
+
+    def noted_write(writer, path):
+        written.extend(writer._df.columns)
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    state = StoreTotals(spark, folder)
+    state.apply(rows.rdd.map(counted_read).toDF(rows.schema), 0)
+    assert (reads.value, written.count("content")) == (4, 2)
+    assert values(state.read(), "row_count", "late_rows", "qty") == [(1, 2, 1)]
+
+
 def test_the_ingest_sorts_neither_the_landing_rows_nor_the_typed_or_rejected_ones(answer, traffic):
     rows = [sale(day, source_file="file") for day in ("2020-03-01", "2019-01-01", None)]
     assert answer("stream_sales_ingest", "loaded_rows quarantined_rows", rows) == [(2, 1)]

@@ -54,6 +54,17 @@ def test_a_batch_counts_once(reopen, rows):
     assert content(reopen()) == [("a", 0), ("a", 1)]
 
 
+def test_rows_that_are_being_appended_can_be_read_before_they_join_the_table(reopen, rows):
+    reopen().append(rows(("a", 1)), 0)
+    with pytest.raises(Stopped), reopen().appending(rows(("a", 2)), 1):
+        raise Stopped
+    with reopen().appending(rows(("a", 3)), 1) as new:
+        assert (values(new, "part", "n"), content(reopen())) == ([("a", 3)], [("a", 1)])
+    with reopen().appending(rows(("a", 4)), 1) as new:
+        assert new.isEmpty()
+    assert content(reopen()) == [("a", 1), ("a", 3)]
+
+
 def test_a_second_writer_fails_instead_of_losing_a_change(reopen, rows):
     first, second = reopen(), reopen()
     first.append(rows(("a", 1)))

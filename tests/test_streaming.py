@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from tests.awkward import SCHEMAS
 from tests.comparing import assert_same_rows, run_sql
-from tests.conditions import stop_at_publication
+from tests.conditions import Stopped, stop_at_publication
 from tests.rows import raw_sales, sale, sales, values, write_csv
 from tillbook.functions.periods import LEAP_RULES, Period
+from tillbook.functions.text import fingerprint
 from tillbook.operators.presentation import as_doubles, with_year_suffix
 from tillbook.operators.sweep import sweep
 from tillbook.plans.loading import loaded_per_file
 from tillbook.schema import FIELDS
+from tillbook.sources.published import PublishedTable
 from tillbook.sources.stores import month_store, typed_sales_store
 from tillbook.sources.tables import read_table
 from tillbook.statements import statement
@@ -84,6 +86,44 @@ def test_copies_count_once_across_batches(spark, awkward_dir, folder):
     assert state.late.read().count() == sum(expected["late_rows"].to_pylist())
 
 
+def test_store_totals_of_odd_rows_and_empty_batches(spark, folder):
+    state, on_time = store_totals.StoreTotals(spark, folder), {"landed_at": datetime(2020, 3, 6, 23, 59)}
+    blank = sale("2020-03-01", None, store_code=None, **on_time)
+    late = sale("2020-03-01", " 1e2 ", store_desc=None, cogs="n/a", landed_at=datetime(2020, 3, 7))
+    skipped = [sale(None), sale("2020-02-30"), sale("2020-03-01", landed_at=None)]
+    ahead = sale("9999-12-31", 4, **on_time)
+    batches = [[], skipped, [late, late], [blank, blank, ahead, *skipped], [blank, blank | {"qty": ""}, ahead, late]]
+    for number, rows in enumerate(batches):
+        state.apply(raw_sales(spark, rows), number)
+    assert values(state.read(), "store_code", "row_count", "late_rows", "qty") == [
+        (None, 2, 0, None),
+        ("1", 0, 3, None),
+        ("1", 1, 0, 4),
+    ]
+    assert_same_rows(state.late.read(), raw_sales(spark, [late] * 3))
+
+
+def test_fingerprints_that_were_stored_without_amounts_still_keep_copies_out(spark, folder):
+    first, second = (sale("2020-03-01", amount, landed_at=datetime(2020, 3, 2)) for amount in (1, 2))
+    bare = PublishedTable(spark, f"{folder}/counted", "content binary, tanggal date, sale_month date", ["sale_month"])
+    bare.append(raw_sales(spark, [first]).withColumns({"content": fingerprint(FIELDS), "sale_month": F.col("tanggal")}))
+    state = store_totals.StoreTotals(spark, folder)
+    state.apply(raw_sales(spark, [first, second]), 1)
+    assert values(state.read(), "row_count", "qty") == [(1, 2)]
+
+
+@pytest.mark.parametrize("publication", [1, 2, 3])
+def test_store_totals_may_stop_before_any_publication(spark, folder, monkeypatch, publication):
+    rows = raw_sales(spark, [sale("2020-03-01", 1, landed_at=datetime(2020, 3, 2)), sale("2020-03-01", 2)] * 2)
+    stop_at_publication(monkeypatch, publication)
+    with pytest.raises(Stopped):
+        store_totals.StoreTotals(spark, folder).apply(rows, 0)
+    state = store_totals.StoreTotals(spark, folder)
+    state.apply(rows, 0)
+    assert values(state.read(), "row_count", "late_rows", "qty") == [(1, 2, 1)]
+    assert (state.counted.read().count(), state.late.read().count()) == (1, 2)
+
+
 @pytest.mark.parametrize("leap_rule", LEAP_RULES)
 def test_the_comparison_is_right_after_every_batch(spark, folder, leap_rule):
     last_year = ["2019-01-01", "2019-02-27", "2019-02-28", "2019-03-01", "2019-12-31"]

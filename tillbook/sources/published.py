@@ -19,8 +19,8 @@ import json
 import math
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import nullcontext
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 from datetime import date
 from functools import reduce
 from itertools import accumulate, chain
@@ -153,6 +153,17 @@ class PublishedTable:
             grown = {key: self._current.get(key, []) + new for key, new in self._write(rows, shuffle).items()}
             self._publish({**self._current, **grown}, batch)
 
+    @contextmanager
+    def appending(self, rows: DataFrame, batch: int | None = None, *, shuffle: bool = True) -> Iterator[DataFrame]:
+        """``append`` in two steps: the block reads the rows as written, and they are added if it ends well."""
+        if self.has_batch(batch):
+            yield self._scan([])
+        else:
+            written = self._write(rows, shuffle)
+            yield self._scan(chain(*written.values()))
+            grown = {key: self._current.get(key, []) + new for key, new in written.items()}
+            self._publish({**self._current, **grown}, batch)
+
     def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, max_pieces: int = 32) -> None:
         """Fold together, through ``merge``, the smaller pieces of each partition that has more than that many."""
         crowded = (pieces for pieces in self._current.values() if len(pieces) > max_pieces)

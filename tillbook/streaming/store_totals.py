@@ -1,9 +1,9 @@
 """Daily totals per store from a stream in which rows may come twice or late."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from tillbook.functions.periods import on_one_of
 from tillbook.functions.text import fingerprint
 from tillbook.operators.resends import STORE_DAY
 from tillbook.operators.typed import dated_rows, typed_sales
-from tillbook.schema import DAY, FIELDS, HEADLINE_MEASURES, RAW_SALES_SCHEMA, TOTAL_TYPE, ddl
+from tillbook.schema import AMOUNT_TYPE, DAY, FIELDS, HEADLINE_MEASURES, RAW_SALES_SCHEMA, TOTAL_TYPE, ddl
 from tillbook.sources.published import Partition, PublishedTable
 from tillbook.streaming.feed import Feed
 from tillbook.task_sizes import small_tasks
@@ -23,11 +23,13 @@ _TOTALS_SCHEMA = (
     f"store_code string, {DAY} date, row_count bigint, late_rows bigint, "
     f"{ddl(HEADLINE_MEASURES, TOTAL_TYPE)}, sale_month date"
 )
-_COUNTED_SCHEMA = f"content binary, {DAY} date, sale_month date"
+_COUNTED_SCHEMA = (
+    f"content binary, store_code string, {DAY} date, {ddl(HEADLINE_MEASURES, AMOUNT_TYPE)}, sale_month date"
+)
 
 
 class StoreTotals:
-    """The ``totals``, the ``late`` rows that were set aside, and the fingerprints of the rows ``counted``.
+    """The ``totals``, the ``late`` rows that were set aside, and the fingerprints and amounts of the rows ``counted``.
 
     A watermark could bound the memory of a streaming ``dropDuplicates``, but one row dated in the future
     would push it past rows that are on time. The fingerprints are therefore stored with their day of sale,
@@ -47,31 +49,36 @@ class StoreTotals:
         return _add_up(self.totals.read()).drop("sale_month")
 
     def apply(self, raw: DataFrame, batch: int) -> None:
-        """Take in one batch. Its fingerprints are stored last, so a repeat finds the same rows to be new."""
+        """Take in one batch. Its fingerprints are published last, so a repeat finds the same rows to be new."""
         if self.counted.has_batch(batch):
             return
-        rows = typed_sales(raw.withColumn("content", fingerprint(FIELDS)))
-        rows = rows.select("content", *STORE_DAY, *HEADLINE_MEASURES, self._is_late.alias("is_late"))
-        with (
-            scratch_table(rows) as arrived,
-            small_tasks(raw.sparkSession, arrived.count()),
-            scratch_table(self._not_yet_counted(arrived.where("NOT is_late").drop("is_late"))) as new,
-        ):
-            changes = new.withColumns({"row_count": F.lit(1), "late_rows": F.lit(0)}).unionByName(
-                arrived.where("is_late").select(*STORE_DAY, F.lit(0).alias("row_count"), F.lit(1).alias("late_rows")),
-                allowMissingColumns=True,
-            )
-            self.late.append(dated_rows(raw).where(self._is_late), batch, shuffle=False)
-            self.totals.append(_add_up(_by_month(changes)), batch)
-            self.counted.append(_by_month(new), batch, shuffle=False)
+        summary = Observation()
+        # One value per calendar day at most.
+        days = F.collect_set(F.when(~F.col("is_late"), F.col(DAY)))
+        rows = self._typed(raw).observe(summary, F.count("*").alias("row_count"), days.alias("days"))
+        with scratch_table(rows, ["is_late"]) as arrived, small_tasks(raw.sparkSession, summary.get["row_count"]):
+            late, on_time = arrived.where("is_late"), arrived.where("NOT is_late").drop("is_late", "as_landed")
+            self.late.append(late.select("as_landed.*"), batch, shuffle=False)
+            uncounted = self._not_yet_counted(on_time, summary.get["days"])
+            with self.counted.appending(_by_month(uncounted), batch, shuffle=False) as new:
+                changes = new.withColumns({"row_count": F.lit(1), "late_rows": F.lit(0)}).unionByName(
+                    late.select(*STORE_DAY, F.lit(0).alias("row_count"), F.lit(1).alias("late_rows")),
+                    allowMissingColumns=True,
+                )
+                self.totals.append(_add_up(_by_month(changes)), batch)
         self.totals.compact(_add_up)
         self.late.compact()
         self.counted.compact()
 
-    def _not_yet_counted(self, on_time: DataFrame) -> DataFrame:
-        """The batch's on-time rows, each once and unless an earlier batch had it."""
-        # One row per calendar day at most.
-        days = [row[DAY] for row in on_time.select(DAY).distinct().collect()]
+    def _typed(self, raw: DataFrame) -> DataFrame:
+        """All that is needed of a batch, so that its files are read once. Only late rows keep their texts."""
+        as_landed = F.struct(*self.late.schema.names)
+        rows = typed_sales(raw.withColumns({"content": fingerprint(FIELDS), "as_landed": as_landed}))
+        if_late = F.when(self._is_late, F.col("as_landed")).alias("as_landed")
+        return rows.select("content", *STORE_DAY, *HEADLINE_MEASURES, if_late, self._is_late.alias("is_late"))
+
+    def _not_yet_counted(self, on_time: DataFrame, days: Sequence[date]) -> DataFrame:
+        """The batch's on-time rows, which fall on those days, each once and unless an earlier batch had it."""
         counted = self.counted.read(_months_of(days)).where(on_one_of(DAY, days))
         # Only a day that an earlier batch had can hold copies of its rows; all other days are spared the join.
         seen = on_one_of(DAY, [row[DAY] for row in counted.select(DAY).distinct().collect()])

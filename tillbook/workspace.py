@@ -3,12 +3,13 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.folder import Folder, escape_glob
+from tillbook.task_sizes import unsorted_writes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -43,14 +44,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
 
 
 @contextmanager
-def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+def scratch_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Compute ``rows`` now, for use inside the block only.
 
     For results about as large as the input: compressed columns take a fraction of the room of ``materialize``.
+    ``partition_by`` names columns of a few values; a filter on them then opens only the files that it needs.
     """
     spark = rows.sparkSession
     with scratch_folder(spark, "rows") as scratch:
-        rows.write.option("compression", "zstd").parquet(f"{scratch.path}/rows")
+        with unsorted_writes(spark) if partition_by else nullcontext():
+            rows.write.option("compression", "zstd").partitionBy(*partition_by).parquet(f"{scratch.path}/rows")
         yield spark.read.schema(rows.schema).parquet(escape_glob(f"{scratch.path}/rows"))
 
 
