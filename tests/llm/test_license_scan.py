@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, with_clashes
 from tests.rows import plan_of, values
 from tillbook.llm import queries
-from tillbook.llm.license_scan import with_licenses
+from tillbook.llm.license_scan import LICENSE_WORD, with_licenses
 from tillbook.llm.license_templates import NOTICES, TEMPLATES, Template
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
@@ -42,6 +42,15 @@ def test_every_place_of_a_family_name_is_found(spark, tmp_path):
         assert row.score == bool(row.labels)
 
 
+def test_only_ascii_other_than_letters_and_digits_parts_words_and_no_range_is_tested(spark):
+    characters = map(chr, [*range(0x102), 0x2028, 0x212A, 0xFFFF, 0x1F600, 0x10FFFF])
+    texts = [None, "", *(f"MIT{between}License" for between in characters)]
+    found = by_id(with_licenses(documents(spark, texts)))
+    counts = [(found[n].licenses.n_words, len(found[n].licenses.matches)) for n in range(len(texts))]
+    assert counts == [plain_search(text)[:2] for text in texts]
+    assert "-" not in LICENSE_WORD
+
+
 def test_every_template_finds_its_own_wording(spark):
     found = matches(spark, ["Some words. " + re.sub("[{}]", "", template.text) for template in TEMPLATES])
     for template, in_text in zip(TEMPLATES, found):

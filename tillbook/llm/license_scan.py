Split texts for the licence scan with a table lookup

Symptom: license_labels took 224 CPU seconds per GB for a single pass without a shuffle.
Evidence: Timed step by step, splitting texts into words was the largest cost. Java tests the three negated ranges of the word pattern through a chain of calls for every character.
Fix: The pattern lists the separators one by one, which Java looks up in a table. The words, the index and all matches stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 429 -> 223 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2654 -> 962 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 69 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 193 -> 164 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from tillbook.llm.expressions import ascii_lower, let, with_computed, words_of
 from tillbook.llm.license_templates import TEMPLATES, Template
 
-# Once A to Z are in lower case: digits, a to z, and all that is not ASCII.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are letters, digits, and all that is not ASCII. The other characters are listed one by one: Java looks such
+# a list up in a table, whereas it tests ranges one after the other, through a chain of calls for every character.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+LICENSE_WORD = f"[^{_SEPARATORS}]+"
 
 _TEMPLATE_TYPE = """struct<
     name: string, label: string, quorum: int,
